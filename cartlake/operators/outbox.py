@@ -140,12 +140,9 @@ def outcomes(queue: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """How each pending row ends. It fails if no route takes its entity, or if it has no key."""
     routed = F.col("entity").isin([route.entity.name for route in routes])
     addressed = F.coalesce(*(F.when(_is_addressed(route), True) for route in routes), F.lit(False))
-    return pending(queue).select(
-        "queue_id",
-        "entity",
-        F.when(addressed, COMPLETED).otherwise(FAILED).alias("outcome"),
-        F.when(~routed, "unknown_entity").when(~addressed, "missing_key").alias("reason"),
-    )
+    outcome = F.when(addressed, COMPLETED).otherwise(FAILED).alias("outcome")
+    reason = F.when(~routed, "unknown_entity").when(~addressed, "missing_key").alias("reason")
+    return pending(queue).select("queue_id", "entity", outcome, reason).distinct()
 
 
 def statuses(queue: DataFrame, stored_outcomes: DataFrame) -> DataFrame:

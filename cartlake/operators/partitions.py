@@ -23,8 +23,8 @@ class Partitioning(ABC):
     value: str
 
     @abstractmethod
-    def label(self) -> Column:
-        """The name of the row's partition; null if none takes it."""
+    def rule(self) -> str:
+        """SQL for the name of a row's partition, which is null if none takes it."""
 
     @abstractmethod
     def bounds(self) -> dict[str, str]:
@@ -47,10 +47,9 @@ class RangePartitioning(Partitioning):
     below: Mapping[str, int | str]
     last: str
 
-    def label(self) -> Column:
-        value = F.expr(self.value)
-        bounded = (F.when(value < bound, name) for name, bound in self.below.items())
-        return F.coalesce(*bounded, F.lit(self.last))
+    def rule(self) -> str:
+        cases = (f"WHEN {self.value} < {top!r} THEN {name!r}" for name, top in self.below.items())
+        return f"CASE {' '.join(cases)} ELSE {self.last!r} END"
 
     def bounds(self) -> dict[str, str]:
         return {name: str(bound) for name, bound in self.below.items()} | {self.last: "MAXVALUE"}
@@ -64,11 +63,11 @@ class RangePartitioning(Partitioning):
 class ListPartitioning(Partitioning):
     """A row takes the partition that lists its value."""
 
-    groups: Mapping[str, Sequence]
+    groups: Mapping[str, Sequence[int | str]]
 
-    def label(self) -> Column:
-        value = F.expr(self.value)
-        return F.coalesce(*(F.when(value.isin(*held), name) for name, held in self.groups.items()))
+    def rule(self) -> str:
+        cases = (f"WHEN {v!r} THEN {name!r}" for name, held in self.groups.items() for v in held)
+        return f"CASE {self.value} {' '.join(cases)} END"
 
     def bounds(self) -> dict[str, str]:
         return {name: ",".join(map(str, held)) for name, held in self.groups.items()}
@@ -87,7 +86,7 @@ CUSTOMERS_BY_ZIP = RangePartitioning(
     "zipcode", below={f"p_zip{digit}": f"{digit}0000" for digit in range(1, 10)}, last="p_zip0"
 )
 REVIEWS_BY_RATING = ListPartitioning(
-    "rating",
+    "coalesce(rating, 0)",
     groups={
         "p_poor_reviews": (1, 2),
         "p_average_reviews": (3,),

@@ -68,18 +68,19 @@ def first_per_key(
 
 
 class OrderedBlocks:
-    """Running values per key, in the order of a unique number, without a window over the key.
+    """Running values per key, in the order of a number, without a window over the whole key.
 
-    The order is cut at its quantiles into blocks of about equal size. A window runs within each
-    block of a key, and a second one, over one summary row per block, carries values across them.
-    Where the cuts fall affects the balance but never the result.
+    The number must be unique, or else be followed by columns that break ties. It is cut at its
+    quantiles into blocks of about equal size. A window runs within each block of a key, and a
+    second one, over one summary row per block, carries values across them. Where the cuts fall
+    affects the balance but never the result.
     """
 
-    def __init__(self, rows: DataFrame, order: str):
+    def __init__(self, rows: DataFrame, order: str, *ties: str):
         blocks = _slices(rows)
         shares = [block / blocks for block in range(1, blocks)]
         cuts = sorted(set(rows.approxQuantile(order, shares, 0.25 / blocks))) or [0.0]
-        self._order = order
+        self._order, self._ties = order, ties
         self._blocks = Bucketizer(
             splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_block"
         )
@@ -101,7 +102,7 @@ class OrderedBlocks:
         """Fold the key's earlier rows: ``_within`` the row's block and in those ``_before`` it."""
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         earlier_blocks = earlier.partitionBy(key).orderBy("_block")
-        earlier_rows = earlier.partitionBy(key, "_block").orderBy(self._order)
+        earlier_rows = earlier.partitionBy(key, "_block").orderBy(self._order, *self._ties)
         blocked = self._blocks.transform(rows)
         carried = (
             blocked.groupBy(key, "_block")

@@ -70,7 +70,7 @@ def net_postings(postings: DataFrame) -> DataFrame:
 
 def posted_totals(orders: DataFrame, net: DataFrame) -> DataFrame:
     """Both totals of the orders with net postings, starting from their ``previous_total``."""
-    previous = F.col("previous_total")
+    previous = or_zero("previous_total")
     return orders.join(net, "order_id").select(
         "order_id",
         (previous + F.col("amount")).alias("total_amount"),

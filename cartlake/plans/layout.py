@@ -43,9 +43,9 @@ def write_partitioned(rows: DataFrame, partitioning: Partitioning, table: Table)
     Rows are not shuffled to their partition: there are few partitions, one may hold most rows,
     and each task can simply write a file into each.
     """
-    labelled = rows.withColumn(PARTITION, partitioning.label())
-    table.replace(labelled.where(F.col(PARTITION).isNotNull()), PARTITION)
-    return labelled.where(F.col(PARTITION).isNull()).drop(PARTITION)
+    fits = F.expr(partitioning.rule()).isNotNull()
+    table.replace(rows.where(fits), PARTITION, partitioning.rule())
+    return rows.where(~fits).drop(PARTITION)
 
 
 def partition_orders(orders: DataFrame, store: Store, run_time: datetime) -> Table:
@@ -71,7 +71,7 @@ def partition_reviews(reviews: DataFrame, store: Store) -> Table:
 
 def read_partition(table: Table, name: str, limit: int | None = None) -> DataFrame:
     """The rows of one named partition, or a preview of them."""
-    rows = table.read_partition(name).drop(PARTITION)
+    rows = table.read_partition(name)
     return rows if limit is None else rows.limit(limit)
 
 

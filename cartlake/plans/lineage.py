@@ -43,3 +43,10 @@ def record_lineage(transfers: Sequence[Transfer], store: Store, run_time: dateti
     ]
     stamped = literal_rows(store.spark, rows, _COLUMNS).withColumn("transfer_date", moment(run_time))
     return log.append(stamped).read().where(F.col("batch_id") > last_id)
+
+
+def require_success(transfers: DataFrame) -> DataFrame:
+    """Pass on one run's lineage rows, or fail if one of them is a failure."""
+    if failed := transfers.where(F.col("status") == FAILURE).select("target_system").collect():
+        raise RuntimeError(f"Not transferred: {', '.join(row[0] for row in failed)}.")
+    return transfers

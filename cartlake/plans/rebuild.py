@@ -4,13 +4,12 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.operators.feeds import FEEDS
 from cartlake.operators.warehouse import yearly_category_sales
 from cartlake.plans.documents import migrate_documents
 from cartlake.plans.layout import derive_and_partition
-from cartlake.plans.lineage import FAILURE
+from cartlake.plans.lineage import require_success
 from cartlake.plans.load import load_feeds
 from cartlake.plans.warehouse import build_warehouse
 from cartlake.sources.csv_feeds import read_feed_lines
@@ -49,7 +48,7 @@ def rebuild(
         "load": lambda: load_feeds(lines, store),
         "derive": lambda: derive_and_partition(store, store, run_time),
         "warehouse": lambda: build_warehouse(store, store),
-        "documents": lambda: _migrate_all_or_fail(store, run_time),
+        "documents": lambda: require_success(migrate_documents(store, store, run_time)),
     }
     for stage in STAGES[STAGES.index(start_at) :]:
         logger.info("Starting the stage '%s'.", stage)
@@ -58,9 +57,3 @@ def rebuild(
         except Exception as error:
             raise StageFailed(stage) from error
     return yearly_category_sales(store.read("fact_sales"), store.read("dim_product"))
-
-
-def _migrate_all_or_fail(store: Store, run_time: datetime) -> None:
-    failures = migrate_documents(store, store, run_time).where(F.col("status") == FAILURE)
-    if failed := [row.target_system for row in failures.collect()]:
-        raise RuntimeError(f"Not migrated: {', '.join(failed)}.")

@@ -1,21 +1,24 @@
-"""Exact and indexed vector search for the batch of requests."""
+"""Exact and indexed vector search for the batch of requests, and recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators import search
+from cartlake.operators import recommendations, search
 from cartlake.operators.encoders import word_hash_encoder
 from cartlake.operators.nearest import as_queries
-from cartlake.plans import embeddings
+from cartlake.plans import phrase_search
+from cartlake.plans.embeddings import configured_encoder
 from cartlake.plans.vector_index import VectorIndex, neighbours_of_all
 from cartlake.queries.embeddings import PRODUCT_TEXTS_SQL
 from cartlake.queries.ratings import CUSTOMER_AVG_RATING_SQL
 from cartlake.queries.reports import PURCHASE_CATEGORIES_SQL, RECENT_PURCHASES_SQL
 from cartlake.queries.sql_parts import usable
+from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 
 WORD_SLOTS = 768
+STAND_IN_SLOTS = 256
 
 
 def _requests(inputs: Inputs, target: str) -> DataFrame:
@@ -132,7 +135,7 @@ def search_products_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products that share most with each phrase, by hashed word counts."""
     inputs, encoder = Inputs(spark, data_dir), word_hash_encoder(WORD_SLOTS)
     requests = _requests(inputs, "products")
-    return embeddings.search_products_by_text(inputs, requests, encoder, decimals=4)
+    return phrase_search.search_products_by_text(inputs, requests, encoder, decimals=4)
 
 
 def _slot_counts_sql(texts: str, key: str, text: str) -> str:
@@ -167,9 +170,9 @@ def search_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     words rather than meaning. The ``encoder`` column tells which one answered.
     """
     inputs = Inputs(spark, data_dir)
-    encoder = embeddings.configured_encoder(spark) or word_hash_encoder(WORD_SLOTS)
-    requests = inputs.read("search_requests")
-    return embeddings.embed_and_search(inputs, requests, encoder, Store.scratch(spark))
+    encoder = configured_encoder(spark) or word_hash_encoder(STAND_IN_SLOTS)
+    store = Store.scratch(spark).adopt(inputs, *SHOP_TABLES)
+    return phrase_search.embed_and_search(inputs.read("search_requests"), store, encoder)
 
 
 def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +210,10 @@ def similar_products_whole_catalog(spark: SparkSession, data_dir: str) -> DataFr
     products = Inputs(spark, data_dir).products
     hits = neighbours_of_all(products, "product_id", "product_embedding", Store.scratch(spark))
     return search.named_hits(hits, "product_id", "neighbour_id")
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products for every customer, learned from purchases, ratings and browsing."""
+    shop = Inputs(spark, data_dir)
+    history = recommendations.interests(shop.orders, shop.items, shop.reviews, shop.read("app_log"))
+    return recommendations.recommend(shop.customers, shop.products, history)

@@ -1,65 +1,65 @@
-"""Listing folders and keeping small text files, on whatever file system Spark is set up for."""
+"""Listing folders and keeping small text files, on whatever file systems Spark is set up for."""
 
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system's scheme."""
-    file_system, location = _open(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _open(spark, path)
-    return file_system.exists(location)
-
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path names a single file."""
-    file_system, location = _open(spark, path)
-    return file_system.isFile(location)
-
-
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
-    file_system, location = _open(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all. An existing one is an error."""
-    file_system, location = _open(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+class Files:
+    """The few file operations that Spark's readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession):
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system's scheme."""
+        file_system, location = self._resolve(path)
+        return file_system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        file_system, location = self._resolve(path)
+        return file_system.exists(location)
+
+    def is_file(self, path: str) -> bool:
+        """Whether the path names a single file."""
+        file_system, location = self._resolve(path)
+        return file_system.isFile(location)
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        file_system, location = self._resolve(path)
+        return file_system.getContentSummary(location).getLength()
+
+    def list_names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
+        file_system, location = self._resolve(folder)
+        if not file_system.exists(location):
+            return []
+        return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small text file."""
+        file_system, location = self._resolve(path)
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all. It must not exist yet."""
+        file_system, location = self._resolve(path)
+        draft = location.suffix(f".{uuid4().hex}.draft")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(path)
+
+    def _resolve(self, path: str) -> tuple:
+        location = self._path_type(path)
+        return location.getFileSystem(self._configuration), location

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.schemas import TABLES, ddl
-from cartlake.sources import files
+from cartlake.sources.files import Files
 
 
 class Shop(ABC):
@@ -67,7 +67,7 @@ class Inputs(Shop):
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        if files.is_file(self.spark, self.path(name)):
+        if Files(self.spark).is_file(self.path(name)):
             # The file source takes folders and patterns only; this pattern matches the one file.
             return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
         return reader.parquet(self.path(name))

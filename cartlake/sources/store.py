@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.sources import files
+from cartlake.sources.files import Files
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.shop import Inputs, Shop
 from cartlake.sources.table import Table
@@ -24,7 +24,13 @@ class Store(Shop):
 
     def names(self) -> list[str]:
         """The names of the tables that have been written or begun."""
-        return [name for name in files.list_names(self.spark, self.folder) if name[0] not in "_."]
+        return [name for name in Files(self.spark).list_names(self.folder) if name[0] not in "_."]
+
+    def register_views(self) -> None:
+        """Make every table, as it is now, available to SQL under its name."""
+        for name in self.names():
+            if self[name].exists():
+                self.read(name).createOrReplaceTempView(f"`{name}`")
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream keeps its progress."""

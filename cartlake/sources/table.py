@@ -4,7 +4,8 @@ Parquet files cannot be changed, and overwriting a folder loses the table if the
 halfway. So every write goes to a new folder under ``data/`` and then becomes visible at once,
 through a small numbered file under ``versions/`` that lists the folders in use. Nothing is ever
 overwritten or removed. Updates are written as just the changed values and joined in on reading,
-which keeps the cost of a write proportional to the change. A table has one writer at a time.
+which keeps the cost of a write proportional to the change. A table has one writer at a time; of
+two overlapping writes, the later to finish fails.
 """
 
 import json
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.operators import merge
 from cartlake.operators.refusals import REFUSAL, refused
-from cartlake.sources import files
+from cartlake.sources.files import Files
 
 # Pending changes are folded into a new copy of the table once they need this many joins to read,
 # or once they are both many and large next to the table.
@@ -36,6 +37,7 @@ class _Layer:
     key: str | None = None
     version: str | None = None
     partition_by: str | None = None
+    partition_rule: str | None = None
     folders: list[str] = field(default_factory=list, compare=False)
     size: int = field(default=0, compare=False)
 
@@ -46,10 +48,11 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._files = Files(spark)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return self._latest_version() > 0
+        return self._files.exists(self._version_file(1))
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
@@ -61,42 +64,53 @@ class Table:
         if not base.partition_by:
             raise ValueError(f"The table at {self.path} is not partitioned.")
         if pending:
-            return self.read().where(F.col(base.partition_by) == name)
+            return self.read().where(F.col(base.partition_by) == name).drop(base.partition_by)
         folder = f"{base.folders[0]}/{base.partition_by}={name}"
         rows = self._scan(base.schema, self._if_written(folder))
-        return merge.live_rows(rows.withColumn(base.partition_by, F.lit(name)))
+        return merge.live_rows(rows).drop(base.partition_by)
 
     def stream(self) -> DataFrame:
         """An append-only table as a stream. A row whose write was repeated may come twice."""
         return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/data/*")
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
-        """Make these the table's rows. They may be derived from the table itself."""
-        layer = _Layer("append", _schema_text(rows), partition_by=partition_by)
-        return self._publish([], layer, [self._write(rows, partition_by)])
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, rule: str | None = None
+    ) -> "Table":
+        """Make these the table's rows. They may be derived from the table itself.
+
+        A ``rule`` is the SQL expression that gives the ``partition_by`` column, now and for rows
+        that are added or changed later.
+        """
+        latest = self._latest_version()
+        if rule:
+            rows = rows.withColumn(partition_by, F.expr(rule))
+        layer = _Layer("append", _schema_text(rows), partition_by=partition_by, partition_rule=rule)
+        return self._publish(latest + 1, [layer], [self._write(rows, partition_by)])
 
     def rewrite(self, rows: DataFrame) -> "Table":
         """Replace the rows and keep the partitioning."""
-        return self.replace(rows, self._layers()[0].partition_by)
+        base = self._layers()[0]
+        return self.replace(rows, base.partition_by, base.partition_rule)
 
     def replace_accepted(self, rows: DataFrame) -> DataFrame:
         """Replace the table with the rows that have no refusal, and return the refused ones.
 
         Both kinds are written in one pass, so the checks run once and nothing is cached.
         """
-        folder = self._write(rows.withColumn("accepted", F.col(REFUSAL).isNull()), "accepted")
+        latest = self._latest_version()
+        folder = self._write(rows.withColumn("accepted", F.isnull(REFUSAL)), "accepted")
         layer = _Layer("append", _schema_text(rows.drop(REFUSAL)))
-        self._publish([], layer, self._if_written(f"{folder}/accepted=true"))
+        self._publish(latest + 1, [layer], self._if_written(f"{folder}/accepted=true"))
         return refused(self._scan(_schema_text(rows), self._if_written(f"{folder}/accepted=false")))
 
     def start_from(self, path: str, schema: StructType) -> "Table":
-        """Make existing Parquet data the table's rows, without copying or ever changing it."""
+        """Create the table from existing Parquet data, without copying or ever changing that."""
         layer = _Layer("append", schema.toNullable().json())
-        return self._publish([], layer, [files.qualified(self.spark, path)])
+        return self._publish(1, [layer], [self._files.qualified(path)])
 
     def append(self, rows: DataFrame) -> "Table":
         """Add rows."""
-        return self._add(rows, "append")
+        return self._add(rows, "append") if self.exists() else self.replace(rows)
 
     def append_new(self, rows: DataFrame, *key: str, recent: bool = False) -> "Table":
         """Add the rows whose key the table lacks, which makes a rerun harmless."""
@@ -121,14 +135,15 @@ class Table:
         With a ``version`` column the highest version of a key wins, whenever it arrives. Without
         one, a call brings one row per key and the last call wins.
         """
-        return self._add_changes(changes, "update", key, version)
+        return self._add(_one_per_key(changes, key, version), "update", key, version)
 
     def upsert(self, changes: DataFrame, key: str, version: str | None = None) -> "Table":
         """Like ``update``, but unknown keys are inserted.
 
         A row with a true ``_deleted`` is hidden yet remembered, so no older change revives it.
         """
-        return self._add_changes(changes, "upsert", key, version)
+        rows = _one_per_key(changes, key, version)
+        return self._add(rows, "upsert", key, version) if self.exists() else self.replace(rows)
 
     def delete(self, keys: DataFrame, key: str) -> "Table":
         """Take out the rows that have one of the values in the ``key`` column."""
@@ -144,70 +159,56 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for the deployment's retention rules to expire."""
-        used = [f"{folder}/" for folder in self.folders()]
-        data = f"{self.path}/data"
-        written = (f"{data}/{name}" for name in files.list_names(self.spark, data))
-        return [path for path in written if not any(use.startswith(f"{path}/") for use in used)]
+        data = f"{self.path}/data/"
+        used = {folder.removeprefix(data).partition("/")[0] for folder in self.folders()}
+        return [data + name for name in self._files.list_names(data) if name not in used]
 
     def _merged(self) -> DataFrame:
         base, *pending = self._layers()
         rows = self._scan(base.schema, base.folders)
         for layer in pending:
-            changes = self._scan(layer.schema, layer.folders)
-            if layer.action == "append":
-                rows = rows.unionByName(changes, allowMissingColumns=True)
-            elif layer.action == "delete":
-                rows = merge.delete_rows(rows, changes, layer.key)
-            else:
-                if len(layer.folders) > 1:
-                    changes = merge.latest_per_key(changes, layer.key, _precedence(layer))
-                apply = merge.update_rows if layer.action == "update" else merge.upsert_rows
-                rows = apply(rows, changes.drop("_write"), layer.key, layer.version)
+            rows = _apply(layer, rows, self._scan(layer.schema, layer.folders))
+        if pending and base.partition_rule:
+            rows = rows.withColumn(base.partition_by, F.expr(base.partition_rule))
         return rows
 
-    def _add_changes(
-        self, changes: DataFrame, action: str, key: str, version: str | None
-    ) -> "Table":
-        if version:
-            changes = merge.latest_per_key(changes, key, version)
-        numbered = changes.withColumn("_write", F.lit(self._latest_version()).cast("bigint"))
-        return self._add(numbered, action, key, version)
-
     def _add(
         self, rows: DataFrame, action: str, key: str | None = None, version: str | None = None
     ) -> "Table":
-        if action in ("append", "upsert") and not self.exists():
-            return self.replace(rows.drop("_write"))
-        folder = self._write(rows)
-        self._publish(self._layers(), _Layer(action, _schema_text(rows), key, version), [folder])
-        return self.compact() if _is_overgrown(self._layers()) else self
+        latest = self._latest_version()
+        layers = self._layers(latest)
+        if action in ("update", "upsert"):
+            rows = rows.withColumn("_write", F.lit(latest).cast("bigint"))
+        layer = _Layer(action, _schema_text(rows), key, version)
+        if layer != layers[-1]:
+            layers.append(layer)
+        self._publish(latest + 1, layers, [self._write(rows)])
+        return self.compact() if _is_overgrown(layers) else self
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(self._locate(folder), partitionBy=partition_by)
         return folder
 
-    def _publish(self, layers: list[_Layer], layer: _Layer, folders: list[str]) -> "Table":
-        if layers[-1:] != [layer]:
-            layers.append(layer)
-        layers[-1].folders += folders
-        layers[-1].size += sum(files.size(self.spark, self._locate(folder)) for folder in folders)
-        listing = json.dumps([asdict(each) for each in layers], indent=1)
-        files.create_text(self.spark, self._version_file(self._latest_version() + 1), listing)
+    def _publish(self, number: int, layers: list[_Layer], new_folders: list[str]) -> "Table":
+        layers[-1].folders += new_folders
+        layers[-1].size += sum(self._files.size(self._locate(folder)) for folder in new_folders)
+        listing = json.dumps([asdict(layer) for layer in layers], indent=1)
+        self._files.create_text(self._version_file(number), listing)
         return self
 
-    def _layers(self) -> list[_Layer]:
-        latest = self._latest_version()
-        if not latest:
+    def _layers(self, number: int | None = None) -> list[_Layer]:
+        number = number or self._latest_version()
+        if not number:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        listing = files.read_text(self.spark, self._version_file(latest))
+        listing = self._files.read_text(self._version_file(number))
         return [_Layer(**layer) for layer in json.loads(listing)]
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing them all."""
         latest, step = 0, 1
         while step:
-            if files.exists(self.spark, self._version_file(latest + step)):
+            if self._files.exists(self._version_file(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
@@ -220,7 +221,7 @@ class Table:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
     def _if_written(self, folder: str) -> list[str]:
-        return [folder] if files.exists(self.spark, self._locate(folder)) else []
+        return [folder] if self._files.exists(self._locate(folder)) else []
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
@@ -231,6 +232,21 @@ def _schema_text(rows: DataFrame) -> str:
     return rows.schema.toNullable().json()
 
 
+def _one_per_key(changes: DataFrame, key: str, version: str | None) -> DataFrame:
+    return merge.latest_per_key(changes, key, version) if version else changes
+
+
+def _apply(layer: _Layer, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    if layer.action == "append":
+        return rows.unionByName(changes, allowMissingColumns=True)
+    if layer.action == "delete":
+        return merge.delete_rows(rows, changes, layer.key)
+    if len(layer.folders) > 1:
+        changes = merge.latest_per_key(changes, layer.key, _precedence(layer))
+    merge_rows = merge.update_rows if layer.action == "update" else merge.upsert_rows
+    return merge_rows(rows, changes.drop("_write"), layer.key, layer.version)
+
+
 def _precedence(layer: _Layer) -> Column:
     """Which change of a key counts: the first write of the highest version, or the last write."""
     return F.struct(layer.version, -F.col("_write")) if layer.version else F.col("_write")

@@ -9,6 +9,7 @@ from cartlake.operators.changes import SEQ, changes_of, row_versions
 from cartlake.operators.merge import DELETED
 from cartlake.plans.maintenance import open_order_totals
 from cartlake.schemas import REVIEW
+from cartlake.sources.scratch import materialize
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
 from cartlake.streaming.batches import for_each_batch
@@ -28,7 +29,8 @@ def follow_order_totals(
     opening = store.orders.select("order_id", "previous_total")
 
     def write_totals(net: DataFrame) -> None:
-        store["shop_orders"].update(totals.posted_totals(opening, net), "order_id")
+        # Read in full and only once: a join could skip partitions whose state has to be saved.
+        store["shop_orders"].update(totals.posted_totals(opening, materialize(net)), "order_id")
 
     running = totals.net_postings(totals.order_postings(changes))
     return for_each_batch(running, write_totals, store.checkpoint("order_totals"), every, "update")

@@ -34,6 +34,11 @@ def queued_rows(store: Store, routes: Sequence[Route] = ROUTES) -> DataFrame:
     return stack(store.read(route.queue) for route in routes)
 
 
+def queued_stream(store: Store, routes: Sequence[Route] = ROUTES) -> DataFrame:
+    """The stored queues as one stream, for ``drain_queue``."""
+    return stack(store[route.queue].stream() for route in routes)
+
+
 def drain_queue(
     queue: DataFrame,
     store: Store,

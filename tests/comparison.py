@@ -1,4 +1,4 @@
-"""Holding a Spark result to the result of SQL in DuckDB."""
+"""Comparing results: with each other, and with the result of SQL in DuckDB."""
 
 import math
 from pathlib import Path
@@ -9,6 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlake.schemas import TABLES
+from cartlake.sources.shop import Inputs
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """A small result as plain tuples, in a fixed order."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=repr)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    tools = result.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """Columns, types and rows must agree, in any order."""
+    assert_same_table(actual.toArrow(), expected.toArrow())
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -21,18 +38,18 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, inputs: Inputs) -> None:
     """Columns, types and rows must agree, and so must the order if the SQL ends by stating one."""
     ordered = sql.strip().splitlines()[-1].startswith("ORDER BY")
-    assert_same_table(result.toArrow(), run_sql(sql, data_dir), ordered)
+    assert_same_table(result.toArrow(), run_sql(sql, inputs.folder), ordered)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
-    assert _columns(actual) == _columns(expected)
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
     actual_rows, expected_rows = _rows(actual, ordered), _rows(expected, ordered)
     for got, wanted in zip(actual_rows, expected_rows, strict=False):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _columns(table: pa.Table) -> str:
@@ -47,6 +64,9 @@ def _rows(table: pa.Table, ordered: bool) -> list[tuple]:
 
 
 def _close(got: object, wanted: object) -> bool:
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(map(_close, got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-10)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-10)
     return got == wanted
