@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.changes import log_entries
-from cartlake.operators.skew import OrderedBlocks
+from cartlake.operators.skew import OrderedBlocks, forget_partitioning, rows_with_keys
+from cartlake.operators.tables import stack
 
 CLICK_ACTIONS = ("view_product", "add_to_cart", "view_category")
 ACTIVITY_LOG = "recent_activity_log"
@@ -36,14 +37,13 @@ def empty_log() -> Column:
 
 
 def click_events(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The distinct clicks of the customers who have a profile."""
-    return (
+    """The clicks of the customers who have a profile, repeats included."""
+    clicks = (
         log_entries(log, *CLICK_ACTIONS)
         .withColumnsRenamed({"customer_id": PROFILE_KEY, "event_time": "timestamp"})
         .select(PROFILE_KEY, *EVENT)
-        .join(profiles, PROFILE_KEY, "left_semi")
-        .distinct()
     )
+    return rows_with_keys(clicks, profiles, PROFILE_KEY)
 
 
 def nested_events(profiles: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def overflowing_customers(events: DataFrame, limit: int) -> DataFrame:
 
 def surplus_events(events: DataFrame, overflowing: DataFrame) -> DataFrame:
     """The earliest received events of the overflowing customers, as many as are surplus."""
-    theirs = events.join(overflowing, PROFILE_KEY)
+    theirs = forget_partitioning(events.join(overflowing, PROFILE_KEY))
     return _numbered(theirs).where("log_position <= surplus").select(*events.columns)
 
 
@@ -82,7 +82,7 @@ def log_positions(profiles: DataFrame, overflow: DataFrame) -> DataFrame:
         .withColumn("log_position", F.coalesce("moved", F.lit(0)) + F.col("index") + 1)
         .select(PROFILE_KEY, "log_position", "event.*")
     )
-    return nested.unionByName(_numbered(overflow))
+    return stack([nested, _numbered(overflow)])
 
 
 def with_whole_logs(profiles: DataFrame, overflow: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.merge import DELETED, latest_per_key, live_rows, upsert_rows
 from cartlake.operators.skew import salted_join
+from cartlake.operators.tables import stack
 from cartlake.schemas import PRODUCT, Entity
 
 SEQ = "_seq"
@@ -39,7 +40,7 @@ def apply_changes(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFr
         row_versions(changes, entity).drop(*set(entity.logged) - set(rows.columns)), entity.key, SEQ
     )
     if set(rows.columns) <= set(latest.columns):
-        return rows.join(latest, entity.key, "left_anti").unionByName(live_rows(latest))
+        return stack([rows.join(latest, entity.key, "left_anti"), live_rows(latest)])
     return live_rows(upsert_rows(rows, latest, entity.key))
 
 

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from cartlake.operators.tables import stack
+
 DELETED = "_deleted"
 
 
@@ -56,7 +58,7 @@ def upsert_rows(
     """
     known = rows.select(key).join(changes, key, "left_semi")
     inserts = changes.join(known, key, "left_anti")
-    return update_rows(rows, changes, key, version).unionByName(inserts, allowMissingColumns=True)
+    return stack([update_rows(rows, changes, key, version), inserts])
 
 
 def delete_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

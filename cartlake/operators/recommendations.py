@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.ratings import stars
 from cartlake.operators.changes import log_entries
-from cartlake.operators.skew import OrderedBlocks, first_per_key, salted_join
+from cartlake.operators.skew import OrderedBlocks, first_per_key, rows_with_keys, salted_join
 from cartlake.operators.tables import stack
 from cartlake.sources.scratch import materialize
 
@@ -55,11 +55,9 @@ def recommend(
     a customer's best lie among the first ``k`` of their categories, or of the whole shop, after
     allowing one more place for each product that they own.
     """
-    history = materialize(
-        history.join(customers, "customer_id", "left_semi").join(
-            products.select("product_id", "category_id"), "product_id"
-        )
-    )
+    of_customers = rows_with_keys(history, customers, "customer_id")
+    categories = products.select("product_id", "category_id")
+    history = materialize(of_customers.join(categories, "product_id"))
     ranked = materialize(_ranked_products(history))
     tastes = materialize(_tastes(customers, history))
 
@@ -77,7 +75,7 @@ def recommend(
     own_part = F.col("taste") * F.col("category_share")
     score = (own_part + PRIOR_INTEREST * F.col("shop_share")) / (F.col("total") + PRIOR_INTEREST)
     scored = (
-        in_categories.unionByName(in_shop)
+        stack([in_categories, in_shop])
         .groupBy("customer_id", "product_id")
         .agg(F.max(score).alias("score"), F.min("shop_rank").alias("shop_rank"))
         .join(history.where("owned"), ["customer_id", "product_id"], "left_anti")

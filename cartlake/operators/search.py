@@ -16,6 +16,7 @@ from cartlake.functions.vectors import DIMENSION
 from cartlake.operators import reports
 from cartlake.operators.nearest import as_items, as_queries, nearest
 from cartlake.operators.ratings import customer_avg_rating
+from cartlake.operators.skew import rows_with_keys
 from cartlake.sources.scratch import materialize
 
 # The ratings that a phrase asks for by containing one of the words. The first match counts.
@@ -149,9 +150,9 @@ def with_evidence(
     """
     hits = materialize(hits)
     found = hits.select("customer_id").distinct()
-    their_orders = materialize(orders.join(found, "customer_id", "left_semi"))
-    their_items = materialize(items.join(their_orders, "order_id", "left_semi"))
-    their_reviews = reviews.join(found, "customer_id", "left_semi")
+    their_orders = materialize(rows_with_keys(orders, found, "customer_id"))
+    their_items = materialize(rows_with_keys(items, their_orders, "order_id"))
+    their_reviews = rows_with_keys(reviews, found, "customer_id")
 
     in_order = F.sort_array(F.collect_list(F.struct("purchase_rank", "product_name")))
     last_products = (

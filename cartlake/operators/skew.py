@@ -27,6 +27,24 @@ def _salted(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), _slices(rows)))
 
 
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, but the planner no longer counts on how they are spread.
+
+    Nothing is shuffled, and filters and column choices still reach the scan.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """A semi join in a shape whose hot partitions adaptive execution is able to split.
+
+    It can do so only if both sides are shuffled just for the join, and no later step builds on
+    that shuffle. Keys that are known to be few are broadcast as usual.
+    """
+    matched = rows.join(forget_partitioning(keys.select(key)), key, "left_semi")
+    return forget_partitioning(matched.select(*rows.columns))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str = "inner"
 ) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cartlake.functions.money import total
+from cartlake.operators.skew import forget_partitioning, rows_with_keys
 from cartlake.schemas import TOTAL
 
 
@@ -24,8 +24,15 @@ def literal_rows(
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the parts, matched by column name; a column that a part lacks is null."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    """All rows of the parts, matched by column name; a column that a part lacks is null.
+
+    Use this rather than ``union``. Spark 4.1 plans a union of equally partitioned parts as still
+    partitioned, yet may not run it so once it reuses a shuffle, which breaks the next join.
+    """
+    rows, *others = parts
+    for more in others:
+        rows = rows.unionByName(forget_partitioning(more), allowMissingColumns=True)
+    return rows
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,8 +53,7 @@ def lookup(rows: DataFrame, column: str, values: DataFrame | Sequence) -> DataFr
     name may be of any size.
     """
     if isinstance(values, DataFrame):
-        listed = values.select(column).distinct()
-        return rows.join(listed, column, "left_semi").select(*rows.columns)
+        return rows_with_keys(rows, values.select(column).distinct(), column)
     return rows.where(F.col(column).isin(list(values)))
 
 

@@ -7,6 +7,7 @@ from cartlake.functions.money import line_amount, or_zero, total
 from cartlake.operators.changes import log_entries
 from cartlake.operators.refusals import refuse
 from cartlake.operators.skew import OrderedBlocks, salted_join
+from cartlake.operators.tables import lookup
 from cartlake.schemas import ORDER_ITEM, TOTAL
 
 
@@ -121,7 +122,7 @@ def balance_entries(accepted: DataFrame, items: DataFrame) -> DataFrame:
         "balance_change", (added_units * F.col("price")).cast(TOTAL)
     )
     running = blocks.running_sum(changed, "order_id", change, "change_so_far")
-    opening = item_totals(items.join(accepted.select("order_id").distinct(), "order_id"))
+    opening = item_totals(lookup(items, "order_id", accepted))
     openings = salted_join(accepted.select("log_id", "order_id"), opening, "order_id", "log_id")
     new_total = F.col("amount") + F.col("change_so_far")
     return running.join(openings.select("log_id", "amount"), "log_id").select(

@@ -91,8 +91,8 @@ def set_specifications(log: DataFrame, store: Store) -> None:
 
 
 def move_surplus(events: DataFrame, overflow: Table, limit: int) -> DataFrame:
-    """Add to the overflow the events that do not fit their document, and return the others."""
-    events = materialize(overflow.unseen(events, "event_id"))
+    """Add to the overflow the events that do not fit, and return the others, once each."""
+    events = materialize(overflow.unseen(events.distinct(), "event_id"))
     overflowing = activity.overflowing_customers(events, limit)
     if overflowing.isEmpty():
         if not overflow.exists():

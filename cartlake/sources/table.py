@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from cartlake.operators import merge
 from cartlake.operators.refusals import REFUSAL, refused
+from cartlake.operators.skew import forget_partitioning
+from cartlake.operators.tables import stack
 from cartlake.sources.files import Files
 
 # Pending changes are folded into a new copy of the table once they need this many joins to read,
@@ -166,11 +168,14 @@ class Table:
     def _merged(self) -> DataFrame:
         base, *pending = self._layers()
         rows = self._scan(base.schema, base.folders)
+        if not pending:
+            return rows
         for layer in pending:
             rows = _apply(layer, rows, self._scan(layer.schema, layer.folders))
-        if pending and base.partition_rule:
+        if base.partition_rule:
             rows = rows.withColumn(base.partition_by, F.expr(base.partition_rule))
-        return rows
+        # Like a plain scan, so that a join to this table can have its hot partitions split.
+        return forget_partitioning(rows)
 
     def _add(
         self, rows: DataFrame, action: str, key: str | None = None, version: str | None = None
@@ -238,7 +243,7 @@ def _one_per_key(changes: DataFrame, key: str, version: str | None) -> DataFrame
 
 def _apply(layer: _Layer, rows: DataFrame, changes: DataFrame) -> DataFrame:
     if layer.action == "append":
-        return rows.unionByName(changes, allowMissingColumns=True)
+        return stack([rows, changes])
     if layer.action == "delete":
         return merge.delete_rows(rows, changes, layer.key)
     if len(layer.folders) > 1:

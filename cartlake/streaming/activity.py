@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.operators import activity
 from cartlake.operators.activity import NESTED_EVENTS, PROFILE_KEY
 from cartlake.operators.changes import log_entries
+from cartlake.operators.tables import stack
 from cartlake.plans.documents import move_surplus, overflow_table
 from cartlake.sources.store import Store
 from cartlake.streaming.batches import for_each_batch
@@ -26,8 +27,9 @@ def push_activity(
     def push(batch: DataFrame) -> None:
         current = profiles.read()
         clicks = activity.click_events(batch, current)
-        touched = current.join(clicks.select(PROFILE_KEY).distinct(), PROFILE_KEY, "left_semi")
-        events = activity.nested_events(touched).unionByName(clicks).distinct()
+        clickers = batch.select("customer_id").toDF(PROFILE_KEY).distinct()
+        touched = current.join(clickers, PROFILE_KEY, "left_semi")
+        events = stack([activity.nested_events(touched), clicks])
         nested = move_surplus(events, overflow, nested_events)
         profiles.update(activity.nest(nested, activity.BY_RECEIPT), PROFILE_KEY)
 

@@ -7,6 +7,8 @@ from cartlake.concurrency import run_together
 from cartlake.operators import ratings, totals
 from cartlake.operators.changes import SEQ, changes_of, row_versions
 from cartlake.operators.merge import DELETED
+from cartlake.operators.skew import rows_with_keys
+from cartlake.operators.tables import stack
 from cartlake.plans.maintenance import open_order_totals
 from cartlake.schemas import REVIEW
 from cartlake.sources.scratch import materialize
@@ -57,13 +59,13 @@ def follow_product_ratings(
 
     def recompute() -> None:
         products = touched.read()
-        theirs = reviews.read().join(products, "product_id", "left_semi")
+        theirs = rows_with_keys(reviews.read(), products, "product_id")
         tallies.update(ratings.rating_tallies(products, theirs), "product_id")
 
     def apply(batch: DataFrame) -> None:
         versions = row_versions(batch, REVIEW).select(*kept, SEQ, DELETED)
-        before = reviews.read().join(versions, "review_id", "left_semi")
-        touched.replace(before.select("product_id").union(versions.select("product_id")).distinct())
+        before = reviews.read().join(versions.select("review_id").distinct(), "review_id")
+        touched.replace(stack([before, versions]).select("product_id").distinct())
         reviews.upsert(versions, "review_id", SEQ)
         recompute()
 

@@ -5,12 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cartlake.queries.catalog import QUERIES, sql_of
+from cartlake.sources.shop import Inputs
 from tests.comparison import assert_matches_sql, plan_of
 
-SHOPS = ("shop", "odd_shop", "empty_shop")
+SHOPS = ("shop", "odd_shop_planned_as_large", "empty_shop")
 QUERIES_AT_ONCE = 6
 
 
+@pytest.fixture(scope="module")
+def odd_shop_planned_as_large(spark, odd_shop):
+    """Nothing is broadcast, so every join takes the form that it has on a large data set."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return Inputs(session, odd_shop.folder)
+
+
 def check(name, inputs):
     result = QUERIES[name](inputs.spark, inputs.folder)
     plan = plan_of(result)
