@@ -35,17 +35,32 @@ def list_count(vectors: int, dimension: int) -> int:
 
 
 def draw_distinct(items: DataFrame, count: int) -> pa.Table:
-    """A repeatable draw of up to ``count`` items that point in different directions."""
-    scale = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    direction = F.transform("vector", lambda x: F.rint(x / F.col("scale") * 10_000).cast("int"))
-    drawn = (
-        items.withColumn("scale", scale)
-        .groupBy(F.xxhash64(direction).alias("lot"))
-        .agg(F.min("item_id").alias("item_id"))
+    """A repeatable draw of up to ``count`` items that point in different directions.
+
+    Each direction has a lot number, and the lowest lots are drawn: first in each batch of a task,
+    and then among those.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = []
+        for batch in batches:
+            lots = _lots(unit_rows(to_matrix(batch["vector"])))
+            ordered = pa.Table.from_batches([*drawn, batch.append_column("lot", lots)]).sort_by(
+                [("lot", "ascending"), ("item_id", "ascending")]
+            )
+            _, firsts = np.unique(ordered["lot"], return_index=True)
+            drawn = ordered.take(firsts[:count]).to_batches()
+        yield from drawn
+
+    candidates = items.select("item_id", "vector")
+    return (
+        candidates.mapInArrow(draw, f"{candidates.schema.toDDL()}, lot bigint")
+        .groupBy("lot")
+        .agg(F.min("item_id").alias("item_id"), F.min_by("vector", "item_id").alias("vector"))
         .orderBy("lot")
         .limit(count)
+        .toArrow()
     )
-    return items.join(drawn, "item_id").select("lot", "item_id", "vector").toArrow().sort_by("lot")
 
 
 def fit_centres(items: DataFrame, seeds: np.ndarray) -> np.ndarray:
@@ -96,6 +111,12 @@ def choose_cells(
     return queries.mapInArrow(choose, queries.schema.toNullable())
 
 
+def _lots(units: np.ndarray) -> np.ndarray:
+    """A hash of each direction, taken to four decimals so that multiples of a vector share it."""
+    multipliers = np.random.default_rng(0).integers(2**63, size=units.shape[1])
+    return np.rint(units * 10_000).astype(np.int64) @ multipliers
+
+
 def _list_sums(items: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per centre, the sum and the number of the unit vectors that are nearest to it."""
     shared = items.sparkSession.sparkContext.broadcast(centres)

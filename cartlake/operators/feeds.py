@@ -192,9 +192,10 @@ def normalize(lines: DataFrame, feed: Feed) -> DataFrame:
 
     The refusal holds the line as it was delivered and, for a duplicate, the line that was kept.
     """
-    good_key = F.when(F.col("reason").isNull(), F.col(feed.key))
-    keyed = convert(lines, feed).withColumn("_good_key", good_key)
-    judged = with_first_of_repeats(keyed, ["_good_key"], "line_id", "kept_line_id")
-    duplicate = F.when(F.col("kept_line_id") < F.col("line_id"), DUPLICATE_KEY)
-    marked = refuse(judged, F.coalesce("reason", duplicate), *LINE_COLUMNS, "kept_line_id")
-    return marked.drop("_good_key", "reason")
+    judged = with_first_of_repeats(
+        convert(lines, feed), [feed.key], "line_id", "first_good", among="reason IS NULL"
+    )
+    is_duplicate = F.col("reason").isNull() & (F.col("first_good") < F.col("line_id"))
+    reason = F.when(is_duplicate, DUPLICATE_KEY).otherwise(F.col("reason"))
+    judged = judged.withColumn("kept_line_id", F.when(is_duplicate, F.col("first_good")))
+    return refuse(judged, reason, *LINE_COLUMNS, "kept_line_id").drop("first_good", "reason")

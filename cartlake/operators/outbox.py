@@ -38,6 +38,14 @@ class Route:
     def document_key(self) -> str:
         return f"{self.entity.key}_sql"
 
+    @property
+    def payload(self) -> tuple[str, ...]:
+        return (*self.carried, *self.watched)
+
+    @property
+    def queue_columns(self) -> tuple[str, ...]:
+        return ("queue_id", "created_at", "entity", "sync_status", self.entity.key, *self.payload)
+
     @property
     def queue(self) -> str:
         return f"{self.entity.name}_sync_queue"
@@ -87,7 +95,10 @@ ROUTES = (CUSTOMERS, PRODUCTS, REVIEWS)
 
 
 def queue_rows(changes: DataFrame, route: Route) -> DataFrame:
-    """A pending row per insert, and per update of a watched column, to or from null included."""
+    """A pending row per insert, and per update of a watched column, to or from null included.
+
+    This keeps no state, so a change that is delivered twice gives its row twice.
+    """
     old, new = (
         F.struct(*(F.col(f"{side}_{name}").alias(name) for name in route.watched))
         for side in ("old", "new")
@@ -101,9 +112,8 @@ def queue_rows(changes: DataFrame, route: Route) -> DataFrame:
             "entity",
             F.lit(PENDING).alias("sync_status"),
             route.entity.key,
-            *(F.col(f"new_{name}").alias(name) for name in (*route.carried, *route.watched)),
+            *(F.col(f"new_{name}").alias(name) for name in route.payload),
         )
-        .distinct()
     )
 
 

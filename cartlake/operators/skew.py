@@ -22,11 +22,6 @@ def _slices(rows: DataFrame) -> int:
     return min(max(2 * partitions, MIN_SLICES), MAX_SLICES)
 
 
-def _salted(rows: DataFrame, row_id: str) -> DataFrame:
-    """The salt comes from the row's id, not from chance, so a retried task repeats it."""
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), _slices(rows)))
-
-
 def forget_partitioning(rows: DataFrame) -> DataFrame:
     """The same rows in the same tasks, but the planner no longer counts on how they are spread.
 
@@ -51,27 +46,37 @@ def salted_join(
     """Join rows to a lookup with one row per key, spreading each key over many tasks.
 
     A lookup row is copied only to the salts that its key's rows have, so cold keys stay cheap.
+    The salt comes from the row's id, not from chance, so a retried task repeats it.
     """
-    salted = _salted(rows, row_id)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), _slices(rows)))
     spread = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(spread, [key, "_salt"], how).drop("_salt")
 
 
-def with_first_of_repeats(rows: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
+def with_first_of_repeats(
+    rows: DataFrame, keys: Sequence[str], row_id: str, name: str, among: str = "true"
+) -> DataFrame:
     """Add the lowest ``row_id`` of every key that occurs more than once; other rows get null.
 
-    Rows with a null in their key repeat nothing. Only keys and ids are shuffled to find the
-    repeats, and the window holds at most one row per salt.
+    Only rows that meet the condition ``among`` count, and a key with a null repeats nothing. One
+    aggregation of keys and ids finds the repeats and notes, as bits, which of 64 salts their rows
+    have. Only the repeats are joined back, under those salts.
     """
-    salted = _salted(rows, row_id)
-    same_key = Window.partitionBy(*keys)
-    repeated = (
-        salted.groupBy(*keys, "_salt")
-        .agg(F.min(row_id).alias(name), F.count("*").alias("_rows"))
-        .withColumns({name: F.min(name).over(same_key), "_rows": F.sum("_rows").over(same_key)})
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), 64))
+    counted = F.when(F.expr(among), F.col(row_id))
+    repeats = (
+        salted.groupBy(*keys)
+        .agg(
+            F.min(counted).alias(name),
+            F.count(counted).alias("_rows"),
+            F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+        )
         .where("_rows > 1")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("getbit(_salts, _salt) = 1")
+        .select(*keys, "_salt", name)
     )
-    return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt", "_rows")
+    return salted.join(repeats, [*keys, "_salt"], "left").select(*rows.columns, name)
 
 
 def first_per_key(

@@ -138,8 +138,9 @@ def neighbours_of_all(
     copies with itself would take quadratic time.
     """
     items = as_items(rows, key, vector, dimension)
-    findable = materialize(first_per_key(items, "vector", ["item_id"], k + 1, "copy").drop("copy"))
-    index = VectorIndex(store).build(findable, dimension)
+    hashed = items.withColumn("fingerprint", F.xxhash64("vector"))
+    findable = first_per_key(hashed, "fingerprint", ["item_id"], k + 1, "copy")
+    index = VectorIndex(store).build(materialize(findable.select(*items.columns)), dimension)
     return index.search(as_queries(rows, key, vector, dimension, exclude=key), k)
 
 

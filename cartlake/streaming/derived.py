@@ -5,13 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.concurrency import run_together
 from cartlake.operators import ratings, totals
-from cartlake.operators.changes import SEQ, changes_of, row_versions
+from cartlake.operators.changes import SEQ, row_versions
 from cartlake.operators.merge import DELETED
 from cartlake.operators.skew import rows_with_keys
 from cartlake.operators.tables import stack
 from cartlake.plans.maintenance import open_order_totals
 from cartlake.schemas import REVIEW
-from cartlake.sources.scratch import materialize
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
 from cartlake.streaming.batches import for_each_batch
@@ -31,8 +30,7 @@ def follow_order_totals(
     opening = store.orders.select("order_id", "previous_total")
 
     def write_totals(net: DataFrame) -> None:
-        # Read in full and only once: a join could skip partitions whose state has to be saved.
-        store["shop_orders"].update(totals.posted_totals(opening, materialize(net)), "order_id")
+        store["shop_orders"].update(totals.posted_totals(opening, net), "order_id")
 
     running = totals.net_postings(totals.order_postings(changes))
     return for_each_batch(running, write_totals, store.checkpoint("order_totals"), every, "update")
@@ -62,8 +60,7 @@ def follow_product_ratings(
         theirs = rows_with_keys(reviews.read(), products, "product_id")
         tallies.update(ratings.rating_tallies(products, theirs), "product_id")
 
-    def apply(batch: DataFrame) -> None:
-        versions = row_versions(batch, REVIEW).select(*kept, SEQ, DELETED)
+    def apply(versions: DataFrame) -> None:
         before = reviews.read().join(versions.select("review_id").distinct(), "review_id")
         touched.replace(stack([before, versions]).select("product_id").distinct())
         reviews.upsert(versions, "review_id", SEQ)
@@ -72,6 +69,5 @@ def follow_product_ratings(
     # A stop between the last two steps would otherwise forget the products that reviews left.
     if touched.exists():
         recompute()
-    return for_each_batch(
-        changes_of(changes, REVIEW), apply, store.checkpoint("product_ratings"), every
-    )
+    stream = row_versions(changes, REVIEW).select(*kept, SEQ, DELETED)
+    return for_each_batch(stream, apply, store.checkpoint("product_ratings"), every)

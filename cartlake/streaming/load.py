@@ -21,8 +21,7 @@ def load_lines(
         raise ValueError(f"Load {feed.name} in batches: its lines depend on their file's header.")
     table, rejects = store[feed.table], store[f"{feed.name}_rejects"]
 
-    def load(batch: DataFrame) -> None:
-        typed = convert(batch, feed)
+    def load(typed: DataFrame) -> None:
         # Inverting the id makes the earliest line the highest version.
         earliness = F.bitwise_not("line_id").alias("_earliness")
         good = typed.where("reason IS NULL").select(*feed.columns, "line_id", earliness)
@@ -33,5 +32,4 @@ def load_lines(
             lambda: rejects.append_new(bad, "line_id"),
         )
 
-    of_feed = lines.where(F.col("feed") == feed.name)
-    return for_each_batch(of_feed, load, store.checkpoint(f"load_{feed.name}"), every)
+    return for_each_batch(convert(lines, feed), load, store.checkpoint(f"load_{feed.name}"), every)

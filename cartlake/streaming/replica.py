@@ -33,4 +33,5 @@ def replicate(
         map_together(replica.spark, lambda entity: apply_changes(batch, entity, replica), entities)
 
     map_together(replica.spark, copy, entities)
-    return for_each_batch(changes, apply, replica.checkpoint("replicate"), every)
+    new_values = changes.drop(*(name for name in changes.columns if name.startswith("old_")))
+    return for_each_batch(new_values, apply, replica.checkpoint("replicate"), every)

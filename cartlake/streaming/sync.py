@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.concurrency import map_together
 from cartlake.operators import outbox
-from cartlake.operators.changes import changes_of
 from cartlake.operators.outbox import ROUTES, Route
 from cartlake.operators.tables import stack
 from cartlake.sources.store import Store
@@ -26,7 +25,8 @@ def capture_changes(
     def capture(batch: DataFrame) -> None:
         map_together(store.spark, lambda route: _enqueue(batch, route, store), routes)
 
-    return for_each_batch(changes, capture, store.checkpoint("capture"), every)
+    queued = stack(outbox.queue_rows(changes, route) for route in routes)
+    return for_each_batch(queued, capture, store.checkpoint("capture"), every)
 
 
 def queued_rows(store: Store, routes: Sequence[Route] = ROUTES) -> DataFrame:
@@ -69,16 +69,16 @@ def forward_changes(
     """Capture one entity's changes and apply them to its collection in the same batch."""
 
     def forward(batch: DataFrame) -> None:
-        _apply(_enqueue(batch, route, store), [route], store, run_time)
+        _enqueue(batch, route, store)
+        _apply(batch, [route], store, run_time)
 
     checkpoint = store.checkpoint(f"forward_{route.entity.name}")
-    return for_each_batch(changes_of(changes, route.entity), forward, checkpoint, every)
+    return for_each_batch(outbox.queue_rows(changes, route), forward, checkpoint, every)
 
 
-def _enqueue(changes: DataFrame, route: Route, store: Store) -> DataFrame:
-    rows = outbox.queue_rows(changes, route)
-    store[route.queue].append_new(rows, "queue_id", recent=True)
-    return rows
+def _enqueue(queued: DataFrame, route: Route, store: Store) -> None:
+    own = queued.where(F.col("entity") == route.entity.name).select(*route.queue_columns)
+    store[route.queue].append_new(own.distinct(), "queue_id", recent=True)
 
 
 def _apply(

@@ -121,7 +121,7 @@ def test_forwarding_changes_to_the_catalog(odd_shop, store, run_roughly):
     run_roughly(
         "row_changes", lambda log: sync.forward_changes(log, route, store, RUN_TIME), route.collection
     )
-    queued = outbox.queue_rows(odd_shop.read("row_changes"), route)
+    queued = outbox.queue_rows(odd_shop.read("row_changes"), route).distinct()
     assert_same_rows(store.read(route.queue), queued)
     assert rows(store.read(sync.OUTCOMES), "queue_id") == rows(queued, "queue_id")
     assert_synced(store, odd_shop, queued, [route])
