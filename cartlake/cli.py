@@ -16,8 +16,8 @@ from cartlake.operators.tables import literal_rows
 from cartlake.plans import documents, embeddings, governance, layout, load, maintenance, warehouse
 from cartlake.plans.lineage import LINEAGE, require_success
 from cartlake.plans.phrase_search import search_stored
-from cartlake.plans.rebuild import STAGES, rebuild_from_folder
-from cartlake.plans.sql import register_rating_functions, register_reports
+from cartlake.plans.rebuild import STAGES, rebuild
+from cartlake.plans.sql import register_store
 from cartlake.plans.vector_index import VectorIndex
 from cartlake.queries.catalog import QUERIES
 from cartlake.schemas import SHOP_TABLES
@@ -100,9 +100,7 @@ def run_query(run: Run) -> DataFrame:
 @command("sql", "statement", "--store", "--rows")
 def run_sql(run: Run) -> DataFrame:
     """Run SQL over the stored tables, the reports and the rating functions."""
-    run.tables.register_views()
-    register_reports(run.tables)
-    register_rating_functions(run.tables.reviews)
+    register_store(run.tables)
     return run.spark.sql(run.statement)
 
 
@@ -115,13 +113,14 @@ def adopt(run: Run) -> None:
 @command("load", "--feeds", "--store")
 def load_feeds(run: Run) -> DataFrame:
     """Load CSV feeds into the seven typed tables."""
-    return load.load_feed_folder(run.feeds, run.tables)
+    load.load_feeds(run.feeds, run.tables)
+    return load.load_account(run.tables)
 
 
 @command("rebuild", "--feeds", "--store", "--run-time", "--start-at")
-def rebuild(run: Run) -> DataFrame:
+def rebuild_all(run: Run) -> DataFrame:
     """Load, derive, partition, build the warehouse and migrate the documents."""
-    return rebuild_from_folder(run.spark, run.feeds, run.store, run.now, run.start_at)
+    return rebuild(run.feeds, run.tables, run.now, run.start_at)
 
 
 @command("derive", "--store", "--run-time")
@@ -185,6 +184,12 @@ def build_activity(run: Run) -> None:
     documents.build_activity_documents(run.tables.customers, run.source.read("app_log"), run.tables)
 
 
+@command("export-documents", "table", "--store", "--target")
+def export_documents(run: Run) -> None:
+    """Write a collection as JSON lines."""
+    documents.export_collection(run.tables[run.table], run.target)
+
+
 @command("embed", "searchable", "--store", "--reset")
 def embed(run: Run) -> None:
     """Embed the products, reviews or customers that lack a vector."""
@@ -195,10 +200,9 @@ def embed(run: Run) -> None:
 @command("index", "--store", "--target")
 def index(run: Run) -> None:
     """Build the vector indexes of products and reviews."""
-    dimension = run.encoder.dimension
-    products, reviews = (Store(run.spark, f"{run.target}/{each}") for each in ("products", "reviews"))
-    VectorIndex(products).build_for_products(run.tables.products, dimension)
-    VectorIndex(reviews).build_for_reviews(run.tables.reviews, dimension)
+    dimension, indexes = run.encoder.dimension, Store(run.spark, run.target)
+    VectorIndex(indexes.within("products")).build_for_products(run.tables.products, dimension)
+    VectorIndex(indexes.within("reviews")).build_for_reviews(run.tables.reviews, dimension)
 
 
 @command("search", "searchable", "phrases", "--store", "--rows")
@@ -284,12 +288,13 @@ def drain(run: Run) -> StreamingQuery:
 @command("drain-captured", "--store", "--run-time", "--every")
 def drain_captured(run: Run) -> StreamingQuery:
     """Apply the outbox rows that 'capture' stored to the collections."""
-    return sync.drain_queue(sync.queued_stream(run.tables), run.tables, run.run_time, None, run.every)
+    queue = sync.queued_stream(run.tables)
+    return sync.drain_queue(queue, run.tables, run.run_time, every=run.every)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = argparse.ArgumentParser(prog="cartlake", description="The data jobs of an online shop.")
+    parser = argparse.ArgumentParser("cartlake", description="The data jobs of an online shop.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (function, options) in COMMANDS.items():
         sub_parser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

@@ -32,7 +32,7 @@ def is_usable(vector: Column | str, dimension: int = DIMENSION) -> Column:
 
 
 def cosine_distance(left: Column | str, right: Column | str) -> Column:
-    """One minus the cosine of two vectors in a row; null if either is zero or the lengths differ."""
+    """One minus the cosine of two vectors; null if one is zero or their lengths differ."""
 
     def dot(first: Column | str, second: Column | str) -> Column:
         products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
@@ -53,8 +53,8 @@ def parse_vector(text: Column, dimension: int = DIMENSION) -> Column:
 def format_vector(vector: Column | str) -> Column:
     """A finite vector as ``[0.12500000,-0.30000001]``.
 
-    Formatted in Python, which rounds the exact binary value. Spark's ``format_string`` rounds the
-    shortest decimal form instead, and so differs on ties and on large numbers.
+    Formatted in Python, which works from the exact binary value. Spark's ``format_string`` works
+    from the shortest decimal form instead, and so differs on ties and on large numbers.
     """
 
     def bracketed(numbers) -> str:

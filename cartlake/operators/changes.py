@@ -25,7 +25,7 @@ def changes_of(changes: DataFrame, entity: Entity) -> DataFrame:
 
 
 def row_versions(changes: DataFrame, entity: Entity) -> DataFrame:
-    """Each change as the row that it leaves behind, ready to be upserted with ``SEQ`` as version."""
+    """Each change as the row that it leaves behind, to be upserted with ``SEQ`` as version."""
     return changes_of(changes, entity).select(
         entity.key,
         *(F.col(f"new_{name}").alias(name) for name in entity.logged),

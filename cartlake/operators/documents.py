@@ -86,6 +86,21 @@ def preference_edits(log: DataFrame) -> DataFrame:
     )
 
 
+def as_json_lines(documents: DataFrame) -> DataFrame:
+    """Each document as one JSON text, with nulls spelled out and free-form fields as objects."""
+    fixed = [name for name in documents.columns if name not in FREE_FORM_FIELDS]
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    # Free-form text is spliced in unparsed, so that no number in it changes its form. Well-formed
+    # JSON has line breaks only between its tokens.
+    free_form = (
+        F.format_string(f'"{name}":%s,', F.translate(name, "\r\n", "  "))
+        for name in documents.columns
+        if name in FREE_FORM_FIELDS
+    )
+    after_brace = F.substr(F.to_json(F.struct(*fixed), options), F.lit(2))
+    return documents.select(F.concat(F.lit("{"), *free_form, after_brace).alias("document"))
+
+
 def free_form_value(path: str) -> Column:
     """The variant at a dotted path that leads into a free-form field."""
     field, _, inner_path = path.partition(".")

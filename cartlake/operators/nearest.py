@@ -11,12 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlake.functions.vectors import DIMENSION, is_usable
 from cartlake.operators.matrices import row_chunks, to_matrix, unit_rows
 from cartlake.operators.skew import first_per_key
+from cartlake.sources.scratch import materialize
 
 # Queries with at most this many numbers in all, 32 MB, are broadcast and the items stay in place.
 BROADCAST_NUMBERS = 4_000_000
@@ -83,13 +84,13 @@ def _search_in_tiles(
 ) -> DataFrame:
     probes = queries.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
     blocks = F.ceil(F.sum(F.size("vector")) / TILE_NUMBERS)
-    grid = (
+    grid = materialize(
         probes.groupBy("cell")
         .agg(blocks.alias("query_blocks"))
         .join(items.groupBy("cell").agg(blocks.alias("item_blocks")), "cell")
     )
 
-    def tiles(rows: DataFrame, own: str, other: str):
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         """Put each row into one block of its own side, and copy it to every block of the other."""
         own_block = F.pmod(F.xxhash64(f"{own}_id"), F.col(f"{own}_blocks"))
         other_blocks = F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1)

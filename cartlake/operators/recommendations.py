@@ -59,17 +59,16 @@ def recommend(
     categories = products.select("product_id", "category_id")
     history = materialize(of_customers.join(categories, "product_id"))
     ranked = materialize(_ranked_products(history))
-    tastes = materialize(_tastes(customers, history))
+    places = _places(materialize(_tastes(customers, history)), k)
 
-    places = F.explode(F.sequence(F.lit(1), F.col("owned") + k))
     in_categories = (
-        tastes.where("category_id IS NOT NULL")
-        .withColumn("category_rank", places)
+        places.where("category_id IS NOT NULL")
+        .withColumnRenamed("place", "category_rank")
         .join(ranked, ["category_id", "category_rank"])
     )
     in_shop = (
-        tastes.where("category_id IS NULL")
-        .withColumn("shop_rank", places)
+        places.where("category_id IS NULL")
+        .withColumnRenamed("place", "shop_rank")
         .join(ranked.drop("category_id"), "shop_rank")
     )
     own_part = F.col("taste") * F.col("category_share")
@@ -121,3 +120,13 @@ def _tastes(customers: DataFrame, history: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"total": F.sum("taste").over(customer), "owned": owned.otherwise(F.col("owned"))}
     )
+
+
+def _places(tastes: DataFrame, k: int, run: int = 1000) -> DataFrame:
+    """A row per place on each shortlist. A very long list is spread over tasks in runs."""
+    last, first = F.col("owned") + k, F.col("first_place")
+    return (
+        tastes.withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(run))))
+        .repartition("customer_id", "first_place")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + run - 1, last))))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import moment
 from cartlake.operators.changes import apply_changes, changes_of
+from cartlake.operators.outbox import Route
 from cartlake.schemas import MONEY, Entity
 
 
@@ -46,6 +47,12 @@ def replica_lag(
     return differences(primary, replica, entity.key, entity.logged)
 
 
+def document_drift(expected: DataFrame, documents: DataFrame, route: Route) -> DataFrame:
+    """Where a collection differs from a fresh migration, in the fields that the outbox syncs."""
+    fields = list(route.fields())
+    return differences(expected, documents, route.document_key, fields).drop("source", "copy")
+
+
 def catalog_differences(products: DataFrame, catalog: DataFrame) -> DataFrame:
     """Where the catalog documents disagree with the product table on name or price, to the cent."""
     source = products.select("product_id", F.col("product_name").alias("name"), "price")

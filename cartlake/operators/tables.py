@@ -35,15 +35,22 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return rows
 
 
-def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each named table, empty ones included, in a single aggregation."""
-    session = next(iter(tables.values())).sparkSession
-    names = literal_rows(session, [(name,) for name in tables], {"table_name": "string"})
-    rows = (
-        table.select(F.lit(name).alias("table_name"), F.lit(True).alias("is_row"))
+    rows = stack(
+        table.select(F.lit(name).alias("table_name"), F.lit("row_count").alias("kind"))
         for name, table in tables.items()
     )
-    return stack([names, *rows]).groupBy("table_name").agg(F.count("is_row").alias("row_count"))
+    return tally(rows, "table_name", list(tables), "kind", ["row_count"])
+
+
+def tally(
+    rows: DataFrame, group: str, groups: Sequence[str], column: str, values: Sequence[str]
+) -> DataFrame:
+    """A row per listed group, even an empty one, that counts each listed value of a column."""
+    listed = literal_rows(rows.sparkSession, [(name,) for name in groups], {group: "string"})
+    counts = (F.count_if(F.col(column) == value).alias(value) for value in values)
+    return stack([listed, lookup(rows, group, groups)]).groupBy(group).agg(*counts)
 
 
 def lookup(rows: DataFrame, column: str, values: DataFrame | Sequence) -> DataFrame:

@@ -79,6 +79,11 @@ def migrate_documents(shop: Shop, store: Store, run_time: datetime) -> DataFrame
     return record_lineage(map_together(store.spark, transfer, COLLECTIONS), store, run_time)
 
 
+def export_collection(collection: Table, folder: str) -> None:
+    """Write a collection to a new folder as JSON lines, the form that document databases import."""
+    documents.as_json_lines(collection.read()).write.text(str(folder))
+
+
 def set_specifications(log: DataFrame, store: Store) -> None:
     """Replace the specifications of catalog documents, and set malformed requests aside."""
     edits = documents.specification_edits(log)

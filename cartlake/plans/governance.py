@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_together
 from cartlake.operators import governance, quality
-from cartlake.operators.tables import table_counts
+from cartlake.operators.tables import count_rows
 from cartlake.plans.lineage import LINEAGE
 from cartlake.plans.sql import REPORT_VIEWS
 from cartlake.schemas import SHOP_TABLES
@@ -85,7 +85,7 @@ def publish_role_extracts(
         map_together(target.spark, lambda path: target[path].replace(rows), others)
 
     map_together(target.spark, publish, extracts)
-    counts = table_counts({path: target.read(path) for each in extracts.values() for path in each})
+    counts = count_rows({path: target.read(path) for each in extracts.values() for path in each})
     audience, dataset = (F.split_part("table_name", F.lit("/"), F.lit(part)) for part in (1, 2))
     return counts.select(audience.alias("audience"), dataset.alias("dataset"), "row_count").where(
         F.col("dataset") != LINEAGE
@@ -106,6 +106,6 @@ def _datasets(
 
 def _check_folders(target: Store, policy: Mapping[str, Sequence[str]]) -> None:
     for audience in target.names():
-        held = Store(target.spark, f"{target.folder}/{audience}").names()
+        held = target.within(audience).names()
         if withdrawn := sorted(set(held) - set(policy.get(audience, ()))):
             raise PolicyViolation(f"{target.folder}/{audience} holds {', '.join(withdrawn)}.")

@@ -65,7 +65,11 @@ def partition_reviews(reviews: DataFrame, store: Store) -> Table:
     """Store reviews by rating group, and set aside those whose rating is in no group."""
     rated = partitions.zero_unrated(reviews)
     unfit = write_partitioned(rated, partitions.REVIEWS_BY_RATING, store["shop_reviews"])
-    store["shop_reviews_refused"].append_new(unfit, "review_id")
+    set_aside = store["shop_reviews_refused"]
+    if set_aside.exists():
+        # The reviews may be the stored ones, which no longer include those set aside before.
+        unfit = stack([unfit, set_aside.read().join(reviews, "review_id", "left_anti")])
+    set_aside.replace(unfit)
     return store["shop_reviews"]
 
 

@@ -41,8 +41,9 @@ def record_lineage(transfers: Sequence[Transfer], store: Store, run_time: dateti
         (transfer.target, transfer.source, batch_id, transfer.records, transfer.status)
         for batch_id, transfer in enumerate(transfers, last_id + 1)
     ]
-    stamped = literal_rows(store.spark, rows, _COLUMNS).withColumn("transfer_date", moment(run_time))
-    return log.append(stamped).read().where(F.col("batch_id") > last_id)
+    entries = literal_rows(store.spark, rows, _COLUMNS)
+    log.append(entries.withColumn("transfer_date", moment(run_time)))
+    return log.read().where(F.col("batch_id") > last_id)
 
 
 def require_success(transfers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_together, run_together
 from cartlake.operators.feeds import FEEDS, LINE_COLUMNS, ORDERS, REASONS, Feed, normalize
-from cartlake.operators.tables import literal_rows, stack
+from cartlake.operators.tables import stack, tally
 from cartlake.sources.csv_feeds import read_feed_lines
 from cartlake.sources.external import Source, read_declared
 from cartlake.sources.store import Store
@@ -17,17 +17,13 @@ REJECTS = "feed_rejects"
 REJECT_COLUMNS = (*LINE_COLUMNS, "reason", "kept_line_id")
 
 
-def load_feed_folder(folder: str, store: Store, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Load a folder of CSV files into the store, and return the account of every line."""
-    load_feeds(read_feed_lines(store.spark, folder, [feed.name for feed in feeds]), store, feeds)
-    return load_account(store, feeds)
-
-
-def load_feeds(lines: DataFrame, store: Store, feeds: Sequence[Feed] = FEEDS) -> None:
+def load_feeds(source: str | DataFrame, store: Store, feeds: Sequence[Feed] = FEEDS) -> None:
     """Replace each feed's typed table, and its rejected lines in the quarantine table.
 
-    Rows whose parent is unknown are loaded: the parent may come with a later delivery.
+    The source is a folder of CSV files, or their lines in the form of ``feed_lines``. Rows whose
+    parent is unknown are loaded: the parent may come with a later delivery.
     """
+    lines = _lines(source, store, feeds)
 
     def load(feed: Feed) -> DataFrame:
         return store[feed.table].replace_accepted(normalize(lines, feed)).select(*REJECT_COLUMNS)
@@ -41,22 +37,19 @@ def load_feeds(lines: DataFrame, store: Store, feeds: Sequence[Feed] = FEEDS) ->
 
 def load_account(store: Store, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Per feed, how many data lines were loaded and how many rejected for each reason."""
-    names = literal_rows(store.spark, [(feed.name,) for feed in feeds], {"feed": "string"})
     loaded = (
         store.read(feed.table).select(F.lit(feed.name).alias("feed"), F.lit("loaded").alias("fate"))
         for feed in feeds
     )
-    rejected = store.read(REJECTS).where(F.col("feed").isin([feed.name for feed in feeds]))
-    fates = stack([names, *loaded, rejected.select("feed", F.col("reason").alias("fate"))])
-    return fates.groupBy("feed").agg(
-        F.count("fate").alias("data_lines"),
-        *(F.count_if(F.col("fate") == fate).alias(fate) for fate in ("loaded", *REASONS)),
-    )
+    lines = stack([*loaded, store.read(REJECTS).select("feed", F.col("reason").alias("fate"))])
+    fates = ("loaded", *REASONS)
+    counts = tally(lines, "feed", [feed.name for feed in feeds], "fate", fates)
+    return counts.select("feed", sum(map(F.col, fates)).alias("data_lines"), *fates)
 
 
-def append_delivery(lines: DataFrame, store: Store, feed: Feed = ORDERS) -> None:
+def append_delivery(source: str | DataFrame, store: Store, feed: Feed = ORDERS) -> None:
     """Add a delivery's rows to the stored table. A key that is already there keeps its row."""
-    delivery = store[f"{feed.name}_delivery"]
+    lines, delivery = _lines(source, store, [feed]), store[f"{feed.name}_delivery"]
     rejects = delivery.replace_accepted(normalize(lines, feed)).select(*REJECT_COLUMNS)
     run_together(
         store.spark,
@@ -75,3 +68,9 @@ def extract(
     """Replace the target with the chosen rows and columns of a source, and return them."""
     rows = read_declared(target.spark, source, schema).where(condition)
     return target.replace(rows.select(*(columns or schema))).read()
+
+
+def _lines(source: str | DataFrame, store: Store, feeds: Sequence[Feed]) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    return read_feed_lines(store.spark, source, [feed.name for feed in feeds])

@@ -3,16 +3,14 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from cartlake.operators.feeds import FEEDS
 from cartlake.operators.warehouse import yearly_category_sales
 from cartlake.plans.documents import migrate_documents
 from cartlake.plans.layout import derive_and_partition
 from cartlake.plans.lineage import require_success
 from cartlake.plans.load import load_feeds
 from cartlake.plans.warehouse import build_warehouse
-from cartlake.sources.csv_feeds import read_feed_lines
 from cartlake.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -28,24 +26,16 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def rebuild_from_folder(
-    spark: SparkSession, feeds: str, output: str, run_time: datetime, start_at: str = "load"
-) -> DataFrame:
-    """Rebuild everything under ``output`` from a folder of CSV files; see ``rebuild``."""
-    lines = read_feed_lines(spark, feeds, [feed.name for feed in FEEDS])
-    return rebuild(lines, Store(spark, output), run_time, start_at)
-
-
 def rebuild(
-    lines: DataFrame, store: Store, run_time: datetime, start_at: str = "load"
+    feeds: str | DataFrame, store: Store, run_time: datetime, start_at: str = "load"
 ) -> DataFrame:
-    """Run the stages in order and return revenue by year and category from the new warehouse.
+    """Rebuild the store from a folder of CSV files, or from their lines, and report its revenue.
 
     Every stage replaces its outputs, so after a failure the run can be repeated, in full or from
     the stage that ``StageFailed`` names.
     """
     work = {
-        "load": lambda: load_feeds(lines, store),
+        "load": lambda: load_feeds(feeds, store),
         "derive": lambda: derive_and_partition(store, store, run_time),
         "warehouse": lambda: build_warehouse(store, store),
         "documents": lambda: require_success(migrate_documents(store, store, run_time)),

@@ -5,8 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cartlake.functions.ratings import mean_rating, stars
-from cartlake.operators import ratings, reports
+from cartlake.operators import ratings, reports, totals
+from cartlake.plans.maintenance import UPDATE_LOG
 from cartlake.sources.shop import Shop
+from cartlake.sources.store import Store
 
 REPORT_VIEWS: dict[str, Callable[[Shop], DataFrame]] = {
     "total_revenue": lambda s: reports.total_revenue(s.items),
@@ -81,3 +83,18 @@ def register_rating_functions(reviews: DataFrame) -> None:
     ratings.company_avg_rating(reviews).createOrReplaceTempView("cartlake_company_rating")
     reviews.sparkSession.sql(COMPANY_AVG_RATING)
     reviews.sparkSession.sql(PRODUCT_AVG_RATING)
+
+
+def register_store(store: Store) -> None:
+    """Offer a store's tables as they are now, its reports and its rating functions.
+
+    A table that shares its name with a report gets the prefix ``stored_``.
+    """
+    for name in store.names():
+        if store[name].exists():
+            view = f"stored_{name}" if name in REPORT_VIEWS else f"`{name}`"
+            store.read(name).createOrReplaceTempView(view)
+    if store[UPDATE_LOG].exists():
+        totals.balance_sheet(store.read(UPDATE_LOG)).createOrReplaceTempView("order_balance_sheet")
+    register_reports(store)
+    register_rating_functions(store.reviews)

@@ -27,8 +27,10 @@ logger = logging.getLogger(__name__)
 
 # Lists share a folder, a shelf, until it holds about this many numbers: 64 MB of floats.
 SHELF_NUMBERS = 16_000_000
-# The default search width is what finds this share of some test vectors' true neighbours.
+# The default search width is what finds this share of some test vectors' true neighbours. It has a
+# minimum, because search phrases lie farther from the items than items do from each other.
 TARGET_RECALL = 0.99
+MIN_PROBES = 4
 TEST_VECTORS = 200
 TEST_NEIGHBOURS = 10
 
@@ -157,14 +159,9 @@ def _cell_sizes(members: DataFrame, lists: int, labels: int) -> np.ndarray:
 
 
 def _probes_for_recall(members: DataFrame, centres: np.ndarray, tests: pa.Table) -> int:
-    """How many lists a search must open to find nearly all of the test vectors' true neighbours.
-
-    Search phrases lie farther from the items than items do from each other, so the answer is
-    never less than the square root of the number of lists.
-    """
-    floor = math.ceil(math.sqrt(len(centres)))
-    if len(tests) < 2:
-        return floor
+    """How many lists a search must open to find nearly all the test vectors' true neighbours."""
+    if len(centres) <= MIN_PROBES:
+        return MIN_PROBES
     test_rows = members.sparkSession.createDataFrame(
         tests.append_column("test", pa.array(range(len(tests))))
     )
@@ -178,4 +175,4 @@ def _probes_for_recall(members: DataFrame, centres: np.ndarray, tests: pa.Table)
     for test, own_list in zip(*found.to_pydict().values(), strict=True):
         closeness = centres @ vectors[test]
         needed.append(np.count_nonzero(closeness >= closeness[own_list]))
-    return max(floor, math.ceil(np.quantile(needed, TARGET_RECALL)))
+    return max(MIN_PROBES, math.ceil(np.quantile(needed, TARGET_RECALL)))

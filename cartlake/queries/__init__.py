@@ -8,5 +8,5 @@ dialect, and the tests hold the two to each other.
 
 from datetime import datetime
 
-# The "now" of every query, fixed so that results can be reproduced. The jobs take it as an argument.
+# The "now" of every query, fixed so that results can be reproduced. Jobs take it as an argument.
 RUN_TIME = datetime(2026, 3, 15, 12)

@@ -129,8 +129,9 @@ SELECT customer_id_sql, full_name, city, state, zip, registration_date,
 FROM ({MIGRATE_CUSTOMER_DOCUMENTS_SQL})
 LEFT JOIN ({_last_object("set_preferences", "customer_id")}) USING (customer_id_sql)
 LEFT JOIN (
-    SELECT customer_id_sql, list(struct_pack("timestamp" := event_time, action, product_id, category)
-                                 ORDER BY event_time NULLS FIRST, event_id) AS events
+    SELECT customer_id_sql,
+           list(struct_pack("timestamp" := event_time, action, product_id, category)
+                ORDER BY event_time NULLS FIRST, event_id) AS events
     FROM ({_CLICKS}) GROUP BY customer_id_sql
 ) USING (customer_id_sql)
 """

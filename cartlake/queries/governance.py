@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.concurrency import run_together
 from cartlake.operators import governance as rules
 from cartlake.operators import quality
+from cartlake.operators.changes import apply_changes
+from cartlake.operators.tables import count_rows, tally
 from cartlake.plans import governance
 from cartlake.plans.documents import migrate_documents
 from cartlake.queries import RUN_TIME, reports
-from cartlake.queries.sql_parts import NOW
-from cartlake.schemas import FOREIGN_KEYS, SHOP_TABLES, primary_key
+from cartlake.queries.sql_parts import MAX_LENGTH, NOW, after_changes
+from cartlake.schemas import ENTITIES, FOREIGN_KEYS, SHOP_TABLES, primary_key
 from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 
@@ -56,6 +58,54 @@ FIND_ORPHANS_SQL = " UNION ALL ".join(
 )
 
 
+def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, how often its rows break each rule once the logged changes are applied."""
+    inputs = Inputs(spark, data_dir)
+    tables = {name: inputs.read(name) for name in SHOP_TABLES}
+    for entity in ENTITIES:
+        logged = tables[entity.table].select(entity.key, *entity.logged)
+        tables[entity.table] = apply_changes(logged, inputs.read("row_changes"), entity)
+    violations = quality.table_violations(tables)
+    return tally(violations, "table_name", list(SHOP_TABLES), "rule", quality.CONSTRAINTS)
+
+
+_CURRENT = {
+    **{name: f"SELECT * FROM {name}" for name in SHOP_TABLES},
+    **{e.table: after_changes(e.table, e.name, ", ".join(e.logged)) for e in ENTITIES},
+}
+_CELLS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, '{primary_key(name)}' AS key_column, *
+    FROM (SELECT {primary_key(name)} AS record_id, COLUMNS(*)::VARCHAR FROM ({rows}))
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (record_id))))"""
+    for name, rows in _CURRENT.items()
+)
+CHECK_TABLE_CONSTRAINTS_SQL = f"""
+WITH cells AS (
+    SELECT *, count(text) OVER (PARTITION BY table_name, record_id, column_name) AS copies
+    FROM ({_CELLS}))
+SELECT table_name,
+       count(DISTINCT record_id) FILTER (column_name = key_column AND copies > 1) AS duplicate_key,
+       count(*) FILTER (text IS NULL
+           AND NOT regexp_matches(column_name, '_date|total_amount|rating|_text')) AS required,
+       count(*) FILTER (length(text) > {MAX_LENGTH}) AS too_long,
+       count(*) FILTER (column_name = 'rating' AND text NOT SIMILAR TO '[0-5]') AS rating_range
+FROM (SELECT unnest({list(SHOP_TABLES)}) AS table_name) LEFT JOIN cells USING (table_name)
+GROUP BY table_name
+"""
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each operational table."""
+    shop = Inputs(spark, data_dir)
+    return count_rows({name: shop.read(name) for name in SHOP_TABLES})
+
+
+TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SHOP_TABLES
+)
+
+
 def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the tables, and return the stored log of bad emails, missing values and duplicates."""
     return governance.log_quality_issues(Inputs(spark, data_dir), Store.scratch(spark), RUN_TIME)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import feeds, quality, tables
 from cartlake.plans import load, rebuild
 from cartlake.queries import RUN_TIME
-from cartlake.queries.sql_parts import TODAY, amount, trimmed
+from cartlake.queries.sql_parts import MAX_LENGTH, TODAY, amount, trimmed
 from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.external import FileSource
 from cartlake.sources.shop import Inputs
@@ -23,7 +23,8 @@ fields AS (
     FROM feed_lines WHERE line_no <> 1)"""
 _SUPPLIER_EMAIL = """if(file_name IN (
     SELECT file_name FROM feed_lines
-    WHERE feed = 'suppliers' AND line_no = 1 AND contains(line_text, 'contact_name')), f[4], f[3])"""
+    WHERE feed = 'suppliers' AND line_no = 1 AND contains(line_text, 'contact_name')
+), f[4], f[3])"""
 
 
 def _number(field: str, pattern: str, data_type: str) -> str:
@@ -286,15 +287,13 @@ layouts(feed, names) AS (
 cells AS (
     SELECT line_id, feed, place, names[place] AS column_name,
            if(column_name = 'contact_email', {_SUPPLIER_EMAIL}, f[place]) AS text
-    FROM (SELECT *, unnest(range(1, len(names) + 1)) AS place FROM fields JOIN layouts USING (feed)))
+    FROM (SELECT *, unnest(range(1, len(names) + 1)) AS place
+          FROM fields JOIN layouts USING (feed)))
 SELECT line_id, column_name, 'required' AS rule, feed FROM cells
 WHERE text = '' AND NOT regexp_matches(column_name, 'email|_date|total_amount|rating|review_text')
 UNION ALL
 SELECT line_id, column_name, 'too_long', feed FROM cells
-WHERE length(text) > CASE WHEN column_name IN ('first_name', 'last_name', 'city') THEN 100
-                          WHEN column_name = 'state' THEN 10
-                          WHEN column_name = 'zipcode' THEN 20
-                          WHEN regexp_matches(column_name, 'email|_name') THEN 255 END
+WHERE length(text) > {MAX_LENGTH}
 UNION ALL
 SELECT line_id, column_name, 'rating_range', feed FROM cells
 WHERE column_name = 'rating' AND {_number("text", "[+-]?[0-9]+", "DOUBLE")} NOT BETWEEN 0 AND 5
@@ -312,7 +311,7 @@ def extract_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         SHOP_TABLES["shop_orders"],
         Store.scratch(spark)["orders_extract"],
         columns=["order_id", "customer_id", "order_date"],
-        condition="order_date IS NULL OR order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'",
+        condition="order_date IS NULL OR order_date BETWEEN '2025-01-01' AND '2025-12-31'",
     )
 
 

@@ -149,7 +149,8 @@ GROUP BY ALL
 SEARCH_PRODUCTS_BY_TEXT_SQL = f"""
 WITH p AS ({_slot_counts_sql(PRODUCT_TEXTS_SQL, "product_id", "embed_text")}),
 q AS ({_slot_counts_sql(_by_vector_sql("products"), "request_id", "phrase")}),
-dots AS (SELECT request_id, product_id, sum(p.n * q.n) AS dot FROM p JOIN q USING (slot) GROUP BY ALL),
+dots AS (
+    SELECT request_id, product_id, sum(p.n * q.n) AS dot FROM p JOIN q USING (slot) GROUP BY ALL),
 scores AS (
     SELECT request_id, product_id, round(100 * coalesce(dot, 0) / sqrt(pp * qq), 4) AS similarity
     FROM (SELECT product_id, sum(n * n) AS pp FROM p GROUP BY product_id)

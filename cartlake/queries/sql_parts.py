@@ -4,6 +4,10 @@ from cartlake.queries import RUN_TIME
 
 NOW = f"TIMESTAMP '{RUN_TIME}'"
 TODAY = f"DATE '{RUN_TIME.date()}'"
+MAX_LENGTH = """CASE WHEN column_name IN ('first_name', 'last_name', 'city') THEN 100
+    WHEN column_name = 'state' THEN 10
+    WHEN column_name = 'zipcode' THEN 20
+    WHEN regexp_matches(column_name, 'email|_name') THEN 255 END"""
 
 
 def trimmed(text: str) -> str:

@@ -1,5 +1,7 @@
 """Keeping the document collections in step with the tables, through the outbox."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cartlake.queries.documents import (
     MIGRATE_REVIEW_DOCUMENTS_SQL,
 )
 from cartlake.queries.sql_parts import NOW, after_changes, trimmed
-from cartlake.schemas import PRODUCT, TABLES
+from cartlake.schemas import CUSTOMER, PRODUCT, REVIEW, TABLES, Entity
 from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 from cartlake.streaming import sync
@@ -213,3 +215,54 @@ FULL JOIN ({SYNC_PRODUCT_DOCUMENTS_SQL}) c ON s.product_id = product_id_sql
 WHERE difference <> 'changed' OR source_name IS DISTINCT FROM copy_name
    OR source_price IS DISTINCT FROM copy_price
 """
+
+
+def _drift(
+    inputs: Inputs, route: outbox.Route, as_documents: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    entity = route.entity
+    snapshot = inputs.read(entity.table).select(entity.key, *entity.logged)
+    current = apply_changes(snapshot, inputs.read("row_changes"), entity)
+    synced = outbox.synced(as_documents(snapshot), inputs.read("sync_queue"), route, RUN_TIME)
+    return reconcile.document_drift(as_documents(current), synced, route)
+
+
+def _drift_sql(entity: Entity, migrated: str, synced: str, fields: dict[str, str]) -> str:
+    key = f"{entity.key}_sql"
+    current = after_changes(entity.table, entity.name, ", ".join(entity.logged))
+    values = ", ".join(f"{value} AS {name}" for name, value in fields.items())
+    names = ", ".join(f"if(s.{name} IS DISTINCT FROM c.{name}, '{name}', NULL)" for name in fields)
+    return f"""
+SELECT {key}, CASE WHEN c.{key} IS NULL THEN 'missing'
+                   WHEN s.{key} IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+       if(difference = 'changed', concat_ws(',', {names}), NULL) AS changed_columns
+FROM (SELECT {key}, {values} FROM ({migrated.replace(entity.table, f"({current})")})) s
+FULL JOIN (SELECT {key}, {values} FROM ({synced})) c USING ({key})
+WHERE changed_columns IS DISTINCT FROM ''
+"""
+
+
+def reconcile_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers on which the current table and the synced profiles disagree."""
+    return _drift(Inputs(spark, data_dir), outbox.CUSTOMERS, documents.customer_documents)
+
+
+RECONCILE_CUSTOMER_DOCUMENTS_SQL = _drift_sql(
+    CUSTOMER,
+    MIGRATE_CUSTOMER_DOCUMENTS_SQL,
+    SYNC_CUSTOMER_DOCUMENTS_SQL,
+    {"full_name": "full_name", "email": "email", "location": "[city, state, zip]"},
+)
+
+
+def reconcile_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews on which the current table and the synced documents disagree."""
+    return _drift(Inputs(spark, data_dir), outbox.REVIEWS, documents.review_documents)
+
+
+RECONCILE_REVIEW_DOCUMENTS_SQL = _drift_sql(
+    REVIEW,
+    MIGRATE_REVIEW_DOCUMENTS_SQL,
+    SYNC_REVIEW_DOCUMENTS_SQL,
+    {n: n for n in ("product_id_sql", "customer_id_sql", "rating", "review_text", "review_date")},
+)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.sources.scratch import materialize
@@ -14,7 +14,8 @@ def read_feed_lines(spark: SparkSession, folder: str, feeds: Sequence[str]) -> D
     The result has the columns of ``feed_lines``. Files count as delivered in the order of their
     names. The first line of a key wins a load, so lines need true numbers although large files
     are read in parallel: each block of a file numbers its own lines, and a running count over one
-    row per block says where the block starts.
+    row per block says where the block starts. A feed without any file is an error, because
+    loading it would empty its table.
     """
     of_a_feed = rf"\A({'|'.join(feeds)})(-.*)?\.csv(\.\w+)?\z"
     text = spark.read.text(str(folder), lineSep="\n").select(
@@ -26,17 +27,21 @@ def read_feed_lines(spark: SparkSession, folder: str, feeds: Sequence[str]) -> D
     # Stored before use, because another scan might cut the files into other blocks.
     lines = materialize(text.where("feed <> ''").withColumn("row", F.monotonically_increasing_id()))
 
-    def lines_before(window: Window):
+    def lines_before(window: WindowSpec) -> Column:
         return F.sum("lines").over(window.orderBy("file_name", "block")) - F.col("lines")
 
-    blocks = (
-        lines.groupBy("file_name", "block")
+    blocks = materialize(
+        lines.groupBy("feed", "file_name", "block")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
         .withColumn("in_file", lines_before(Window.partitionBy("file_name")))
         .withColumn("in_delivery", lines_before(Window.partitionBy()))
     )
+    delivered = {row.feed for row in blocks.select("feed").distinct().collect()}
+    if absent := [feed for feed in feeds if feed not in delivered]:
+        raise FileNotFoundError(f"{folder} has no file for: {', '.join(absent)}.")
+
     in_block = F.col("row") - F.col("first_row") + 1
-    return lines.join(materialize(blocks), ["file_name", "block"]).select(
+    return lines.join(blocks, ["feed", "file_name", "block"]).select(
         (F.col("in_delivery") + in_block).alias("line_id"),
         "feed",
         "file_name",

@@ -26,11 +26,9 @@ class Store(Shop):
         """The names of the tables that have been written or begun."""
         return [name for name in Files(self.spark).list_names(self.folder) if name[0] not in "_."]
 
-    def register_views(self) -> None:
-        """Make every table, as it is now, available to SQL under its name."""
-        for name in self.names():
-            if self[name].exists():
-                self.read(name).createOrReplaceTempView(f"`{name}`")
+    def within(self, name: str) -> "Store":
+        """The store in a folder of this one."""
+        return Store(self.spark, f"{self.folder}/{name}")
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream keeps its progress."""

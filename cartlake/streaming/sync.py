@@ -1,5 +1,6 @@
 """From the change log through the outbox into the document collections."""
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.concurrency import map_together
+from cartlake.concurrency import map_together, run_together
 from cartlake.operators import outbox
 from cartlake.operators.outbox import ROUTES, Route
 from cartlake.operators.tables import stack
 from cartlake.sources.store import Store
 from cartlake.streaming.batches import for_each_batch
 
+logger = logging.getLogger(__name__)
+
 OUTCOMES = "sync_outcomes"
 
 
@@ -92,4 +95,11 @@ def _apply(
         store[route.collection].upsert(patches, route.document_key, outbox.APPLIED)
 
     map_together(store.spark, upsert, routes)
-    store[OUTCOMES].append_new(outbox.outcomes(queue, routes), "queue_id", recent=True)
+    outcomes = outbox.outcomes(queue, routes)
+    _, failed = run_together(
+        store.spark,
+        lambda: store[OUTCOMES].append_new(outcomes, "queue_id", recent=True),
+        outcomes.where(F.col("outcome") == outbox.FAILED).count,
+    )
+    if failed:
+        logger.warning("%d queue rows failed; the table %s has the reasons.", failed, OUTCOMES)

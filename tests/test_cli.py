@@ -9,11 +9,14 @@ from cartlake.sources.shop import Inputs
 
 @pytest.fixture
 def run(spark, data_root, store, tmp_path, capsys):
-    folders = {"--inputs": data_root / "sf0.001", "--store": store.folder, "--feeds": tmp_path / "in"}
-
     def run_command(name, *arguments):
-        given = {**folders, "--target": tmp_path / name}
-        options = [f"{option}={given[option]}" for option in cli.COMMANDS[name][1] if option in given]
+        folders = {
+            "--inputs": data_root / "sf0.001",
+            "--store": store.folder,
+            "--feeds": tmp_path / "in",
+            "--target": tmp_path / name,
+        }
+        options = [f"{flag}={folders[flag]}" for flag in cli.COMMANDS[name][1] if flag in folders]
         cli.main([name, *arguments, *options])
         return capsys.readouterr().out
 

@@ -1,5 +1,7 @@
 """Migrating, enriching and querying the document collections."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,21 @@ def test_specifications_replace_only_themselves(odd_shop, store):
     assert 0 < malformed.count() == malformed.distinct().count()
 
 
+def test_exported_documents_read_back_as_they_are_stored(odd_shop, store, tmp_path):
+    collections.migrate_collection("product_catalog", odd_shop, store)
+    collections.set_specifications(odd_shop.read("app_log"), store)
+    bare = store.spark.sql("SELECT 404L AS product_id_sql, 'new' AS name")
+    catalog = store["product_catalog"].upsert(bare, "product_id_sql")
+    collections.export_collection(catalog, tmp_path / "export")
+
+    lines = [line for part in (tmp_path / "export").glob("part-*") for line in part.open()]
+    exported = {document["product_id_sql"]: document for document in map(json.loads, lines)}
+    assert exported == {
+        row[0]: row.asDict() | {"specifications": json.loads(row.specifications or "null")}
+        for row in catalog.read().collect()
+    }
+
+
 def test_activity_documents_keep_other_fields_and_lose_no_overflowing_event(spark, odd_shop, store):
     customers, log, roomy = odd_shop.customers, odd_shop.read("app_log"), Store.scratch(spark)
     collections.build_activity_documents(customers, log, roomy)

@@ -4,12 +4,13 @@ from datetime import timedelta
 
 import pytest
 
+from cartlake.operators.feeds import REVIEWS
 from cartlake.operators.governance import mask_customers
+from cartlake.operators.quality import table_violations
 from cartlake.plans import governance
 from cartlake.plans.lineage import LINEAGE
 from cartlake.queries import RUN_TIME
 from cartlake.queries.governance import QUALITY_LOG_SQL
-from cartlake.sources.store import Store
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 
 
@@ -23,6 +24,17 @@ def test_masking(rows_of):
     ]
 
 
+def test_typed_rows_are_checked_against_the_table_rules(rows_of):
+    reviews = rows_of(
+        "shop_reviews", "review_id product_id customer_id rating", (1, 1, 1, 0), (1, None, 1, 6)
+    )
+    assert rows(table_violations({"shop_reviews": reviews}, [REVIEWS]), "column_name", "rule") == [
+        ("product_id", "required"),
+        ("rating", "rating_range"),
+        ("review_id", "duplicate_key"),
+    ]
+
+
 def test_a_later_scan_logs_no_issue_twice(odd_shop, store):
     governance.log_quality_issues(odd_shop, store, RUN_TIME)
     issues = governance.log_quality_issues(odd_shop, store, RUN_TIME + timedelta(days=1))
@@ -38,7 +50,7 @@ def test_each_folder_holds_only_its_datasets(spark, odd_shop, store):
     policy = {"marketing": ["mask_customers"], "operations": [LINEAGE, "shop_customers"]}
     for _ in range(2):
         governance.publish_role_extracts(odd_shop, store, RUN_TIME, spark.range(3), policy)
-    assert {name: Store(spark, f"{store.folder}/{name}").names() for name in store.names()} == policy
+    assert {name: store.within(name).names() for name in store.names()} == policy
     assert_same_rows(store.read("marketing/mask_customers"), mask_customers(odd_shop.customers))
 
     narrower = {**policy, "operations": [LINEAGE]}

@@ -8,7 +8,7 @@ import pytest
 
 from cartlake.operators import feeds
 from cartlake.plans import load
-from cartlake.plans.rebuild import StageFailed, rebuild_from_folder
+from cartlake.plans.rebuild import StageFailed, rebuild
 from cartlake.queries import RUN_TIME
 from cartlake.queries import load as queries
 from cartlake.schemas import SHOP_TABLES
@@ -42,11 +42,12 @@ def test_a_folder_load_accounts_for_every_line_also_after_a_stop(
     shop, feed_folder, store, stopped_before
 ):
     with stopped_before("shop_orders"):
-        load.load_feed_folder(feed_folder, store)
-    assert_matches_sql(load.load_feed_folder(feed_folder, store), queries.LOAD_FEEDS_SQL, shop)
+        load.load_feeds(feed_folder, store)
+    load.load_feeds(feed_folder, store)
+    assert_matches_sql(load.load_account(store), queries.LOAD_FEEDS_SQL, shop)
     assert_matches_sql(store.suppliers, queries.LOAD_SUPPLIERS_SQL, shop)
 
-    load.load_feed_folder(feed_folder, store, [feeds.ORDERS])
+    load.load_feeds(feed_folder, store, [feeds.ORDERS])
     assert_matches_sql(load.load_account(store), queries.LOAD_FEEDS_SQL, shop)
 
 
@@ -55,13 +56,14 @@ def test_the_first_good_line_wins_across_files_and_layouts(tmp_path, store):
     folder = tmp_path / "feeds"
     folder.mkdir()
     (folder / "suppliers-1.csv").write_bytes(
-        b'id,name,contact_name,email\r\n007," A, ""B"" \\",Kim,a@b.example\r\n\r\nx,Bad,,\r\n8,Short'
+        b'id,name,contact_name,email\r\n'
+        b'007," A, ""B"" \\",Kim,a@b.example\r\n\r\nx,Bad,,\r\n8,Short'
     )
     later = b"id,name,email\n7,Again,c@d.example\n9,Three,e@f.example,surplus\n"
     (folder / "suppliers-2.csv.gz").write_bytes(gzip.compress(later))
     (folder / "notes.txt").write_text("not a feed\n")
 
-    load.load_feed_folder(folder, store, [feeds.SUPPLIERS])
+    load.load_feeds(folder, store, [feeds.SUPPLIERS])
     assert rows(store.suppliers) == [
         (7, 'A, "B" \\', "a@b.example"),
         (8, "Short", "unknown@example.invalid"),
@@ -74,6 +76,14 @@ def test_the_first_good_line_wins_across_files_and_layouts(tmp_path, store):
     ]
 
 
+def test_an_incomplete_delivery_replaces_nothing(tmp_path, store):
+    (tmp_path / "categories.csv").write_text("category_id,category_name\n1,Kitchen\n")
+    with pytest.raises(StageFailed, match="'load'") as failure:
+        rebuild(tmp_path, store, RUN_TIME)
+    assert "no file for: suppliers, customers" in str(failure.value.__cause__)
+    assert store.names() == []
+
+
 def test_a_delivery_is_added_once(odd_shop, store, stopped_before):
     store.adopt(odd_shop, "shop_orders")
     lines = odd_shop.read("feed_lines")
@@ -91,11 +101,11 @@ def test_a_failed_rebuild_names_its_stage_and_can_resume_there(
     spark, shop, feed_folder, store, stopped_before
 ):
     with stopped_before("fact_sales") as failure:
-        rebuild_from_folder(spark, feed_folder, store.folder, RUN_TIME)
+        rebuild(feed_folder, store, RUN_TIME)
     assert isinstance(failure.value, StageFailed) and failure.value.stage == "warehouse"
     assert not store["product_catalog"].exists()
 
-    report = rebuild_from_folder(spark, feed_folder, store.folder, RUN_TIME, failure.value.stage)
+    report = rebuild(feed_folder, store, RUN_TIME, failure.value.stage)
     assert_matches_sql(report, queries.REBUILD_FROM_FEEDS_SQL, shop)
     assert store.read("customer_profiles").count() == store.customers.count()
     assert not store["shop_orders"].read_partition("p_orders_2024").isEmpty()

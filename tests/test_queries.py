@@ -37,7 +37,8 @@ def check(name, inputs):
 def checks(request):
     """The selected queries run side by side, since each mostly waits for its small jobs."""
     inputs = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "checks" in item.fixturenames]
     names = [case["name"] for case in cases if case["checks"] == request.param]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {name: pool.submit(check, name, inputs) for name in names}

@@ -22,7 +22,8 @@ def score_everything(customers, category_of, history):
 
     def score(taste, product):
         own = taste[category_of[product]] / in_category[category_of[product]]
-        return appeal[product] * (own + PRIOR_INTEREST / everything) / (taste.total() + PRIOR_INTEREST)
+        prior = PRIOR_INTEREST / everything
+        return appeal[product] * (own + prior) / (taste.total() + PRIOR_INTEREST)
 
     return {
         customer: {p: score(tastes[customer], p) for p in +appeal if (customer, p) not in owned}
@@ -39,8 +40,8 @@ def test_the_shortlists_hold_the_best_of_all_products(request, name):
         dict(rows(shop.products, "product_id", "category_id")),
         history.collect(),
     )
-    found = defaultdict(dict)
-    for customer, _, product, score in sorted(rows(recommend(shop.customers, shop.products, history))):
+    found, lists = defaultdict(dict), recommend(shop.customers, shop.products, history)
+    for customer, _, product, score in sorted(rows(lists)):
         found[customer][product] = score
     for customer, of_products in scores.items():
         best = pytest.approx(sorted(of_products.values(), reverse=True)[:5])
@@ -51,7 +52,8 @@ def test_the_shortlists_hold_the_best_of_all_products(request, name):
 def test_personal_lists_foresee_more_purchases_than_best_sellers(shop):
     earlier = F.col("order_date") < "2025-03-01"
     reviews = shop.reviews.where("review_date < '2025-03-01'")
-    history = interests(shop.orders.where(earlier), shop.items, reviews, shop.read("app_log").limit(0))
+    clicks = shop.read("app_log").where("event_time < '2025-03-01'")
+    history = interests(shop.orders.where(earlier), shop.items, reviews, clicks)
     bought_later = shop.items.join(shop.orders.where(~earlier), "order_id")
 
     def foreseen(products):

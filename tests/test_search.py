@@ -190,7 +190,8 @@ def test_recall_holds_without_clusters_and_with_a_third_of_copies(spark, store):
     vectors[::3] = vectors[1]
     points = spark.createDataFrame(pa.table({"id": range(1500), "v": to_vectors(vectors)}))
     found = search.named_hits(neighbours_of_all(points, "id", "v", store), "id", "neighbour_id")
-    assert_good_hits(found, as_queries(points, "id", "v", exclude="id"), as_items(points, "id", "v"), 3)
+    asked = as_queries(points, "id", "v", exclude="id")
+    assert_good_hits(found, asked, as_items(points, "id", "v"), k=3)
 
 
 def test_a_rare_label_still_fills_its_list(spark, shop, store):

@@ -1,5 +1,7 @@
 """Streams end in the stated result when rows come shuffled and the job dies on the way."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ def run_roughly(spark, odd_tables, tmp_path, stopped_before):
         folder.mkdir()
 
         def deliver_and_run(part):
-            pq.write_table(arrow_table(table, odd_tables[table][part::3]), folder / f"{part}.parquet")
+            delivery = arrow_table(table, odd_tables[table][part::3])
+            pq.write_table(delivery, folder / f"{part}.parquet")
             start(Inputs(spark, tmp_path).stream(table, bytes_per_batch=1)).awaitTermination()
 
         deliver_and_run(0)
@@ -72,9 +75,8 @@ def test_product_ratings(odd_shop, store, run_roughly, table):
 def test_clicks_with_logs_that_overflow(odd_shop, store, run_roughly):
     migrate_collection(activity.PROFILES, odd_shop, store)
     before = store.read(activity.PROFILES).drop("recent_activity_log")
-    run_roughly(
-        "app_log", lambda log: activity.push_activity(log, store, nested_events=5), activity.PROFILES
-    )
+    start = partial(activity.push_activity, store=store, nested_events=5)
+    run_roughly("app_log", start, activity.PROFILES)
     logs = activity.activity_logs(store).withColumnRenamed("timestamp", "event_time")
     logs = logs.withColumn("log_position", F.col("log_position").cast("int"))
     assert_matches_sql(logs, sql_of("stream_push_activity"), odd_shop)
@@ -118,9 +120,8 @@ def test_capturing_changes_and_draining_what_was_captured(odd_shop, store, run_r
 def test_forwarding_changes_to_the_catalog(odd_shop, store, run_roughly):
     route = outbox.PRODUCTS
     migrate_collection(route.collection, odd_shop, store)
-    run_roughly(
-        "row_changes", lambda log: sync.forward_changes(log, route, store, RUN_TIME), route.collection
-    )
+    start = partial(sync.forward_changes, route=route, store=store, run_time=RUN_TIME)
+    run_roughly("row_changes", start, route.collection)
     queued = outbox.queue_rows(odd_shop.read("row_changes"), route).distinct()
     assert_same_rows(store.read(route.queue), queued)
     assert rows(store.read(sync.OUTCOMES), "queue_id") == rows(queued, "queue_id")
