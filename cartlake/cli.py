@@ -150,11 +150,8 @@ def archive(run: Run) -> None:
 
 @command("maintain", "--inputs", "--store")
 def maintain(run: Run) -> None:
-    """Bring order totals, product ratings and the price history up to date with the change log."""
-    changes = run.source.read("row_changes")
-    maintenance.maintain_order_totals(changes, run.tables)
-    maintenance.maintain_product_ratings(changes, run.tables)
-    maintenance.record_price_history(changes, run.tables)
+    """Apply the change log to the tables, their totals and ratings, and the price history."""
+    maintenance.maintain(run.source.read("row_changes"), run.tables)
 
 
 @command("set-quantities", "--inputs", "--store")
@@ -288,8 +285,7 @@ def drain(run: Run) -> StreamingQuery:
 @command("drain-captured", "--store", "--run-time", "--every")
 def drain_captured(run: Run) -> StreamingQuery:
     """Apply the outbox rows that 'capture' stored to the collections."""
-    queue = sync.queued_stream(run.tables)
-    return sync.drain_queue(queue, run.tables, run.run_time, every=run.every)
+    return sync.drain_captured(run.tables, run.run_time, run.every)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -95,11 +95,6 @@ class SchemaChange:
         return "kept" if column in columns_before else "added"
 
 
-def with_columns_of(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add as nulls the declared columns that the rows lack."""
-    return SchemaChange(add={name: NewColumn(kind) for name, kind in columns.items()}).apply(rows)
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: the table's size, the non-null values and a decimal's sum."""
     profiles = (

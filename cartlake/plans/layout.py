@@ -11,16 +11,9 @@ from cartlake.functions.dates import midnight, moment
 from cartlake.operators import partitions
 from cartlake.operators.partitions import PARTITION, PARTITIONINGS, Partitioning
 from cartlake.operators.ratings import with_recomputed_ratings
-from cartlake.operators.tables import (
-    NewColumn,
-    SchemaChange,
-    column_profile,
-    literal_rows,
-    stack,
-    with_columns_of,
-)
+from cartlake.operators.tables import NewColumn, SchemaChange, column_profile, literal_rows, stack
 from cartlake.operators.totals import with_recomputed_totals
-from cartlake.schemas import MEAN_RATING, MONEY, SHOP_TABLES, VECTOR
+from cartlake.schemas import MEAN_RATING, MONEY, VECTOR
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
 from cartlake.sources.table import Table
@@ -85,10 +78,8 @@ def derive_and_partition(shop: Shop, store: Store, run_time: datetime) -> None:
     The shop may be the store itself.
     """
     orders = with_recomputed_totals(shop.orders, shop.items)
-    products = with_columns_of(shop.products, SHOP_TABLES["shop_products"])
-    customers = with_columns_of(shop.customers, SHOP_TABLES["shop_customers"])
-    reviews = with_columns_of(shop.reviews, SHOP_TABLES["shop_reviews"])
-    rated = with_recomputed_ratings(products, reviews)
+    customers, reviews = shop.customers, shop.reviews
+    rated = with_recomputed_ratings(shop.products, reviews)
     run_together(
         store.spark,
         lambda: partition_orders(orders, store, run_time),

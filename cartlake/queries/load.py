@@ -142,7 +142,7 @@ _ALL_LINES = " UNION ALL ".join(
 def _load_one(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     store = Store.scratch(spark)
     load.load_feeds(Inputs(spark, data_dir).read("feed_lines"), store, [feed])
-    return store.read(feed.table)
+    return store.read(feed.table).select(*feed.columns)
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

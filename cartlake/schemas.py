@@ -61,6 +61,15 @@ SHOP_TABLES = {
         "review_embedding": VECTOR,
     },
 }
+# No feed delivers these columns; later jobs add them.
+LATER_COLUMNS = (
+    "phone_number",
+    "current_rating",
+    "product_description",
+    "customer_embedding",
+    "product_embedding",
+    "review_embedding",
+)
 
 
 class ForeignKey(NamedTuple):

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.operators.tables import NewColumn, SchemaChange
+from cartlake.schemas import LATER_COLUMNS, SHOP_TABLES
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.shop import Inputs, Shop
@@ -20,7 +22,10 @@ class Store(Shop):
         return Table(self.spark, f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        return self[name].read()
+        """The current rows. Columns that only later jobs fill are null until then."""
+        declared = SHOP_TABLES.get(name, {}).items()
+        later = {column: NewColumn(kind) for column, kind in declared if column in LATER_COLUMNS}
+        return SchemaChange(add=later).apply(self[name].read()) if later else self[name].read()
 
     def names(self) -> list[str]:
         """The names of the tables that have been written or begun."""

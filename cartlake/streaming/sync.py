@@ -1,7 +1,7 @@
 """From the change log through the outbox into the document collections."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -37,11 +37,6 @@ def queued_rows(store: Store, routes: Sequence[Route] = ROUTES) -> DataFrame:
     return stack(store.read(route.queue) for route in routes)
 
 
-def queued_stream(store: Store, routes: Sequence[Route] = ROUTES) -> DataFrame:
-    """The stored queues as one stream, for ``drain_queue``."""
-    return stack(store[route.queue].stream() for route in routes)
-
-
 def drain_queue(
     queue: DataFrame,
     store: Store,
@@ -51,15 +46,23 @@ def drain_queue(
 ) -> StreamingQuery:
     """Apply the queue's pending rows to the collections, and record how each one ended.
 
-    With ``only``, rows of other entities are left to other workers. Documents are stamped with
+    With ``only``, rows of other entities are left for another run. Documents are stamped with
     ``run_time``, or else with the time of their batch.
     """
-    routes = [only] if only else ROUTES
-    taken = outbox.pending(queue.where(F.col("entity") == only.entity.name) if only else queue)
+    if only:
+        queue = queue.where(F.col("entity") == only.entity.name)
+    apply = _applier([only] if only else ROUTES, store, run_time)
     checkpoint = store.checkpoint(f"drain_{only.entity.name}" if only else "drain")
-    return for_each_batch(
-        taken, lambda batch: _apply(batch, routes, store, run_time), checkpoint, every
-    )
+    return for_each_batch(outbox.pending(queue), apply, checkpoint, every)
+
+
+def drain_captured(
+    store: Store, run_time: datetime | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Like ``drain_queue``, for the queues that ``capture_changes`` stores."""
+    queues = stack(store[route.queue].stream() for route in ROUTES)
+    apply = _applier(ROUTES, store, run_time)
+    return for_each_batch(queues, apply, store.checkpoint("drain_captured"), every)
 
 
 def forward_changes(
@@ -70,10 +73,11 @@ def forward_changes(
     every: str | None = None,
 ) -> StreamingQuery:
     """Capture one entity's changes and apply them to its collection in the same batch."""
+    apply = _applier([route], store, run_time)
 
     def forward(batch: DataFrame) -> None:
         _enqueue(batch, route, store)
-        _apply(batch, [route], store, run_time)
+        apply(batch)
 
     checkpoint = store.checkpoint(f"forward_{route.entity.name}")
     return for_each_batch(outbox.queue_rows(changes, route), forward, checkpoint, every)
@@ -84,6 +88,15 @@ def _enqueue(queued: DataFrame, route: Route, store: Store) -> None:
     store[route.queue].append_new(own.distinct(), "queue_id", recent=True)
 
 
+def _applier(
+    routes: Sequence[Route], store: Store, run_time: datetime | None
+) -> Callable[[DataFrame], None]:
+    """Patches alone would make stubs of all documents, so the collections have to exist."""
+    if absent := [route.collection for route in routes if not store[route.collection].exists()]:
+        raise FileNotFoundError(f"Migrate these collections first: {', '.join(absent)}.")
+    return lambda queue: _apply(queue, routes, store, run_time)
+
+
 def _apply(
     queue: DataFrame, routes: Sequence[Route], store: Store, run_time: datetime | None
 ) -> None:

@@ -3,8 +3,11 @@
 import pytest
 
 from cartlake import cli
+from cartlake.operators.changes import apply_changes
+from cartlake.schemas import PRODUCT
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.shop import Inputs
+from tests.comparison import rows
 
 
 @pytest.fixture
@@ -43,6 +46,8 @@ def test_from_csv_files_to_reports_and_search(run, tmp_path):
     for name, line in feeds.items():
         (tmp_path / "in" / f"{name}.csv").write_text(f"header\n{line}\n")
 
+    run("load")
+    assert "Success" in run("migrate")
     assert "42.50" in run("rebuild", "--run-time=2026-03-15T12:00")
     assert "March" in run("sql", "SELECT * FROM monthly_revenue(2024)")
     run("embed", "reviews")
@@ -59,7 +64,8 @@ def test_jobs_share_a_store_without_losing_rows(spark, data_root, run, store):
         run(name)
     snapshot = Inputs(spark, data_root / "sf0.001")
     assert store.orders.count() == snapshot.orders.count()
-    assert store.products.count() == snapshot.products.count()
+    products = apply_changes(snapshot.products, snapshot.read("row_changes"), PRODUCT)
+    assert rows(store.products, "product_id", "price") == rows(products, "product_id", "price")
     assert store.reviews.where("partition_name IS NULL").isEmpty()
 
 

@@ -91,6 +91,11 @@ def assert_synced(store, shop, queue, routes=outbox.ROUTES):
         assert_same_rows(store.read(route.collection), at_once)
 
 
+def test_draining_needs_migrated_collections(odd_shop, store):
+    with pytest.raises(FileNotFoundError, match="first: reviews"):
+        sync.drain_queue(odd_shop.stream("sync_queue"), store, only=outbox.REVIEWS)
+
+
 def test_draining_the_queue(odd_shop, store, run_roughly):
     for name in COLLECTIONS:
         migrate_collection(name, odd_shop, store)
@@ -112,7 +117,7 @@ def test_capturing_changes_and_draining_what_was_captured(odd_shop, store, run_r
 
     for name in COLLECTIONS:
         migrate_collection(name, odd_shop, store)
-    sync.drain_queue(sync.queued_stream(store), store, RUN_TIME).awaitTermination()
+    sync.drain_captured(store, RUN_TIME).awaitTermination()
     assert_synced(store, odd_shop, queued)
     assert rows(store.read(sync.OUTCOMES), "queue_id") == rows(queued, "queue_id")
 
