@@ -15,7 +15,7 @@ from cartlake.operators.encoders import Encoder
 from cartlake.operators.tables import literal_rows
 from cartlake.plans import documents, embeddings, governance, layout, load, maintenance, warehouse
 from cartlake.plans.lineage import LINEAGE, require_success
-from cartlake.plans.phrase_search import search_stored
+from cartlake.plans.phrase_search import search_indexed, search_stored
 from cartlake.plans.rebuild import STAGES, rebuild
 from cartlake.plans.sql import register_store
 from cartlake.plans.vector_index import VectorIndex
@@ -27,6 +27,8 @@ from cartlake.sources.store import Store
 from cartlake.streaming import activity, derived, replica, sync
 from cartlake.streaming.load import load_lines
 
+WORD_VECTORS = "word_vectors"
+
 OPTIONS = {
     "--store": {"required": True, "help": "folder of the stored tables"},
     "--inputs": {"required": True, "help": "folder with one <table>.parquet per input table"},
@@ -37,6 +39,9 @@ OPTIONS = {
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "the stage to resume from"},
     "--days": {"type": int, "default": 365, "help": "the age beyond which orders are archived"},
     "--reset": {"action": "store_true", "help": "clear all vectors first"},
+    "--instalments": {"type": int, "default": 1, "help": "store the vectors in so many parts"},
+    "--learned": {"action": "store_true", "help": "use the encoder that 'train' stored"},
+    "--index": {"help": "search approximately, through the indexes in this folder"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
     "searchable": {"choices": embeddings.SEARCHABLES},
@@ -67,6 +72,8 @@ class Run(argparse.Namespace):
 
     @property
     def encoder(self) -> Encoder:
+        if self.learned:
+            return embeddings.load_encoder(self.tables[WORD_VECTORS])
         return embeddings.configured_encoder(self.spark) or embeddings.OFFLINE_ENCODER
 
 
@@ -187,14 +194,22 @@ def export_documents(run: Run) -> None:
     documents.export_collection(run.tables[run.table], run.target)
 
 
-@command("embed", "searchable", "--store", "--reset")
+@command("train", "--store")
+def train(run: Run) -> None:
+    """Learn an encoder from the catalog's own words."""
+    embeddings.train_product_encoder(run.tables.products, run.tables[WORD_VECTORS])
+
+
+@command("embed", "searchable", "--store", "--reset", "--learned", "--instalments")
 def embed(run: Run) -> None:
     """Embed the products, reviews or customers that lack a vector."""
     searchable = embeddings.SEARCHABLES[run.searchable]
-    embeddings.embed_table(searchable, run.tables, run.encoder, reset=run.reset)
+    embeddings.embed_table(
+        searchable, run.tables, run.encoder, reset=run.reset, instalments=run.instalments
+    )
 
 
-@command("index", "--store", "--target")
+@command("index", "--store", "--target", "--learned")
 def index(run: Run) -> None:
     """Build the vector indexes of products and reviews."""
     dimension, indexes = run.encoder.dimension, Store(run.spark, run.target)
@@ -202,11 +217,14 @@ def index(run: Run) -> None:
     VectorIndex(indexes.within("reviews")).build_for_reviews(run.tables.reviews, dimension)
 
 
-@command("search", "searchable", "phrases", "--store", "--rows")
+@command("search", "searchable", "phrases", "--store", "--learned", "--index", "--rows")
 def search(run: Run) -> DataFrame:
     """Search the stored vectors for phrases, with the encoder that made them."""
     columns = {"request_id": "bigint", "phrase": "string"}
     requests = literal_rows(run.spark, enumerate(run.phrases, 1), columns)
+    if run.index:
+        stored_index = VectorIndex(Store(run.spark, run.index).within(run.searchable))
+        return search_indexed(run.searchable, requests, run.tables, run.encoder, stored_index)
     return search_stored(run.searchable, requests, run.tables, run.encoder)
 
 

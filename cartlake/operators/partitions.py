@@ -76,14 +76,32 @@ class ListPartitioning(Partitioning):
         return [name for name, held in self.groups.items() if any(low <= v <= high for v in held)]
 
 
+# The partitions of the three large tables, with their exclusive upper bounds or listed values.
 ORDERS_BY_YEAR = RangePartitioning(
     "year(order_date)",
-    below={f"p_orders_{year}": year + 1 for year in range(2022, 2026)},
+    below={
+        "p_orders_2022": 2023,
+        "p_orders_2023": 2024,
+        "p_orders_2024": 2025,
+        "p_orders_2025": 2026,
+    },
     last="p_orders_future",
 )
 # Zip codes compare as text: p_zip1 holds those that start with 0, and p_zip0 those with 9.
 CUSTOMERS_BY_ZIP = RangePartitioning(
-    "zipcode", below={f"p_zip{digit}": f"{digit}0000" for digit in range(1, 10)}, last="p_zip0"
+    "zipcode",
+    below={
+        "p_zip1": "10000",
+        "p_zip2": "20000",
+        "p_zip3": "30000",
+        "p_zip4": "40000",
+        "p_zip5": "50000",
+        "p_zip6": "60000",
+        "p_zip7": "70000",
+        "p_zip8": "80000",
+        "p_zip9": "90000",
+    },
+    last="p_zip0",
 )
 REVIEWS_BY_RATING = ListPartitioning(
     "coalesce(rating, 0)",

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 MIN_SLICES = 16
 MAX_SLICES = 16384
 
+# An aggregate of a value over some rows, given their order.
+_Fold = Callable[[Column, Column | str], Column]
+
 
 def _slices(rows: DataFrame) -> int:
     """Into how many parts a key is split: enough to reach every shuffle partition."""
@@ -119,18 +122,17 @@ class OrderedBlocks:
         earlier = F.coalesce("_before", F.lit(0)) + F.coalesce("_within", F.lit(0))
         return folded.select(*rows.columns, (earlier + value).alias(name))
 
-    def _fold_earlier(
-        self, rows: DataFrame, key: str, value: Column, fold: Callable[[Column, str], Column]
-    ) -> DataFrame:
+    def _fold_earlier(self, rows: DataFrame, key: str, value: Column, fold: _Fold) -> DataFrame:
         """Fold the key's earlier rows: ``_within`` the row's block and in those ``_before`` it."""
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         earlier_blocks = earlier.partitionBy(key).orderBy("_block")
         earlier_rows = earlier.partitionBy(key, "_block").orderBy(self._order, *self._ties)
+        order = F.struct(self._order, *self._ties) if self._ties else self._order
         blocked = self._blocks.transform(rows)
         carried = (
             blocked.groupBy(key, "_block")
-            .agg(fold(value, self._order).alias("_before"))
+            .agg(fold(value, order).alias("_before"))
             .withColumn("_before", fold(F.col("_before"), "_block").over(earlier_blocks))
         )
-        within = blocked.withColumn("_within", fold(value, self._order).over(earlier_rows))
+        within = blocked.withColumn("_within", fold(value, order).over(earlier_rows))
         return within.join(carried, [key, "_block"])

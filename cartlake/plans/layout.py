@@ -107,7 +107,7 @@ def evolve_schemas(
     def evolve(name: str) -> DataFrame:
         table, change = store[f"shop_{name}"], changes[name]
         before = table.read()
-        after = table.rewrite(change.apply(before)).read()
+        after = table.rewrite(change.apply).read()
         effects = literal_rows(
             store.spark,
             [(name, column, change.effect_on(column, before.columns)) for column in after.columns],
@@ -125,8 +125,7 @@ def archive_orders(store: Store, run_time: datetime, days: int = 365) -> None:
     The archive is written first. A stop between the two writes leaves old orders in both tables,
     and the next run completes the move without archiving them again.
     """
-    orders = store.orders
     is_old = (midnight("order_date") < moment(run_time - timedelta(days=days))).eqNullSafe(True)
-    old = orders.where(is_old).drop(PARTITION).withColumn("archived_at", moment(run_time))
-    store[ARCHIVE].append_new(old, "order_id")
-    store["shop_orders"].rewrite(orders.where(~is_old))
+    old = store.orders.where(is_old).drop(PARTITION)
+    store[ARCHIVE].append_new(old.withColumn("archived_at", moment(run_time)), "order_id")
+    store["shop_orders"].rewrite(lambda orders: orders.where(~is_old))

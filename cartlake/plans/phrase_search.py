@@ -11,6 +11,7 @@ from cartlake.operators.nearest import as_items, as_queries, nearest
 from cartlake.operators.refusals import accepted, refused
 from cartlake.operators.tables import stack
 from cartlake.plans.embeddings import SEARCHABLES, embed_table
+from cartlake.plans.vector_index import VectorIndex
 from cartlake.sources.scratch import materialize
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
@@ -52,6 +53,20 @@ def search_stored(
     return hits.orderBy("request_id", "hit_rank")
 
 
+def search_indexed(
+    target: str, requests: DataFrame, shop: Shop, encoder: Encoder, index: VectorIndex, k: int = 5
+) -> DataFrame:
+    """Search ``products`` or ``reviews`` approximately, through an index of their vectors."""
+    phrases, entity = embed_phrases(requests, encoder), SEARCHABLES[target].entity
+    if target == "reviews":
+        queries = search.review_queries(phrases, encoder.dimension)
+    else:
+        queries = as_queries(phrases, "request_id", "query_vector", encoder.dimension)
+    hits = index.search(queries, k)
+    found = search.with_details(hits, shop.read(entity.table), entity.key, _SHOWN[target])
+    return found.orderBy("request_id", "hit_rank")
+
+
 def embed_and_search(requests: DataFrame, store: Store, encoder: Encoder, k: int = 5) -> DataFrame:
     """Move the whole store to an encoder, then answer each request within its ``target``.
 

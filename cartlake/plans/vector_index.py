@@ -72,7 +72,7 @@ class VectorIndex:
             {"cell": F.col("list_id") * labels + F.col("cell"), "shelf": F.col("list_id") % shelves}
         )
         vectors_table = f"vectors-{uuid4().hex}"
-        by_list = members.hint("rebalance", "shelf").sortWithinPartitions("shelf", "cell")
+        by_list = members.hint("rebalance", "list_id").sortWithinPartitions("shelf", "cell")
         stored = self.store[vectors_table].replace(by_list, "shelf").read()
 
         sizes, probes = run_together(

@@ -6,138 +6,24 @@ from pyspark.sql import functions as F
 from cartlake.operators import feeds, quality, tables
 from cartlake.plans import load, rebuild
 from cartlake.queries import RUN_TIME
-from cartlake.queries.sql_parts import MAX_LENGTH, TODAY, amount, trimmed
+from cartlake.queries.sql_feeds import (
+    ALL_FEEDS,
+    ALL_LINES,
+    COLUMNS,
+    FIELDS,
+    SUPPLIER_EMAIL,
+    judged,
+    loaded,
+    number,
+    parsed_id,
+)
+from cartlake.queries.sql_parts import MAX_LENGTH, TODAY, amount
 from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.external import FileSource
 from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 from cartlake.streaming.load import load_lines
 
-# Every data line with its trimmed fields as the list f, padded with empty ones.
-_FIELDS = rf"""
-fields AS (
-    SELECT *, list_transform(
-        regexp_extract_all(
-            ',' || regexp_replace(line_text, '\r$', '') || ',,,,,,,', ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda raw: {trimmed('''if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw)''')}) AS f
-    FROM feed_lines WHERE line_no <> 1)"""
-_SUPPLIER_EMAIL = """if(file_name IN (
-    SELECT file_name FROM feed_lines
-    WHERE feed = 'suppliers' AND line_no = 1 AND contains(line_text, 'contact_name')
-), f[4], f[3])"""
-
-
-def _number(field: str, pattern: str, data_type: str) -> str:
-    return f"if(regexp_full_match({field}, '{pattern}'), TRY_CAST({field} AS {data_type}), NULL)"
-
-
-def _id(field: str) -> str:
-    return _number(field, "[0-9]+", "BIGINT")
-
-
-def _money(field: str) -> str:
-    return _number(field, r"[+-]?[0-9]+(\.[0-9]+)?", "DECIMAL(10,2)")
-
-
-def _email(field: str) -> str:
-    return f"coalesce(nullif({field}, ''), 'unknown@example.invalid')"
-
-
-def _date(field: str, shapes: dict[str, str]) -> str:
-    century = rf"if(regexp_matches({field}, '[7-9]\d$'), '19', '20')"
-    widened = f"{field}[:-3] || {century} || {field}[-2:]"
-    cases = "".join(
-        f"\n        WHEN regexp_full_match({field}, '{pattern}') THEN "
-        f"try_strptime({widened if '%y' in form else field}, '{form.replace('%y', '%Y')}')"
-        for pattern, form in shapes.items()
-    )
-    return f"(CASE WHEN contains({field}, '0000') THEN NULL {cases} END)::DATE"
-
-
-_ISO = {r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d"}
-_SIX_SHAPES = {
-    r"\d\d?-[A-Za-z]{3}-\d\d": "%d-%b-%y",
-    r"\d\d?/\d\d?/\d\d": "%m/%d/%y",
-    r"[A-Za-z]+ \d\d?, \d{4}": "%B %d, %Y",
-    r"\d\d?-\d\d?-\d{4}": "%m-%d-%Y",
-    r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
-    **_ISO,
-}
-_COLUMNS = {
-    "categories": {"category_id": _id("f[1]"), "category_name": "f[2]"},
-    "suppliers": {
-        "supplier_id": _id("f[1]"),
-        "supplier_name": "f[2]",
-        "contact_email": _email(_SUPPLIER_EMAIL),
-    },
-    "customers": {
-        "customer_id": _id("f[1]"),
-        "first_name": "f[2]",
-        "last_name": "f[3]",
-        "email": _email("f[4]"),
-        "registration_date": _date("f[5]", _ISO),
-        "city": "f[6]",
-        "state": "f[7]",
-        "zipcode": "f[8]",
-    },
-    "products": {
-        "product_id": _id("f[1]"),
-        "product_name": "f[2]",
-        "price": _money("f[3]"),
-        "category_id": _id("f[4]"),
-        "supplier_id": _id("f[5]"),
-    },
-    "orders": {
-        "order_id": _id("f[1]"),
-        "customer_id": _id("f[2]"),
-        "order_date": _date("f[3]", _SIX_SHAPES),
-        "total_amount": _money("f[4]"),
-    },
-    "order_items": {
-        "order_item_id": _id("f[1]"),
-        "order_id": _id("f[2]"),
-        "product_id": _id("f[3]"),
-        "quantity": _number("f[4]", "[+-]?[0-9]+", "INT"),
-        "price": _money("f[5]"),
-    },
-    "reviews": {
-        "review_id": _id("f[1]"),
-        "product_id": _id("f[2]"),
-        "customer_id": _id("f[3]"),
-        "rating": _number("f[4]", "[1-5]", "INT"),
-        "review_text": "f[5]",
-        "review_date": _date("f[6]", _ISO),
-    },
-}
-
-
-def _judged(feed: str) -> str:
-    """Two SQL tables: the feed's lines with their reason, if any, and its loaded rows."""
-    columns = _COLUMNS[feed]
-    key = next(iter(columns))
-    bad_key = " OR ".join(f"{name} IS NULL" for name in columns if name.endswith("_id"))
-    bad_number = " OR ".join(f"{name} IS NULL" for name in columns if name in ("price", "quantity"))
-    return f"""
-judged_{feed} AS (
-    SELECT *, coalesce(fault, if(line_id > first_good, 'duplicate_key', NULL)) AS reason
-    FROM (SELECT *, min(line_id) FILTER (fault IS NULL) OVER (PARTITION BY {key}) AS first_good
-          FROM (SELECT *, CASE WHEN {bad_key} THEN 'bad_key'
-                               WHEN {bad_number or "false"} THEN 'bad_number' END AS fault
-                FROM (SELECT *, {", ".join(f"{sql} AS {name}" for name, sql in columns.items())}
-                      FROM fields WHERE feed = '{feed}')))),
-loaded_{feed} AS (SELECT {", ".join(columns)} FROM judged_{feed} WHERE reason IS NULL)"""
-
-
-def _loaded(feed: str) -> str:
-    return f"WITH {_FIELDS}, {_judged(feed)} SELECT * FROM loaded_{feed}"
-
-
-_ALL_FEEDS = f"{_FIELDS}, {', '.join(map(_judged, _COLUMNS))}"
-_ALL_LINES = " UNION ALL ".join(
-    f"SELECT line_id, feed, file_name, line_no, line_text, reason, first_good FROM judged_{feed}"
-    for feed in _COLUMNS
-)
-
 
 def _load_one(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     store = Store.scratch(spark)
@@ -153,12 +39,12 @@ def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOAD_FEEDS_SQL = f"""
-WITH {_ALL_FEEDS}
+WITH {ALL_FEEDS}
 SELECT feed, count(line_id) AS data_lines, count(line_id) - count(reason) AS loaded,
        count(*) FILTER (reason = 'bad_key') AS bad_key,
        count(*) FILTER (reason = 'bad_number') AS bad_number,
        count(*) FILTER (reason = 'duplicate_key') AS duplicate_key
-FROM (SELECT unnest({list(_COLUMNS)}) AS feed) LEFT JOIN ({_ALL_LINES}) USING (feed)
+FROM (SELECT unnest({list(COLUMNS)}) AS feed) LEFT JOIN ({ALL_LINES}) USING (feed)
 GROUP BY feed
 """
 
@@ -168,7 +54,7 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, feeds.CUSTOMERS)
 
 
-LOAD_CUSTOMERS_SQL = _loaded("customers")
+LOAD_CUSTOMERS_SQL = loaded("customers")
 
 
 def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +62,7 @@ def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, feeds.SUPPLIERS)
 
 
-LOAD_SUPPLIERS_SQL = _loaded("suppliers")
+LOAD_SUPPLIERS_SQL = loaded("suppliers")
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +70,7 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, feeds.PRODUCTS)
 
 
-LOAD_PRODUCTS_SQL = _loaded("products")
+LOAD_PRODUCTS_SQL = loaded("products")
 
 
 def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +78,7 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, feeds.ORDERS)
 
 
-LOAD_ORDERS_SQL = _loaded("orders")
+LOAD_ORDERS_SQL = loaded("orders")
 
 
 def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +86,7 @@ def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, feeds.ORDER_ITEMS)
 
 
-LOAD_ORDER_ITEMS_SQL = _loaded("order_items")
+LOAD_ORDER_ITEMS_SQL = loaded("order_items")
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +94,7 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_one(spark, data_dir, feeds.REVIEWS)
 
 
-LOAD_REVIEWS_SQL = _loaded("reviews")
+LOAD_REVIEWS_SQL = loaded("reviews")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +105,9 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_REJECTS_SQL = f"""
-WITH {_ALL_FEEDS}
+WITH {ALL_FEEDS}
 SELECT * EXCLUDE (first_good), if(reason = 'duplicate_key', first_good, NULL) AS kept_line_id
-FROM ({_ALL_LINES}) WHERE reason IS NOT NULL
+FROM ({ALL_LINES}) WHERE reason IS NOT NULL
 """
 
 
@@ -235,7 +121,7 @@ def append_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_NEW_ORDERS_SQL = f"""
-WITH {_FIELDS}, {_judged("orders")}
+WITH {FIELDS}, {judged("orders")}
 SELECT *, false AS is_new FROM shop_orders
 UNION ALL
 SELECT *, true FROM loaded_orders ANTI JOIN shop_orders USING (order_id)
@@ -250,7 +136,7 @@ def stream_load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LOAD_ORDER_ITEMS_SQL = f"""
-WITH {_FIELDS}, {_judged("order_items")}
+WITH {FIELDS}, {judged("order_items")}
 SELECT order_item_id, order_id, product_id, quantity, price, line_id
 FROM judged_order_items WHERE reason IS NULL
 """
@@ -263,7 +149,7 @@ def rebuild_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REBUILD_FROM_FEEDS_SQL = f"""
-WITH {_ALL_FEEDS}
+WITH {ALL_FEEDS}
 SELECT year(coalesce(order_date, {TODAY}))::INT AS year, category_name, count(*) AS sale_count,
        sum({amount(price="i.price")}) AS total_revenue
 FROM loaded_order_items i
@@ -281,12 +167,12 @@ def check_feed_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHECK_FEED_CONSTRAINTS_SQL = f"""
-WITH {_FIELDS},
+WITH {FIELDS},
 layouts(feed, names) AS (
-    VALUES {", ".join(f"('{feed}', {list(names)})" for feed, names in _COLUMNS.items())}),
+    VALUES {", ".join(f"('{feed}', {list(names)})" for feed, names in COLUMNS.items())}),
 cells AS (
     SELECT line_id, feed, place, names[place] AS column_name,
-           if(column_name = 'contact_email', {_SUPPLIER_EMAIL}, f[place]) AS text
+           if(column_name = 'contact_email', {SUPPLIER_EMAIL}, f[place]) AS text
     FROM (SELECT *, unnest(range(1, len(names) + 1)) AS place
           FROM fields JOIN layouts USING (feed)))
 SELECT line_id, column_name, 'required' AS rule, feed FROM cells
@@ -296,11 +182,11 @@ SELECT line_id, column_name, 'too_long', feed FROM cells
 WHERE length(text) > {MAX_LENGTH}
 UNION ALL
 SELECT line_id, column_name, 'rating_range', feed FROM cells
-WHERE column_name = 'rating' AND {_number("text", "[+-]?[0-9]+", "DOUBLE")} NOT BETWEEN 0 AND 5
+WHERE column_name = 'rating' AND {number("text", "[+-]?[0-9]+", "DOUBLE")} NOT BETWEEN 0 AND 5
 UNION ALL
 SELECT line_id, column_name, 'duplicate_key', feed FROM cells
-WHERE place = 1 AND {_id("text")} IS NOT NULL
-QUALIFY count(*) OVER (PARTITION BY feed, {_id("text")}) > 1
+WHERE place = 1 AND {parsed_id("text")} IS NOT NULL
+QUALIFY count(*) OVER (PARTITION BY feed, {parsed_id("text")}) > 1
 """
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.schemas import TABLES, ddl
 from cartlake.sources.files import Files
 
+BYTES_PER_BATCH = 64 * 2**30
+
 
 class Shop(ABC):
     """A folder from which tables can be read by name."""
@@ -58,15 +60,14 @@ class Inputs(Shop):
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
-    def stream(self, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """A table as a stream of its present and future files.
 
         ``bytes_per_batch`` divides a backlog into batches of at least one file each, so that a
         restart repeats only the batch that was under way.
         """
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        if bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         if Files(self.spark).is_file(self.path(name)):
             # The file source takes folders and patterns only; this pattern matches the one file.
             return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -9,7 +9,7 @@ two overlapping writes, the later to finish fails.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -89,10 +89,13 @@ class Table:
         layer = _Layer("append", _schema_text(rows), partition_by=partition_by, partition_rule=rule)
         return self._publish(latest + 1, [layer], [self._write(rows, partition_by)])
 
-    def rewrite(self, rows: DataFrame) -> "Table":
-        """Replace the rows and keep the partitioning."""
+    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> "Table":
+        """Replace the rows with a transformation of them, and keep the partitioning.
+
+        Hidden rows and columns pass through it as well, so that old changes stay without effect.
+        """
         base = self._layers()[0]
-        return self.replace(rows, base.partition_by, base.partition_rule)
+        return self.replace(transform(self._merged()), base.partition_by, base.partition_rule)
 
     def replace_accepted(self, rows: DataFrame) -> DataFrame:
         """Replace the table with the rows that have no refusal, and return the refused ones.
@@ -153,7 +156,7 @@ class Table:
 
     def compact(self) -> "Table":
         """Fold all writes into one folder of plain Parquet. The rows stay the same."""
-        return self.rewrite(self._merged())
+        return self.rewrite(lambda rows: rows)
 
     def folders(self) -> list[str]:
         """The folders that the current rows are read from."""

@@ -69,6 +69,18 @@ def test_jobs_share_a_store_without_losing_rows(spark, data_root, run, store):
     assert store.reviews.where("partition_name IS NULL").isEmpty()
 
 
+def test_from_training_an_encoder_to_an_indexed_search(run, store, tmp_path):
+    run("adopt")
+    run("train")
+    run("embed", "products", "--learned", "--reset")
+    run("index", "--learned")
+    found = run("search", "products", "long treks", "--learned", f"--index={tmp_path / 'index'}")
+    exact = run("search", "products", "long treks", "--learned")
+    best, best_exact = (int(shown.splitlines()[3].split("|")[3]) for shown in (found, exact))
+    assert best == best_exact
+    assert "long treks" in store.products.where(f"product_id = {best}").first().product_description
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = (scratch_folder(spark, "rows") for _ in range(2))
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -1,11 +1,14 @@
-"""The helpers for hot keys give what a plain window or join gives."""
+"""The helpers for hot keys give what a plain window or join gives, and hot joins are split."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartlake.operators import reports
 from cartlake.operators.skew import OrderedBlocks, salted_join, with_first_of_repeats
-from tests.comparison import assert_same_rows
+from cartlake.operators.tables import lookup
+from cartlake.plans.sql import register_rating_functions
+from tests.comparison import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -19,10 +22,10 @@ def events(spark):
 
 
 def test_salted_join(events):
-    lookup = events.where("value > 0").groupBy("key").agg(F.sum("value").alias("sum"))
+    sums = events.where("value > 0").groupBy("key").agg(F.sum("value").alias("sum"))
     for how in ("inner", "left"):
-        salted = salted_join(events, lookup, "key", "id", how)
-        assert_same_rows(salted, events.join(lookup, "key", how))
+        salted = salted_join(events, sums, "key", "id", how)
+        assert_same_rows(salted, events.join(sums, "key", how))
 
 
 def test_first_of_repeats(events):
@@ -51,3 +54,42 @@ def test_ranks_with_ties(events):
     rank = F.count("*").over(Window.partitionBy("key").orderBy("value", "id"))
     ranked = OrderedBlocks(keyed, "value", "id").running_sum(keyed, "key", F.lit(1), "rank")
     assert_same_rows(ranked, keyed.withColumn("rank", rank))
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Rows of which a third share a customer and product, in a session that finds that large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10kb")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10kb")
+    return session.range(0, 60_000, 1, 8).selectExpr(
+        "xxhash64(id) AS order_id",
+        "if(id % 3 = 0, 0, id) AS customer_id",
+        "customer_id AS product_id",
+        "int(id % 6) AS rating",
+        "DATE '2025-01-01' AS order_date",
+        "0 AS total_amount",
+    )
+
+
+def assert_hot_join_is_split(result):
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
+def test_a_report_splits_its_hot_customer(skewed):
+    customers = skewed.sparkSession.range(60_000).selectExpr("id AS customer_id", "'A' first_name")
+    assert_hot_join_is_split(reports.customer_order_history(customers, skewed))
+
+
+def test_a_lookup_splits_its_hot_key_even_before_an_aggregate_on_it(skewed):
+    found = lookup(skewed, "product_id", skewed.where("rating = 0"))
+    assert_hot_join_is_split(found.groupBy("product_id").agg(F.max("order_id")))
+
+
+def test_the_sql_rating_function_splits_its_hot_product(skewed):
+    register_rating_functions(skewed)
+    assert_hot_join_is_split(skewed.selectExpr("order_id", "product_avg_rating(product_id)"))

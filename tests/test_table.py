@@ -94,6 +94,14 @@ def test_versioned_upserts_agree_with_a_replay_in_any_order(store, frame, monkey
     assert len(table.folders()) == 2
 
 
+def test_a_rewrite_does_not_let_old_changes_back_in(store, frame):
+    columns = "k int, value string, _seq int, _deleted boolean"
+    table = store["t"].upsert(frame(columns, (1, "new", 5, False), (2, None, 6, True)), "k", "_seq")
+    table.rewrite(lambda stored: stored.withColumn("value", F.upper("value")))
+    table.upsert(frame(columns, (1, "old", 1, False), (2, "old", 2, False)), "k", "_seq")
+    assert rows(table.read()) == [(1, "NEW")]
+
+
 def test_without_versions_the_last_call_wins_across_kinds_of_write(store, frame):
     table = store["t"].upsert(frame("k int, a string", (1, "first"), (2, "first")), "k")
     table.update(frame("k int, a string", (1, "second"), (3, "unknown key")), "k")
