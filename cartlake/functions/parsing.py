@@ -1,13 +1,15 @@
-"""Strict conversions from trimmed feed text. Whatever does not qualify becomes null.
+"""Splitting feed lines and converting their fields. Whatever does not qualify becomes null.
 
 Spark's own casts are more lenient than the feeds allow (they read ``1e3`` as a price and
 ``2024`` as a date), so each cast stands behind a pattern.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.schemas import MONEY
+from cartlake.schemas import MONEY, ddl
 
 SIGNED_DIGITS = "[+-]?[0-9]+"
 MONTH_NAMES = (
@@ -15,6 +17,20 @@ MONTH_NAMES = (
 ).split()
 # Two-digit years from this one on lie in the 1900s, earlier ones in the 2000s.
 CENTURY_PIVOT = "70"
+_MAX_CSV_FIELDS = 20480
+
+
+def parse_csv_line(line: Column, names: Sequence[str]) -> Column:
+    """A struct with the line's leading fields as text. Quotes are escaped by doubling them.
+
+    Spark's parser ignores surplus fields, yet fails the whole job on tens of thousands of them.
+    A line that is long enough for that is relieved of its surplus fields beforehand.
+    """
+    field = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
+    named_fields = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{len(names) - 1}}}", 0)
+    text = F.when(F.octet_length(line) < _MAX_CSV_FIELDS, line).otherwise(named_fields)
+    options = {"escape": '"', "maxColumns": str(_MAX_CSV_FIELDS)}
+    return F.from_csv(F.rtrim(text, F.lit("\r")), ddl(dict.fromkeys(names, "string")), options)
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -10,7 +10,7 @@ from cartlake.functions import parsing
 from cartlake.functions.text import email_or_placeholder, strip
 from cartlake.operators.refusals import refuse
 from cartlake.operators.skew import salted_join, with_first_of_repeats
-from cartlake.schemas import TABLES, ddl
+from cartlake.schemas import TABLES
 
 BAD_KEY = "bad_key"
 BAD_NUMBER = "bad_number"
@@ -143,9 +143,7 @@ def stage(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     names = [field.name for field in feed.fields]
     of_feed = lines.where(F.col("feed") == feed.name)
-    record = F.from_csv(
-        F.rtrim("line_text", F.lit("\r")), ddl(dict.fromkeys(names, "string")), {"escape": '"'}
-    )
+    record = parsing.parse_csv_line(F.col("line_text"), names)
     # inline() is a barrier: without it, later filters would each parse the line again.
     staged = (
         of_feed.where("line_no <> 1")

@@ -68,6 +68,17 @@ def test_known_answers(apply, function):
     assert dict(zip(expected, apply(function, expected), strict=True)) == expected
 
 
+def test_no_csv_line_is_too_long(apply):
+    long_text = 'a,"' * 20_000
+    quoted = '"' + long_text.replace('"', '""') + '"'
+    lines = ["1,a" + ",x" * 30_000, f"1,{quoted},x", f"1,{quoted}\r", "," * 20_479, "," * 20_480]
+    fields = apply(lambda line: parsing.parse_csv_line(line, ["id", "text"]), lines)
+    assert fields == [("1", "a"), ("1", long_text), ("1", long_text), (None, None), (None, None)]
+    broken = ['1,"a' + ",x" * 30_000, '1,"a' + ",x" * 30_000 + '"y', '1,a"' + ',"x' * 30_000]
+    fields = apply(lambda line: parsing.parse_csv_line(line, ["id", "text"]), broken)
+    assert [each.id for each in fields] == ["1"] * 3
+
+
 def test_json_values_match_by_type(apply):
     objects = ['{"a": 24}', '{"a": "24"}', '{"a": [true, 24.0]}', '{"a": [[24]]}', '{"A": 24}']
 
