@@ -211,10 +211,12 @@ def embed(run: Run) -> None:
 
 @command("index", "--store", "--target", "--learned")
 def index(run: Run) -> None:
-    """Build the vector indexes of products and reviews."""
+    """Build the vector indexes of products and reviews, and list the folders they replace."""
     dimension, indexes = run.encoder.dimension, Store(run.spark, run.target)
-    VectorIndex(indexes.within("products")).build_for_products(run.tables.products, dimension)
-    VectorIndex(indexes.within("reviews")).build_for_reviews(run.tables.reviews, dimension)
+    products, reviews = (VectorIndex(indexes.within(name)) for name in ("products", "reviews"))
+    products.build_for_products(run.tables.products, dimension)
+    reviews.build_for_reviews(run.tables.reviews, dimension)
+    print(*products.unused_folders(), *reviews.unused_folders(), sep="\n")
 
 
 @command("search", "searchable", "phrases", "--store", "--learned", "--index", "--rows")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.matrices import accumulate, row_chunks, sum_rows_by, to_matrix, unit_rows
+from cartlake.operators.skew import first_per_key
 
 logger = logging.getLogger(__name__)
 
@@ -44,10 +45,8 @@ def draw_distinct(items: DataFrame, count: int) -> pa.Table:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn = []
         for batch in batches:
-            lots = _lots(unit_rows(to_matrix(batch["vector"])))
-            ordered = pa.Table.from_batches([*drawn, batch.append_column("lot", lots)]).sort_by(
-                [("lot", "ascending"), ("item_id", "ascending")]
-            )
+            seen = pa.Table.from_batches([*drawn, _with_lots(batch)])
+            ordered = seen.sort_by([("lot", "ascending"), ("item_id", "ascending")])
             _, firsts = np.unique(ordered["lot"], return_index=True)
             drawn = ordered.take(firsts[:count]).to_batches()
         yield from drawn
@@ -63,6 +62,16 @@ def draw_distinct(items: DataFrame, count: int) -> pa.Table:
     )
 
 
+def without_surplus_copies(items: DataFrame, kept: int) -> DataFrame:
+    """Of the items that point in the same direction, only the ``kept`` lowest ids."""
+
+    def add_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_with_lots, batches)
+
+    with_lots = items.mapInArrow(add_lots, f"{items.schema.toDDL()}, lot bigint")
+    return first_per_key(with_lots, "lot", ["item_id"], kept, "copy").select(*items.columns)
+
+
 def fit_centres(items: DataFrame, seeds: np.ndarray) -> np.ndarray:
     """Move the seeds to the means of their lists until they settle, at one pass per step."""
     centres = unit_rows(seeds)
@@ -111,10 +120,11 @@ def choose_cells(
     return queries.mapInArrow(choose, queries.schema.toNullable())
 
 
-def _lots(units: np.ndarray) -> np.ndarray:
-    """A hash of each direction, taken to four decimals so that multiples of a vector share it."""
+def _with_lots(items: pa.RecordBatch) -> pa.RecordBatch:
+    """Add a hash of each direction, to four decimals so that a vector's multiples share it."""
+    units = unit_rows(to_matrix(items["vector"]))
     multipliers = np.random.default_rng(0).integers(2**63, size=units.shape[1])
-    return np.rint(units * 10_000).astype(np.int64) @ multipliers
+    return items.append_column("lot", np.rint(units * 10_000).astype(np.int64) @ multipliers)
 
 
 def _list_sums(items: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

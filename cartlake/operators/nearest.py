@@ -55,14 +55,18 @@ def as_queries(
     )
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+def nearest(
+    queries: DataFrame, items: DataFrame, k: int, decimals: int | None = None, tiled: bool = False
+) -> DataFrame:
     """The ``k`` best items of each query: query_id, item_id, similarity and hit_rank.
 
     Similarity is 100 times the cosine, rounded before ranking if ``decimals`` is given. Ties go
-    to the lowest id. The queries are measured first, to choose between broadcast and tiles.
+    to the lowest id. The queries are measured, to choose between broadcast and tiles, unless
+    ``tiled`` says that they are a whole table.
     """
-    numbers = queries.agg(F.sum(F.size("vector") + F.size("cells"))).first()[0] or 0
-    search = _search_in_place if numbers <= BROADCAST_NUMBERS else _search_in_tiles
+    numbers = queries.agg(F.sum(F.size("vector") + F.size("cells")))
+    few = not tiled and (numbers.first()[0] or 0) <= BROADCAST_NUMBERS
+    search = _search_in_place if few else _search_in_tiles
     hits = search(queries, items.select("item_id", "vector", "cell"), k, decimals)
     return first_per_key(hits, "query_id", [F.desc("similarity"), "item_id"], k, "hit_rank")
 

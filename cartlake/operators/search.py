@@ -19,6 +19,8 @@ from cartlake.operators.ratings import customer_avg_rating
 from cartlake.operators.skew import rows_with_keys
 from cartlake.sources.scratch import materialize
 
+RatingWords = Mapping[tuple[int, ...], Sequence[str]]
+
 # The ratings that a phrase asks for by containing one of the words. The first match counts.
 RATING_WORDS = {
     (3,): ("good", "average", "decent"),
@@ -33,7 +35,7 @@ REVIEW_DETAILS = ("review_text", "rating")
 CUSTOMER_DETAILS = ("first_name", "last_name", "city", "state")
 
 
-def rating_intent(phrase: str, words: Mapping[tuple, Sequence[str]] = RATING_WORDS) -> Column:
+def rating_intent(phrase: str, words: RatingWords = RATING_WORDS) -> Column:
     """The ratings that a phrase asks for, or null if it names none. Words match as substrings."""
     matches = (
         F.when(F.lower(phrase).rlike("|".join(map(re.escape, cues))), F.lit(list(ratings)))
@@ -47,9 +49,11 @@ def review_items(reviews: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return as_items(reviews, "review_id", "review_embedding", dimension, or_zero(stars()))
 
 
-def review_queries(requests: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+def review_queries(
+    requests: DataFrame, dimension: int = DIMENSION, words: RatingWords = RATING_WORDS
+) -> DataFrame:
     """Requests as queries that look only in the cells of the ratings their phrase asks for."""
-    cells = F.coalesce(rating_intent("phrase"), F.lit(list(range(RATING_CELLS))))
+    cells = F.coalesce(rating_intent("phrase", words), F.lit(list(range(RATING_CELLS))))
     return as_queries(requests, "request_id", "query_vector", dimension, cells)
 
 
@@ -97,11 +101,15 @@ def search_products(
 
 
 def search_reviews(
-    reviews: DataFrame, requests: DataFrame, k: int = 5, dimension: int = DIMENSION
+    reviews: DataFrame,
+    requests: DataFrame,
+    k: int = 5,
+    dimension: int = DIMENSION,
+    words: RatingWords = RATING_WORDS,
 ) -> DataFrame:
     """The nearest reviews among those with the ratings that the request's phrase asks for."""
     hits = nearest(review_queries(requests, dimension), review_items(reviews, dimension), k)
-    as_text = F.array_join(rating_intent("phrase").cast("array<string>"), ",")
+    as_text = F.array_join(rating_intent("phrase", words).cast("array<string>"), ",")
     filters = requests.select("request_id", as_text.alias("rating_filter"))
     return (
         with_details(hits, reviews, "review_id", REVIEW_DETAILS)

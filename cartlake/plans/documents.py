@@ -61,7 +61,11 @@ def write_documents(rows: DataFrame, collection: Table) -> bool:
 
 def migrate_collection(name: str, shop: Shop, store: Store) -> bool:
     """Replace one collection with a document per source row; see ``write_documents``."""
-    return write_documents(COLLECTIONS[name].build(shop), store[name])
+    replaced = write_documents(COLLECTIONS[name].build(shop), store[name])
+    overflow = store[overflow_table(name)]
+    if replaced and overflow.exists():
+        overflow.rewrite(lambda events: events.limit(0))
+    return replaced
 
 
 def migrate_documents(shop: Shop, store: Store, run_time: datetime) -> DataFrame:

@@ -19,7 +19,6 @@ from cartlake.operators import clustering
 from cartlake.operators.matrices import to_matrix, to_vectors
 from cartlake.operators.nearest import as_items, as_queries, nearest
 from cartlake.operators.search import RATING_CELLS, review_items
-from cartlake.operators.skew import first_per_key
 from cartlake.sources.scratch import materialize
 from cartlake.sources.store import Store
 
@@ -107,9 +106,16 @@ class VectorIndex:
 
     def members(self) -> DataFrame:
         """A row per indexed item, with its list and its cosine with that list's centre."""
-        return self.store.read(self.lists().select("vectors_table").first()[0])
+        return self.store.read(self.lists().first().vectors_table)
 
-    def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """The vectors of earlier builds, for the deployment's retention rules to expire."""
+        used = ("lists", self.lists().first().vectors_table)
+        return [self.store[name].path for name in self.store.names() if name not in used]
+
+    def search(
+        self, queries: DataFrame, k: int, probes: int | None = None, tiled: bool = False
+    ) -> DataFrame:
         """Like ``nearest``, within about ``probes`` lists per query; ``cells`` are wanted labels.
 
         The default was measured when the index was built. With as many probes as there are
@@ -127,7 +133,7 @@ class VectorIndex:
             shelf = F.floor(F.col("cell") / sizes.shape[1]) % summary["shelves"]
             wanted = [row[0] for row in cells.select(shelf).distinct().collect()]
             members = members.where(F.col("shelf").isin(wanted)).join(cells, "cell", "left_semi")
-        return nearest(chosen, members, k)
+        return nearest(chosen, members, k, tiled=tiled)
 
 
 def neighbours_of_all(
@@ -135,15 +141,13 @@ def neighbours_of_all(
 ) -> DataFrame:
     """Approximate nearest other rows for every row with a usable vector.
 
-    Every row is a query, but of identical vectors only the ``k + 1`` lowest ids are indexed. The
-    others could never be returned, since ties go to the lowest id, and comparing a large group of
-    copies with itself would take quadratic time.
+    Every row is a query, but of vectors with the same direction only the ``k + 1`` lowest ids are
+    indexed. The others would only tie with these, and ties go to the lowest id; comparing a large
+    group of copies with itself would take quadratic time.
     """
-    items = as_items(rows, key, vector, dimension)
-    hashed = items.withColumn("fingerprint", F.xxhash64("vector"))
-    findable = first_per_key(hashed, "fingerprint", ["item_id"], k + 1, "copy")
-    index = VectorIndex(store).build(materialize(findable.select(*items.columns)), dimension)
-    return index.search(as_queries(rows, key, vector, dimension, exclude=key), k)
+    findable = clustering.without_surplus_copies(as_items(rows, key, vector, dimension), k + 1)
+    index = VectorIndex(store).build(materialize(findable), dimension)
+    return index.search(as_queries(rows, key, vector, dimension, exclude=key), k, tiled=True)
 
 
 def _unusable(rows: DataFrame, entity: str, dimension: int) -> int:

@@ -129,6 +129,7 @@ def test_an_index_is_repeatable_reusable_and_exact_when_widened(spark, shop, sto
     VectorIndex(store).build_for_products(shop.products.repartition(3))
     index = VectorIndex(store)
     assert_same_rows(index.members(), first)
+    assert len(index.unused_folders()) == 1
     with_vector = shop.products.where("product_embedding IS NOT NULL").count()
     assert index.lists().first().unusable == with_vector - first.count() > 0
 
@@ -194,6 +195,17 @@ def test_recall_holds_without_clusters_and_with_a_third_of_copies(spark, store):
     assert_good_hits(found, asked, as_items(points, "id", "v"), k=3)
 
 
+def test_multiples_of_one_vector_do_not_crowd_the_index(spark, store):
+    draw = np.random.default_rng(9)
+    vectors = draw.normal(size=(600, 64)).astype(np.float32)
+    vectors[::3] = vectors[1] * draw.uniform(0.5, 2, size=(200, 1))
+    points = spark.createDataFrame(pa.table({"id": range(600), "v": to_vectors(vectors)}))
+    found = search.named_hits(neighbours_of_all(points, "id", "v", store), "id", "neighbour_id")
+    assert VectorIndex(store).members().count() < 420
+    asked = as_queries(points, "id", "v", exclude="id")
+    assert_good_hits(found, asked, as_items(points, "id", "v"), k=3)
+
+
 def test_a_rare_label_still_fills_its_list(spark, shop, store):
     items = as_items(shop.products, "product_id", "product_embedding", 64, F.col("product_id") < 8)
     requests = shop.read("search_requests")

@@ -11,7 +11,7 @@ from cartlake.operators.changes import apply_changes
 from cartlake.plans.documents import COLLECTIONS, migrate_collection
 from cartlake.queries import RUN_TIME
 from cartlake.queries.catalog import sql_of
-from cartlake.schemas import ENTITIES, TABLES
+from cartlake.schemas import ENTITIES, ORDER_ITEM, TABLES
 from cartlake.sources.shop import Inputs
 from cartlake.streaming import activity, derived, load, replica, sync
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
@@ -84,6 +84,9 @@ def test_clicks_with_logs_that_overflow(odd_shop, store, run_roughly):
     assert after.agg(F.max(F.size("recent_activity_log"))).first()[0] == 5
     assert_same_rows(after.drop("recent_activity_log"), before)
 
+    migrate_collection(activity.PROFILES, odd_shop, store)
+    assert activity.activity_logs(store).isEmpty()
+
 
 def assert_synced(store, shop, queue, routes=outbox.ROUTES):
     for route in routes:
@@ -131,3 +134,19 @@ def test_forwarding_changes_to_the_catalog(odd_shop, store, run_roughly):
     assert_same_rows(store.read(route.queue), queued)
     assert rows(store.read(sync.OUTCOMES), "queue_id") == rows(queued, "queue_id")
     assert_synced(store, odd_shop, queued, [route])
+
+
+def test_a_job_with_an_interval_keeps_running(spark, odd_tables, odd_shop, store, tmp_path):
+    folder = tmp_path / "row_changes.parquet"
+    folder.mkdir()
+    changes = Inputs(spark, tmp_path).stream("row_changes")
+    job = replica.replicate(changes, odd_shop, store, [ORDER_ITEM], every="100 milliseconds")
+    try:
+        for part in range(2):
+            delivery = arrow_table("row_changes", odd_tables["row_changes"][part::2])
+            spark.createDataFrame(delivery).write.parquet(str(folder), mode="append")
+            job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert_matches_sql(store.items, sql_of("replicate_tables"), odd_shop)
