@@ -66,11 +66,11 @@ def delete_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.join(keys, key, "left_anti").select(*rows.columns)
 
 
-def live_rows(rows: DataFrame) -> DataFrame:
-    """Hide rows flagged as deleted, and the bookkeeping columns, whose names start with ``_``."""
+def live_rows(rows: DataFrame, *shown: str) -> DataFrame:
+    """Hide rows flagged as deleted, and the columns whose names start with ``_`` unless shown."""
     if DELETED in rows.columns:
         rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-    bookkeeping = [name for name in rows.columns if name.startswith("_")]
+    bookkeeping = [name for name in rows.columns if name.startswith("_") and name not in shown]
     return rows.drop(*bookkeeping) if bookkeeping else rows
 
 

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this application has made, which are the only ones that it ever removes.
+_own_folders: set[str] = set()
+
 
 class Files:
     """The few file operations that Spark's readers and writers do not offer."""
@@ -60,6 +63,31 @@ class Files:
         if file_system.exists(location) or not file_system.rename(draft, location):
             raise FileExistsError(path)
 
+    def new_path(self, parent: str) -> str:
+        """An unused path inside a folder, for a folder of this application's own."""
+        path = f"{parent}/{uuid4().hex}"
+        _own_folders.add(self.qualified(path))
+        return path
+
+    def move(self, source: str, target: str) -> None:
+        """Give a folder a path that does not exist yet."""
+        file_system, location = self._resolve(target)
+        file_system.mkdirs(location.getParent())
+        origin = self._path_type(source)
+        if file_system.exists(location) or not file_system.rename(origin, location):
+            raise OSError(f"{source} could not be moved to {target}.")
+        if self.qualified(source) in _own_folders:
+            _own_folders.remove(self.qualified(source))
+            _own_folders.add(self.qualified(target))
+
+    def discard(self, path: str) -> bool:
+        """Remove a folder if, and only if, this application made it. Tells whether it did."""
+        if self.qualified(path) not in _own_folders:
+            return False
+        _own_folders.remove(self.qualified(path))
+        file_system, location = self._resolve(path)
+        return file_system.delete(location, True)
+
     def _resolve(self, path: str) -> tuple:
         location = self._path_type(path)
         return location.getFileSystem(self._configuration), location

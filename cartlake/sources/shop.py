@@ -57,6 +57,10 @@ class Inputs(Shop):
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return Files(self.spark).exists(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 

@@ -1,16 +1,15 @@
 """Parquet tables that can be replaced, added to and updated safely.
 
-Parquet files cannot be changed, and overwriting a folder loses the table if the job stops
-halfway. So every write goes to a new folder under ``data/`` and then becomes visible at once,
-through a small numbered file under ``versions/`` that lists the folders in use. Nothing is ever
-overwritten or removed. Updates are written as just the changed values and joined in on reading,
-which keeps the cost of a write proportional to the change. A table has one writer at a time; of
-two overlapping writes, the later to finish fails.
+Overwriting a folder loses the table if the job stops halfway. So every write goes to a new folder
+under ``data/``, and a small numbered file under ``versions/`` then points to the folders in use.
+These are always plain Parquet: an update is a join whose result is written out. A large table is
+kept in buckets of its key, so that only the touched ones are rewritten. A table has one writer.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,30 +17,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.operators import merge
+from cartlake.operators.merge import DELETED
 from cartlake.operators.refusals import REFUSAL, refused
-from cartlake.operators.skew import forget_partitioning
+from cartlake.operators.skew import rows_with_keys
 from cartlake.operators.tables import stack
 from cartlake.sources.files import Files
+from cartlake.sources.views import refresh_views
 
-# Pending changes are folded into a new copy of the table once they need this many joins to read,
-# or once they are both many and large next to the table.
-MAX_LAYERS = 6
-MAX_PENDING_WRITES = 16
-MAX_PENDING_SHARE = 0.25
+BUCKET_BYTES = 2**30
+MAX_APPENDED_FOLDERS = 12
+_BUCKET, _LIVE = "_bucket", "_live"
 
 
-@dataclass
-class _Layer:
-    """Consecutive writes of one kind and schema."""
+@dataclass(frozen=True)
+class _Version:
+    """``folders`` have their sizes. Those of deleted rows are among them, for merges to see."""
 
-    action: str
-    schema: str
-    key: str | None = None
-    version: str | None = None
+    origin: str
+    schema: str = ""
+    folders: dict[str, int] = field(default_factory=dict)
     partition_by: str | None = None
-    partition_rule: str | None = None
-    folders: list[str] = field(default_factory=list, compare=False)
-    size: int = field(default=0, compare=False)
+    rule: str | None = None
+    key: str | None = None
+    buckets: int = 1
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.buckets))
+
+    def folders_for(self, keys: DataFrame, key: str) -> list[str]:
+        """The folders that can hold one of the keys."""
+        if self.buckets == 1 or key != self.key:
+            return list(self.folders)
+        wanted = {f"{_BUCKET}={row[0]}" for row in keys.select(self.bucket()).distinct().collect()}
+        return [folder for folder in self.folders if not wanted.isdisjoint(folder.split("/"))]
 
 
 class Table:
@@ -56,66 +64,89 @@ class Table:
         """Whether anything has been written."""
         return self._files.exists(self._version_file(1))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not affect the returned DataFrame."""
-        return merge.live_rows(self._merged())
+    def origin(self) -> str | None:
+        """An id that only ``replace`` changes, by which derived tables notice a new snapshot."""
+        return self._version().origin if self.exists() else None
+
+    def read(self, *bookkeeping: str) -> DataFrame:
+        """The rows as of now, with the named hidden columns. Later writes do not affect them."""
+        version = self._version()
+        return merge.live_rows(self._scan(version.schema, _live(version.folders)), *bookkeeping)
 
     def read_partition(self, name: str) -> DataFrame:
-        """The rows of one partition. Without pending changes, no other folder is even listed."""
-        base, *pending = self._layers()
-        if not base.partition_by:
+        """The rows of one partition. No other partition's folder is even listed."""
+        version = self._version()
+        if not version.partition_by:
             raise ValueError(f"The table at {self.path} is not partitioned.")
-        if pending:
-            return self.read().where(F.col(base.partition_by) == name).drop(base.partition_by)
-        folder = f"{base.folders[0]}/{base.partition_by}={name}"
-        rows = self._scan(base.schema, self._if_written(folder))
-        return merge.live_rows(rows).drop(base.partition_by)
+        folders = (f"{folder}/{version.partition_by}={name}" for folder in _live(version.folders))
+        rows = self._scan(version.schema, self._written(folders))
+        return merge.live_rows(rows).drop(version.partition_by)
 
-    def stream(self) -> DataFrame:
-        """An append-only table as a stream. A row whose write was repeated may come twice."""
-        return self.spark.readStream.schema(self.read().schema).parquet(f"{self.path}/data/*")
+    def lookup(self, keys: DataFrame, key: str, hidden: bool = False) -> DataFrame:
+        """The rows with one of the keys, read from their buckets only.
+
+        With ``hidden``, deleted rows and bookkeeping columns are included.
+        """
+        version = self._version()
+        rows = rows_with_keys(self._scan(version.schema, version.folders_for(keys, key)), keys, key)
+        return rows if hidden else merge.live_rows(rows)
 
     def replace(
-        self, rows: DataFrame, partition_by: str | None = None, rule: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        rule: str | None = None,
+        *,
+        key: str | None = None,
+        buckets: int = 1,
+        origin: str | None = None,
     ) -> "Table":
         """Make these the table's rows. They may be derived from the table itself.
 
         A ``rule`` is the SQL expression that gives the ``partition_by`` column, now and for rows
         that are added or changed later.
         """
-        latest = self._latest_version()
-        if rule:
-            rows = rows.withColumn(partition_by, F.expr(rule))
-        layer = _Layer("append", _schema_text(rows), partition_by=partition_by, partition_rule=rule)
-        return self._publish(latest + 1, [layer], [self._write(rows, partition_by)])
+        layout = _Version(origin or uuid4().hex, "", {}, partition_by, rule, key, buckets)
+        return self._commit(self._latest_number(), layout, rows)
 
     def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> "Table":
-        """Replace the rows with a transformation of them, and keep the partitioning.
+        """Replace the rows with a transformation of them, and keep the layout.
 
         Hidden rows and columns pass through it as well, so that old changes stay without effect.
         """
-        base = self._layers()[0]
-        return self.replace(transform(self._merged()), base.partition_by, base.partition_rule)
+        number = self._latest_number()
+        version = self._version(number)
+        rows = transform(self._scan(version.schema, version.folders))
+        return self._commit(number, version, rows, version.folders)
 
     def replace_accepted(self, rows: DataFrame) -> DataFrame:
         """Replace the table with the rows that have no refusal, and return the refused ones.
 
         Both kinds are written in one pass, so the checks run once and nothing is cached.
         """
-        latest = self._latest_version()
-        folder = self._write(rows.withColumn("accepted", F.isnull(REFUSAL)), "accepted")
-        layer = _Layer("append", _schema_text(rows.drop(REFUSAL)))
-        self._publish(latest + 1, [layer], self._if_written(f"{folder}/accepted=true"))
-        return refused(self._scan(_schema_text(rows), self._if_written(f"{folder}/accepted=false")))
+        number = self._latest_number()
+        folder = self._write(rows.withColumn("accepted", F.isnull(REFUSAL)), ["accepted"])
+        good, bad = (self._written([f"{folder}/accepted={flag}"]) for flag in ("true", "false"))
+        schema = _schema_text(rows.drop(REFUSAL))
+        self._publish(number + 1, _Version(uuid4().hex, schema, self._sizes(good)))
+        return refused(self._scan(_schema_text(rows), bad))
 
     def start_from(self, path: str, schema: StructType) -> "Table":
         """Create the table from existing Parquet data, without copying or ever changing that."""
-        layer = _Layer("append", schema.toNullable().json())
-        return self._publish(1, [layer], [self._files.qualified(path)])
+        folders = self._sizes([self._files.qualified(path)])
+        return self._publish(1, _Version(uuid4().hex, schema.toNullable().json(), folders))
 
     def append(self, rows: DataFrame) -> "Table":
-        """Add rows."""
-        return self._add(rows, "append") if self.exists() else self.replace(rows)
+        """Add rows. Once there are many folders, the small ones are written anew with them."""
+        if not (number := self._latest_number()):
+            return self.replace(rows)
+        version = self._version(number)
+        if version.buckets > 1:
+            return self.merge(rows, version.key, lambda stored, new: stack([stored, new]))
+        same_schema = _schema_text(stack([self._scan(version.schema, []), rows])) == version.schema
+        folded = _smallest(version.folders) if same_schema else version.folders
+        rows = stack([self._scan(version.schema, folded), rows])
+        return self._commit(number, version, rows, folded)
 
     def append_new(self, rows: DataFrame, *key: str, recent: bool = False) -> "Table":
         """Add the rows whose key the table lacks, which makes a rerun harmless."""
@@ -140,79 +171,107 @@ class Table:
         With a ``version`` column the highest version of a key wins, whenever it arrives. Without
         one, a call brings one row per key and the last call wins.
         """
-        return self._add(_one_per_key(changes, key, version), "update", key, version)
+        changes = merge.latest_per_key(changes, key, version) if version else changes
+        return self.merge(changes, key, lambda old, new: merge.update_rows(old, new, key, version))
 
     def upsert(self, changes: DataFrame, key: str, version: str | None = None) -> "Table":
         """Like ``update``, but unknown keys are inserted.
 
-        A row with a true ``_deleted`` is hidden yet remembered, so no older change revives it.
+        A row with a true ``_deleted`` moves to a folder apart, so no older change revives it.
         """
-        rows = _one_per_key(changes, key, version)
-        return self._add(rows, "upsert", key, version) if self.exists() else self.replace(rows)
+        changes = merge.latest_per_key(changes, key, version) if version else changes
+        if not self.exists():
+            return self.replace(changes)
+        return self.merge(changes, key, lambda old, new: merge.upsert_rows(old, new, key, version))
 
     def delete(self, keys: DataFrame, key: str) -> "Table":
         """Take out the rows that have one of the values in the ``key`` column."""
-        return self._add(keys.select(key), "delete", key)
+        return self.merge(keys.select(key), key, lambda old, new: merge.delete_rows(old, new, key))
+
+    def exchange(self, keys: DataFrame, key: str, rows: DataFrame) -> "Table":
+        """Put ``rows`` in place of those with the keys. Each of them must have one of the keys."""
+        return self.merge(
+            keys.select(key), key, lambda old, new: stack([merge.delete_rows(old, new, key), rows])
+        )
+
+    def merge(
+        self, changes: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> "Table":
+        """Rewrite the buckets that the changes touch as ``combine(their rows, the changes)``.
+
+        The whole table is rewritten only if its schema or key changes or it outgrows its buckets.
+        """
+        number = self._latest_number()
+        version = self._version(number)
+        staged = self._write(changes)
+        changes = self._scan(_schema_text(changes), [staged])
+        schema = _schema_text(combine(self._scan(version.schema, []), changes))
+        same_schema = schema == version.schema
+        if not (same_schema and changes.isEmpty()):
+            needed = math.ceil(sum(version.folders.values()) / BUCKET_BYTES)
+            if same_schema and key == version.key and needed < 2 * version.buckets:
+                touched = version.folders_for(changes, key)
+            else:
+                touched, version = version.folders, replace(version, key=key, buckets=needed or 1)
+            rows = combine(self._scan(version.schema, touched), changes)
+            self._commit(number, version, rows, touched)
+        self._files.discard(self._locate(staged))
+        return self
 
     def compact(self) -> "Table":
-        """Fold all writes into one folder of plain Parquet. The rows stay the same."""
+        """Write all rows to one new folder. They stay the same."""
         return self.rewrite(lambda rows: rows)
 
     def folders(self) -> list[str]:
-        """The folders that the current rows are read from."""
-        return [self._locate(folder) for layer in self._layers() for folder in layer.folders]
+        """The folders of plain Parquet that together hold exactly the current rows."""
+        return [self._locate(folder) for folder in _live(self._version().folders)]
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for the deployment's retention rules to expire."""
-        data = f"{self.path}/data/"
-        used = {folder.removeprefix(data).partition("/")[0] for folder in self.folders()}
-        return [data + name for name in self._files.list_names(data) if name not in used]
-
-    def _merged(self) -> DataFrame:
-        base, *pending = self._layers()
-        rows = self._scan(base.schema, base.folders)
-        if not pending:
-            return rows
-        for layer in pending:
-            rows = _apply(layer, rows, self._scan(layer.schema, layer.folders))
-        if base.partition_rule:
-            rows = rows.withColumn(base.partition_by, F.expr(base.partition_rule))
-        # Like a plain scan, so that a join to this table can have its hot partitions split.
-        return forget_partitioning(rows)
-
-    def _add(
-        self, rows: DataFrame, action: str, key: str | None = None, version: str | None = None
+        used = {folder.split("/")[1] for folder in self._version().folders}
+        names = self._files.list_names(f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in used]
+
+    def _commit(
+        self, number: int, version: _Version, rows: DataFrame, replaced: Iterable[str] = ()
     ) -> "Table":
-        latest = self._latest_version()
-        layers = self._layers(latest)
-        if action in ("update", "upsert"):
-            rows = rows.withColumn("_write", F.lit(latest).cast("bigint"))
-        layer = _Layer(action, _schema_text(rows), key, version)
-        if layer != layers[-1]:
-            layers.append(layer)
-        self._publish(latest + 1, layers, [self._write(rows)])
-        return self.compact() if _is_overgrown(layers) else self
-
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"data/{uuid4().hex}"
-        rows.write.parquet(self._locate(folder), partitionBy=partition_by)
-        return folder
-
-    def _publish(self, number: int, layers: list[_Layer], new_folders: list[str]) -> "Table":
-        layers[-1].folders += new_folders
-        layers[-1].size += sum(self._files.size(self._locate(folder)) for folder in new_folders)
-        listing = json.dumps([asdict(layer) for layer in layers], indent=1)
-        self._files.create_text(self._version_file(number), listing)
+        """Write rows in the version's layout, and let them take the place of some folders."""
+        labels = [version.partition_by] if version.partition_by else []
+        if version.rule:
+            rows = rows.withColumn(version.partition_by, F.expr(version.rule))
+        schema, levels = _schema_text(rows), []
+        if DELETED in rows.columns:
+            rows, levels = rows.withColumn(_LIVE, ~F.col(DELETED).eqNullSafe(True)), [_LIVE]
+        if version.buckets > 1:
+            levels = [_BUCKET, *levels]
+            rows = rows.withColumn(_BUCKET, version.bucket()).hint("rebalance", _BUCKET)
+            rows = rows.sortWithinPartitions(*levels, *labels, version.key)
+        new = [self._write(rows, levels + labels)]
+        for level in levels:
+            listed = {top: self._files.list_names(self._locate(top)) for top in new}
+            new = [f"{top}/{name}" for top in new for name in listed[top] if f"{level}=" in name]
+        gone = set(replaced)
+        kept = {folder: size for folder, size in version.folders.items() if folder not in gone}
+        folders = kept | self._sizes(new)
+        return self._publish(number + 1, replace(version, schema=schema, folders=folders))
+
+    def _write(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+        path = self._files.new_path(f"{self.path}/data")
+        rows.write.parquet(path, partitionBy=partition_by or None)
+        return path.removeprefix(f"{self.path}/")
+
+    def _publish(self, number: int, version: _Version) -> "Table":
+        self._files.create_text(self._version_file(number), json.dumps(asdict(version), indent=1))
+        refresh_views(self.path)
         return self
 
-    def _layers(self, number: int | None = None) -> list[_Layer]:
-        number = number or self._latest_version()
+    def _version(self, number: int | None = None) -> _Version:
+        number = number or self._latest_number()
         if not number:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        listing = self._files.read_text(self._version_file(number))
-        return [_Layer(**layer) for layer in json.loads(listing)]
+        return _Version(**json.loads(self._files.read_text(self._version_file(number))))
 
-    def _latest_version(self) -> int:
+    def _latest_number(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing them all."""
         latest, step = 0, 1
         while step:
@@ -228,11 +287,16 @@ class Table:
     def _locate(self, folder: str) -> str:
         return f"{self.path}/{folder}" if folder.startswith("data/") else folder
 
-    def _if_written(self, folder: str) -> list[str]:
-        return [folder] if self._files.exists(self._locate(folder)) else []
+    def _written(self, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if self._files.exists(self._locate(folder))]
 
-    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+    def _sizes(self, folders: Iterable[str]) -> dict[str, int]:
+        return {folder: self._files.size(self._locate(folder)) for folder in folders}
+
+    def _scan(self, schema: str, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+        # Lets the partitions of one table lie under several folders.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*map(self._locate, folders))
 
 
@@ -240,28 +304,15 @@ def _schema_text(rows: DataFrame) -> str:
     return rows.schema.toNullable().json()
 
 
-def _one_per_key(changes: DataFrame, key: str, version: str | None) -> DataFrame:
-    return merge.latest_per_key(changes, key, version) if version else changes
-
-
-def _apply(layer: _Layer, rows: DataFrame, changes: DataFrame) -> DataFrame:
-    if layer.action == "append":
-        return stack([rows, changes])
-    if layer.action == "delete":
-        return merge.delete_rows(rows, changes, layer.key)
-    if len(layer.folders) > 1:
-        changes = merge.latest_per_key(changes, layer.key, _precedence(layer))
-    merge_rows = merge.update_rows if layer.action == "update" else merge.upsert_rows
-    return merge_rows(rows, changes.drop("_write"), layer.key, layer.version)
-
-
-def _precedence(layer: _Layer) -> Column:
-    """Which change of a key counts: the first write of the highest version, or the last write."""
-    return F.struct(layer.version, -F.col("_write")) if layer.version else F.col("_write")
+def _live(folders: Iterable[str]) -> list[str]:
+    return [folder for folder in folders if not folder.endswith(f"/{_LIVE}=false")]
 
 
-def _is_overgrown(layers: list[_Layer]) -> bool:
-    base, *pending = layers
-    many = sum(len(layer.folders) for layer in pending) >= MAX_PENDING_WRITES
-    large = sum(layer.size for layer in pending) >= MAX_PENDING_SHARE * base.size
-    return len(layers) > MAX_LAYERS or (many and large)
+def _smallest(sizes: dict[str, int]) -> list[str]:
+    """The folders to fold into the next append: two, and those not far larger than these."""
+    folded, total = [], 0
+    for folder in sorted(sizes, key=sizes.get) if len(sizes) >= MAX_APPENDED_FOLDERS else ():
+        if len(folded) < 2 or sizes[folder] <= total:
+            folded.append(folder)
+            total += sizes[folder]
+    return folded

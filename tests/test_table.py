@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,6 @@ from cartlake.operators import merge
 from cartlake.operators.refusals import refuse
 from cartlake.operators.tables import literal_rows
 from cartlake.sources import table as table_module
-from cartlake.sources.table import Table
 from tests.comparison import plan_of, rows
 
 
@@ -22,6 +22,12 @@ def frame(spark):
     return build
 
 
+def plain_rows(table, *columns):
+    """The rows as a reader without this library finds them in the table's folders."""
+    parts = (pq.read_table(folder, columns=list(columns)) for folder in table.folders())
+    return [tuple(row.values()) for part in parts for row in part.to_pylist()]
+
+
 def test_a_table_can_be_replaced_from_itself_while_old_reads_stay_valid(spark, store):
     table = store["t"].replace(spark.range(3))
     before = table.read()
@@ -77,7 +83,7 @@ def test_accepted_and_refused_rows_add_up(spark, store):
 
 
 def test_versioned_upserts_agree_with_a_replay_in_any_order(store, frame, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_WRITES", 3)
+    monkeypatch.setattr(table_module, "BUCKET_BYTES", 2500)
     draw = random.Random(5)
     changes = [(draw.randrange(9), f"v{n}", n, draw.random() < 0.3) for n in range(40)]
     expected = {key: ("start", "kept") for key in range(5)}
@@ -91,7 +97,8 @@ def test_versioned_upserts_agree_with_a_replay_in_any_order(store, frame, monkey
         table.upsert(frame("k int, value string, _seq int, _deleted boolean", *batch), "k", "_seq")
 
     assert rows(table.read()) == [(key, *row) for key, row in sorted(expected.items()) if row]
-    assert len(table.folders()) == 2
+    assert len(table.folders()) > 1
+    assert sorted(plain_rows(table, "k", "value", "other")) == rows(table.read())
 
 
 def test_a_rewrite_does_not_let_old_changes_back_in(store, frame):
@@ -120,16 +127,32 @@ def test_a_partition_rule_also_places_changed_rows(store, frame):
     assert table.read_partition("large").isEmpty()
     table.upsert(frame("k int, n int", (2, 20), (3, 30)), "k")
     assert rows(table.read_partition("large")) == [(2, 20), (3, 30)]
-    assert rows(table.compact().read_partition("large")) == [(2, 20), (3, 30)]
-
-
-def test_small_changes_are_read_without_shuffling_the_table(spark, tmp_path, frame):
-    table = Table(spark, tmp_path).replace(spark.range(100_000).withColumn("a", F.rand(1)))
-    table.upsert(frame("id bigint, a double", (1, 0.5), (-1, 0.5)), "id")
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50kb")
-    plan = plan_of(Table(session, tmp_path).read())
-    assert "SortMergeJoin LeftOuter" not in plan and "SortMergeJoin LeftSemi" not in plan
+    assert all("/size=large/" in name for name in table.read_partition("large").inputFiles())
+    table.append(frame("k int, n int", (4, 4), (5, 50)))
+    assert rows(table.read().where("size = 'small'"), "k") == [(1,), (4,)]
+    assert rows(table.compact().read_partition("large")) == [(2, 20), (3, 30), (5, 50)]
+
+
+def test_a_small_change_rewrites_and_reads_one_bucket(spark, store, frame):
+    table = store["t"].replace(spark.range(1000).withColumn("a", F.lit(0)), key="id", buckets=8)
+    before, change = set(table.folders()), frame("id bigint, a int", (7, 1))
+    table.upsert(change, "id")
+    assert len(before) == 8 and len(before & set(table.folders())) == 7
+    assert sorted(plain_rows(table, "id", "a")) == [(n, int(n == 7)) for n in range(1000)]
+    assert "Join" not in plan_of(table.read())
+    found = table.lookup(change, "id")
+    assert rows(found) == [(7, 1)]
+    assert len({Path(name).parent for name in found.inputFiles()}) == 1
+
+
+def test_appends_leave_few_folders_and_empty_changes_none(spark, store, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_APPENDED_FOLDERS", 3)
+    table = store["t"]
+    for number in range(9):
+        assert len(table.append(spark.range(number, number + 1, 1, 1)).folders()) <= 3
+    assert sorted(plain_rows(table, "id")) == [(number,) for number in range(9)]
+    before = table.folders()
+    assert table.delete(spark.range(0), "id").folders() == before
 
 
 def test_an_update_keeps_the_struct_fields_that_it_does_not_name(spark):
