@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_OTHER = r'"(?:[^"\\]++|\\.)*+"|[^"]++'
 
 
 def is_json_object(text: Column) -> Column:
@@ -21,18 +22,33 @@ def is_json_object(text: Column) -> Column:
     return after_first.eqNullSafe(F.array(seal)) & text.rlike(r"\A[ \t\r\n]*\{")
 
 
-def value_at(text: Column, path: str) -> Column:
-    """The variant at a dotted path of a JSON object, or null. Of a repeated key the last counts."""
+def value_at(text: Column, path: str, data_type: DataType = VariantType()) -> Column:
+    """The value at a dotted path of a JSON object, or null. Of a repeated key the last counts."""
     keys = path.split(".")
-    schema: DataType = VariantType()
     for key in reversed(keys):
-        schema = StructType([StructField(key, schema)])
-    value = F.from_json(text, schema, _STRICT)
+        data_type = StructType([StructField(key, data_type)])
+    value = F.from_json(text, data_type, _STRICT)
     for key in keys:
         value = value[key]
     return value
 
 
+def comparable_at(text: Column, path: str) -> Column:
+    """The variant at a path, for ``holds_any``.
+
+    A variant cannot hold an object that repeats a key, and would take the array around it along.
+    In such an array, objects are read as arrays instead, which match nothing either.
+    """
+    is_array = value_at(text, path, ArrayType(StringType())).isNotNull()
+    tokens = F.regexp_extract_all(value_at(text, path, StringType()), F.lit(_STRING_OR_OTHER), 0)
+
+    def without_braces(token: Column) -> Column:
+        return F.when(token.startswith('"'), token).otherwise(F.translate(token, "{:}", "[,]"))
+
+    flattened = F.try_parse_json(F.array_join(F.transform(tokens, without_braces), ""))
+    return F.coalesce(value_at(text, path), F.when(is_array, flattened))
+
+
 def _typed(value: Column, json_types: str, data_type: str) -> Column:
     has_type = F.schema_of_variant(value).rlike(rf"\A(?:{json_types})")
     return F.when(has_type, F.try_variant_get(value, "$", data_type))

@@ -1,8 +1,7 @@
 """Click events as logs nested in customer documents.
 
-One customer, say a crawler, can cause more events than a row can hold. A document therefore
-nests up to ``NESTED_EVENTS`` of its latest events, and older ones move to an overflow table with
-a row per event. Together the two hold every event exactly once.
+One customer, say a crawler, can cause more events than is good for a row. Every log is therefore
+stored as nested chunks of bounded size, and put together only when a reader asks for it.
 """
 
 from collections.abc import Sequence
@@ -11,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.changes import log_entries
-from cartlake.operators.skew import OrderedBlocks, forget_partitioning, rows_with_keys
-from cartlake.operators.tables import stack
+from cartlake.operators.skew import OrderedBlocks, rows_with_keys
 
 CLICK_ACTIONS = ("view_product", "add_to_cart", "view_category")
 ACTIVITY_LOG = "recent_activity_log"
-NESTED_EVENTS = 100_000
+# The events of a chunk agree in all but so many bits of their id, which bounds its size.
+CHUNK_BITS = 16
 
 PROFILE_KEY = "customer_id_sql"
 EVENT = {
@@ -46,58 +45,29 @@ def click_events(log: DataFrame, profiles: DataFrame) -> DataFrame:
     return rows_with_keys(clicks, profiles, PROFILE_KEY)
 
 
-def nested_events(profiles: DataFrame) -> DataFrame:
-    """A row per event that the documents hold."""
-    return profiles.select(PROFILE_KEY, F.inline(ACTIVITY_LOG))
+def chunks_of(events: DataFrame) -> DataFrame:
+    """The events, once each, as parts of their customers' logs."""
+    stretch = F.shiftright("event_id", CHUNK_BITS).alias("stretch")
+    nested = F.collect_set(F.struct(*EVENT)).alias(ACTIVITY_LOG)
+    last = F.max("event_id").alias("last_event_id")
+    return events.groupBy(PROFILE_KEY, stretch).agg(last, nested).drop("stretch")
 
 
-def overflowing_customers(events: DataFrame, limit: int) -> DataFrame:
-    """The customers with more events than a document takes, and how many are ``surplus``."""
-    surplus = (F.count("*") - limit).alias("surplus")
-    return events.groupBy(PROFILE_KEY).agg(surplus).where("surplus > 0")
+def nested_events(rows: DataFrame) -> DataFrame:
+    """A row per event that the documents or chunks hold."""
+    return rows.select(PROFILE_KEY, F.inline(ACTIVITY_LOG))
 
 
-def surplus_events(events: DataFrame, overflowing: DataFrame) -> DataFrame:
-    """The earliest received events of the overflowing customers, as many as are surplus."""
-    theirs = forget_partitioning(events.join(overflowing, PROFILE_KEY))
-    return _numbered(theirs).where("log_position <= surplus").select(*events.columns)
+def with_whole_logs(profiles: DataFrame, chunks: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Profiles with all their chunks as one log, sorted by some of its fields with nulls first."""
+    events = F.flatten(F.collect_list(ACTIVITY_LOG))
+    keyed = F.transform(events, lambda e: F.struct(*(e[name] for name in order), e.alias("event")))
+    logs = chunks.groupBy(PROFILE_KEY).agg(F.sort_array(keyed)["event"].alias(ACTIVITY_LOG))
+    joined = profiles.join(logs, PROFILE_KEY, "left")
+    return joined.withColumn(ACTIVITY_LOG, F.coalesce(ACTIVITY_LOG, empty_log()))
 
 
-def nest(events: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One ordered log per customer. The events must already be free of the surplus ones."""
-    return events.groupBy(PROFILE_KEY).agg(
-        _in_order(F.collect_list(F.struct(*EVENT)), order).alias(ACTIVITY_LOG)
-    )
-
-
-def log_positions(profiles: DataFrame, overflow: DataFrame) -> DataFrame:
-    """Whole logs that are kept in order of receipt, a row per event, numbered per customer.
-
-    This form suits logs of any length, since it never gathers one in a row.
-    """
-    moved = overflow.groupBy(PROFILE_KEY).agg(F.count("*").alias("moved"))
-    nested = (
-        profiles.join(moved, PROFILE_KEY, "left")
-        .select(PROFILE_KEY, "moved", F.posexplode(ACTIVITY_LOG).alias("index", "event"))
-        .withColumn("log_position", F.coalesce("moved", F.lit(0)) + F.col("index") + 1)
-        .select(PROFILE_KEY, "log_position", "event.*")
-    )
-    return stack([nested, _numbered(overflow)])
-
-
-def with_whole_logs(profiles: DataFrame, overflow: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Documents with their overflow put back, for readers that need a whole log in one value."""
-    older = overflow.groupBy(PROFILE_KEY).agg(F.collect_list(F.struct(*EVENT)).alias("_older"))
-    whole = F.coalesce(_in_order(F.concat("_older", ACTIVITY_LOG), order), ACTIVITY_LOG)
-    return profiles.join(older, PROFILE_KEY, "left").withColumn(ACTIVITY_LOG, whole).drop("_older")
-
-
-def _numbered(events: DataFrame) -> DataFrame:
+def with_log_positions(events: DataFrame) -> DataFrame:
+    """Number each customer's events from 1, in order of receipt."""
     blocks = OrderedBlocks(events, "event_id")
     return blocks.running_sum(events, PROFILE_KEY, F.lit(1), "log_position")
-
-
-def _in_order(log: Column, order: Sequence[str]) -> Column:
-    """Sort a log by some of its fields, nulls first."""
-    keyed = F.transform(log, lambda e: F.struct(*(e[name] for name in order), e.alias("event")))
-    return F.sort_array(keyed)["event"]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import midnight
-from cartlake.functions.json import holds_any, is_json_object, value_at
+from cartlake.functions.json import comparable_at, holds_any, is_json_object, value_at
 from cartlake.functions.text import full_name, strip
 from cartlake.operators.activity import ACTIVITY_LOG, empty_log
 from cartlake.operators.changes import log_entries
@@ -114,7 +114,7 @@ def find_documents(documents: DataFrame, path: str, values: Sequence) -> DataFra
     """
     field, _, inner_path = path.partition(".")
     if field in FREE_FORM_FIELDS and inner_path:
-        return documents.where(holds_any(free_form_value(path), values))
+        return documents.where(holds_any(comparable_at(F.col(field), inner_path), values))
     return documents.where(F.col(path).isin(list(values)))
 
 

@@ -6,15 +6,14 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_together, run_together
 from cartlake.operators import activity, documents
-from cartlake.operators.activity import ACTIVITY_LOG, NESTED_EVENTS, PROFILE_KEY
+from cartlake.operators.activity import ACTIVITY_LOG, PROFILE_KEY
 from cartlake.operators.merge import latest_per_key
 from cartlake.operators.refusals import accepted, refused
 from cartlake.plans.lineage import FAILURE, SUCCESS, Transfer, record_lineage
-from cartlake.sources.scratch import materialize
+from cartlake.sources.published import publish
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
 from cartlake.sources.table import Table
@@ -42,11 +41,6 @@ COLLECTIONS = {
 }
 
 
-def overflow_table(collection: str) -> str:
-    """The name of the table with the events that a collection's nested logs have no room for."""
-    return f"{collection}_overflow"
-
-
 def write_documents(rows: DataFrame, collection: Table) -> bool:
     """Replace a collection, unless there is nothing to put in its place. Tells whether it did.
 
@@ -61,11 +55,7 @@ def write_documents(rows: DataFrame, collection: Table) -> bool:
 
 def migrate_collection(name: str, shop: Shop, store: Store) -> bool:
     """Replace one collection with a document per source row; see ``write_documents``."""
-    replaced = write_documents(COLLECTIONS[name].build(shop), store[name])
-    overflow = store[overflow_table(name)]
-    if replaced and overflow.exists():
-        overflow.rewrite(lambda events: events.limit(0))
-    return replaced
+    return write_documents(COLLECTIONS[name].build(shop).drop(ACTIVITY_LOG), store[name])
 
 
 def migrate_documents(shop: Shop, store: Store, run_time: datetime) -> DataFrame:
@@ -84,8 +74,8 @@ def migrate_documents(shop: Shop, store: Store, run_time: datetime) -> DataFrame
 
 
 def export_collection(collection: Table, folder: str) -> None:
-    """Write a collection to a new folder as JSON lines, the form that document databases import."""
-    documents.as_json_lines(collection.read()).write.text(str(folder))
+    """Publish a collection as JSON lines, the form that document databases import."""
+    publish(collection.spark, folder, documents.as_json_lines(collection.read()).write.text)
 
 
 def set_specifications(log: DataFrame, store: Store) -> None:
@@ -99,37 +89,17 @@ def set_specifications(log: DataFrame, store: Store) -> None:
     )
 
 
-def move_surplus(events: DataFrame, overflow: Table, limit: int) -> DataFrame:
-    """Add to the overflow the events that do not fit, and return the others, once each."""
-    events = materialize(overflow.unseen(events.distinct(), "event_id"))
-    overflowing = activity.overflowing_customers(events, limit)
-    if overflowing.isEmpty():
-        if not overflow.exists():
-            overflow.replace(events.limit(0))
-        return events
-    overflow.append(activity.surplus_events(events, materialize(overflowing)))
-    return overflow.unseen(events, "event_id")
-
-
-def build_activity_documents(
-    customers: DataFrame, log: DataFrame, store: Store, nested_events: int = NESTED_EVENTS
-) -> None:
+def build_activity_documents(customers: DataFrame, log: DataFrame, store: Store) -> None:
     """Upsert every customer's profile with their clicks, by time, and their last preferences.
 
-    ``log`` is the whole application log: each run sets the nested logs anew.
+    ``log`` is the whole application log. Clicks that a profile has already are not added again.
     """
     profiles = documents.customer_documents(customers).select(
         PROFILE_KEY, "full_name", "location", "registration_date"
     )
-    clicks = activity.click_events(log, profiles)
-    events = move_surplus(clicks, store[overflow_table(ACTIVITY)], nested_events)
     preferences = latest_per_key(
         accepted(documents.preference_edits(log)), PROFILE_KEY, "preferences_event_id"
     )
-    enriched = (
-        profiles.join(activity.nest(events, activity.BY_TIME), PROFILE_KEY, "left")
-        .join(preferences, PROFILE_KEY, "left")
-        .withColumn(ACTIVITY_LOG, F.coalesce(ACTIVITY_LOG, activity.empty_log()))
-        .fillna({"customer_preferences": "{}"})
-    )
-    store[ACTIVITY].upsert(enriched, PROFILE_KEY)
+    enriched = profiles.join(preferences, PROFILE_KEY, "left")
+    store[ACTIVITY].upsert(enriched.fillna({"customer_preferences": "{}"}), PROFILE_KEY)
+    store[ACTIVITY].push(activity.click_events(log, profiles))

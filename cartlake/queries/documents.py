@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.json import as_number, as_string
-from cartlake.operators import activity, documents
+from cartlake.operators import documents
 from cartlake.operators.activity import ACTIVITY_LOG
 from cartlake.operators.merge import latest_per_key
 from cartlake.operators.refusals import accepted
@@ -104,13 +104,8 @@ def customer_activity_documents(spark: SparkSession, data_dir: str) -> DataFrame
     """Upsert each customer's profile with clicks and preferences, and return it with its log."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     collections.build_activity_documents(inputs.customers, inputs.read("app_log"), store)
-    profiles = activity.with_whole_logs(
-        store.read(collections.ACTIVITY),
-        store.read(collections.overflow_table(collections.ACTIVITY)),
-        activity.BY_TIME,
-    )
     channel = as_string(documents.free_form_value("customer_preferences.comm_channel"))
-    return profiles.select(
+    return store.read(collections.ACTIVITY).select(
         "customer_id_sql",
         "full_name",
         "location.*",

@@ -2,13 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.operators.activity import BY_RECEIPT, BY_TIME
 from cartlake.operators.tables import NewColumn, SchemaChange
 from cartlake.schemas import LATER_COLUMNS, SHOP_TABLES
 from cartlake.sources.files import Files
+from cartlake.sources.profiles import ProfileTable
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.shop import Inputs, Shop
 from cartlake.sources.table import Table
 
+# The collections of profiles, with the order of their activity logs.
+LOG_ORDERS = {"customer_profiles": BY_RECEIPT, "customer_activity": BY_TIME}
+
 
 class Store(Shop):
     """Tables by name, together with the checkpoints of the streams that feed them."""
@@ -19,6 +24,8 @@ class Store(Shop):
         return cls(spark, scratch_folder(spark, purpose))
 
     def __getitem__(self, name: str) -> Table:
+        if name in LOG_ORDERS:
+            return ProfileTable(self.spark, f"{self.folder}/{name}", LOG_ORDERS[name])
         return Table(self.spark, f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:

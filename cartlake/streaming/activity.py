@@ -4,34 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.operators import activity
-from cartlake.operators.activity import NESTED_EVENTS, PROFILE_KEY
 from cartlake.operators.changes import log_entries
-from cartlake.operators.tables import stack
-from cartlake.plans.documents import move_surplus, overflow_table
 from cartlake.sources.store import Store
 from cartlake.streaming.batches import for_each_batch
 
 PROFILES = "customer_profiles"
 
 
-def push_activity(
-    log: DataFrame, store: Store, nested_events: int = NESTED_EVENTS, every: str | None = None
-) -> StreamingQuery:
-    """Add clicks to the nested logs of existing profiles, in order of receipt and once each.
+def push_activity(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Add clicks to the nested logs of existing profiles, once each.
 
-    A touched profile's log is rebuilt from what it held and what is new, so a late event finds
-    its place and a repeated one changes nothing.
+    A batch writes its new events only. Logs are ordered on reading, so a late one finds its place.
     """
-    profiles, overflow = store[PROFILES], store[overflow_table(PROFILES)]
+    profiles = store[PROFILES]
 
     def push(batch: DataFrame) -> None:
-        current = profiles.read()
-        clicks = activity.click_events(batch, current)
-        clickers = batch.select("customer_id").toDF(PROFILE_KEY).distinct()
-        touched = current.join(clickers, PROFILE_KEY, "left_semi")
-        events = stack([activity.nested_events(touched), clicks])
-        nested = move_surplus(events, overflow, nested_events)
-        profiles.update(activity.nest(nested, activity.BY_RECEIPT), PROFILE_KEY)
+        profiles.push(activity.click_events(batch, profiles.read()))
 
     clicks_only = log_entries(log, *activity.CLICK_ACTIONS)
     return for_each_batch(clicks_only, push, store.checkpoint("push_activity"), every)
@@ -39,4 +27,5 @@ def push_activity(
 
 def activity_logs(store: Store) -> DataFrame:
     """The profiles' whole logs, a row per event with its position."""
-    return activity.log_positions(store.read(PROFILES), store.read(overflow_table(PROFILES)))
+    numbered = activity.with_log_positions(store[PROFILES].events())
+    return numbered.select(activity.PROFILE_KEY, "log_position", *activity.EVENT)

@@ -10,7 +10,7 @@ from cartlake.plans import documents as collections
 from cartlake.plans.lineage import LINEAGE, require_success
 from cartlake.queries import RUN_TIME
 from cartlake.sources.store import Store
-from tests.comparison import assert_same_rows, rows
+from tests.comparison import assert_same_rows, plan_of, rows
 
 
 def test_empty_input_leaves_the_collections_and_every_transfer_is_logged(
@@ -50,6 +50,7 @@ def test_exported_documents_read_back_as_they_are_stored(odd_shop, store, tmp_pa
     collections.migrate_collection("product_catalog", odd_shop, store)
     collections.set_specifications(odd_shop.read("app_log"), store)
     bare = store.spark.sql("SELECT 404L AS product_id_sql, 'new' AS name")
+    collections.export_collection(store["product_catalog"], tmp_path / "export")
     catalog = store["product_catalog"].upsert(bare, "product_id_sql")
     collections.export_collection(catalog, tmp_path / "export")
 
@@ -61,21 +62,41 @@ def test_exported_documents_read_back_as_they_are_stored(odd_shop, store, tmp_pa
     }
 
 
-def test_activity_documents_keep_other_fields_and_lose_no_overflowing_event(spark, odd_shop, store):
-    customers, log, roomy = odd_shop.customers, odd_shop.read("app_log"), Store.scratch(spark)
-    collections.build_activity_documents(customers, log, roomy)
+def test_activity_documents_keep_other_fields_and_repeat_no_event(spark, odd_shop, store):
+    customers, log, once = odd_shop.customers, odd_shop.read("app_log"), Store.scratch(spark)
+    collections.build_activity_documents(customers, log, once)
 
     segment = spark.createDataFrame([(0, "gold")], "customer_id_sql bigint, segment string")
     store[collections.ACTIVITY].replace(segment)
     for _ in range(2):
-        collections.build_activity_documents(customers, log, store, nested_events=4)
+        collections.build_activity_documents(customers, log, store)
     stored = store.read(collections.ACTIVITY)
     assert rows(stored.dropna(subset="segment"), "customer_id_sql", "segment") == [(0, "gold")]
-    assert stored.agg(F.max(F.size(activity.ACTIVITY_LOG))).first()[0] == 4
+    assert_same_rows(stored.drop("segment"), once.read(collections.ACTIVITY))
+    assert "Join" not in plan_of(stored.select("full_name"))
 
-    overflow = store.read(collections.overflow_table(collections.ACTIVITY))
-    whole = activity.with_whole_logs(stored.drop("segment"), overflow, activity.BY_TIME)
-    assert_same_rows(whole, roomy.read(collections.ACTIVITY))
+
+def test_a_very_long_log_is_whole_when_read_queried_and_exported(spark, rows_of, store, tmp_path):
+    customers = rows_of("shop_customers", "customer_id first_name last_name", (1, "Ann", "Lee"))
+    click = rows_of("app_log", "action customer_id", ("view_product", 1))
+    log = click.withColumn("event_id", F.explode(F.expr("sequence(1L, 100050L)")))
+    collections.build_activity_documents(customers, log, store)
+
+    stored = store.read(collections.ACTIVITY)
+    size = spark.sql("SELECT size(recent_activity_log) FROM {profiles}", profiles=stored)
+    assert size.first()[0] == 100_050
+    collections.export_collection(store[collections.ACTIVITY], tmp_path / "export")
+    (line,) = (line for part in (tmp_path / "export").glob("part-*") for line in part.open())
+    exported = [event["event_id"] for event in json.loads(line)[activity.ACTIVITY_LOG]]
+    assert exported == list(range(1, 100_051))
+
+
+def test_an_array_matches_although_an_object_in_it_repeats_a_key(spark):
+    values = ['["moss",{"a":1,"a":2}]', '[{"moss":1,"moss":"moss"}]', '"[\\"moss\\"]"', '"moss"']
+    specifications = [(number, f'{{"color":{value}}}') for number, value in enumerate(values)]
+    catalog = spark.createDataFrame(specifications, "number int, specifications string")
+    found = documents.find_documents(catalog, "specifications.color", ["moss"])
+    assert rows(found, "number") == [(0,), (3,)]
 
 
 def test_finding_documents_by_a_nested_field(odd_shop):
