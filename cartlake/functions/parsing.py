@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartlake.schemas import MONEY, ddl
+from cartlake.schemas import MONEY
 
 SIGNED_DIGITS = "[+-]?[0-9]+"
 MONTH_NAMES = (
@@ -17,20 +17,28 @@ MONTH_NAMES = (
 ).split()
 # Two-digit years from this one on lie in the 1900s, earlier ones in the 2000s.
 CENTURY_PIVOT = "70"
-_MAX_CSV_FIELDS = 20480
+# A field runs to the next comma, after a quoted part if it begins with one.
+_FIELD = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
+_QUOTED = r'(?s)\A"(.*)"[ \t]*\z'
 
 
 def parse_csv_line(line: Column, names: Sequence[str]) -> Column:
-    """A struct with the line's leading fields as text. Quotes are escaped by doubling them.
+    """A struct with the line's leading fields as text, null if empty. Quotes are doubled inside.
 
-    Spark's parser ignores surplus fields, yet fails the whole job on tens of thousands of them.
-    A line that is long enough for that is relieved of its surplus fields beforehand.
+    Spark's own parser gives some characters a meaning and limits the number of fields. This splits
+    by pattern instead, and keeps every character of a line of any length.
     """
-    field = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
-    named_fields = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{len(names) - 1}}}", 0)
-    text = F.when(F.octet_length(line) < _MAX_CSV_FIELDS, line).otherwise(named_fields)
-    options = {"escape": '"', "maxColumns": str(_MAX_CSV_FIELDS)}
-    return F.from_csv(F.rtrim(text, F.lit("\r")), ddl(dict.fromkeys(names, "string")), options)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+    def named(fields: Column) -> Column:
+        return F.struct(*(unquoted(F.get(fields, at)).alias(name) for at, name in enumerate(names)))
+
+    closed = F.concat(F.rtrim(line, F.lit("\r")), F.lit(","))
+    # Passing the fields through a function has the line split once rather than once per name.
+    return F.transform(F.array(F.regexp_extract_all(closed, F.lit(_FIELD), 1)), named)[0]
 
 
 def matches(text: Column, pattern: str) -> Column:

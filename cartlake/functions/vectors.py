@@ -2,7 +2,9 @@
 
 import math
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,15 +55,24 @@ def parse_vector(text: Column, dimension: int = DIMENSION) -> Column:
 def format_vector(vector: Column | str) -> Column:
     """A finite vector as ``[0.12500000,-0.30000001]``.
 
-    Formatted in Python, which works from the exact binary value. Spark's ``format_string`` works
-    from the shortest decimal form instead, and so differs on ties and on large numbers.
+    Spark's ``format_string`` rounds the shortest decimal form instead of the exact binary value,
+    and so differs on ties and on large numbers. This formats a whole batch with Arrow kernels.
     """
 
-    def bracketed(numbers) -> str:
-        return "[" + ",".join(["%.8f"] * len(numbers)) % tuple(numbers.tolist()) + "]"
-
-    @F.pandas_udf("string")
-    def format_batch(vectors: pd.Series) -> pd.Series:
-        return vectors.map(bracketed, na_action="ignore")
+    @F.arrow_udf("string")
+    def format_batch(vectors: pa.Array) -> pa.Array:
+        # A 32-bit float times 10 ** 8 is exact as a double, so only rint rounds.
+        numbers = np.asarray(vectors.flatten(), dtype=np.float64)
+        huge = np.abs(numbers) >= 1e10
+        scaled = np.rint(np.where(huge, 0, np.abs(numbers)) * 1e8).astype(np.int64)
+        digits = pc.ascii_lpad(pa.array(scaled).cast(pa.string()), 9, "0")
+        signs = pc.if_else(np.signbit(numbers), "-", "")
+        texts = pc.binary_join_element_wise(signs, pc.binary_replace_slice(digits, -8, -8, "."), "")
+        rare = pa.array([f"{number:.8f}" for number in numbers[huge]], pa.string())
+        offsets = pc.subtract(vectors.offsets, vectors.offsets[0])
+        lists = pa.ListArray.from_arrays(
+            offsets, pc.replace_with_mask(texts, huge, rare), mask=vectors.is_null()
+        )
+        return pc.binary_join_element_wise("[", pc.binary_join(lists, ","), "]", "")
 
     return format_batch(vector)

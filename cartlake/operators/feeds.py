@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cartlake.functions import parsing
 from cartlake.functions.text import email_or_placeholder, strip
 from cartlake.operators.refusals import refuse
-from cartlake.operators.skew import salted_join, with_first_of_repeats
+from cartlake.operators.skew import forget_partitioning, with_first_of_repeats
 from cartlake.schemas import TABLES
+from cartlake.sources.scratch import materialize
 
 BAD_KEY = "bad_key"
 BAD_NUMBER = "bad_number"
@@ -143,23 +144,22 @@ def stage(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     names = [field.name for field in feed.fields]
     of_feed = lines.where(F.col("feed") == feed.name)
+    data_lines = of_feed.where("line_no <> 1").select(*LINE_COLUMNS)
+    if feed.extra_field:
+        is_long = (F.col("line_no") == 1) & F.col("line_text").contains(feed.extra_field)
+        long_files = of_feed.where(is_long).select("file_name", F.lit(True).alias("_long"))
+        long_files = forget_partitioning(long_files.distinct())
+        data_lines = data_lines.join(long_files, "file_name", "left")
     record = parsing.parse_csv_line(F.col("line_text"), names)
     # inline() is a barrier: without it, later filters would each parse the line again.
-    staged = (
-        of_feed.where("line_no <> 1")
-        .select(*LINE_COLUMNS, F.inline(F.array(record)))
-        .withColumns({name: F.coalesce(strip(name), F.lit("")) for name in names})
+    staged = data_lines.select("*", F.inline(F.array(record))).withColumns(
+        {name: F.coalesce(strip(name), F.lit("")) for name in names}
     )
-    return _align_layouts(staged, of_feed, feed) if feed.extra_field else staged
+    return _align_layouts(staged, feed) if feed.extra_field else staged
 
 
-def _align_layouts(staged: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
+def _align_layouts(staged: DataFrame, feed: Feed) -> DataFrame:
     """Move the later fields up by one in the files whose header lacks the extra field."""
-    long_files = (
-        lines.where((F.col("line_no") == 1) & F.col("line_text").contains(feed.extra_field))
-        .select("file_name", F.lit(True).alias("_long"))
-        .distinct()
-    )
     names = [field.name for field in feed.fields]
     later = names[names.index(feed.extra_field) :]
     in_short_files = [F.lit(""), *map(F.col, later[:-1])]
@@ -167,8 +167,7 @@ def _align_layouts(staged: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame
         name: F.when(F.col("_long"), F.col(name)).otherwise(value)
         for name, value in zip(later, in_short_files, strict=True)
     }
-    with_layout = salted_join(staged, long_files, "file_name", "line_id", "left")
-    return with_layout.withColumns(aligned).select(*staged.columns)
+    return staged.withColumns(aligned).select(*LINE_COLUMNS, *names)
 
 
 def convert(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -189,10 +188,10 @@ def normalize(lines: DataFrame, feed: Feed) -> DataFrame:
     """A typed row per data line, with a refusal unless it is the first good line of its key.
 
     The refusal holds the line as it was delivered and, for a duplicate, the line that was kept.
+    The typed lines are stored first, so each is parsed once although duplicates take two passes.
     """
-    judged = with_first_of_repeats(
-        convert(lines, feed), [feed.key], "line_id", "first_good", among="reason IS NULL"
-    )
+    typed = materialize(convert(lines, feed))
+    judged = with_first_of_repeats(typed, [feed.key], "line_id", "first_good", "reason IS NULL")
     is_duplicate = F.col("reason").isNull() & (F.col("first_good") < F.col("line_id"))
     reason = F.when(is_duplicate, DUPLICATE_KEY).otherwise(F.col("reason"))
     judged = judged.withColumn("kept_line_id", F.when(is_duplicate, F.col("first_good")))

@@ -25,7 +25,8 @@ def read_feed_lines(spark: SparkSession, folder: str, feeds: Sequence[str]) -> D
         F.col("value").alias("line_text"),
     )
     # Stored before use, because another scan might cut the files into other blocks.
-    lines = materialize(text.where("feed <> ''").withColumn("row", F.monotonically_increasing_id()))
+    numbered = text.where("feed <> ''").withColumn("row", F.monotonically_increasing_id())
+    lines = materialize(numbered, partition_by="feed")
 
     def lines_before(window: WindowSpec) -> Column:
         return F.sum("lines").over(window.orderBy("file_name", "block")) - F.col("lines")

@@ -1,9 +1,11 @@
 """Column expressions on values with known answers. The malformed values are made up."""
 
 import math
+import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,19 @@ def test_no_csv_line_is_too_long(apply):
     assert [each.id for each in fields] == ["1"] * 3
 
 
+def test_any_fields_survive_a_csv_line(apply):
+    draw, alphabet = random.Random(0), 'ab ,"\\\t\0\uffff\ufeff#é🙂\u2028\x85'
+    fields = ["".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(6000)]
+    records = list(zip(fields[::3], fields[1::3], fields[2::3], strict=True))
+
+    def written(field: str) -> str:
+        needs_quotes = "," in field or '"' in field or draw.random() < 0.2
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field
+
+    lines = [",".join(map(written, record)) for record in records]
+    assert apply(lambda line: parsing.parse_csv_line(line, "xyz"), lines) == records
+
+
 def test_json_values_match_by_type(apply):
     objects = ['{"a": 24}', '{"a": "24"}', '{"a": [true, 24.0]}', '{"a": [[24]]}', '{"A": 24}']
 
@@ -128,3 +143,11 @@ def test_vectors_survive_the_text_form(apply):
     assert texts == ["[0.12500000,-0.30000001]", f"[0.00195312,{2**100}.00000000]", "[]", None]
     parsed = apply(lambda value: vectors.parse_vector(value, 2), texts)
     assert parsed == [pytest.approx(numbers[0]), pytest.approx(numbers[1], 1e-5), None, None]
+
+
+def test_vector_text_rounds_the_exact_binary_value(apply):
+    draw = np.random.default_rng(0)
+    numbers = np.append(draw.normal(size=3000) * 10.0 ** draw.integers(-12, 14, 3000), [0, -0.0])
+    numbers = np.append(numbers, np.arange(-50, 50) / 512).astype(np.float32).tolist()
+    expected = "[" + ",".join(f"{number:.8f}" for number in numbers) + "]"
+    assert apply(vectors.format_vector, [numbers], "array<float>") == [expected]

@@ -76,6 +76,13 @@ def test_the_first_good_line_wins_across_files_and_layouts(tmp_path, store):
     ]
 
 
+@pytest.mark.parametrize("feed", [feeds.SUPPLIERS, feeds.ORDERS], ids=lambda feed: feed.name)
+def test_each_line_is_parsed_once(odd_shop, feed):
+    lines = odd_shop.read("feed_lines")
+    assert plan_of(feeds.convert(lines, feed)).count("regexp_extract_all") == 1
+    assert "regexp_extract_all" not in plan_of(feeds.normalize(lines, feed))
+
+
 def test_an_incomplete_delivery_replaces_nothing(tmp_path, store):
     (tmp_path / "categories.csv").write_text("category_id,category_name\n1,Kitchen\n")
     with pytest.raises(StageFailed, match="'load'") as failure:
