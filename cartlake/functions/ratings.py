@@ -15,9 +15,14 @@ def stars(count_zero: bool = False) -> Column:
     return F.when(rating.between(0 if count_zero else 1, 5), rating)
 
 
+def mean_of(rating_sum: Column, count: Column) -> Column:
+    """The mean to four decimals, in exact arithmetic; null for a count of zero."""
+    return F.try_divide(rating_sum.cast("decimal(20,0)"), count).cast("decimal(5,4)")
+
+
 def fine_mean(rating: Column) -> Column:
-    """Aggregate: the mean to four decimals, in exact arithmetic; null without ratings."""
-    return F.try_divide(F.sum(rating).cast("decimal(20,0)"), F.count(rating)).cast("decimal(5,4)")
+    """Aggregate: the mean to four decimals; null without ratings."""
+    return mean_of(F.sum(rating), F.count(rating))
 
 
 def mean_rating(rating: Column) -> Column:

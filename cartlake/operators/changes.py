@@ -44,6 +44,12 @@ def apply_changes(rows: DataFrame, changes: DataFrame, entity: Entity) -> DataFr
     return live_rows(upsert_rows(rows, latest, entity.key))
 
 
+def deleted_keys(changes: DataFrame, entity: Entity) -> DataFrame:
+    """The keys whose last change is a delete."""
+    last = changes_of(changes, entity).groupBy(entity.key).agg(F.max_by("op", "seq").alias("op"))
+    return last.where("op = 'D'").select(entity.key)
+
+
 def log_entries(log: DataFrame, *actions: str) -> DataFrame:
     """The application log's entries with one of the actions, repeats included."""
     return log.where(F.col("action").isin(*actions))

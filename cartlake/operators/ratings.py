@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import or_zero
-from cartlake.functions.ratings import mean_rating, stars
+from cartlake.functions.ratings import mean_of, mean_rating, stars
 from cartlake.operators.changes import changes_of
 from cartlake.operators.merge import update_rows
-from cartlake.schemas import PRODUCT, REVIEW
+from cartlake.operators.tables import stack
+from cartlake.schemas import MEAN_RATING, PRODUCT, REVIEW
 
 
 def company_avg_rating(reviews: DataFrame) -> DataFrame:
@@ -45,6 +46,24 @@ def rating_tallies(products: DataFrame, reviews: DataFrame, count_zero: bool = F
     )
 
 
+def moved_tallies(tallies: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The given ``rating_tallies`` once some reviews have gone from one state to another."""
+    signed = stack([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+    moves = (
+        signed.where(stars().isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("sign").alias("reviews"), F.sum(F.col("sign") * F.col("rating")).alias("stars"))
+    )
+    number = F.col("rated_reviews") + or_zero("reviews")
+    points = F.col("rating_sum") + or_zero("stars")
+    return tallies.join(moves, "product_id", "left").select(
+        "product_id",
+        number.alias("rated_reviews"),
+        points.alias("rating_sum"),
+        mean_of(points, number).cast(MEAN_RATING).alias("current_rating"),
+    )
+
+
 def with_recomputed_ratings(
     products: DataFrame, reviews: DataFrame, count_zero: bool = False
 ) -> DataFrame:

@@ -112,8 +112,13 @@ class OrderedBlocks:
         )
 
     def previous(self, rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-        """Add the value, which must not be null, of the key's preceding row; null on its first."""
-        folded = self._fold_earlier(rows, key, value, F.max_by)
+        """Add the last value other than null among the key's preceding rows, if there is one."""
+
+        def last_known(term: Column, order: Column | str) -> Column:
+            order = F.col(order) if isinstance(order, str) else order
+            return F.max_by(term, F.when(term.isNotNull(), order))
+
+        folded = self._fold_earlier(rows, key, value, last_known)
         return folded.select(*rows.columns, F.coalesce("_within", "_before").alias(name))
 
     def running_sum(self, rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Order totals: recomputing them, following item changes and serving quantity requests."""
+"""Order totals: recomputing them, and the postings by which they follow item changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import line_amount, or_zero, total
-from cartlake.operators.changes import log_entries
-from cartlake.operators.refusals import refuse
-from cartlake.operators.skew import OrderedBlocks, salted_join
-from cartlake.operators.tables import lookup
 from cartlake.schemas import ORDER_ITEM, TOTAL
 
+OPENING, TAKEN_OUT, PUT_IN = "opening", "taken_out", "put_in"
+POSTING_KEY = ["order_id", "entry_id", "kind"]
+
 
 def item_totals(items: DataFrame) -> DataFrame:
     """``amount`` and number of ``lines`` per order.
@@ -30,114 +29,55 @@ def with_recomputed_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def opening_postings(items: DataFrame) -> DataFrame:
+    """The posting with which each order that has items enters the ledger."""
+    amount = or_zero("amount")
+    return item_totals(items).select(
+        "order_id",
+        F.lit(0).cast("bigint").alias("entry_id"),
+        F.lit(OPENING).alias("kind"),
+        amount.alias("amount"),
+        amount.alias("quantity_rule_amount"),
+    )
+
+
 def order_postings(changes: DataFrame) -> DataFrame:
-    """What each item change adds to which order, once per ``seq``. Works on a stream too.
+    """What each item change adds to which order. A repeated change gives its postings again.
 
     ``amount`` takes the old line out and puts the new one in, so it also follows price changes
     and moves between orders. ``quantity_rule_amount`` is the simpler rule that some order systems
     use, under which an update adds only its change in quantity at the new price.
     """
-    op = F.col("op")
-    old_line, new_line = line_amount("old_"), line_amount("new_")
-    added_units = F.col("new_quantity").cast("bigint") - F.col("old_quantity")
-    taken_out = F.struct(
-        F.col("old_order_id").alias("order_id"),
-        F.when(op.isin("U", "D"), -old_line).alias("amount"),
-        F.when(op == "D", -old_line).alias("quantity_rule_amount"),
-    )
-    put_in = F.struct(
-        F.col("new_order_id").alias("order_id"),
-        F.when(op.isin("I", "U"), new_line).alias("amount"),
-        F.when(op == "I", new_line)
-        .when(op == "U", added_units * F.col("new_price"))
-        .alias("quantity_rule_amount"),
-    )
-    return (
-        changes.where(F.col("entity") == ORDER_ITEM.name)
-        .select("seq", F.array(taken_out, put_in).alias("postings"))
-        .dropDuplicates(["seq"])
-        .select("seq", F.inline("postings"))
-        .where("order_id IS NOT NULL AND (amount <> 0 OR quantity_rule_amount <> 0)")
-    )
-
-
-def net_postings(postings: DataFrame) -> DataFrame:
-    """Both sums of the postings per order. On a stream, this is the running state."""
-    return postings.groupBy("order_id").agg(
-        or_zero(total("amount")).alias("amount"),
-        or_zero(total("quantity_rule_amount")).alias("quantity_rule_amount"),
-    )
 
-
-def posted_totals(orders: DataFrame, net: DataFrame) -> DataFrame:
-    """Both totals of the orders with net postings, starting from their ``previous_total``."""
-    previous = or_zero("previous_total")
-    return orders.join(net, "order_id").select(
-        "order_id",
-        (previous + F.col("amount")).alias("total_amount"),
-        (previous + F.col("quantity_rule_amount")).alias("quantity_rule_total"),
-    )
-
-
-def quantity_requests(log: DataFrame) -> DataFrame:
-    """The distinct requests to set an item's quantity."""
-    return (
-        log_entries(log, "set_quantity")
-        .select(
-            F.col("event_id").alias("log_id"),
-            "order_item_id",
-            "quantity",
-            F.col("event_time").alias("update_timestamp"),
+    def posting(side: str, kind: str, amount: Column, by_quantity: Column) -> Column:
+        return F.struct(
+            F.col(f"{side}_order_id").alias("order_id"),
+            F.col("seq").alias("entry_id"),
+            F.lit(kind).alias("kind"),
+            or_zero(amount).cast(TOTAL).alias("amount"),
+            or_zero(by_quantity).cast(TOTAL).alias("quantity_rule_amount"),
         )
-        .distinct()
-    )
-
-
-def check_quantity_requests(requests: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Attach each request's item and order, and refuse those that lack either, or a quantity."""
-    lines = items.select(
-        "order_item_id", "order_id", "price", F.col("quantity").alias("stored_quantity")
-    )
-    resolved = requests.join(lines, "order_item_id", "left").join(
-        orders.select("order_id", "customer_id", F.lit(True).alias("_ordered")), "order_id", "left"
-    )
-    reason = (
-        F.when(F.col("quantity").isNull(), "missing_quantity")
-        .when(F.col("order_id").isNull(), "unknown_item")
-        .when(F.col("_ordered").isNull(), "unknown_order")
-    )
-    return refuse(resolved, reason).drop("_ordered")
 
+    op = F.col("op")
+    old_line, new_line = line_amount("old_"), line_amount("new_")
+    added = (F.col("new_quantity").cast("bigint") - F.col("old_quantity")) * F.col("new_price")
+    taken_out = posting("old", TAKEN_OUT, -old_line, F.when(op == "D", -old_line))
+    put_in = posting("new", PUT_IN, new_line, F.when(op == "I", new_line).otherwise(added))
+    both = F.array(F.when(op.isin("U", "D"), taken_out), F.when(op.isin("I", "U"), put_in))
+    of_items = changes.where(F.col("entity") == ORDER_ITEM.name)
+    return of_items.select(F.inline(both)).dropna(subset="order_id")
 
-def balance_entries(accepted: DataFrame, items: DataFrame) -> DataFrame:
-    """The effect of each accepted request on its order, as if applied one by one in id order.
 
-    A request's change depends on the item's previous request, and its totals on all earlier
-    requests of the order. Both are computed in blocks, since one item may get most requests.
-    """
-    blocks = OrderedBlocks(accepted, "log_id")
-    quantity, change = F.col("quantity"), F.col("balance_change")
-    added_units = quantity.cast("bigint") - F.coalesce("requested_before", "stored_quantity")
-    changed = blocks.previous(accepted, "order_item_id", quantity, "requested_before").withColumn(
-        "balance_change", (added_units * F.col("price")).cast(TOTAL)
-    )
-    running = blocks.running_sum(changed, "order_id", change, "change_so_far")
-    opening = item_totals(lookup(items, "order_id", accepted))
-    openings = salted_join(accepted.select("log_id", "order_id"), opening, "order_id", "log_id")
-    new_total = F.col("amount") + F.col("change_so_far")
-    return running.join(openings.select("log_id", "amount"), "log_id").select(
-        "log_id",
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "quantity",
-        (new_total - change).alias("previous_total"),
-        new_total.alias("new_total"),
-        "balance_change",
-        "update_timestamp",
+def balances(postings: DataFrame) -> DataFrame:
+    """Per order: its opening total, and the sum of all its postings under both rules."""
+    opening = F.when(F.col("kind") == OPENING, F.col("amount"))
+    return postings.groupBy("order_id").agg(
+        or_zero(total(opening)).alias("previous_total"),
+        total("amount").alias("total_amount"),
+        total("quantity_rule_amount").alias("quantity_rule_total"),
     )
 
 
 def balance_sheet(update_log: DataFrame) -> DataFrame:
     """The log of order total changes, newest first."""
-    return update_log.drop("quantity").orderBy(F.desc("update_timestamp"), F.desc("log_id"))
+    return update_log.orderBy(F.desc("update_timestamp"), F.desc("log_id"))

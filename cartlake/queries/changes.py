@@ -39,9 +39,7 @@ GROUP BY order_id, customer_id, order_date
 def maintain_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post the item changes to the order totals, under the full and the quantity-only rule."""
     inputs = Inputs(spark, data_dir)
-    store = _order_store(inputs)
-    maintenance.maintain_order_totals(inputs.read("row_changes"), store)
-    return store.orders.select("order_id", "previous_total", "total_amount", "quantity_rule_total")
+    return maintenance.maintain_order_totals(inputs.read("row_changes"), _order_store(inputs))
 
 
 MAINTAIN_ORDER_TOTALS_SQL = f"""
@@ -78,9 +76,7 @@ STREAM_ORDER_TOTALS_SQL = f"SELECT order_id, total_amount FROM ({MAINTAIN_ORDER_
 def update_item_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the quantity requests, and return the balance sheet of their effect on the orders."""
     inputs = Inputs(spark, data_dir)
-    store = _order_store(inputs)
-    maintenance.backfill_order_totals(store)
-    return maintenance.update_item_quantities(inputs.read("app_log"), store)
+    return maintenance.update_item_quantities(inputs.read("app_log"), _order_store(inputs))
 
 
 UPDATE_ITEM_QUANTITIES_SQL = f"""
@@ -101,6 +97,51 @@ ORDER BY update_timestamp DESC NULLS LAST, log_id DESC
 """
 
 
+def apply_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play item changes and quantity requests on the same orders; return each effect on a total."""
+    inputs = Inputs(spark, data_dir)
+    logs = inputs.read("row_changes"), inputs.read("app_log")
+    return maintenance.apply_order_activity(*logs, _order_store(inputs))
+
+
+APPLY_ORDER_ACTIVITY_SQL = f"""
+WITH entries AS (
+    SELECT *, row_number() OVER (ORDER BY "time" NULLS LAST, source, entry_id) AS turn FROM (
+        SELECT 'change' AS source, seq AS entry_id, changed_at AS "time", order_item_id,
+               if(op = 'D', NULL, new_order_id) AS order_id, new_quantity AS quantity,
+               new_price AS price
+        FROM row_changes
+        WHERE entity = 'order_item' AND order_item_id IS NOT NULL AND op IN ('I', 'U', 'D')
+        UNION
+        SELECT 'request', event_id, event_time, order_item_id, NULL, quantity, NULL
+        FROM app_log WHERE action = 'set_quantity' AND quantity IS NOT NULL)),
+settings AS (
+    SELECT * EXCLUDE ("time") FROM entries WHERE source = 'change'
+    UNION ALL BY NAME SELECT * EXCLUDE (product_id), 0 AS turn FROM shop_order_items),
+states AS (
+    SELECT *, coalesce({amount()}, 0) AS worth FROM (
+        FROM settings
+        UNION ALL BY NAME
+        SELECT r.source, r.entry_id, r.turn, r.order_item_id, s.order_id, r.quantity, s.price
+        FROM (FROM entries WHERE source = 'request') r
+        ASOF JOIN settings s ON r.order_item_id = s.order_item_id AND r.turn > s.turn
+        WHERE s.order_id IN (SELECT order_id FROM shop_orders))),
+moves AS (
+    SELECT source, entry_id, turn, order_item_id, order_id, sum(worth) AS balance_change FROM (
+        SELECT source, entry_id, turn, order_item_id, order_id, worth FROM states
+        UNION ALL
+        SELECT source, entry_id, turn, order_item_id, lag(order_id) OVER item, -lag(worth) OVER item
+        FROM states WINDOW item AS (PARTITION BY order_item_id ORDER BY turn))
+    GROUP BY ALL),
+running AS (
+    SELECT *, sum(balance_change) OVER (PARTITION BY order_id ORDER BY turn) AS new_total
+    FROM moves)
+SELECT source, entry_id, order_id, order_item_id, customer_id,
+       new_total - balance_change AS previous_total, new_total, balance_change
+FROM running JOIN shop_orders USING (order_id) WHERE turn > 0
+"""
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the trail of price changes, without the history of deleted products."""
     changes = Inputs(spark, data_dir).read("row_changes")

@@ -1,16 +1,17 @@
 """Order totals and product ratings that follow the change log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.concurrency import run_together
 from cartlake.operators import ratings, totals
 from cartlake.operators.changes import SEQ, row_versions
-from cartlake.operators.merge import DELETED
-from cartlake.operators.skew import rows_with_keys
+from cartlake.operators.merge import DELETED, latest_per_key, live_rows, upsert_rows
 from cartlake.operators.tables import stack
-from cartlake.plans.maintenance import open_order_totals
+from cartlake.plans.ledger import Ledger
 from cartlake.schemas import REVIEW
+from cartlake.sources.scratch import materialize
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
 from cartlake.streaming.batches import for_each_batch
@@ -23,17 +24,12 @@ def follow_order_totals(
 ) -> StreamingQuery:
     """Keep the stored orders' totals current while their items change.
 
-    Spark's state holds the changes already seen and each order's net change. A batch writes the
-    opening total plus that net change, never an increment, so writing it twice does no harm.
+    Batches post to the same ledger as the batch jobs, which is what keeps a change from counting
+    twice. The stream itself has no state.
     """
-    open_order_totals(store)
-    opening = store.orders.select("order_id", "previous_total")
-
-    def write_totals(net: DataFrame) -> None:
-        store["shop_orders"].update(totals.posted_totals(opening, net), "order_id")
-
-    running = totals.net_postings(totals.order_postings(changes))
-    return for_each_batch(running, write_totals, store.checkpoint("order_totals"), every, "update")
+    ledger = Ledger(store).open()
+    checkpoint = store.checkpoint("order_totals")
+    return for_each_batch(totals.order_postings(changes), ledger.post, checkpoint, every)
 
 
 def follow_product_ratings(
@@ -42,11 +38,11 @@ def follow_product_ratings(
     """Keep the number, sum and mean of each product's ratings current in ``product_ratings``.
 
     A change's logged old values say nothing about what a late or repeated one replaces. So the
-    job keeps each review's product and rating, and recomputes the products that a batch touches:
-    those its reviews belonged to and those they belong to now.
+    job keeps each review's product and rating, and moves the tallies by what a batch alters there.
+    It reads the buckets of the touched reviews and products only.
     """
     reviews, tallies = store["review_ratings"], store[PRODUCT_RATINGS]
-    touched = store["product_ratings_due"]
+    due = store["product_ratings_due"]
     kept = ("review_id", "product_id", "rating")
     if not (reviews.exists() and tallies.exists()):
         run_together(
@@ -55,19 +51,27 @@ def follow_product_ratings(
             lambda: tallies.replace(ratings.rating_tallies(snapshot.products, snapshot.reviews)),
         )
 
-    def recompute() -> None:
-        products = touched.read()
-        theirs = rows_with_keys(reviews.read(), products, "product_id")
-        tallies.update(ratings.rating_tallies(products, theirs), "product_id")
+    def finish() -> None:
+        rows, is_review = due.read(SEQ), F.isnotnull("review_id")
+        versions = rows.where(is_review).select(*kept, SEQ, F.col("deleted").alias(DELETED))
+        moved = rows.where(~is_review).select(*tallies.read().columns)
+        run_together(
+            store.spark,
+            lambda: reviews.upsert(versions, "review_id", SEQ),
+            lambda: tallies.update(moved, "product_id"),
+        )
 
-    def apply(versions: DataFrame) -> None:
-        before = reviews.read().join(versions.select("review_id").distinct(), "review_id")
-        touched.replace(stack([before, versions]).select("product_id").distinct())
-        reviews.upsert(versions, "review_id", SEQ)
-        recompute()
+    def apply(batch: DataFrame) -> None:
+        versions = latest_per_key(batch, "review_id", SEQ)
+        before = materialize(reviews.lookup(batch, "review_id", hidden=True))
+        after = upsert_rows(before, versions, "review_id", SEQ)
+        touched = tallies.lookup(stack([before, batch]), "product_id")
+        moved = ratings.moved_tallies(touched, live_rows(before), live_rows(after))
+        due.replace(stack([versions.withColumnRenamed(DELETED, "deleted"), moved]))
+        finish()
 
-    # A stop between the last two steps would otherwise forget the products that reviews left.
-    if touched.exists():
-        recompute()
+    # Both new states are stored before either is set, so a stop between them can be made good.
+    if due.exists():
+        finish()
     stream = row_versions(changes, REVIEW).select(*kept, SEQ, DELETED)
     return for_each_batch(stream, apply, store.checkpoint("product_ratings"), every)
