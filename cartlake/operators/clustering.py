@@ -1,27 +1,27 @@
 """Spherical k-means: grouping vectors into lists around centres, and choosing lists to search.
 
 MLlib's k-means gives different centres for different partitionings of the same rows and compares
-one pair at a time. This one is repeatable and works on matrices, which matters once there are
-tens of thousands of centres.
+one pair at a time. This one is repeatable and works on matrices. Centres are a table with
+``list_id`` and ``centre``, which is broadcast if it is small and else searched in tiles.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.matrices import accumulate, row_chunks, sum_rows_by, to_matrix, unit_rows
+from cartlake.functions.vectors import cosine_distance
+from cartlake.operators.matrices import row_chunks, sum_vectors, to_matrix, to_vectors, unit_rows
+from cartlake.operators.nearest import nearest, rows_by_cell
 from cartlake.operators.skew import first_per_key
+from cartlake.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-# The centres are broadcast, so they hold at most this many numbers: 128 MB of doubles.
-MAX_CENTRE_NUMBERS = 16_000_000
-MAX_ITERATIONS = 100
+# Centres with at most this many numbers in all, 128 MB, are broadcast.
+BROADCAST_NUMBERS = 16_000_000
+MIN_LISTS_PER_REGION = 128
 # Fitting ends when this share of the vectors is in lists whose centre has at least this cosine
 # with the list's mean.
 SETTLED_SHARE = 0.96
@@ -30,83 +30,53 @@ SETTLED_COSINE = 0.992
 _GRAIN = 2.0**-20
 
 
-def list_count(vectors: int, dimension: int) -> int:
-    """The square root of the number of vectors, which balances choosing and scanning lists."""
-    return min(math.ceil(math.sqrt(vectors)), MAX_CENTRE_NUMBERS // dimension)
-
-
-def draw_distinct(items: DataFrame, count: int) -> pa.Table:
-    """A repeatable draw of up to ``count`` items that point in different directions.
-
-    Each direction has a lot number, and the lowest lots are drawn: first in each batch of a task,
-    and then among those.
-    """
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn = []
-        for batch in batches:
-            seen = pa.Table.from_batches([*drawn, _with_lots(batch)])
-            ordered = seen.sort_by([("lot", "ascending"), ("item_id", "ascending")])
-            _, firsts = np.unique(ordered["lot"], return_index=True)
-            drawn = ordered.take(firsts[:count]).to_batches()
-        yield from drawn
-
-    candidates = items.select("item_id", "vector")
-    return (
-        candidates.mapInArrow(draw, f"{candidates.schema.toDDL()}, lot bigint")
-        .groupBy("lot")
-        .agg(F.min("item_id").alias("item_id"), F.min_by("vector", "item_id").alias("vector"))
-        .orderBy("lot")
-        .limit(count)
-        .toArrow()
-    )
-
-
 def without_surplus_copies(items: DataFrame, kept: int) -> DataFrame:
-    """Of the items that point in the same direction, only the ``kept`` lowest ids."""
-
-    def add_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_with_lots, batches)
-
-    with_lots = items.mapInArrow(add_lots, f"{items.schema.toDDL()}, lot bigint")
-    return first_per_key(with_lots, "lot", ["item_id"], kept, "copy").select(*items.columns)
-
+    """Of the items with exactly equal vectors, only the ``kept`` lowest ids."""
+    return first_per_key(items, "vector", ["item_id"], kept, "copy").drop("copy")
 
-def fit_centres(items: DataFrame, seeds: np.ndarray) -> np.ndarray:
-    """Move the seeds to the means of their lists until they settle, at one pass per step."""
-    centres = unit_rows(seeds)
-    for _ in range(MAX_ITERATIONS):
-        sums, sizes = _list_sums(items, centres)
-        means = unit_rows(sums)
-        settled = (means * centres).sum(axis=1) >= SETTLED_COSINE
-        if sizes[settled].sum() >= SETTLED_SHARE * sizes.sum():
-            return centres[sizes > 0]
-        centres = np.where(means.any(axis=1, keepdims=True), means, centres)
-    logger.warning("The centres have not settled after %d steps.", MAX_ITERATIONS)
-    return centres
 
+def fit_centres(items: DataFrame, count: int, dimension: int) -> DataFrame:
+    """Settled centres for ``count`` items: about its square root of them, numbered from 0.
 
-def assign_lists(items: DataFrame, centres: np.ndarray) -> DataFrame:
+    They are fitted in two levels. A few centres divide the items into regions, and each region's
+    own centres settle among its own items. Only the last steps compare all with all, since the
+    centres move little once the borders of the regions fall.
+    """
+    lists = math.ceil(math.sqrt(count))
+    regions = min(math.isqrt(lists), lists // MIN_LISTS_PER_REGION)
+    together = items.select("item_id", "vector", F.lit(0).cast("bigint").alias("region"))
+    if regions > 1:
+        coarse = _settled(together, _seeds(together, regions / count), regions * dimension)
+        divided = _assigned(together, coarse, regions * dimension)
+        divided = materialize(divided.selectExpr("item_id", "vector", "list_id AS region"))
+        seeds = _settled(divided, _seeds(divided, lists / count), (lists + regions) * dimension)
+    else:
+        seeds = _seeds(together, lists / count)
+    seeds = seeds.withColumn("region", F.lit(0).cast("bigint"))
+    centres = _settled(together, seeds, (lists + regions) * dimension)
+    numbers = centres.select("list_id", F.row_number().over(Window.orderBy("list_id")).alias("n"))
+    return materialize(centres.join(numbers, "list_id").selectExpr("n - 1 AS list_id", "centre"))
+
+
+def assign_lists(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataFrame:
     """Add the ``list_id`` of each item's nearest centre, and their cosine as ``similarity``."""
-    shared = items.sparkSession.sparkContext.broadcast(centres)
+    sides = (rows.withColumn("region", F.lit(0).cast("bigint")) for rows in (items, centres))
+    assigned = _assigned(*sides, centre_numbers)
+    return assigned.select(*items.columns, F.col("list_id").cast("int"), "similarity")
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists, cosines = _nearest_centres(unit_rows(to_matrix(batch["vector"])), shared.value)
-            yield batch.append_column("list_id", lists).append_column("similarity", cosines)
 
-    return items.mapInArrow(assign, f"{items.schema.toDDL()}, list_id int, similarity double")
-
-
-def choose_cells(
-    queries: DataFrame, centres: np.ndarray, sizes: np.ndarray, probes: int, k: int
-) -> DataFrame:
+def choose_cells(queries: DataFrame, lists: DataFrame, probes: int, k: int) -> DataFrame:
     """Turn each query's wanted labels, given as ``cells``, into the index cells to look in.
 
-    ``sizes`` counts the items per list and label, and a cell is a position in it. A query takes
+    A list's ``sizes`` count its items per label, and a cell is one label of one list. A query takes
     its nearest lists: at least ``probes`` of them, and more until they hold as many wanted items
     as that many average lists. So a rare label widens the search instead of starving it.
     """
+    numbers, labels = lists.agg(F.sum(F.size("centre")), F.max(F.size("sizes"))).first()
+    if numbers > BROADCAST_NUMBERS:
+        return _nearest_filled_cells(queries, lists, labels, probes * labels + k)
+    table = lists.select("list_id", "centre", "sizes").toArrow().sort_by("list_id")
+    centres, sizes = unit_rows(to_matrix(table["centre"])), to_matrix(table["sizes"])
     shared = queries.sparkSession.sparkContext.broadcast((centres, sizes))
     enough = max(k + 1, probes * int(sizes.sum()) // len(sizes))
 
@@ -120,33 +90,110 @@ def choose_cells(
     return queries.mapInArrow(choose, queries.schema.toNullable())
 
 
-def _with_lots(items: pa.RecordBatch) -> pa.RecordBatch:
-    """Add a hash of each direction, to four decimals so that a vector's multiples share it."""
-    units = unit_rows(to_matrix(items["vector"]))
-    multipliers = np.random.default_rng(0).integers(2**63, size=units.shape[1])
-    return items.append_column("lot", np.rint(units * 10_000).astype(np.int64) @ multipliers)
+def _seeds(items: DataFrame, share: float) -> DataFrame:
+    """A repeatable draw of that share of each region's items, all pointing in different directions.
+
+    Each direction has a lot between 0 and 1, and the lowest lots are drawn.
+    """
+
+    def draw_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # To four decimals, so that the multiples of a vector do not each become a centre.
+            units = np.rint(unit_rows(to_matrix(batch["vector"])) * 10_000).astype(np.int64)
+            hashes = units @ np.random.default_rng(0).integers(2**63, size=units.shape[1])
+            yield batch.drop_columns("vector").append_column("lot", hashes / 2**64 + 0.5)
+
+    lots = items.mapInArrow(draw_lots, "item_id bigint, region bigint, lot double")
+    first = F.min("item_id").alias("item_id")
+    directions = materialize(lots.groupBy("region", "lot").agg(first, F.count("*").alias("n")))
+    quotas = directions.groupBy("region").agg(
+        F.ceil(F.round(F.sum("n") * share, 6)).alias("quota"), F.count("*").alias("choices")
+    )
+    # Far more than the quota pass this filter, yet few enough to be ranked in one task.
+    likely = directions.join(quotas, "region").where("lot < (2 * quota + 100) / choices")
+    place = F.row_number().over(Window.partitionBy("region").orderBy("lot"))
+    drawn = likely.withColumn("place", place).where("place <= greatest(quota, 1)")
+    chosen = items.join(drawn.select("item_id"), "item_id")
+    return chosen.selectExpr("item_id AS list_id", "CAST(vector AS ARRAY<DOUBLE>) centre", "region")
+
+
+def _settled(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataFrame:
+    """Move centres to the means of their lists, at one pass per step, until they have settled.
 
+    Every step improves the fit, so this ends. Centres that attract no item are dropped.
+    """
 
-def _list_sums(items: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per centre, the sum and the number of the unit vectors that are nearest to it."""
-    shared = items.sparkSession.sparkContext.broadcast(centres)
+    def grains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = unit_rows(to_matrix(batch["vector"]))
+            counted = np.column_stack([np.ones(len(units)), np.rint(units / _GRAIN)])
+            yield pa.record_batch({"row": batch["list_id"], "vector": to_vectors(counted)})
+
+    def held(rows: DataFrame) -> DataFrame:
+        is_small = centre_numbers <= BROADCAST_NUMBERS
+        return rows.sparkSession.createDataFrame(rows.toArrow()) if is_small else materialize(rows)
+
+    # The distance is null for a list whose vectors cancel out, and that has nowhere to move.
+    distance = cosine_distance("centre", "mean")
+    unsettled = F.sum(F.when(F.col("distance") > 1 - SETTLED_COSINE, F.col("size")).otherwise(0))
+    centres = held(centres)
+    while True:
+        terms = _assigned(items, centres, centre_numbers).select("list_id", "vector")
+        sums = sum_vectors(terms, grains).selectExpr(
+            "row AS list_id",
+            "vector[0] AS size",
+            f"transform(slice(vector, 2, size(vector)), x -> x * {_GRAIN}D / vector[0]) AS mean",
+        )
+        lists = held(centres.join(sums, "list_id").withColumn("distance", distance))
+        if lists.agg(unsettled / F.sum("size")).first()[0] <= 1 - SETTLED_SHARE:
+            return lists.select(*centres.columns)
+        centres = lists.selectExpr("list_id", "nvl2(distance, mean, centre) AS centre", "region")
+
+
+def _assigned(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataFrame:
+    """Add the ``list_id`` of the nearest centre in each item's region, and their ``similarity``."""
+    if centre_numbers > BROADCAST_NUMBERS:
+        queries = items.selectExpr(
+            "item_id AS query_id", "vector", "array(region) AS cells", "BIGINT(NULL) AS excluded_id"
+        )
+        targets = centres.selectExpr("BIGINT(list_id) item_id", "centre vector", "region cell")
+        hits = nearest(queries, targets, 1, tiled=True)
+        found = hits.select("query_id", "item_id", F.col("similarity") / 100)
+        return items.join(found.toDF("item_id", "list_id", "similarity"), "item_id")
+
+    table = centres.select("list_id", "centre", "region").toArrow().sort_by("list_id")
+    ids, units = table["list_id"].to_numpy(), unit_rows(to_matrix(table["centre"]))
+    by_region = rows_by_cell(table["region"].to_numpy(), np.arange(len(table)))
+    shared = items.sparkSession.sparkContext.broadcast(
+        {region: (ids[rows], units[rows]) for region, rows in by_region.items()}
+    )
 
-    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        units = unit_rows(to_matrix(batch["vector"]))
-        counted = np.column_stack([np.rint(units / _GRAIN), np.ones(len(units))])
-        lists, sums = sum_rows_by(_nearest_centres(units, shared.value)[0], counted)
-        totals[lists] += sums
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = unit_rows(to_matrix(batch["vector"]))
+            lists, cosines = np.empty(len(batch), np.int64), np.empty(len(batch))
+            members = rows_by_cell(batch["region"].to_numpy(), np.arange(len(batch)))
+            for region, rows in members.items():
+                list_ids, directions = shared.value[region]
+                for chunk in row_chunks(len(rows), len(list_ids)):
+                    some = rows[chunk]
+                    best = (vectors[some] @ directions.T).argmax(axis=1)
+                    lists[some] = list_ids[best]
+                    cosines[some] = (vectors[some] * directions[best]).sum(axis=1)
+            yield batch.append_column("list_id", lists).append_column("similarity", cosines)
 
-    totals = accumulate(items.select("vector"), (len(centres), centres.shape[1] + 1), add)
-    shared.unpersist()
-    return totals[:, :-1], totals[:, -1]
+    return items.mapInArrow(assign, f"{items.schema.toDDL()}, list_id bigint, similarity double")
 
 
-def _nearest_centres(units: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lists = np.empty(len(units), dtype=np.int32)
-    for chunk in row_chunks(len(units), len(centres)):
-        lists[chunk] = (units[chunk] @ centres.T).argmax(axis=1)
-    return lists, (units * centres[lists]).sum(axis=1)
+def _nearest_filled_cells(queries: DataFrame, lists: DataFrame, labels: int, n: int) -> DataFrame:
+    """Give each query the ``n`` nearest cells that hold items with a wanted label."""
+    filled = lists.select("list_id", "centre", F.posexplode("sizes").alias("label", "size"))
+    cells = filled.where("size > 0").selectExpr(
+        f"list_id * {labels}L + label AS item_id", "centre AS vector", "BIGINT(label) AS cell"
+    )
+    hits = nearest(queries, cells, n)
+    chosen = hits.groupBy("query_id").agg(F.collect_list("item_id").alias("cells"))
+    return queries.drop("cells").join(chosen, "query_id")
 
 
 def _nearest_cells(

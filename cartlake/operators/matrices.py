@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The most numbers that a task holds in one intermediate matrix: 16 MB of doubles.
 WORKING_NUMBERS = 2_000_000
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as the rows of a matrix of doubles."""
@@ -43,24 +44,47 @@ def sum_rows_by(groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, np.add.reduceat(rows[order], starts)
 
 
+def sum_vectors(rows: DataFrame, terms: Callable[[_Batches], _Batches]) -> DataFrame:
+    """Sum, per ``row`` number, the ``vector`` columns that ``terms`` makes of the rows.
+
+    Each task sums its own terms first, and sends on one array per row number.
+    """
+    schema = "row bigint, vector array<double>"
+    partial = rows.mapInArrow(lambda batches: _summed(terms(batches)), schema)
+    return partial.repartition("row").mapInArrow(_summed, schema)
+
+
 def accumulate(
     rows: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, pa.RecordBatch], None]
 ) -> np.ndarray:
     """Sum a model-sized matrix over all rows; ``add`` adds one batch's share to a matrix.
 
-    Each task sums its own rows and Spark sums the tasks cell by cell, so only the finished
-    matrix, whose size does not depend on the rows, is collected.
+    Only the finished matrix, whose size does not depend on the rows, is collected.
     """
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_sums(batches: _Batches) -> _Batches:
         sums = np.zeros(shape)
         for batch in batches:
             add(sums, batch)
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"row": used, "vector": to_vectors(sums[used])})
 
-    partial = rows.mapInArrow(task_sums, "cell bigint, value double")
-    summed = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    matrix = np.zeros(shape)
-    matrix.ravel()[summed["cell"].to_numpy()] = summed["value"].to_numpy()
+    summed, matrix = sum_vectors(rows, task_sums).toArrow(), np.zeros(shape)
+    if len(summed):
+        matrix[summed["row"].to_numpy()] = to_matrix(summed["vector"])
     return matrix
+
+
+def _summed(batches: _Batches) -> _Batches:
+    def fold(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        terms = pa.Table.from_batches(parts)
+        numbers, sums = sum_rows_by(terms["row"].to_numpy(), to_matrix(terms["vector"]))
+        return [pa.record_batch([numbers, to_vectors(sums)], schema=terms.schema)]
+
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        # Folding only once the terms have doubled keeps the work linear.
+        if sum(map(len, waiting)) > 2 * len(waiting[0]):
+            waiting = fold(waiting)
+    yield from fold(waiting) if waiting else ()

@@ -130,7 +130,8 @@ def _best(parts: list[_Hits], k: int) -> _Hits:
     return _Hits(query[kept], item_id[kept], similarity[kept])
 
 
-def _rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+def rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    """The given row numbers, grouped by the cell that stands at the same place."""
     order = np.argsort(cells, kind="stable")
     distinct, starts = np.unique(cells[order], return_index=True)
     return dict(zip(distinct.tolist(), np.split(rows[order], starts)[1:], strict=True))
@@ -141,7 +142,7 @@ def _search(
 ) -> pa.Table:
     """The best hits of each query among batches of items, of which one is held at a time."""
     cells = queries["cells"].combine_chunks()
-    askers = _rows_by_cell(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy())
+    askers = rows_by_cell(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy())
     excludes = np.asarray(pc.is_valid(queries["excluded_id"]))
     excluded_ids = queries["excluded_id"].fill_null(0).to_numpy()
     query_vectors = to_matrix(queries["vector"]) if queries.num_rows else None
@@ -149,7 +150,7 @@ def _search(
     best = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     for batch in filter(len, batches):
         ids, vectors = batch["item_id"].to_numpy(), to_matrix(batch["vector"])
-        members = _rows_by_cell(batch["cell"].to_numpy(), np.arange(len(batch)))
+        members = rows_by_cell(batch["cell"].to_numpy(), np.arange(len(batch)))
         found = [best]
         for cell in members.keys() & askers.keys():
             cell_ids, cell_vectors = ids[members[cell]], vectors[members[cell]]

@@ -108,7 +108,7 @@ def search_reviews(
     words: RatingWords = RATING_WORDS,
 ) -> DataFrame:
     """The nearest reviews among those with the ratings that the request's phrase asks for."""
-    hits = nearest(review_queries(requests, dimension), review_items(reviews, dimension), k)
+    hits = nearest(review_queries(requests, dimension, words), review_items(reviews, dimension), k)
     as_text = F.array_join(rating_intent("phrase", words).cast("array<string>"), ",")
     filters = requests.select("request_id", as_text.alias("rating_filter"))
     return (

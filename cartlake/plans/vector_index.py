@@ -13,24 +13,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.concurrency import run_together
 from cartlake.functions.vectors import DIMENSION, is_usable
 from cartlake.operators import clustering
-from cartlake.operators.matrices import to_matrix, to_vectors
+from cartlake.operators.changes import deleted_keys
+from cartlake.operators.embeddings import STORED
+from cartlake.operators.matrices import accumulate, row_chunks, to_matrix, unit_rows
+from cartlake.operators.merge import delete_rows
 from cartlake.operators.nearest import as_items, as_queries, nearest
 from cartlake.operators.search import RATING_CELLS, review_items
+from cartlake.operators.tables import stack
+from cartlake.plans.embeddings import import_product_vectors
+from cartlake.schemas import PRODUCT
 from cartlake.sources.scratch import materialize
 from cartlake.sources.store import Store
+from cartlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# Lists share a folder, a shelf, until it holds about this many numbers: 64 MB of floats.
-SHELF_NUMBERS = 16_000_000
+# Lists share a bucket until it holds about this many numbers: 64 MB of floats.
+BUCKET_NUMBERS = 16_000_000
 # The default search width is what finds this share of some test vectors' true neighbours. It has a
 # minimum, because search phrases lie farther from the items than items do from each other.
 TARGET_RECALL = 0.99
 MIN_PROBES = 4
-TEST_VECTORS = 200
 TEST_NEIGHBOURS = 10
 
 
@@ -51,53 +56,61 @@ class VectorIndex:
         return self.build(items, dimension, RATING_CELLS, _unusable(reviews, "review", dimension))
 
     def build(
-        self, items: DataFrame, dimension: int, labels: int = 1, unusable: int = 0
+        self,
+        items: DataFrame,
+        dimension: int,
+        labels: int = 1,
+        unusable: int = 0,
+        test_vectors: int = 200,
     ) -> "VectorIndex":
         """Replace the index. An item's ``cell``, below ``labels``, is its label.
 
-        The table of lists is written last and names the vectors that belong to it, so a build
-        that stops leaves the old index whole.
+        The default search width is measured by searching exactly for ``test_vectors`` of the items;
+        more of them give a surer width for the price of a longer build. The table of lists is
+        written last and names its vectors, so a build that stops leaves the old index whole.
         """
-        count = items.count()
-        lists = clustering.list_count(count, dimension)
-        drawn = clustering.draw_distinct(items, lists + TEST_VECTORS)
-        if count:
-            centres = clustering.fit_centres(items, to_matrix(drawn["vector"][:lists]))
+        items = materialize(items)
+        if count := items.count():
+            centres = clustering.fit_centres(items, count, dimension)
         else:
-            centres = np.zeros((1, dimension))
-
-        shelves = min(len(centres), max(1, count * dimension // SHELF_NUMBERS))
-        members = clustering.assign_lists(items, centres).withColumns(
-            {"cell": F.col("list_id") * labels + F.col("cell"), "shelf": F.col("list_id") % shelves}
-        )
-        vectors_table = f"vectors-{uuid4().hex}"
-        by_list = members.hint("rebalance", "list_id").sortWithinPartitions("shelf", "cell")
-        stored = self.store[vectors_table].replace(by_list, "shelf").read()
-
-        sizes, probes = run_together(
-            self.store.spark,
-            lambda: _cell_sizes(stored, len(centres), labels),
-            lambda: _probes_for_recall(stored, centres, drawn[-TEST_VECTORS:]),
-        )
-        described = pa.table(
-            {
-                "list_id": np.arange(len(centres), dtype=np.int32),
-                "centre": to_vectors(centres),
-                "sizes": to_vectors(sizes),
-            }
-        )
+            nowhere = F.array_repeat(F.lit(0.0), dimension).alias("centre")
+            centres = self.store.spark.range(1).select(F.lit(0).alias("list_id"), nowhere)
+
+        vectors_table, n_lists = f"vectors-{uuid4().hex}", centres.count()
+        members = _members(items, centres, n_lists * dimension, labels)
+        buckets = min(n_lists, max(1, count * dimension // BUCKET_NUMBERS))
+        by_list = members.sortWithinPartitions("cell") if buckets == 1 else members
+        stored = self.store[vectors_table].replace(by_list, key="list_id", buckets=buckets).read()
         summary = {
             "vectors_table": vectors_table,
-            "shelves": shelves,
-            "probes": probes,
+            "probes": _probes_for_recall(stored, centres, dimension, test_vectors),
             "unusable": unusable,
         }
-        self.store["lists"].replace(
-            self.store.spark.createDataFrame(described).withColumns(
-                {name: F.lit(value) for name, value in summary.items()}
-            )
-        )
-        logger.info("Indexed %d vectors in %d lists; %d unusable.", count, len(centres), unusable)
+        described = centres.withColumns({name: F.lit(value) for name, value in summary.items()})
+        self.store["lists"].replace(_with_sizes(described, stored, labels))
+        logger.info("Indexed %d vectors in %d lists; %d unusable.", count, n_lists, unusable)
+        return self
+
+    def update(self, ids: DataFrame, items: DataFrame) -> "VectorIndex":
+        """Let ``items`` take the place of the indexed items with one of the ``item_id`` values.
+
+        Every item's id must be listed; an id without an item is just removed. The centres stay and
+        only the buckets of the touched lists are rewritten, unless the index is empty and has to be
+        built. Repeating an update changes nothing, and completes one that stopped.
+        """
+        lists, members = self.lists(), self._vectors()
+        sizes = F.sum(F.size("centre")), F.max(F.size("centre")), F.max(F.size("sizes"))
+        numbers, dimension, labels = lists.agg(*sizes).first()
+        if members.read().isEmpty():
+            return self.build(items, dimension, labels)
+        leaving = members.lookup(ids, "item_id").select("item_id", "list_id")
+
+        def exchange(stored: DataFrame, moves: DataFrame) -> DataFrame:
+            return stack([delete_rows(stored, moves, "item_id"), moves.dropna(subset="cell")])
+
+        entering = _members(items, lists, numbers, labels)
+        members.merge(stack([entering, leaving]), "list_id", exchange)
+        self.store["lists"].replace(_with_sizes(lists.drop("sizes"), members.read(), labels))
         return self
 
     def lists(self) -> DataFrame:
@@ -106,12 +119,13 @@ class VectorIndex:
 
     def members(self) -> DataFrame:
         """A row per indexed item, with its list and its cosine with that list's centre."""
-        return self.store.read(self.lists().first().vectors_table)
+        return self._vectors().read()
 
     def unused_folders(self) -> list[str]:
         """The vectors of earlier builds, for the deployment's retention rules to expire."""
-        used = ("lists", self.lists().first().vectors_table)
-        return [self.store[name].path for name in self.store.names() if name not in used]
+        used = (self.store["lists"].path, self._vectors().path)
+        paths = (self.store[name].path for name in self.store.names())
+        return [path for path in paths if path not in used]
 
     def search(
         self, queries: DataFrame, k: int, probes: int | None = None, tiled: bool = False
@@ -121,32 +135,45 @@ class VectorIndex:
         The default was measured when the index was built. With as many probes as there are
         lists, the search is exact.
         """
-        lists = self.lists().toArrow().sort_by("list_id")
-        summary = lists.drop_columns(["centre", "sizes"]).slice(0, 1).to_pylist()[0]
-        centres, sizes = to_matrix(lists["centre"]), to_matrix(lists["sizes"])
-        chosen = clustering.choose_cells(queries, centres, sizes, probes or summary["probes"], k)
-        chosen = materialize(chosen)
-
+        lists = self.lists()
+        settings = lists.first()
+        chosen = materialize(clustering.choose_cells(queries, lists, probes or settings.probes, k))
         cells = chosen.select(F.explode("cells").alias("cell")).distinct()
-        members = self.store.read(summary["vectors_table"])
-        if summary["shelves"] > 1:
-            shelf = F.floor(F.col("cell") / sizes.shape[1]) % summary["shelves"]
-            wanted = [row[0] for row in cells.select(shelf).distinct().collect()]
-            members = members.where(F.col("shelf").isin(wanted)).join(cells, "cell", "left_semi")
+        opened = cells.selectExpr(f"INT(cell DIV {len(settings.sizes)}) AS list_id")
+        members = self.store[settings.vectors_table].lookup(opened, "list_id")
         return nearest(chosen, members, k, tiled=tiled)
 
+    def _vectors(self) -> Table:
+        return self.store[self.lists().first().vectors_table]
+
+
+def refresh_product_index(
+    index: VectorIndex, log: DataFrame, changes: DataFrame, store: Store, dimension: int = DIMENSION
+) -> DataFrame:
+    """Import the delivered product vectors, and bring the index in step with them and with deletes.
+
+    Returns the ``item_id`` of every product that got a vector or was deleted.
+    """
+    imported = import_product_vectors(log, store, dimension).where(F.col("outcome") == STORED)
+    deleted = deleted_keys(changes, PRODUCT)
+    ids = materialize(stack([imported.select(PRODUCT.key), deleted]).distinct())
+    products = delete_rows(store[PRODUCT.table].lookup(ids, PRODUCT.key), deleted, PRODUCT.key)
+    items = as_items(products, PRODUCT.key, "product_embedding", dimension)
+    index.update(ids.toDF("item_id"), items)
+    return ids.toDF("item_id")
+
 
 def neighbours_of_all(
     rows: DataFrame, key: str, vector: str, store: Store, k: int = 3, dimension: int = DIMENSION
 ) -> DataFrame:
     """Approximate nearest other rows for every row with a usable vector.
 
-    Every row is a query, but of vectors with the same direction only the ``k + 1`` lowest ids are
-    indexed. The others would only tie with these, and ties go to the lowest id; comparing a large
-    group of copies with itself would take quadratic time.
+    Every row is a query, but of exactly equal vectors only the ``k + 1`` lowest ids are indexed.
+    The others tie with these, and ties go to the lowest id. Vectors that are only nearly equal all
+    stay; the list that they crowd is searched in many tiles.
     """
     findable = clustering.without_surplus_copies(as_items(rows, key, vector, dimension), k + 1)
-    index = VectorIndex(store).build(materialize(findable), dimension)
+    index = VectorIndex(store).build(findable, dimension)
     return index.search(as_queries(rows, key, vector, dimension, exclude=key), k, tiled=True)
 
 
@@ -155,28 +182,33 @@ def _unusable(rows: DataFrame, entity: str, dimension: int) -> int:
     return rows.where(vector.isNotNull() & ~is_usable(vector, dimension)).count()
 
 
-def _cell_sizes(members: DataFrame, lists: int, labels: int) -> np.ndarray:
-    counts = members.groupBy("cell").count().toArrow()
-    sizes = np.zeros((lists, labels), dtype=np.int64)
-    sizes.ravel()[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return sizes
+def _members(items: DataFrame, centres: DataFrame, centre_numbers: int, labels: int) -> DataFrame:
+    assigned = clustering.assign_lists(items, centres, centre_numbers)
+    return assigned.withColumn("cell", F.col("list_id") * labels + F.col("cell"))
+
+
+def _with_sizes(lists: DataFrame, members: DataFrame, labels: int) -> DataFrame:
+    counts = F.array(*(F.count_if(F.col("cell") % labels == label) for label in range(labels)))
+    sized = lists.join(members.groupBy("list_id").agg(counts.alias("sizes")), "list_id", "left")
+    return sized.withColumn("sizes", F.coalesce("sizes", F.array_repeat(F.lit(0), labels)))
 
 
-def _probes_for_recall(members: DataFrame, centres: np.ndarray, tests: pa.Table) -> int:
+def _probes_for_recall(members: DataFrame, centres: DataFrame, dimension: int, tests: int) -> int:
     """How many lists a search must open to find nearly all the test vectors' true neighbours."""
-    if len(centres) <= MIN_PROBES:
-        return MIN_PROBES
-    test_rows = members.sparkSession.createDataFrame(
-        tests.append_column("test", pa.array(range(len(tests))))
-    )
-    queries = as_queries(test_rows, "test", "vector", centres.shape[1], exclude="item_id")
+    drawn = materialize(members.orderBy(F.xxhash64("item_id")).limit(tests))
+    queries = as_queries(drawn, "item_id", "vector", dimension, exclude="item_id")
     hits = nearest(queries, members.withColumn("cell", F.lit(0)), TEST_NEIGHBOURS)
-    # At most TEST_VECTORS * TEST_NEIGHBOURS rows.
-    found = members.join(F.broadcast(hits), "item_id").select("query_id", "list_id").toArrow()
-
-    vectors = to_matrix(tests["vector"])
-    needed = []
-    for test, own_list in zip(*found.to_pydict().values(), strict=True):
-        closeness = centres @ vectors[test]
-        needed.append(np.count_nonzero(closeness >= closeness[own_list]))
+    # At most TEST_NEIGHBOURS rows per test vector.
+    found = members.select("item_id", "list_id").join(F.broadcast(hits), "item_id")
+    pairs = found.join(queries, "query_id").join(centres, "list_id").select("vector", "centre")
+    if not len(table := pairs.toArrow()):
+        return MIN_PROBES
+    vectors = unit_rows(to_matrix(table["vector"]))
+    reached = (vectors * unit_rows(to_matrix(table["centre"]))).sum(axis=1) - 1e-12
+
+    def count_nearer(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        for chunk in row_chunks(len(batch), len(vectors)):
+            counts += (unit_rows(to_matrix(batch["centre"][chunk])) @ vectors.T >= reached).sum(0)
+
+    needed = accumulate(centres, (1, len(vectors)), count_nearer)
     return max(MIN_PROBES, math.ceil(np.quantile(needed, TARGET_RECALL)))

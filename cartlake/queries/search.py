@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators import recommendations, search
-from cartlake.operators.encoders import word_hash_encoder
+from cartlake.operators.encoders import Encoder, word_hash_encoder
 from cartlake.operators.nearest import as_queries
 from cartlake.plans import phrase_search
-from cartlake.plans.embeddings import configured_encoder
-from cartlake.plans.vector_index import VectorIndex, neighbours_of_all
+from cartlake.plans.embeddings import configured_encoder, train_shop_encoder
+from cartlake.plans.vector_index import VectorIndex, neighbours_of_all, refresh_product_index
 from cartlake.queries.embeddings import PRODUCT_TEXTS_SQL
 from cartlake.queries.ratings import CUSTOMER_AVG_RATING_SQL
 from cartlake.queries.reports import PURCHASE_CATEGORIES_SQL, RECENT_PURCHASES_SQL
@@ -18,7 +18,6 @@ from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 
 WORD_SLOTS = 768
-STAND_IN_SLOTS = 256
 
 
 def _requests(inputs: Inputs, target: str) -> DataFrame:
@@ -164,25 +163,47 @@ QUALIFY hit_rank <= 5
 """
 
 
-def search_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_with_hosted_model(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
+) -> DataFrame:
     """Embed products, reviews, customers and phrases with the session's model, and search.
 
-    Without a hosted model in the session's settings, the offline encoder stands in, which matches
-    words rather than meaning. The ``encoder`` column tells which one answered.
+    Without a hosted model in the session's settings, one learned from the shop's own texts stands
+    in. The ``encoder`` column tells which one answered.
     """
     inputs = Inputs(spark, data_dir)
-    encoder = configured_encoder(spark) or word_hash_encoder(STAND_IN_SLOTS)
+    encoder = encoder or configured_encoder(spark) or train_shop_encoder(inputs)
     store = Store.scratch(spark).adopt(inputs, *SHOP_TABLES)
     return phrase_search.embed_and_search(inputs.read("search_requests"), store, encoder)
 
 
+def _indexed_products(index: VectorIndex) -> DataFrame:
+    placed = index.members().join(index.lists(), "list_id")
+    return placed.select(F.col("item_id").alias("product_id"), "list_id", "centre", "similarity")
+
+
 def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an index of the product vectors, and return each product's list and its centre."""
     index = VectorIndex(Store.scratch(spark)).build_for_products(Inputs(spark, data_dir).products)
+    return _indexed_products(index)
+
+
+def refresh_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the product index in step with imported vectors and deletes, keeping its centres."""
+    inputs = Inputs(spark, data_dir)
+    store = Store.scratch(spark).adopt(inputs, "shop_products")
+    index = VectorIndex(store.within("index")).build_for_products(store.products)
+    before = index.members().select("item_id", F.lit(True)).toDF("product_id", "was_indexed")
+    logs = inputs.read("app_log"), inputs.read("row_changes")
+    touched = refresh_product_index(index, *logs, store)
+    touched = touched.select("item_id", F.lit(True)).toDF("product_id", "touched")
+    outcome = F.when(F.isnull("was_indexed"), "added").when(F.col("touched"), "replaced")
     return (
-        index.members()
-        .join(index.lists(), "list_id")
-        .select(F.col("item_id").alias("product_id"), "list_id", "centre", "similarity")
+        _indexed_products(index)
+        .join(before, "product_id", "left")
+        .join(touched, "product_id", "left")
+        .withColumn("outcome", outcome.otherwise("kept"))
+        .select("product_id", "outcome", "list_id", "centre", "similarity")
     )
 
 

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.operators import clustering, search
 from cartlake.operators import nearest as exact
-from cartlake.operators import search
+from cartlake.operators.changes import deleted_keys
 from cartlake.operators.encoders import QUERY, Encoder, word_hash_encoder
 from cartlake.operators.matrices import to_matrix, to_vectors, unit_rows
 from cartlake.operators.nearest import as_items, as_queries, nearest
@@ -16,7 +17,7 @@ from cartlake.plans import phrase_search, vector_index
 from cartlake.plans.vector_index import VectorIndex, neighbours_of_all
 from cartlake.queries import search as queries
 from cartlake.queries.embeddings import PRODUCT_TEXTS_SQL
-from cartlake.schemas import SHOP_TABLES
+from cartlake.schemas import PRODUCT, SHOP_TABLES
 from cartlake.sources.shop import Inputs
 from tests.comparison import assert_same_rows, plan_of, rows, run_sql
 
@@ -107,11 +108,53 @@ def test_a_phrase_that_cannot_be_encoded_is_an_error(rows_of):
         phrase_search.embed_phrases(requests, Encoder("down", encode))
 
 
+def test_documents_and_phrases_are_encoded_in_their_own_modes(spark, odd_shop):
+    def encode(texts, mode):
+        return [[0.6, 0.8] if mode == QUERY else [1.0, 0.0]] * len(texts)
+
+    hits = queries.search_with_hosted_model(spark, odd_shop.folder, Encoder("two-modes", encode, 2))
+    assert rows(hits.select("encoder", F.round("similarity")).distinct()) == [("two-modes", 60)]
+
+
+def test_own_rating_words_filter_the_hits(shop):
+    requests = shop.read("search_requests").withColumn("phrase", F.lit("good"))
+    hits = search.search_reviews(shop.reviews, requests, words={(4, 5): ("good",)})
+    assert set(rows(hits, "rating_filter", "rating")) == {("4,5", 4), ("4,5", 5)}
+
+
 def test_the_index_has_settled_lists_around_nearest_centres(spark, any_shop):
-    index = queries.build_vector_index(spark, any_shop.folder)
     items = as_items(any_shop.products, "product_id", "product_embedding")
+    assert_settled(queries.build_vector_index(spark, any_shop.folder), items)
+
+
+def test_two_levels_of_centres_give_settled_lists_too(spark, shop, monkeypatch):
+    monkeypatch.setattr(clustering, "MIN_LISTS_PER_REGION", 5)
+    items = as_items(shop.products, "product_id", "product_embedding")
+    assert_settled(queries.build_vector_index(spark, shop.folder), items)
+
+
+def test_an_updated_index_follows_the_table_without_new_centres(shop, store, monkeypatch):
+    log, changes = shop.read("app_log"), shop.read("row_changes")
+    index = VectorIndex(store.within("index")).build_for_products(shop.products)
+    centres = index.lists().select("list_id", "centre")
+    vector_index.refresh_product_index(index, log, changes, store.adopt(shop, "shop_products"))
+    first = index.members()
+
+    # From here on the centres count as too many to broadcast.
+    monkeypatch.setattr(clustering, "BROADCAST_NUMBERS", 0)
+    vector_index.refresh_product_index(index, log, changes, store)
+    assert_same_rows(index.members(), first)
+    assert_same_rows(index.lists().select("list_id", "centre"), centres)
+    products = store.products.join(deleted_keys(changes, PRODUCT), "product_id", "left_anti")
+    items = as_items(products, "product_id", "product_embedding")
+    assert_same_rows(first.select("item_id", "vector"), items.drop("cell"))
+    asked = as_queries(shop.read("search_requests"), "request_id", "query_vector")
+    assert_same_rows(index.search(asked, 5, centres.count()), nearest(asked, items, 5))
+
+
+def assert_settled(index, items):
     table = index.join(items, F.col("product_id") == F.col("item_id"), "full").toArrow()
-    units, own_centres = unit_rows(to_matrix(table["vector"])), to_matrix(table["centre"])
+    units, own_centres = (unit_rows(to_matrix(table[name])) for name in ("vector", "centre"))
     _, firsts, lists = np.unique(table["list_id"], return_index=True, return_inverse=True)
     centres = own_centres[firsts]
 
@@ -124,7 +167,7 @@ def test_the_index_has_settled_lists_around_nearest_centres(spark, any_shop):
 
 
 def test_an_index_is_repeatable_reusable_and_exact_when_widened(spark, shop, store, monkeypatch):
-    monkeypatch.setattr(vector_index, "SHELF_NUMBERS", 64 * 30)
+    monkeypatch.setattr(vector_index, "BUCKET_NUMBERS", 64 * 30)
     first = VectorIndex(store).build_for_products(shop.products).members()
     VectorIndex(store).build_for_products(shop.products.repartition(3))
     index = VectorIndex(store)
@@ -137,7 +180,8 @@ def test_an_index_is_repeatable_reusable_and_exact_when_widened(spark, shop, sto
     items = as_items(shop.products, "product_id", "product_embedding")
     assert_same_rows(index.search(asked, 5, index.lists().count()), nearest(asked, items, 5))
     narrow = index.search(asked.orderBy("query_id").limit(1), 5, probes=1)
-    assert "shelf" in plan_of(narrow).partition("PartitionFilters")[2].splitlines()[0]
+    stored = set(index.members().inputFiles())
+    assert 0 < len(stored & set(narrow.inputFiles())) < len(stored) / 2
     assert narrow.count() == 5
 
 
@@ -195,13 +239,13 @@ def test_recall_holds_without_clusters_and_with_a_third_of_copies(spark, store):
     assert_good_hits(found, asked, as_items(points, "id", "v"), k=3)
 
 
-def test_multiples_of_one_vector_do_not_crowd_the_index(spark, store):
+def test_nearly_equal_vectors_all_stay_findable(spark, store):
     draw = np.random.default_rng(9)
     vectors = draw.normal(size=(600, 64)).astype(np.float32)
     vectors[::3] = vectors[1] * draw.uniform(0.5, 2, size=(200, 1))
     points = spark.createDataFrame(pa.table({"id": range(600), "v": to_vectors(vectors)}))
     found = search.named_hits(neighbours_of_all(points, "id", "v", store), "id", "neighbour_id")
-    assert VectorIndex(store).members().count() < 420
+    assert VectorIndex(store).members().count() == 600
     asked = as_queries(points, "id", "v", exclude="id")
     assert_good_hits(found, asked, as_items(points, "id", "v"), k=3)
 
