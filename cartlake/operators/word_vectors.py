@@ -3,7 +3,8 @@
 Words that occur in the same texts get similar vectors, and a text's vector is the sum of its
 words' (Deerwester et al. 1990). The leading directions of the weighted text-by-word matrix are
 found by subspace iteration (Halko, Martinsson and Tropp 2011), at one pass over the texts per
-step and without ever building that matrix.
+step and without ever building that matrix. Words are hashed into a fixed number of slots, so the
+model stops growing with the vocabulary and yet leaves no word out: at worst, two share a vector.
 """
 
 from collections.abc import Iterator
@@ -11,12 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.vectors import DIMENSION
-from cartlake.operators.encoders import Encoder, split_words
+from cartlake.operators.encoders import Encoder, hash_slots, split_words
 from cartlake.operators.matrices import (
     accumulate,
     row_chunks,
@@ -25,57 +25,65 @@ from cartlake.operators.matrices import (
     to_vectors,
     unit_rows,
 )
+from cartlake.sources.scratch import materialize
 
-# The model goes to every task, so it holds at most this many numbers: 64 MB of doubles.
-MAX_MODEL_NUMBERS = 8_000_000
+SLOTS = 2**17
 _NOT_LETTERS = r"[^\pL\pM]+"
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The learned words and, row for row, their vectors."""
+    """The slots in use, in ascending order, and row for row their vectors."""
 
-    words: pa.Array
+    used: np.ndarray
     vectors: np.ndarray
+    slots: int = SLOTS
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, dimension: int = DIMENSION, min_texts: int = 2, steps: int = 3
+        cls,
+        texts: DataFrame,
+        dimension: int = DIMENSION,
+        min_texts: int = 2,
+        steps: int = 3,
+        slots: int = SLOTS,
     ) -> "WordVectors":
-        """Learn from an ``embed_text`` column the most common words of at least ``min_texts``."""
-        texts = texts.select("embed_text")
-        vocabulary = _vocabulary(texts, min_texts, MAX_MODEL_NUMBERS // dimension)
-        words = vocabulary["word"].combine_chunks()
-        if not len(words):
-            return cls(words, np.zeros((0, dimension)))
-        rarity = np.log((texts.count() + 1) / vocabulary["texts"].to_numpy())
-
-        basis = np.random.default_rng(0).normal(size=(len(words), dimension))
+        """Learn from an ``embed_text`` column every word that is in at least ``min_texts`` texts.
+
+        The model goes to every task, and holds at most ``slots`` times ``dimension`` numbers.
+        """
+        texts = materialize(texts.select("embed_text"))
+        used, in_texts = _slots_in_use(texts, min_texts, slots)
+        if not len(used):
+            return cls(used, np.zeros((0, dimension)), slots)
+        rarity = np.log((texts.count() + 1) / in_texts)
+
+        basis = np.random.default_rng(0).normal(size=(len(used), dimension))
         for _ in range(steps):
-            spread = _spread_over_shared_texts(texts, words, rarity, basis)
+            spread = _spread_over_shared_texts(texts, used, slots, rarity, basis)
             basis, strengths, _ = np.linalg.svd(spread, full_matrices=False)
         vectors = rarity[:, None] * basis * np.sqrt(strengths)
-        return cls(words, np.pad(vectors, [(0, 0), (0, dimension - vectors.shape[1])]))
+        return cls(used, np.pad(vectors, [(0, 0), (0, dimension - vectors.shape[1])]), slots)
 
     @classmethod
     def from_rows(cls, rows: DataFrame, dimension: int = DIMENSION) -> "WordVectors":
         """Load what ``to_rows`` gave."""
-        stored = rows.toArrow().sort_by("word")
-        vectors = to_matrix(stored["vector"]) if len(stored) else np.zeros((0, dimension))
-        return cls(stored["word"].combine_chunks(), vectors)
+        if not len(stored := rows.toArrow().sort_by("slot")):
+            return cls(np.zeros(0, np.int64), np.zeros((0, dimension)))
+        slots = stored["slots"][0].as_py()
+        return cls(stored["slot"].to_numpy(), to_matrix(stored["vector"]), slots)
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
-        """The model as a row per word, to be stored."""
-        return spark.createDataFrame(
-            pa.table({"word": self.words, "vector": to_vectors(self.vectors)})
-        )
+        """The model as a row per slot in use, to be stored."""
+        table = pa.table({"slot": self.used, "vector": to_vectors(self.vectors)})
+        return spark.createDataFrame(table).withColumn("slots", F.lit(self.slots))
 
     def encoder(self) -> Encoder:
         """An encoder that gives unit vectors, or zeros for a text without a learned word."""
-        words, vectors = self.words, self.vectors
+        used, vectors, slots = self.used, self.vectors, self.slots
 
         def encode(texts: list[str], _mode: str) -> np.ndarray:
-            rows, columns = _known_words(pa.array(texts, words.type), words)
+            rows, columns = _known_words(pa.array(texts, pa.large_string()), used, slots)
             sums = np.zeros((len(texts), vectors.shape[1]))
             _add_rows(sums, rows, vectors, columns)
             return unit_rows(sums)
@@ -83,37 +91,29 @@ class WordVectors:
         return Encoder("word-vectors", encode, vectors.shape[1])
 
 
-def _vocabulary(texts: DataFrame, min_texts: int, size: int) -> pa.Table:
-    """The most common words, in alphabetical order, with the number of texts that have each."""
+def _slots_in_use(texts: DataFrame, min_texts: int, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that enough texts have a word in, with the number of those texts."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, words = split_words(batch["embed_text"], _NOT_LETTERS)
-            by_word = pa.table({"word": words, "row": rows}).group_by("word", use_threads=False)
-            counts = by_word.aggregate([("row", "count_distinct")])
-            yield from counts.rename_columns(["word", "texts"]).to_batches()
-
-    return (
-        texts.mapInArrow(count_texts, "word string, texts bigint")
-        .groupBy("word")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") >= min_texts)
-        .orderBy(F.desc("texts"), "word")
-        .limit(size)
-        .toArrow()
-        .sort_by("word")
-    )
+            counted = np.unique(_word_slots(batch["embed_text"], slots)[1], return_counts=True)
+            yield pa.record_batch(list(counted), ["slot", "texts"])
+
+    counts = texts.mapInArrow(count_texts, "slot bigint, texts bigint")
+    counts = counts.groupBy("slot").agg(F.sum("texts").alias("texts"))
+    table = counts.where(F.col("texts") >= min_texts).toArrow().sort_by("slot")
+    return table["slot"].to_numpy(), table["texts"].to_numpy()
 
 
 def _spread_over_shared_texts(
-    texts: DataFrame, words: pa.Array, rarity: np.ndarray, basis: np.ndarray
+    texts: DataFrame, used: np.ndarray, slots: int, rarity: np.ndarray, basis: np.ndarray
 ) -> np.ndarray:
     """One step: sum words into texts and texts back into words, both weighted by rarity."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, rarity, rarity[:, None] * basis))
+    shared = texts.sparkSession.sparkContext.broadcast((used, rarity, rarity[:, None] * basis))
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         known, weights, weighted_basis = shared.value
-        rows, columns = _known_words(batch["embed_text"], known)
+        rows, columns = _known_words(batch["embed_text"], known, slots)
         per_text = np.zeros((len(batch), totals.shape[1]))
         _add_rows(per_text, rows, weighted_basis, columns)
         # Every text counts the same, whatever its length.
@@ -126,12 +126,17 @@ def _spread_over_shared_texts(
     return rarity[:, None] * totals
 
 
-def _known_words(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's row and the number of a known word in it."""
+def _word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's row and the slot of a word in it."""
     rows, words = split_words(texts, _NOT_LETTERS)
-    numbers = pc.index_in(words, known).fill_null(-1).to_numpy()
-    width = max(len(known), 1)
-    return np.divmod(np.unique((rows * width + numbers)[numbers >= 0]), width)
+    return np.divmod(np.unique(rows * slots + hash_slots(words, slots)), slots)
+
+
+def _known_words(texts: pa.Array, used: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the slots in use, each given by its position among them."""
+    rows, found = _word_slots(texts, slots)
+    known = np.isin(found, used)
+    return rows[known], np.searchsorted(used, found[known])
 
 
 def _add_rows(target: np.ndarray, into: np.ndarray, source: np.ndarray, take: np.ndarray) -> None:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.concurrency import map_together
 from cartlake.operators import search
 from cartlake.operators.embeddings import embed_texts, product_texts
 from cartlake.operators.encoders import QUERY, Encoder
 from cartlake.operators.nearest import as_items, as_queries, nearest
 from cartlake.operators.refusals import accepted, refused
 from cartlake.operators.tables import stack
-from cartlake.plans.embeddings import SEARCHABLES, embed_table
+from cartlake.plans.embeddings import SEARCHABLES, embed_table, for_each_table
 from cartlake.plans.vector_index import VectorIndex
 from cartlake.sources.scratch import materialize
 from cartlake.sources.shop import Shop
@@ -87,10 +86,7 @@ def embed_and_search(requests: DataFrame, store: Store, encoder: Encoder, k: int
             F.lit(encoder.name).alias("encoder"),
         )
 
-    # One after the other if the encoder is throttled, since each would use the whole rate.
-    if encoder.calls_per_minute:
-        return stack([answer(target) for target in SEARCHABLES])
-    return stack(map_together(store.spark, answer, SEARCHABLES))
+    return stack(for_each_table(store.spark, answer, SEARCHABLES, encoder))
 
 
 def search_products_by_text(

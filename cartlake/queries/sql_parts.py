@@ -1,6 +1,7 @@
 """Pieces of SQL that the statements of several queries share."""
 
 from cartlake.queries import RUN_TIME
+from cartlake.schemas import Entity
 
 NOW = f"TIMESTAMP '{RUN_TIME}'"
 TODAY = f"DATE '{RUN_TIME.date()}'"
@@ -60,3 +61,11 @@ def after_changes(table: str, entity: str, columns: str, condition: str = "true"
 def items_after_changes(condition: str = "true") -> str:
     columns = "order_id, product_id, quantity, price"
     return after_changes("shop_order_items", "order_item", columns, condition)
+
+
+def changed_tables(*entities: Entity) -> str:
+    """Parts of a WITH clause under which the entities' tables mean their changed logged columns."""
+    return ", ".join(
+        f"{e.table} AS ({after_changes(f'main.{e.table}', e.name, ', '.join(e.logged))})"
+        for e in entities
+    )
