@@ -1,13 +1,16 @@
 """Keeping the document collections in step with the tables, through the outbox."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_together
+from cartlake.functions.dates import moment
 from cartlake.operators import documents, outbox, reconcile
 from cartlake.operators.changes import apply_changes
+from cartlake.operators.tables import stack
 from cartlake.plans.documents import COLLECTIONS, migrate_collection
 from cartlake.queries import RUN_TIME
 from cartlake.queries.documents import (
@@ -21,6 +24,8 @@ from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 from cartlake.streaming import sync
 
+SECOND_DELIVERY = datetime(2026, 3, 8)
+_DOCUMENT_TEXTS = {"product": "name", "customer": "full_name", "review": "review_text"}
 _STAMPS = ("last_synced_at", outbox.APPLIED)
 
 
@@ -165,7 +170,7 @@ def stream_changes_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     migrate_collection("product_catalog", inputs, store)
     changes = inputs.stream("row_changes")
-    sync.forward_changes(changes, outbox.PRODUCTS, store, RUN_TIME).awaitTermination()
+    sync.sync_changes(changes, store, RUN_TIME, [outbox.PRODUCTS]).awaitTermination()
     return store.read("product_catalog").select(
         "product_id_sql", "name", "price", "category", F.col(outbox.APPLIED).alias("applied_seq")
     )
@@ -178,6 +183,46 @@ FROM ({SYNC_PRODUCT_DOCUMENTS_SQL})
 """
 
 
+def sync_changes_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync two deliveries of changes, and show each queue row with its statuses and document."""
+    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    map_together(spark, lambda name: migrate_collection(name, inputs, store), COLLECTIONS)
+    changes, is_early = inputs.stream("row_changes"), F.col("changed_at") < moment(SECOND_DELIVERY)
+    sync.sync_changes(changes.where(is_early), store, RUN_TIME).awaitTermination()
+    sync.capture_changes(changes.where(~is_early), store).awaitTermination()
+    before = sync.queued_rows(store).select("queue_id", F.col("sync_status").alias("status_before"))
+    sync.drain_captured(store, RUN_TIME)
+
+    def with_document(route: outbox.Route) -> DataFrame:
+        columns = ("queue_id", "entity", route.entity.key, "sync_status")
+        queue = store.read(route.queue).select(*columns)
+        fields = (route.document_key, outbox.APPLIED, _DOCUMENT_TEXTS[route.entity.name])
+        found = store.read(route.collection).select(*fields)
+        return queue.toDF("queue_id", "entity", "entity_id", "status_after").join(
+            found.toDF("entity_id", outbox.APPLIED, "document_text"), "entity_id", "left"
+        )
+
+    after = stack(map(with_document, outbox.ROUTES)).join(before, "queue_id")
+    details = ("status_before", "status_after", outbox.APPLIED, "document_text")
+    return after.select("queue_id", "entity", "entity_id", *details)
+
+
+SYNC_CHANGES_TO_DOCUMENTS_SQL = f"""
+WITH sync_queue AS ({CAPTURE_SYNC_QUEUE_SQL}),
+synced(entity, entity_id, applied_queue_id, document_text) AS (
+    SELECT 'product', product_id_sql, applied_queue_id, name FROM ({SYNC_PRODUCT_DOCUMENTS_SQL})
+    UNION ALL SELECT 'customer', customer_id_sql, applied_queue_id, full_name
+    FROM ({SYNC_CUSTOMER_DOCUMENTS_SQL})
+    UNION ALL SELECT 'review', review_id_sql, applied_queue_id, review_text
+    FROM ({SYNC_REVIEW_DOCUMENTS_SQL}))
+SELECT queue_id, entity, entity_id,
+       if(created_at < '{SECOND_DELIVERY}', 'COMPLETED', 'PENDING') AS status_before,
+       'COMPLETED' AS status_after, applied_queue_id, document_text
+FROM (SELECT *, coalesce(review_id, customer_id, product_id) AS entity_id FROM sync_queue)
+JOIN synced USING (entity, entity_id)
+"""
+
+
 def count_profiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of synced customer profiles per state in their nested location."""
     inputs = Inputs(spark, data_dir)

@@ -57,30 +57,40 @@ def drain_queue(
 
 
 def drain_captured(
-    store: Store, run_time: datetime | None = None, every: str | None = None
-) -> StreamingQuery:
-    """Like ``drain_queue``, for the queues that ``capture_changes`` stores."""
-    queues = stack(store[route.queue].stream() for route in ROUTES)
-    apply = _applier(ROUTES, store, run_time)
-    return for_each_batch(queues, apply, store.checkpoint("drain_captured"), every)
+    store: Store, run_time: datetime | None = None, routes: Sequence[Route] = ROUTES
+) -> None:
+    """Apply what is pending in the stored queues, and give each of those rows its new status.
+
+    A queue is marked last, so a run that stops leaves its rows pending for the next.
+    """
+    waiting = outbox.pending(queued_rows(store, routes))
+    _applier(routes, store, run_time)(waiting)
 
+    def mark(route: Route) -> None:
+        ended = outbox.outcomes(store.read(route.queue), [route])
+        statuses = ended.select("queue_id", F.col("outcome").alias("sync_status"))
+        store[route.queue].update(statuses, "queue_id")
 
-def forward_changes(
+    map_together(store.spark, mark, routes)
+
+
+def sync_changes(
     changes: DataFrame,
-    route: Route,
     store: Store,
     run_time: datetime | None = None,
+    routes: Sequence[Route] = ROUTES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Capture one entity's changes and apply them to its collection in the same batch."""
-    apply = _applier([route], store, run_time)
+    """The whole chain: queue each batch of changes, apply it to the documents and mark its rows."""
+    _require_collections(routes, store)
 
     def forward(batch: DataFrame) -> None:
-        _enqueue(batch, route, store)
-        apply(batch)
+        map_together(store.spark, lambda route: _enqueue(batch, route, store), routes)
+        drain_captured(store, run_time, routes)
 
-    checkpoint = store.checkpoint(f"forward_{route.entity.name}")
-    return for_each_batch(outbox.queue_rows(changes, route), forward, checkpoint, every)
+    queued = stack(outbox.queue_rows(changes, route) for route in routes)
+    name = "_".join(["sync", *(route.entity.name for route in routes)])
+    return for_each_batch(queued, forward, store.checkpoint(name), every)
 
 
 def _enqueue(queued: DataFrame, route: Route, store: Store) -> None:
@@ -88,12 +98,16 @@ def _enqueue(queued: DataFrame, route: Route, store: Store) -> None:
     store[route.queue].append_new(own.distinct(), "queue_id", recent=True)
 
 
-def _applier(
-    routes: Sequence[Route], store: Store, run_time: datetime | None
-) -> Callable[[DataFrame], None]:
+def _require_collections(routes: Sequence[Route], store: Store) -> None:
     """Patches alone would make stubs of all documents, so the collections have to exist."""
     if absent := [route.collection for route in routes if not store[route.collection].exists()]:
         raise FileNotFoundError(f"Migrate these collections first: {', '.join(absent)}.")
+
+
+def _applier(
+    routes: Sequence[Route], store: Store, run_time: datetime | None
+) -> Callable[[DataFrame], None]:
+    _require_collections(routes, store)
     return lambda queue: _apply(queue, routes, store, run_time)
 
 

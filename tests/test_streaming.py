@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from cartlake.operators import outbox
 from cartlake.operators.changes import apply_changes
+from cartlake.plans import warehouse
 from cartlake.plans.documents import COLLECTIONS, migrate_collection
 from cartlake.queries import RUN_TIME
 from cartlake.queries.catalog import sql_of
-from cartlake.schemas import ENTITIES, ORDER_ITEM, TABLES
+from cartlake.schemas import ENTITIES, ORDER_ITEM, SHOP_TABLES, TABLES
 from cartlake.sources.shop import Inputs
 from cartlake.streaming import activity, derived, load, replica, sync
+from cartlake.streaming.warehouse import follow_warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.odd_shop import arrow_table
 
@@ -56,6 +58,16 @@ def test_replica(odd_shop, store, run_roughly):
         assert_same_rows(store.read(entity.table), at_once)
 
 
+def test_warehouse(odd_shop, store, run_roughly):
+    store.adopt(odd_shop, *SHOP_TABLES)
+    run_roughly("row_changes", lambda log: follow_warehouse(log, store), "fact_sales_orphans")
+    rebuilt = store.within("rebuilt")
+    warehouse.build_warehouse(store, rebuilt)
+    assert_matches_sql(store.items, sql_of("replicate_tables"), odd_shop)
+    for name in warehouse.TABLES:
+        assert_same_rows(store.read(name), rebuilt.read(name))
+
+
 def test_order_totals(odd_shop, store, run_roughly):
     store.adopt(odd_shop, "shop_orders", "shop_order_items")
     run_roughly("row_changes", lambda log: derived.follow_order_totals(log, store), "shop_orders")
@@ -72,16 +84,17 @@ def test_product_ratings(odd_shop, store, run_roughly, table):
     assert_matches_sql(ratings, sql_of("stream_product_ratings"), odd_shop)
 
 
-def test_clicks_with_logs_that_overflow(odd_shop, store, run_roughly):
+def test_clicks(odd_shop, store, run_roughly):
     migrate_collection(activity.PROFILES, odd_shop, store)
     before = store.read(activity.PROFILES).drop("recent_activity_log")
-    start = partial(activity.push_activity, store=store, nested_events=5)
-    run_roughly("app_log", start, activity.PROFILES)
+    run_roughly("app_log", partial(activity.push_activity, store=store), "recent_activity_log")
     logs = activity.activity_logs(store).withColumnRenamed("timestamp", "event_time")
     logs = logs.withColumn("log_position", F.col("log_position").cast("int"))
     assert_matches_sql(logs, sql_of("stream_push_activity"), odd_shop)
     after = store.read(activity.PROFILES)
-    assert after.agg(F.max(F.size("recent_activity_log"))).first()[0] == 5
+    nested = after.select("customer_id_sql", F.posexplode("recent_activity_log.event_id"))
+    in_order = rows(logs, "customer_id_sql", F.col("log_position") - 1, "event_id")
+    assert rows(nested) == in_order
     assert_same_rows(after.drop("recent_activity_log"), before)
 
     migrate_collection(activity.PROFILES, odd_shop, store)
@@ -91,7 +104,7 @@ def test_clicks_with_logs_that_overflow(odd_shop, store, run_roughly):
 def assert_synced(store, shop, queue, routes=outbox.ROUTES):
     for route in routes:
         at_once = outbox.synced(COLLECTIONS[route.collection].build(shop), queue, route, RUN_TIME)
-        assert_same_rows(store.read(route.collection), at_once)
+        assert_same_rows(store.read(route.collection).select(*at_once.columns), at_once)
 
 
 def test_draining_needs_migrated_collections(odd_shop, store):
@@ -113,25 +126,28 @@ def test_draining_the_queue(odd_shop, store, run_roughly):
     assert_synced(store, odd_shop, queue)
 
 
-def test_capturing_changes_and_draining_what_was_captured(odd_shop, store, run_roughly):
+def test_capturing_changes_and_draining_them(odd_shop, store, run_roughly, stopped_before):
     run_roughly("row_changes", lambda log: sync.capture_changes(log, store), "review_sync_queue")
     queued = sync.queued_rows(store)
     assert_matches_sql(queued.select(*TABLES["sync_queue"]), sql_of("capture_sync_queue"), odd_shop)
 
     for name in COLLECTIONS:
         migrate_collection(name, odd_shop, store)
-    sync.drain_captured(store, RUN_TIME).awaitTermination()
+    with stopped_before("product_sync_queue"):
+        sync.drain_captured(store, RUN_TIME)
+    sync.drain_captured(store, RUN_TIME)
     assert_synced(store, odd_shop, queued)
+    assert_same_rows(sync.queued_rows(store), queued.withColumn("sync_status", F.lit("COMPLETED")))
     assert rows(store.read(sync.OUTCOMES), "queue_id") == rows(queued, "queue_id")
 
 
 def test_forwarding_changes_to_the_catalog(odd_shop, store, run_roughly):
     route = outbox.PRODUCTS
     migrate_collection(route.collection, odd_shop, store)
-    start = partial(sync.forward_changes, route=route, store=store, run_time=RUN_TIME)
+    start = partial(sync.sync_changes, routes=[route], store=store, run_time=RUN_TIME)
     run_roughly("row_changes", start, route.collection)
     queued = outbox.queue_rows(odd_shop.read("row_changes"), route).distinct()
-    assert_same_rows(store.read(route.queue), queued)
+    assert_same_rows(store.read(route.queue), queued.withColumn("sync_status", F.lit("COMPLETED")))
     assert rows(store.read(sync.OUTCOMES), "queue_id") == rows(queued, "queue_id")
     assert_synced(store, odd_shop, queued, [route])
 
