@@ -14,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.operators.encoders import Encoder
 from cartlake.operators.tables import literal_rows
 from cartlake.plans import documents, embeddings, governance, layout, load, maintenance, warehouse
+from cartlake.plans.erasure import Holdings, erase_customers
 from cartlake.plans.lineage import LINEAGE, require_success
 from cartlake.plans.phrase_search import search_indexed, search_stored
 from cartlake.plans.rebuild import STAGES, rebuild
 from cartlake.plans.sql import register_store
-from cartlake.plans.vector_index import VectorIndex
+from cartlake.plans.vector_index import VectorIndex, refresh_product_index
 from cartlake.queries.catalog import QUERIES
 from cartlake.schemas import SHOP_TABLES
 from cartlake.session import build_session
@@ -26,6 +27,7 @@ from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
 from cartlake.streaming import activity, derived, replica, sync
 from cartlake.streaming.load import load_lines
+from cartlake.streaming.warehouse import follow_warehouse
 
 WORD_VECTORS = "word_vectors"
 
@@ -39,7 +41,9 @@ OPTIONS = {
     "--start-at": {"choices": STAGES, "default": STAGES[0], "help": "the stage to resume from"},
     "--days": {"type": int, "default": 365, "help": "the age beyond which orders are archived"},
     "--reset": {"action": "store_true", "help": "clear all vectors first"},
-    "--instalments": {"type": int, "default": 1, "help": "store the vectors in so many parts"},
+    "--instalments": {"type": int, "help": "store the vectors in so many parts; default: by rate"},
+    "--vectors": {"required": True, "help": "folder of the vector export"},
+    "--extracts": {"required": True, "help": "folder of the audiences' extracts"},
     "--learned": {"action": "store_true", "help": "use the encoder that 'train' stored"},
     "--index": {"help": "search approximately, through the indexes in this folder"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
@@ -106,15 +110,17 @@ def run_query(run: Run) -> DataFrame:
 
 @command("sql", "statement", "--store", "--rows")
 def run_sql(run: Run) -> DataFrame:
-    """Run SQL over the stored tables, the reports and the rating functions."""
+    """Run SQL over the stored tables, reports, rating functions and governance views."""
     register_store(run.tables)
+    governance.register_governance_views(run.tables)
     return run.spark.sql(run.statement)
 
 
 @command("adopt", "--inputs", "--store")
 def adopt(run: Run) -> None:
-    """Start a store from a snapshot of the seven operational tables, without copying it."""
-    run.tables.adopt(run.source, *SHOP_TABLES)
+    """Start a store from a snapshot of the operational tables and logs, without copying it."""
+    logs = (name for name in ("app_log", "sync_queue") if run.source.has(name))
+    run.tables.adopt(run.source, *SHOP_TABLES, *logs)
 
 
 @command("load", "--feeds", "--store")
@@ -149,6 +155,12 @@ def refresh_sales(run: Run) -> None:
     warehouse.refresh_fact_sales(run.source.read("row_changes"), run.tables, run.tables)
 
 
+@command("refresh-reviews", "--inputs", "--store")
+def refresh_reviews(run: Run) -> None:
+    """Merge the review changes into the stored review facts and dates."""
+    warehouse.refresh_fact_reviews(run.source.read("row_changes"), run.tables, run.tables)
+
+
 @command("archive", "--store", "--run-time", "--days")
 def archive(run: Run) -> None:
     """Move old orders to the archive."""
@@ -167,6 +179,13 @@ def set_quantities(run: Run) -> DataFrame:
     return maintenance.update_item_quantities(run.source.read("app_log"), run.tables)
 
 
+@command("order-activity", "--inputs", "--store")
+def order_activity(run: Run) -> DataFrame:
+    """Apply item changes and quantity requests to items and totals, in order of time."""
+    logs = run.source.read("row_changes"), run.source.read("app_log")
+    return maintenance.apply_order_activity(*logs, run.tables)
+
+
 @command("edit-products", "--inputs", "--store")
 def edit_products(run: Run) -> None:
     """Apply the application log's descriptions, vectors and specifications."""
@@ -209,6 +228,13 @@ def embed(run: Run) -> None:
     )
 
 
+@command("refresh-vectors", "--inputs", "--store", "--learned")
+def refresh_vectors(run: Run) -> DataFrame:
+    """Renew the vectors of the rows whose search text has changed since the snapshot."""
+    renewed = embeddings.refresh_stale_embeddings(run.source, run.tables, run.encoder)
+    return renewed.groupBy("entity", "outcome").count()
+
+
 @command("index", "--store", "--target", "--learned")
 def index(run: Run) -> None:
     """Build the vector indexes of products and reviews, and list the folders they replace."""
@@ -219,6 +245,14 @@ def index(run: Run) -> None:
     print(*products.unused_folders(), *reviews.unused_folders(), sep="\n")
 
 
+@command("refresh-index", "--inputs", "--store", "--target")
+def refresh_index(run: Run) -> None:
+    """Import delivered product vectors, and update the product index without a new fit."""
+    products = VectorIndex(Store(run.spark, run.target).within("products"))
+    logs = run.source.read("app_log"), run.source.read("row_changes")
+    refresh_product_index(products, *logs, run.tables)
+
+
 @command("search", "searchable", "phrases", "--store", "--learned", "--index", "--rows")
 def search(run: Run) -> DataFrame:
     """Search the stored vectors for phrases, with the encoder that made them."""
@@ -251,9 +285,18 @@ def publish(run: Run) -> DataFrame:
     return governance.publish_role_extracts(store, Store(run.spark, run.target), run.now, lineage)
 
 
+@command("erase", "--inputs", "--store", "--vectors", "--extracts", "--run-time")
+def erase(run: Run) -> DataFrame:
+    """Erase the customers whom the change log deletes, and list earlier copies left to remove."""
+    holdings = Holdings(run.tables, run.vectors, Store(run.spark, run.extracts))
+    counts = erase_customers(run.source.read("row_changes"), holdings, run.now)
+    print(*holdings.earlier_copies(), sep="\n")
+    return counts.where("rows_before <> rows_after")
+
+
 @command("compact", "table", "--store")
 def compact(run: Run) -> None:
-    """Fold a table's pending changes in, and list the folders that it no longer uses."""
+    """Write a table to one folder, and list the folders that it no longer uses."""
     print(*run.tables[run.table].compact().unused_folders(), sep="\n")
 
 
@@ -289,6 +332,19 @@ def replicate(run: Run) -> StreamingQuery:
     return replica.replicate(changes, run.source, run.tables, every=run.every)
 
 
+@command("follow-warehouse", "--inputs", "--store", "--every")
+def keep_warehouse_current(run: Run) -> StreamingQuery:
+    """Keep the operational tables and the whole star schema current from the change log."""
+    return follow_warehouse(run.source.stream("row_changes"), run.tables, run.every)
+
+
+@command("sync", "--inputs", "--store", "--run-time", "--every")
+def sync_documents(run: Run) -> StreamingQuery:
+    """Carry the change log through the outboxes into the collections."""
+    changes = run.source.stream("row_changes")
+    return sync.sync_changes(changes, run.tables, run.run_time, every=run.every)
+
+
 @command("capture", "--inputs", "--store", "--every")
 def capture(run: Run) -> StreamingQuery:
     """Turn the change log into outbox rows."""
@@ -302,10 +358,10 @@ def drain(run: Run) -> StreamingQuery:
     return sync.drain_queue(queue, run.tables, run.run_time, every=run.every)
 
 
-@command("drain-captured", "--store", "--run-time", "--every")
-def drain_captured(run: Run) -> StreamingQuery:
+@command("drain-captured", "--store", "--run-time")
+def drain_captured(run: Run) -> None:
     """Apply the outbox rows that 'capture' stored to the collections."""
-    return sync.drain_captured(run.tables, run.run_time, run.every)
+    sync.drain_captured(run.tables, run.run_time)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

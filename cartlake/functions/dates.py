@@ -6,11 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_utc(time: datetime) -> datetime:
+    """The same time in UTC, without a zone. One that has none is taken to be in UTC."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def moment(time: datetime) -> Column:
     """A literal UTC time without zone, unaffected by the zones of the session and the machine."""
-    if time.tzinfo:
-        time = time.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
+    return F.lit(in_utc(time).isoformat(" ")).cast("timestamp_ntz")
 
 
 def midnight(date: str) -> Column:

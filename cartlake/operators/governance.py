@@ -31,11 +31,10 @@ def mask_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def access_audit(log: DataFrame, run_time: datetime, days: int = 1) -> DataFrame:
-    """The database logins and statements of the last days, newest first."""
+def accesses(log: DataFrame) -> DataFrame:
+    """The distinct database logins and statements."""
     return (
         log_entries(log, "Query", "Connect")
-        .where(F.col("event_time") > moment(run_time - timedelta(days=days)))
         .select(
             "event_id",
             F.col("event_time").alias("timestamp"),
@@ -44,10 +43,15 @@ def access_audit(log: DataFrame, run_time: datetime, days: int = 1) -> DataFrame
             F.col("payload").alias("query_executed"),
         )
         .distinct()
-        .orderBy(F.desc("timestamp"), F.desc("event_id"))
     )
 
 
+def access_audit(log: DataFrame, run_time: datetime, days: int = 1) -> DataFrame:
+    """The database logins and statements of the last days, newest first."""
+    recent = accesses(log).where(F.col("timestamp") > moment(run_time - timedelta(days=days)))
+    return recent.orderBy(F.desc("timestamp"), F.desc("event_id"))
+
+
 def governance_summary(lineage: DataFrame, issues: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: transfers recorded, issues open, customers tracked and the latest of both logs."""
     figures = stack(

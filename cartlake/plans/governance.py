@@ -1,19 +1,24 @@
 """The quality log, the governance summary and the extracts for each audience."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_together
+from cartlake.functions.dates import in_utc
 from cartlake.operators import governance, quality
+from cartlake.operators.partitions import PARTITION
 from cartlake.operators.tables import count_rows
-from cartlake.plans.lineage import LINEAGE
+from cartlake.plans.lineage import LINEAGE, record_lineage
 from cartlake.plans.sql import REPORT_VIEWS
 from cartlake.schemas import SHOP_TABLES
+from cartlake.sources.published import SUPERSEDED, publish
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
+from cartlake.sources.views import follow
 
 QUALITY_LOG = "quality_log"
 
@@ -33,6 +38,13 @@ _ROLES = {
 }
 READ_POLICY = {**_ROLES, "administrator": tuple(sorted(set().union(*_ROLES.values())))}
 
+_CLOCK_IN_UTC = "convert_timezone('UTC', localtimestamp())"
+_ACCESS_AUDIT = """
+CREATE OR REPLACE TEMPORARY VIEW access_audit AS
+SELECT * FROM cartlake_accesses WHERE timestamp > {time} - INTERVAL 1 DAY
+ORDER BY timestamp DESC, event_id DESC
+"""
+
 
 class PolicyViolation(RuntimeError):
     """An audience's folder holds a dataset that the audience may not read."""
@@ -56,6 +68,33 @@ def governance_summary(shop: Shop, store: Store) -> DataFrame:
     )
 
 
+def register_governance_views(store: Store, audit_time: datetime | None = None) -> None:
+    """Offer ``mask_customers``, ``access_audit``, ``governance_summary`` and both logs in SQL.
+
+    The views follow what this application writes to the store; register them again to see what
+    others wrote. A log that does not exist yet is begun empty. The audit, if the store has an
+    ``app_log``, covers the day before ``audit_time``, or else before the moment of each query.
+    """
+    spark, now = store.spark, datetime.now(UTC)
+    if not store[LINEAGE].exists():
+        record_lineage([], store, now)
+    if not store[QUALITY_LOG].exists():
+        store[QUALITY_LOG].replace(find_issues(store, now).limit(0))
+
+    def offer(name: str, tables: Sequence[str], define: Callable[[], DataFrame]) -> None:
+        follow(name, [store[table].path for table in tables], define)
+
+    logs = (LINEAGE, QUALITY_LOG)
+    for log in logs:
+        offer(log, [log], store[log].read)
+    offer("mask_customers", ["shop_customers"], lambda: governance.mask_customers(store.customers))
+    offer("governance_summary", [*logs, "shop_customers"], lambda: governance_summary(store, store))
+    if store["app_log"].exists():
+        offer("cartlake_accesses", ["app_log"], lambda: governance.accesses(store.read("app_log")))
+        time = f"TIMESTAMP_NTZ '{in_utc(audit_time)}'" if audit_time else _CLOCK_IN_UTC
+        spark.sql(_ACCESS_AUDIT.format(time=time))
+
+
 def publish_role_extracts(
     shop: Shop,
     target: Store,
@@ -65,9 +104,10 @@ def publish_role_extracts(
 ) -> DataFrame:
     """Write a folder per audience with only its datasets, and return the rows in each extract.
 
-    Each dataset is computed once and then copied. This enforces nothing by itself: the storage
-    must grant each audience its own folder only. If a folder still holds a dataset that the policy
-    has withdrawn, nothing is published until its owner has taken that out.
+    An extract is plain Parquet in ``<audience>/<dataset>``, computed once and then copied. Its
+    predecessor leaves the audience's folder for ``_superseded``. This enforces nothing by itself:
+    the storage must grant each audience its own folder only. If a folder still holds a dataset that
+    the policy has withdrawn, nothing is published until its owner has taken that out.
     """
     _check_folders(target, policy)
     datasets = _datasets(shop, run_time, lineage)
@@ -79,24 +119,42 @@ def publish_role_extracts(
         for name in sorted(granted & datasets.keys())
     }
 
-    def publish(name: str) -> None:
+    def write(rows: DataFrame, path: str) -> DataFrame:
+        folder = f"{target.folder}/{path}"
+        publish(target.spark, folder, rows.write.parquet, f"{target.folder}/{SUPERSEDED}")
+        return target.spark.read.schema(rows.schema).parquet(folder)
+
+    def write_all(name: str) -> dict[str, DataFrame]:
         first, *others = extracts[name]
-        rows = target[first].replace(datasets[name]()).read()
-        map_together(target.spark, lambda path: target[path].replace(rows), others)
+        rows = write(datasets[name](), first)
+        copies = map_together(target.spark, lambda path: write(rows, path), others)
+        return {} if name == LINEAGE else dict(zip(extracts[name], [rows, *copies], strict=True))
 
-    map_together(target.spark, publish, extracts)
-    counts = count_rows({path: target.read(path) for each in extracts.values() for path in each})
+    counts = count_rows(ChainMap(*map_together(target.spark, write_all, extracts)))
     audience, dataset = (F.split_part("table_name", F.lit("/"), F.lit(part)) for part in (1, 2))
-    return counts.select(audience.alias("audience"), dataset.alias("dataset"), "row_count").where(
-        F.col("dataset") != LINEAGE
-    )
+    return counts.select(audience.alias("audience"), dataset.alias("dataset"), "row_count")
+
+
+def read_extracts(target: Store) -> dict[str, DataFrame]:
+    """The published extracts by ``audience/dataset``, without the lineage."""
+    paths = [
+        f"{audience}/{name}"
+        for audience in target.names()
+        for name in target.within(audience).names()
+        if name != LINEAGE
+    ]
+
+    def read(path: str) -> DataFrame:
+        return target.spark.read.parquet(f"{target.folder}/{path}")
+
+    return dict(zip(paths, map_together(target.spark, read, paths), strict=True))
 
 
 def _datasets(
     shop: Shop, run_time: datetime, lineage: DataFrame | None
 ) -> dict[str, Callable[[], DataFrame]]:
     datasets = {
-        **{name: lambda name=name: shop.read(name) for name in SHOP_TABLES},
+        **{name: lambda name=name: shop.read(name).drop(PARTITION) for name in SHOP_TABLES},
         **{name: lambda view=view: view(shop) for name, view in REPORT_VIEWS.items()},
         "mask_customers": lambda: governance.mask_customers(shop.customers),
         QUALITY_LOG: lambda: find_issues(shop, run_time),

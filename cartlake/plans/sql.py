@@ -1,6 +1,7 @@
 """Reports and ratings by name in Spark SQL. Registering them again replaces them."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +10,7 @@ from cartlake.operators import ratings, reports, totals
 from cartlake.plans.maintenance import UPDATE_LOG
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
+from cartlake.sources.views import follow
 
 REPORT_VIEWS: dict[str, Callable[[Shop], DataFrame]] = {
     "total_revenue": lambda s: reports.total_revenue(s.items),
@@ -86,14 +88,14 @@ def register_rating_functions(reviews: DataFrame) -> None:
 
 
 def register_store(store: Store) -> None:
-    """Offer a store's tables as they are now, its reports and its rating functions.
+    """Offer a store's tables, and its reports and rating functions as they are now.
 
     A table that shares its name with a report gets the prefix ``stored_``.
     """
     for name in store.names():
         if store[name].exists():
-            view = f"stored_{name}" if name in REPORT_VIEWS else f"`{name}`"
-            store.read(name).createOrReplaceTempView(view)
+            view = f"stored_{name}" if name in REPORT_VIEWS else name
+            follow(view, [store[name].path], partial(store.read, name))
     if store[UPDATE_LOG].exists():
         totals.balance_sheet(store.read(UPDATE_LOG)).createOrReplaceTempView("order_balance_sheet")
     register_reports(store)

@@ -1,15 +1,20 @@
 """Masking, data quality, auditing and the extracts for each audience."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.concurrency import run_together
 from cartlake.operators import governance as rules
 from cartlake.operators import quality
 from cartlake.operators.changes import apply_changes
-from cartlake.operators.tables import count_rows, tally
+from cartlake.operators.tables import count_rows, stack, tally
 from cartlake.plans import governance
-from cartlake.plans.documents import migrate_documents
+from cartlake.plans.documents import build_activity_documents, migrate_documents
+from cartlake.plans.embeddings import export_vectors
+from cartlake.plans.erasure import TIES, Holdings, erase_customers
 from cartlake.queries import RUN_TIME, reports
+from cartlake.queries.embeddings import EXPORT_VECTORS_SQL
 from cartlake.queries.sql_parts import MAX_LENGTH, NOW, after_changes
 from cartlake.schemas import ENTITIES, FOREIGN_KEYS, SHOP_TABLES, primary_key
 from cartlake.sources.shop import Inputs
@@ -154,14 +159,18 @@ SELECT *, 'Open' AS status, {NOW} AS detected_at FROM (
 """
 
 
+def _migrate_and_scan(shop: Inputs, store: Store, run_time: datetime) -> None:
+    run_together(
+        store.spark,
+        lambda: migrate_documents(shop, store, run_time),
+        lambda: governance.log_quality_issues(shop, store, run_time),
+    )
+
+
 def governance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a migration and a quality scan, then summarize the logs that they stored."""
     shop, store = Inputs(spark, data_dir), Store.scratch(spark)
-    run_together(
-        spark,
-        lambda: migrate_documents(shop, store, RUN_TIME),
-        lambda: governance.log_quality_issues(shop, store, RUN_TIME),
-    )
+    _migrate_and_scan(shop, store, RUN_TIME)
     return governance.governance_summary(shop, store)
 
 
@@ -173,6 +182,27 @@ FROM ({QUALITY_LOG_SQL})
 """
 
 
+def sql_governance_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the three governance views between two daily runs, and read them through SQL."""
+    shop = Inputs(spark, data_dir)
+    store = Store.scratch(spark).adopt(shop, "shop_customers", "app_log")
+    _migrate_and_scan(shop, store, RUN_TIME - timedelta(days=1))
+    governance.register_governance_views(store, audit_time=RUN_TIME)
+    _migrate_and_scan(shop, store, RUN_TIME)
+    views = ("mask_customers", "access_audit", "governance_summary")
+    return stack(spark.sql(f"SELECT '{name}' AS view_name, * FROM {name}") for name in views)
+
+
+SQL_GOVERNANCE_VIEWS_SQL = f"""
+SELECT 'mask_customers' AS view_name, * FROM ({MASK_CUSTOMERS_SQL})
+UNION ALL BY NAME SELECT 'access_audit' AS view_name, * FROM ({ACCESS_AUDIT_SQL})
+UNION ALL BY NAME SELECT 'governance_summary' AS view_name, * REPLACE (
+    2 * total_lineage_records AS total_lineage_records,
+    last_quality_issue_detected - INTERVAL 1 DAY AS last_quality_issue_detected)
+FROM ({GOVERNANCE_SUMMARY_SQL})
+"""
+
+
 def publish_role_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each audience's datasets to its own folder, and return the size of every extract."""
     return governance.publish_role_extracts(Inputs(spark, data_dir), Store.scratch(spark), RUN_TIME)
@@ -204,3 +234,45 @@ WITH grants(audience, datasets) AS (VALUES
 SELECT audience, dataset, row_count
 FROM (SELECT audience, unnest(datasets) AS dataset FROM grants) JOIN ({_SIZES}) USING (dataset)
 """
+
+
+def erase_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers whom the change log deletes, and count rows before and after."""
+    inputs, folders = Inputs(spark, data_dir), Store.scratch(spark)
+    store = folders.within("store").adopt(inputs, *SHOP_TABLES, "app_log", "sync_queue")
+    holdings = Holdings(store, f"{folders.folder}/vectors", folders.within("extracts"))
+    run_together(
+        spark,
+        lambda: migrate_documents(store, store, RUN_TIME),
+        lambda: build_activity_documents(store.customers, store.read("app_log"), store),
+        lambda: export_vectors(store, holdings.vector_export),
+        lambda: governance.publish_role_extracts(store, holdings.extracts, RUN_TIME),
+    )
+    return erase_customers(inputs.read("row_changes"), holdings, RUN_TIME)
+
+
+_HELD = " UNION ALL ".join(
+    [
+        f"SELECT audience AS location, dataset, row_count FROM ({PUBLISH_ROLE_EXTRACTS_SQL})",
+        *(f"SELECT 'tables', '{name}', count(*) FROM {name}" for name in TIES["tables"]),
+        "SELECT 'documents', 'customer_profiles', count(*) FROM shop_customers",
+        "SELECT 'documents', 'customer_activity', count(*) FROM shop_customers",
+        "SELECT 'documents', 'reviews', count(*) FROM shop_reviews",
+        *(
+            f"SELECT 'vectors', '{e}', count(*) FROM ({EXPORT_VECTORS_SQL}) WHERE entity = '{e}'"
+            for e in ("customer", "review")
+        ),
+    ]
+)
+_REMAINING = ", ".join(
+    f"{name} AS (FROM main.{name} ANTI JOIN erased_{tie}s USING ({tie}))"
+    for name, tie in TIES["tables"].items()
+)
+ERASE_CUSTOMER_SQL = f"""
+WITH erased_customer_ids AS (
+    SELECT customer_id FROM row_changes WHERE entity = 'customer' AND op IN ('I', 'U', 'D')
+    GROUP BY customer_id HAVING arg_max(op, seq) = 'D'),
+erased_order_ids AS (SELECT order_id FROM shop_orders JOIN erased_customer_ids USING (customer_id))
+SELECT location, dataset, b.row_count AS rows_before, a.row_count AS rows_after
+FROM ({_HELD}) b JOIN (WITH {_REMAINING} {_HELD}) a USING (location, dataset)
+"""

@@ -1,17 +1,27 @@
 """Masking, the quality log and the extracts for each audience."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlake.operators.feeds import REVIEWS
 from cartlake.operators.governance import mask_customers
 from cartlake.operators.quality import table_violations
-from cartlake.plans import governance
+from cartlake.plans import documents, embeddings, governance
+from cartlake.plans.erasure import Holdings, erase_customers
 from cartlake.plans.lineage import LINEAGE
 from cartlake.queries import RUN_TIME
 from cartlake.queries.governance import QUALITY_LOG_SQL
+from cartlake.schemas import SHOP_TABLES
+from cartlake.sources.files import Files
+from cartlake.sources.published import publish
+from cartlake.sources.shop import Inputs
+from cartlake.sources.store import Store
+from cartlake.streaming.sync import sync_changes
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
+from tests.odd_shop import write_tables
 
 
 def test_masking(rows_of):
@@ -48,10 +58,13 @@ def test_unmasked_customers_are_withheld():
 
 def test_each_folder_holds_only_its_datasets(spark, odd_shop, store):
     policy = {"marketing": ["mask_customers"], "operations": [LINEAGE, "shop_customers"]}
-    for _ in range(2):
-        governance.publish_role_extracts(odd_shop, store, RUN_TIME, spark.range(3), policy)
+    fewer = Store.scratch(spark).adopt(odd_shop, "shop_customers")
+    fewer["shop_customers"].delete(odd_shop.customers.where("customer_id = 0"), "customer_id")
+    for shop in (odd_shop, fewer):
+        governance.publish_role_extracts(shop, store, RUN_TIME, spark.range(3), policy)
     assert {name: store.within(name).names() for name in store.names()} == policy
-    assert_same_rows(store.read("marketing/mask_customers"), mask_customers(odd_shop.customers))
+    everything = spark.read.parquet(f"{store.folder}/marketing", recursiveFileLookup=True)
+    assert_same_rows(everything, mask_customers(odd_shop.customers.where("customer_id <> 0")))
 
     narrower = {**policy, "operations": [LINEAGE]}
     with pytest.raises(governance.PolicyViolation, match="operations holds shop_customers"):
@@ -61,3 +74,75 @@ def test_each_folder_holds_only_its_datasets(spark, odd_shop, store):
 def test_a_misspelled_dataset_is_an_error(odd_shop, store):
     with pytest.raises(ValueError, match="shop_order"):
         governance.publish_role_extracts(odd_shop, store, RUN_TIME, policy={"a": ["shop_order"]})
+
+
+def test_folders_of_others_are_neither_replaced_nor_removed(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish(spark, tmp_path, spark.range(1).write.parquet)
+    assert not Files(spark).discard(str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_from_a_change_to_its_queue_row_its_document_and_the_views(spark, odd_shop, rows_of, store):
+    store.adopt(odd_shop, *SHOP_TABLES, "app_log")
+    for _ in range(2):
+        governance.register_governance_views(store)
+    assert spark.table("governance_summary").first().total_lineage_records == 0
+
+    documents.migrate_documents(store, store, RUN_TIME)
+    columns, inputs = "seq entity op customer_id new_email", Inputs(spark, f"{store.folder}/_in")
+    change = rows_of("row_changes", columns, (1, "customer", "U", 0, "new@example.invalid"))
+    change.write.parquet(inputs.path("row_changes"))
+    sync_changes(inputs.stream("row_changes"), store).awaitTermination()
+    assert rows(store.read("customer_sync_queue"), "queue_id", "sync_status") == [(1, "COMPLETED")]
+    profile = store.read("customer_profiles").where("customer_id_sql = 0").first()
+    assert profile.email == "new@example.invalid"
+
+    login = (-1, datetime.now(UTC).replace(tzinfo=None), "Connect")
+    store["app_log"].append(rows_of("app_log", "event_id event_time action", login))
+    assert spark.sql("SELECT * FROM access_audit WHERE event_id = -1").count() == 1
+    assert spark.table("governance_summary").first().total_lineage_records == 3
+
+
+def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, tmp_path, stopped_before):
+    # Two made-up customers. Every id and text of the one to be erased holds the same marker.
+    gone, stays = 424242, 1
+
+    def both(**columns):
+        return [{name: make(number) for name, make in columns.items()} for number in (gone, stays)]
+
+    names = dict.fromkeys(("first_name", "last_name", "email", "city", "state", "zipcode"), str)
+    tables = {
+        "shop_customers": both(customer_id=int, customer_embedding=lambda _: [1.0], **names),
+        "shop_orders": both(order_id=int, customer_id=int),
+        "shop_order_items": both(order_item_id=int, order_id=int),
+        "shop_reviews": both(review_id=int, customer_id=int, review_embedding=lambda _: [1.0]),
+        "app_log": both(event_id=int, customer_id=int, action=lambda _: "view_product"),
+        "sync_queue": both(queue_id=int, customer_id=int),
+        "row_changes": [{"seq": 1, "entity": "customer", "op": "D", "customer_id": gone}],
+    }
+    (tmp_path / "in").mkdir()
+    inputs, held = Inputs(spark, write_tables(tmp_path / "in", tables)), tmp_path / "held"
+    store = Store(spark, held / "store").adopt(inputs, *SHOP_TABLES, "app_log", "sync_queue")
+    holdings = Holdings(store, f"{held}/vectors", Store(spark, held / "extracts"))
+    documents.migrate_documents(store, store, RUN_TIME)
+    documents.build_activity_documents(store.customers, store.read("app_log"), store)
+    embeddings.export_vectors(store, holdings.vector_export)
+    finance = {"finance": governance.READ_POLICY["finance"]}
+    governance.publish_role_extracts(store, holdings.extracts, RUN_TIME, policy=finance)
+
+    def traces() -> list[Path]:
+        def content(file: Path) -> str:
+            is_parquet = file.suffix == ".parquet"
+            return str(pq.ParquetFile(file).read().to_pylist()) if is_parquet else file.read_text()
+
+        return [file for file in held.rglob("part-*") if str(gone) in content(file)]
+
+    with stopped_before("shop_order_items"):
+        erase_customers(inputs.read("row_changes"), holdings, RUN_TIME)
+    assert traces()
+    counts = erase_customers(inputs.read("row_changes"), holdings, RUN_TIME)
+    assert traces() == holdings.earlier_copies() == []
+    own = counts.where("location IN ('tables', 'documents', 'vectors')")
+    assert rows(own, "rows_after") == [(1,)] * 11
