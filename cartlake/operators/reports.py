@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.money import line_amount, or_zero, total
 from cartlake.functions.ratings import fine_mean, stars
 from cartlake.functions.text import full_name
+from cartlake.operators.partitions import ORDERS_BY_YEAR, PARTITION
 from cartlake.operators.skew import first_per_key
 from cartlake.operators.totals import item_totals
 
@@ -32,7 +33,7 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def monthly_revenue(orders: DataFrame, items: DataFrame, year: int) -> DataFrame:
     """Revenue of each month of a year that had sales, in calendar order."""
-    of_year = orders.where(F.col("order_date").between(date(year, 1, 1), date(year, 12, 31)))
+    of_year = _placed_between(orders, date(year, 1, 1), date(year, 12, 31))
     return (
         daily_sales(of_year, items)
         .groupBy(
@@ -47,8 +48,14 @@ def monthly_revenue(orders: DataFrame, items: DataFrame, year: int) -> DataFrame
 def orders_in_month(orders: DataFrame, year: int, month: int) -> DataFrame:
     """One row with the number of orders placed in a month."""
     first, last = date(year, month, 1), date(year, month, monthrange(year, month)[1])
-    placed = orders.where(F.col("order_date").between(first, last))
-    return placed.agg(F.count("*").alias("total_orders"))
+    return _placed_between(orders, first, last).agg(F.count("*").alias("total_orders"))
+
+
+def _placed_between(orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Of orders that are stored by year, the other years' folders are not read."""
+    if PARTITION in orders.columns:
+        orders = orders.where(ORDERS_BY_YEAR.between(first.year, last.year))
+    return orders.where(F.col("order_date").between(first, last))
 
 
 def orders_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

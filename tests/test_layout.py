@@ -2,7 +2,7 @@
 
 from datetime import date, datetime
 
-from cartlake.operators import partitions
+from cartlake.operators import partitions, reports
 from cartlake.operators.tables import NewColumn, SchemaChange
 from cartlake.plans import layout
 from cartlake.queries import RUN_TIME
@@ -25,6 +25,13 @@ def test_a_range_filter_prunes_folders(shop, store):
     assert partitions.REVIEWS_BY_RATING.covering(3, 4) == ["p_average_reviews", "p_good_reviews"]
 
 
+def test_a_report_on_one_year_reads_that_year_only(shop, store):
+    dated = shop.orders.dropna(subset="order_date")
+    found = reports.orders_in_month(layout.partition_orders(dated, store, RUN_TIME).read(), 2024, 5)
+    assert "p_orders_2024" in plan_of(found).partition("PartitionFilters")[2].splitlines()[0]
+    assert_same_rows(found, reports.orders_in_month(dated, 2024, 5))
+
+
 def test_reviews_outside_every_group_are_set_aside(rows_of, store):
     reviews = rows_of("shop_reviews", "review_id rating", (1, None), (2, 2), (3, 7))
     for _ in range(2):

@@ -1,11 +1,16 @@
-"""What the report plans push down, and calling reports from SQL."""
+"""Reports against answers worked out by hand, what their plans push down, and calls from SQL."""
 
+from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from cartlake.operators import reports, tables
 from cartlake.plans.sql import register_rating_functions, register_reports
+from cartlake.queries.catalog import QUERIES
 from cartlake.queries.warehouse import revenue_by_year_category
 from tests.comparison import plan_of, rows
+from tests.odd_shop import write_tables
 
 
 def test_filters_and_columns_reach_the_scans(shop):
@@ -39,3 +44,97 @@ def test_sql_rating_functions(spark, rows_of):
         "SELECT id, product_avg_rating(id), company_avg_rating() FROM VALUES 1, 2, 3, NULL t(id)"
     )
     assert rows(called) == [(1, Decimal("4.5"), 4), (2, None, 4), (3, None, 4), (None, None, 4)]
+
+
+@pytest.fixture(scope="module")
+def worked(spark, tmp_path_factory):
+    """Runs a query on a shop that is small enough to work out by hand.
+
+    Ann buys 2 kettles at 10 and a tent at 100 in 2024, and 3 kettles at 9 in 2025. Bob buys a tent
+    at 90 in 2024 and, undated, a kettle at 10. Cy buys nothing, and nobody buys the lamp.
+    """
+
+    def table(columns: str, *values: tuple) -> list[dict]:
+        return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+    march, may, january = date(2024, 3, 1), date(2024, 5, 1), date(2025, 1, 1)
+    tables = {
+        "shop_categories": table("category_id category_name", (1, "Kitchen"), (2, "Camping")),
+        "shop_suppliers": table("supplier_id supplier_name", (1, "Acme"), (2, "Birch")),
+        "shop_customers": table(
+            "customer_id first_name city state",
+            *((1, "Ann", "Oldtown", "AA"), (2, "Bob", "Oldtown", "BB"), (3, "Cy", "Newtown", "AA")),
+        ),
+        "shop_products": table(
+            "product_id product_name price category_id supplier_id",
+            *((1, "Kettle", 99, 1, 1), (2, "Tent", 99, 2, 2), (3, "Lamp", 99, 2, 2)),
+        ),
+        "shop_orders": table(
+            "order_id customer_id order_date",
+            *((1, 1, march), (2, 1, january), (3, 2, may), (4, 2, None)),
+        ),
+        "shop_order_items": table(
+            "order_item_id order_id product_id quantity price",
+            *((1, 1, 1, 2, 10), (2, 1, 2, 1, 100), (3, 2, 1, 3, 9)),
+            *((4, 3, 2, 1, 90), (5, 4, 1, 1, 10)),
+        ),
+        "shop_reviews": table(
+            "review_id product_id customer_id rating review_date",
+            *((1, 1, 1, 5, march), (2, 1, 2, 2, march), (3, 1, 3, 0, may), (4, 3, 3, 4, january)),
+        ),
+    }
+    folder = write_tables(tmp_path_factory.mktemp("worked"), tables)
+
+    def run(name: str, columns: str) -> list[tuple]:
+        return rows(QUERIES[name](spark, folder), *columns.split())
+
+    return run
+
+
+WORKED_ANSWERS = {
+    "revenue_by_year_category": (
+        "*",
+        [(2024, "Camping", 190), (2024, "Kitchen", 20), (2025, "Kitchen", 27)],
+    ),
+    "sales_and_reviews_summary": (
+        "product_name total_quantity_sold review_count current_rating",
+        [("Kettle", 6, 3, 3.5), ("Lamp", None, 1, 4), ("Tent", 2, 0, None)],
+    ),
+    "customer_value_summary": (
+        "first_name total_orders order_lines total_spent",
+        [("Ann", 2, 3, 147), ("Bob", 2, 2, 100)],
+    ),
+    "geographic_sales": ("*", [("AA", "Oldtown", 2, 147), ("BB", "Oldtown", 2, 100)]),
+    "purchase_categories": (
+        "customer_id purchase_categories",
+        [(1, "Camping, Kitchen"), (2, "Camping, Kitchen"), (3, None)],
+    ),
+    "running_sales_total": (
+        "running_total_sales daily_sales",
+        [(10, 10), (130, 120), (220, 90), (247, 27)],
+    ),
+    "recent_purchases": (
+        "customer_id purchase_rank order_item_id",
+        [(1, 1, 3), (1, 2, 1), (1, 3, 2), (2, 1, 4), (2, 2, 5)],
+    ),
+    "fact_sales": (
+        "sales_id date_key customer_key total_sale",
+        [(1, 20240301, 1, 20), (2, 20240301, 1, 100), (3, 20250101, 1, 27), (4, 20240501, 2, 90)],
+    ),
+    "supplier_quarter_scorecard": (
+        "*",
+        [
+            (2024, 1, "Acme", 2, 20, 2, 3.5),
+            (2024, 1, "Birch", 1, 100, 0, None),
+            (2024, 2, "Birch", 1, 90, 0, None),
+            (2025, 1, "Acme", 3, 27, 0, None),
+            (2025, 1, "Birch", 0, 0, 1, 4),
+        ],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", WORKED_ANSWERS)
+def test_answers_worked_out_by_hand(worked, name):
+    columns, expected = WORKED_ANSWERS[name]
+    assert worked(name, columns) == expected
