@@ -37,9 +37,9 @@ IMPLIED_ENDS = {
 FRAME_TAGS = set("aside dialog footer form menu nav".split())
 FRAME_WORDS = set(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related share sidebar social sponsor sponsored
-    subscribe""".split()
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related share sidebar social sponsor
+    sponsored subscribe""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -98,7 +98,7 @@ class Page:
         self._assign_zones()
 
     def subtrees(self) -> list[Element]:
-        """The blocks with text. Inline elements are parts of sentences, however often they recur."""
+        """The blocks with text. Inline elements are parts of sentences, even if they recur."""
         return [one for one in self.elements if one.n_chars and one.tag in BLOCK_TAGS]
 
     def identity(self) -> int:

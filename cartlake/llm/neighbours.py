@@ -76,7 +76,8 @@ def build_index(
         sample = np.unique(_matrix(_sample(usable, n_rows, sample_size, seed)["vector"]), axis=0)
         n_parts = max(1, min(math.sqrt(n_rows) / 2, len(sample) / MIN_SAMPLE_PER_PARTITION))
         graph = _neighbour_graph(spark, sample)
-        router = fit_router(sample, graph, balanced_parts(graph, int(math.log2(n_parts)), seed), seed)
+        parts = balanced_parts(graph, int(math.log2(n_parts)), seed)
+        router = fit_router(sample, graph, parts, seed)
 
         @F.arrow_udf("int")
         def best_partition(column: pa.Array) -> pa.Array:
@@ -211,7 +212,7 @@ def _ranked(found: DataFrame, k: int, n_lists: int) -> DataFrame:
         n_lists = math.ceil(n_lists / LISTS_PER_MERGE)
         found = found.groupBy("query_id", F.pmod(F.xxhash64("hits.id"), F.lit(n_lists))).agg(best)
     hits = found.groupBy("query_id").agg(best).select("query_id", F.posexplode("hits"))
-    return hits.selectExpr("query_id", "pos + 1 AS rank", "col.id AS vec_id", "0 - col.cost AS score")
+    return hits.selectExpr("query_id", "pos + 1 rank", "col.id vec_id", "0 - col.cost score")
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -53,8 +53,10 @@ class OpenWindows:
     def place(self, piece: Piece) -> list[list[Piece]]:
         """Put a piece into a window, and return the windows that this closes."""
         at = bisect_left(self._by_room, (piece.length,))
-        fits = at < len(self._by_room)
-        room, age, pieces = self._by_room.pop(at) if fits else (self._capacity, next(self._ages), [])
+        if at < len(self._by_room):
+            room, age, pieces = self._by_room.pop(at)
+        else:
+            room, age, pieces = self._capacity, next(self._ages), []
         pieces.append(piece)
         if room == piece.length:
             return [pieces]

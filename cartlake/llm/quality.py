@@ -133,12 +133,8 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """
     patterns = ledger.where(policy.rejects()).groupBy("failures")
     patterns = patterns.agg(F.count("*").alias("docs"), F.sum("n_words").alias("words"))
-    rules = F.array(
-        *(
-            F.struct(F.lit(rule.name).alias("rule"), F.lit(1 << rule.bit).cast("long").alias("flag"))
-            for rule in policy.rules
-        )
-    )
+    flags = ((F.lit(rule.name), F.lit(1 << rule.bit).cast("long")) for rule in policy.rules)
+    rules = F.array(*(F.struct(name.alias("rule"), flag.alias("flag")) for name, flag in flags))
     fails = F.col("failures").bitwiseAND(F.col("flag")) != 0
     alone = F.col("failures").bitwiseAND(_mask(policy.rules)) == F.col("flag")
     return (

@@ -62,7 +62,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         sequence_length=SEQUENCE_LENGTH,
     )
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ("sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
-from cartlake.llm.frames import Workspace, stage
+from cartlake.llm.frames import Workspace, stage, utf8
 from cartlake.llm.markup import ARTICLE, FRAME, Page
 from cartlake.llm.url_filter import url_host
 
@@ -105,7 +105,8 @@ def extract_text(
             by_host, results = {}, []
             for row, host in enumerate(batch["host"].to_pylist()):
                 if host not in by_host:
-                    by_host[host] = set(batch["template"][row : row + 1].flatten().to_numpy().tolist())
+                    keys = batch["template"][row : row + 1].flatten()
+                    by_host[host] = set(keys.to_numpy().tolist())
                 page = Page(batch["html"][row].as_py())
                 results.append(page.text(by_host[host], keep_frame=not trust_markup))
             texts, deleted = zip(*results)
@@ -121,8 +122,8 @@ def extract_text(
 
 
 def _prepared(pages: DataFrame, url_column: str, html_column: str, *others) -> DataFrame:
-    url, html = (F.make_valid_utf8(F.col(name).cast("string")) for name in (url_column, html_column))
-    html = F.coalesce(html, F.lit(""))
+    url = F.make_valid_utf8(F.col(url_column).cast("string"))
+    html = F.make_valid_utf8(utf8(html_column).cast("string"))
     return pages.select(url.alias("url"), url_host(url).alias("host"), html.alias("html"), *others)
 
 

@@ -71,7 +71,8 @@ def test_round_trip_with_little_padding(spark):
     assert rebuilt == dict(enumerate(expected))
     assert np.mean(filled_lengths(pieces, 256)) > 0.97 * 256
 
-    built = {row.sequence_id: row for row in sequences(packed, pad_id=7, sequence_length=256).collect()}
+    padded = sequences(packed, pad_id=7, sequence_length=256)
+    built = {row.sequence_id: row for row in padded.collect()}
     for piece in pieces:
         sequence = built[piece.sequence_id]
         assert piece.offset in sequence.piece_offsets

@@ -99,9 +99,10 @@ def test_simhash_components(run, texts):
 
 def test_repeated_passages(run, texts):
     encoded = [text.encode() for text in texts.values()]
+    cut = test_repeats.brute_force(encoded, 200)
     expected = [
         (doc_id, len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (spans, kept) in zip(texts, encoded, test_repeats.brute_force(encoded, 200))
+        for doc_id, text, (spans, kept) in zip(texts, encoded, cut)
     ]
     assert run(queries.repeated_passages) == expected
 
@@ -118,7 +119,7 @@ def test_page_texts(run, data_root):
     pages = pq.read_table(data_root / "sf0.01/pages.parquet").sort_by("page_id").to_pylist()
     for row, page in zip(run(queries.page_texts, data_root / "sf0.01"), pages, strict=True):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
         assert row[:4] == (page["page_id"], page["url"], text, len(text))
 
 

@@ -86,7 +86,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     found = [(row.doc_id, row.text) for row in kept.collect()]
-    assert sorted(found, key=repr) == sorted([(5, a), (5, b), (None, c), (9, d), (11, None)], key=repr)
+    assert sorted(found, key=repr) == sorted([*rows[:1], *rows[4:6], *rows[7:9]], key=repr)
 
 
 def test_empty_table(spark):

@@ -34,7 +34,7 @@ def texts_of(extracted) -> list[str]:
         ("<main>a <span class=ad>b</span>c<form>d</form><div id='comments'>e</div></main>", "a c"),
         ("<article>a</article><aside><article>b</article></aside>", "a"),
         ("<div class='with-sidebar'><main>a</main><div class=sidebar>b</div></div>", "a"),
-        ("<form><h1>Title</h1><p>All of the page</p></form><footer>b</footer>", "Title\nAll of the page"),
+        ("<form><h1>Title</h1><p>All of it</p></form><footer>b</footer>", "Title\nAll of it"),
         ("<ul><li><a href=/a>a</a><li><a href=/b>b</a></ul><p class='lead shadow'>c", "c"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
@@ -45,7 +45,7 @@ def test_markup_of_one_page(html, text):
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [2**25, -1])
-def test_counting_alone_cleans_a_site_without_telling_markup(spark, monkeypatch, max_broadcast_bytes):
+def test_counting_alone_cleans_a_site_of_plain_markup(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(site_templates, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     layout = "<div><a href='/?s={0}'>Home</a> News</div><div><p><b>Note</b> {0}</p><p>Call us</div>"
     pages = [("big.example", layout.format(n)) for n in range(6)]

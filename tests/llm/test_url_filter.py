@@ -24,7 +24,7 @@ def test_hosts_paths_and_precedence(spark):
     ]
     cases = [
         ("http://A.Example.NET/en/X?q=/#f", "a.example.net", "/en/X", "example.net/en/", "allow"),
-        ("http://example.net/en/private", "example.net", "/en/private", "example.net/en/priv", "block"),
+        ("x://example.net/en/privy", "example.net", "/en/privy", "example.net/en/priv", "block"),
         ("http://example.net/en", "example.net", "/en", "net/", "block"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
