@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators import outbox
+from cartlake.operators.activity import ACTIVITY_LOG, empty_log
 from cartlake.operators.changes import apply_changes
 from cartlake.plans import warehouse
 from cartlake.plans.documents import COLLECTIONS, migrate_collection
@@ -104,6 +105,9 @@ def test_clicks(odd_shop, store, run_roughly):
 def assert_synced(store, shop, queue, routes=outbox.ROUTES):
     for route in routes:
         at_once = outbox.synced(COLLECTIONS[route.collection].build(shop), queue, route, RUN_TIME)
+        if route is outbox.CUSTOMERS:
+            # A stored profile always has a log, even one that the queue has just created.
+            at_once = at_once.withColumn(ACTIVITY_LOG, empty_log())
         assert_same_rows(store.read(route.collection).select(*at_once.columns), at_once)
 
 
