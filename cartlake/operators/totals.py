@@ -78,6 +78,13 @@ def balances(postings: DataFrame) -> DataFrame:
     )
 
 
+def with_posted(orders: DataFrame, postings: DataFrame) -> DataFrame:
+    """Orders whose ``total_amount`` is the sum of their postings, or zero without any."""
+    sums = postings.groupBy("order_id").agg(total("amount").alias("amount"))
+    posted = orders.join(sums, "order_id", "left")
+    return posted.withColumn("total_amount", or_zero("amount")).drop("amount")
+
+
 def balance_sheet(update_log: DataFrame) -> DataFrame:
     """The log of order total changes, newest first."""
     return update_log.orderBy(F.desc("update_timestamp"), F.desc("log_id"))

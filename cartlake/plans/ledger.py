@@ -17,15 +17,12 @@ class Ledger:
     """
 
     def __init__(self, store: Store):
-        self._store, self.postings = store, store[POSTINGS]
+        self._store, self._items, self.postings = store, store["shop_order_items"], store[POSTINGS]
 
     def open(self) -> "Ledger":
         """Start from the sums of the stored items, unless that was done for this snapshot."""
-        snapshot = self._store["shop_order_items"].origin()
-        if not snapshot or self.postings.origin() != snapshot:
-            items = self._store.items
-            self._store["shop_orders"].rewrite(lambda o: totals.with_recomputed_totals(o, items))
-            self.postings.replace(totals.opening_postings(items), origin=snapshot)
+        if not self._is_open():
+            self._begin()
         return self
 
     def post(self, postings: DataFrame) -> None:
@@ -37,7 +34,10 @@ class Ledger:
         def add_new(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stack([stored, new.join(stored, totals.POSTING_KEY, "left_anti")])
 
-        self.open().postings.merge(postings.distinct(), "order_id", add_new)
+        if not self._is_open():
+            self._begin(postings.distinct())
+            return
+        self.postings.merge(postings.distinct(), "order_id", add_new)
         touched = totals.balances(self.postings.lookup(postings, "order_id"))
         self._store["shop_orders"].update(touched.select("order_id", "total_amount"), "order_id")
 
@@ -46,3 +46,12 @@ class Ledger:
         sums = totals.balances(self.postings.read()).drop("total_amount")
         orders = self._store.orders.join(sums, "order_id", "left").fillna(0, sums.columns[1:])
         return orders.select("order_id", "previous_total", "total_amount", "quantity_rule_total")
+
+    def _is_open(self) -> bool:
+        return self.postings.exists() and self.postings.origin() == self._items.origin()
+
+    def _begin(self, *first: DataFrame) -> None:
+        """The orders are written first, since only the ledger tells that this was done."""
+        postings = stack([totals.opening_postings(self._items.read()), *first])
+        self._store["shop_orders"].rewrite(lambda orders: totals.with_posted(orders, postings))
+        self.postings.replace(postings, origin=self._items.origin())
