@@ -26,7 +26,7 @@ from cartlake.llm.bwt import sort_suffixes
 from cartlake.llm.frames import Workspace, stage, unused_name, utf8
 
 ANCHOR_LENGTH = 48
-COLLECTION_BYTES = 2**21
+COLLECTION_BYTES = 2**22
 
 _OWNER = ["id", "digest"]
 _PLACE = "id long, digest long, start int, windows int"
@@ -84,11 +84,12 @@ def _repeated_windows(texts: DataFrame, length: int, max_group: int) -> DataFram
         fetched = texts.join(suspects, _OWNER).mapInArrow(
             partial(_fetch, length=length), f"{_PLACE}, anchor long, text binary, copies long"
         )
+        sort_and_read = partial(_lone_windows, length=length, choices=_fewer(choices), uri=work.uri)
         alone = (
             _in_small_groups(fetched, length, choices, max_group, work)
             .repartition("anchor")
             .sortWithinPartitions("anchor")
-            .mapInArrow(partial(_lone_windows, length=length, uri=work.uri), _PLACE)
+            .mapInArrow(sort_and_read, _PLACE)
         )
         # Lone runs lie inside suspect runs, so their bounds together bound the difference.
         runs = suspects.select(*_OWNER, F.inline("excerpts")).drop("anchor").unionByName(alone)
@@ -170,27 +171,29 @@ def _in_small_groups(
         if choices == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, distinct)
         settled.append(distinct.join(crowded, "anchor", "left_anti"))
-        choices = max(1, choices // 5)
+        choices = _fewer(choices)
         excerpts = distinct.join(crowded, "anchor", "left_semi").mapInArrow(
             partial(_cut_again, length=length, choices=choices), excerpts.schema
         )
 
 
+def _fewer(choices: int) -> int:
+    """Fewer places to choose from make an anchor longer, and so more selective."""
+    return max(1, choices // 5)
+
+
 def _lone_windows(
-    batches: Iterable[pa.RecordBatch], length: int, uri: str
+    batches: Iterable[pa.RecordBatch], length: int, choices: int, uri: str
 ) -> Iterator[pa.RecordBatch]:
     """The runs of windows whose suffix shares fewer than ``length`` bytes with every other."""
     for collection in _collections(batches):
         data, offsets = arrays.flat(collection["text"])
-        suffixes = sort_suffixes(data, offsets, length, uri)
-        matches, next_rows = suffixes.longest_matches(), suffixes.next_rows()
-        alone = np.zeros(len(data), bool)
         single = collection["copies"].to_numpy() == 1
-        rows, at, ends = suffixes.whole_strings[single], offsets[:-1][single], offsets[1:][single]
-        while len(rows):
-            alone[at] = matches[rows] < length
-            more = at + length < ends
-            rows, at, ends = next_rows[rows[more]], at[more] + 1, ends[more]
+        alone = np.zeros(len(data), bool)
+        alone[arrays.ranges(offsets[:-1][single], np.diff(offsets)[single] - length + 1)] = True
+        begins, ends = _undecided_parts(data, offsets, single, length, choices)
+        for repeated in _matched_starts(data, begins, ends, length, uri):
+            alone[repeated] = False
         begin, end = np.flatnonzero(np.diff(alone, prepend=False)).reshape(-1, 2).T
         excerpt = np.searchsorted(offsets, begin, "right") - 1
         start = collection["start"].to_numpy()[excerpt] + begin - offsets[excerpt]
@@ -200,6 +203,40 @@ def _lone_windows(
         )
 
 
+def _undecided_parts(
+    data: np.ndarray, offsets: np.ndarray, single: np.ndarray, length: int, choices: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the part of each excerpt begins and ends that is worth sorting, if it has one.
+
+    A pass of the construction costs as much as all its symbols, so the test that found the
+    suspects is repeated with longer anchors. Only excerpts without a copy need a verdict, so
+    windows whose anchor occurs in none of those are left out too.
+    """
+    text, start, windows, anchor, sightings = map(
+        np.concatenate, zip(*anchors.excerpts(data, offsets, length, choices))
+    )
+    group, _ = arrays.codes_of(anchor)
+    needed = ((np.bincount(group, sightings) > 1) & (np.bincount(group, single[text]) > 0))[group]
+    begins, firsts = (offsets[text] + start)[needed], arrays.run_starts(text[needed])
+    return begins[firsts], np.maximum.reduceat(begins + windows[needed] + length - 1, firsts)
+
+
+def _matched_starts(
+    data: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int, uri: str
+) -> Iterator[np.ndarray]:
+    """The positions in these ranges whose suffix shares ``length`` bytes with another."""
+    if not len(begins):
+        return
+    strings = np.concatenate([data[begin:end] for begin, end in zip(begins, ends)])
+    suffixes = sort_suffixes(strings, arrays.offsets_of(ends - begins), length, uri)
+    matches, next_rows = suffixes.longest_matches(), suffixes.next_rows()
+    rows, at = suffixes.whole_strings, begins
+    while len(rows):
+        yield at[matches[rows] >= length]
+        more = at + length < ends
+        rows, at, ends = next_rows[rows[more]], at[more] + 1, ends[more]
+
+
 def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Excerpts that arrive sorted by anchor, in bounded batches that keep each anchor whole."""
     waiting = []
