@@ -6,7 +6,9 @@ every segment value finds all close pairs (Norouzi, Punjani and Fleet, "Fast sea
 space with multi-index hashing", 2012). The matches are verified on all 64 bits.
 
 Equal fingerprints enter the tables once. Table entries travel in blocks of bounded size, and a
-task passes on only enough links to connect what it found, so large groups never become all pairs.
+task passes on only enough links to connect what it found. Where even that would be too many
+comparisons, the fingerprints meet through Hamming balls over all their bits instead, so the work
+for a large group of near copies grows in proportion to its size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,17 +19,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
 from cartlake.llm.components import EDGES, component_roots, stars
 from cartlake.llm.frames import Workspace, stage, unused_name, utf8
+from cartlake.operators.tables import stack
 
 BITS = 64
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**16 - 1
 COMPARISONS_AT_ONCE = 2**19
+MAX_COMPARISONS_IN_JOIN = 2**10
+# Shuffling a row costs about as much as this many comparisons inside a task.
+COMPARISONS_PER_MIDPOINT = 20
 
 
 class Segment(NamedTuple):
@@ -37,10 +43,15 @@ class Segment(NamedTuple):
     width: int
     radius: int
 
-    def ball(self) -> list[int]:
-        """The bit patterns that lead from a value to those within the radius."""
+    def ball(self) -> np.ndarray:
+        """The bit patterns, as longs, that lead from a value to those within the radius."""
         flips = (combinations(range(self.width), size) for size in range(self.radius + 1))
-        return [sum(1 << bit for bit in bits) for group in flips for bits in group]
+        patterns = [sum(1 << bit for bit in bits) for group in flips for bits in group]
+        return np.array(patterns, np.uint64).view(np.int64)
+
+    def ball_size(self) -> int:
+        """How many patterns the ball has."""
+        return sum(comb(self.width, size) for size in range(self.radius + 1))
 
 
 def fingerprint(text_column: str, shingle_words: int = 4) -> Column:
@@ -162,11 +173,8 @@ def _cheapest(n_prints: int, max_distance: int) -> int:
     """The number of segments with the fewest look-ups and chance matches per fingerprint."""
 
     def cost(segments: int) -> float:
-        return sum(
-            comb(width, flips) * (1 + n_prints / 2**width)
-            for _, width, radius in _layout(segments, max_distance)
-            for flips in range(radius + 1)
-        )
+        layout = _layout(segments, max_distance)
+        return sum(part.ball_size() * (1 + n_prints / 2**part.width) for part in layout)
 
     # Shorter segments than those with radius one would put whole clusters into one table entry.
     return min(range(2, max(2, max_distance // 2 + 1) + 1), key=cost)
@@ -175,7 +183,10 @@ def _cheapest(n_prints: int, max_distance: int) -> int:
 def _tables(
     prints: DataFrame, layout: list[Segment], block_size: int, work: Workspace
 ) -> DataFrame:
-    """Per ``segment`` and ``value``, the fingerprints in blocks of about ``block_size`` at most."""
+    """Per ``segment`` and ``value``, the fingerprints in blocks of about ``block_size`` at most.
+
+    ``crowd`` is the number of fingerprints of an entry with several blocks, and else zero.
+    """
     values = [
         F.shiftrightunsigned("fingerprint", shift).bitwiseAND(2**width - 1)
         for shift, width, _ in layout
@@ -184,18 +195,39 @@ def _tables(
     sizes = entries.groupBy("segment", "value").count()
     crowded = work.stage(sizes.where(F.col("count") > block_size))
     blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
+    crowd = F.zeroifnull(F.max("count")).alias("crowd")
     return work.stage(
         entries.join(crowded, ["segment", "value"], "left")
         .groupBy("segment", "value", F.pmod(F.xxhash64("fingerprint"), blocks).alias("block"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.collect_list("fingerprint").alias("members"), crowd)
     )
 
 
 def _links(tables: DataFrame, layout: list[Segment], max_distance: int) -> DataFrame:
-    balls = F.array(*(F.lit(np.array(segment.ball(), np.int64)) for segment in layout))
+    """Edges that connect exactly the fingerprints which chains of close pairs connect."""
+    reach = Segment(0, BITS, (max_distance + 1) // 2)
+    is_dense = F.col("crowd") > COMPARISONS_PER_MIDPOINT * reach.ball_size()
+    dense, sparse = tables.where(is_dense), tables.where(~is_dense)
+    if dense.isEmpty():
+        return _matches(tables, tables, layout, max_distance)
+    crowd = dense.select(F.explode("members").alias("node")).distinct()
+    return stack(
+        [
+            _matches(sparse, tables, layout, max_distance),
+            _matches(dense, sparse, layout, max_distance),
+            _meetings(crowd, reach, max_distance),
+        ]
+    )
+
+
+def _matches(
+    asking: DataFrame, tables: DataFrame, layout: list[Segment], max_distance: int
+) -> DataFrame:
+    """Look up the ball around each asking block's value, and verify the complete distances."""
+    balls = F.array(*(F.lit(segment.ball()) for segment in layout))
     flipped = F.col("value").bitwiseXOR(F.col("flips"))
     probes = (
-        tables.withColumn("flips", F.explode(balls[F.col("segment")]))
+        asking.withColumn("flips", F.explode(balls[F.col("segment")]))
         .where(flipped <= F.col("value"))
         .select("segment", flipped, "flips", "block", "members")
         .toDF("segment", "value", "flips", "own_block", "askers")
@@ -209,14 +241,30 @@ def _links(tables: DataFrame, layout: list[Segment], max_distance: int) -> DataF
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return stars(pairs for batch in batches for pairs in _close_pairs(batch, max_distance))
 
+    # Chance matches of small blocks end in the join. Large blocks are dealt out to be compared.
+    is_large = F.size("askers").cast("long") * F.size("members") > MAX_COMPARISONS_IN_JOIN
     return (
         probes.join(tables, ["segment", "value"])
-        .where(F.expr("flips != 0 OR own_block <= block") & F.exists("askers", finds_match))
+        .where("flips != 0 OR own_block <= block")
+        .where(is_large | F.exists("askers", finds_match))
         .select("askers", "members")
+        .repartition("askers", "members")
         .mapInArrow(verify, EDGES)
     )
 
 
+def _meetings(crowd: DataFrame, reach: Segment, max_distance: int) -> DataFrame:
+    """Link the nodes that are close, without comparing any two.
+
+    Two are close exactly if some midpoint lies within half the distance of one, rounded down, and
+    within the rest of the other. No more nodes than a ball holds can meet at one midpoint.
+    """
+    at_midpoint = Window.partitionBy(F.col("node").bitwiseXOR(F.col("flips")))
+    hub = F.min(F.when(F.bit_count("flips") <= max_distance // 2, F.col("node"))).over(at_midpoint)
+    reached = crowd.withColumn("flips", F.explode(F.lit(reach.ball())))
+    return reached.select("node", hub.alias("parent")).where("node != parent").distinct()
+
+
 def _close_pairs(blocks: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
     n_askers, n_members = (column.value_lengths().to_numpy() for column in blocks.columns)
     for some in arrays.portions(n_askers.astype(np.int64) * n_members, COMPARISONS_AT_ONCE):

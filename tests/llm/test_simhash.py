@@ -46,8 +46,14 @@ def test_fingerprints_and_components(spark):
     assert found[-2].component_id == len(ODD_TEXTS)
 
 
-@pytest.mark.parametrize("max_distance, segments", [(4, 2), (4, 3), (0, None), (7, None)])
-def test_every_link_is_found_in_chains_and_crowds(spark, max_distance, segments):
+@pytest.mark.parametrize(
+    "max_distance, segments, dense",
+    [(4, 2, False), (4, 3, False), (4, 3, True), (3, 2, True), (0, None, False), (7, None, False)],
+)
+def test_every_link_is_found(spark, monkeypatch, max_distance, segments, dense):
+    monkeypatch.setattr(simhash, "MAX_COMPARISONS_IN_JOIN", 20)
+    if dense:
+        monkeypatch.setattr(simhash, "COMPARISONS_PER_MIDPOINT", 0)
     draw = random.Random(max_distance)
 
     def flipped(value: int, n_bits: int) -> int:
@@ -55,7 +61,7 @@ def test_every_link_is_found_in_chains_and_crowds(spark, max_distance, segments)
 
     prints = [draw.getrandbits(64) for _ in range(150)]
     prints += [flipped(value, max_distance + n % 2) for n, value in enumerate(prints)]
-    prints += [flipped(prints[0], draw.randint(0, 4)) for _ in range(150)]
+    prints += [flipped(prints[0], draw.randint(0, 7)) for _ in range(400)]
     for _ in range(60):
         prints.append(flipped(prints[-1], max_distance))
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
