@@ -52,42 +52,55 @@ class PieceTrie:
         self.piece_at = np.full(len(states), -1, np.int32)
         self.piece_at[[states[piece] for piece in pieces]] = np.arange(len(pieces))
 
+    def matches(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, end and number of every piece in bytes that a closing space follows."""
+        starts = np.arange(len(data) - 1, dtype=np.int32)
+        states, length, found = np.zeros(len(starts), np.int32), 0, []
+        while len(starts):
+            states = self.following[states * 256 + data[starts + length]].astype(np.int32)
+            starts, states, length = starts[states > 0], states[states > 0], length + 1
+            pieces = self.piece_at[states]
+            matched = starts[pieces >= 0]
+            found.append((matched, matched + length, pieces[pieces >= 0]))
+        return tuple(map(np.concatenate, zip(*found)))
+
 
 class Lattice:
-    """The segmentations of one or more words, each with a space put before it."""
+    """The segmentations of one or more words, each with a space put before it.
+
+    All paths pass through a place that no piece spans, so the lattice is cut there into stretches
+    that are summed side by side. A long text without spaces then takes as few steps as a word.
+    """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
         data, offsets = arrays.flat(words)
-        # Two spaces between words: one ends all matches and is the last node, one starts a word.
-        data = np.insert(data, np.repeat(offsets, 2)[1:-1], 0x20)
-        bounds = offsets + 2 * np.arange(len(offsets))
+        data = np.insert(data, offsets, 0x20)
+        sources, targets, pieces = trie.matches(data)
+
+        reach = np.zeros(len(data), np.int32)
+        np.maximum.at(reach, sources + 1, targets)
+        is_cut = np.maximum.accumulate(reach) == np.arange(len(data))
+        cuts, stretch = np.flatnonzero(is_cut), (np.cumsum(is_cut, dtype=np.int32) - 1)[sources]
+        self._word_bounds = np.searchsorted(cuts, offsets + np.arange(len(offsets)))
+        # Every stretch has a last node of its own, which shifts the numbers of all later ones.
+        bounds = cuts + np.arange(len(cuts))
         self._firsts, self._lasts, self._sizes = bounds[:-1], bounds[1:] - 1, np.diff(bounds)
 
-        starts = np.delete(np.arange(len(data), dtype=np.int32), self._lasts)
-        states, length, edges = np.zeros(len(starts), np.int32), 0, []
-        while len(starts):
-            states = trie.following[states * 256 + data[starts + length]].astype(np.int32)
-            starts, states, length = starts[states > 0], states[states > 0], length + 1
-            pieces = trie.piece_at[states]
-            matched = starts[pieces >= 0]
-            edges.append((matched, matched + length, pieces[pieces >= 0]))
-        sources, targets, pieces = map(np.concatenate, zip(*edges))
-
-        depth = np.arange(len(data)) - np.repeat(self._firsts, self._sizes)
-        depth = depth.astype(np.min_scalar_type(depth.max()))[sources]
+        depth = (sources - cuts[stretch]).astype(np.min_scalar_type(self._sizes.max()))
         order = np.argsort(depth, kind="stable")
-        self._sources, self._targets, self._pieces = sources[order], targets[order], pieces[order]
-        self._layers = arrays.offsets_of(np.bincount(depth)).tolist()
+        self._sources, self._targets = (sources + stretch)[order], (targets + stretch)[order]
+        self._pieces, self._layers = pieces[order], arrays.offsets_of(np.bincount(depth)).tolist()
 
     def log_likelihoods(self, log_scores: np.ndarray) -> np.ndarray:
         """Per word, the natural logarithm of the summed probabilities of its segmentations."""
-        return self._forward(log_scores[self._pieces])[self._lasts]
+        return arrays.sums(self._forward(log_scores[self._pieces])[self._lasts], self._word_bounds)
 
     def expected_counts(self, log_scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """Per piece, how often it occurs if each word is segmented at random by probability."""
         weights = log_scores[self._pieces]
         before, after = self._forward(weights), self._backward(weights)
-        before += np.repeat(np.log(word_counts) - before[self._lasts], self._sizes)
+        log_counts = np.repeat(np.log(word_counts), np.diff(self._word_bounds))
+        before += np.repeat(log_counts - before[self._lasts], self._sizes)
         uses = np.exp(before[self._sources] + weights + after[self._targets])
         return np.bincount(self._pieces, uses, len(log_scores))
 

@@ -72,7 +72,7 @@ def test_the_model_is_a_distribution_over_the_vocabulary_as_given(model):
 
 @pytest.mark.parametrize("common_words", [0, 50, 10**6])
 def test_scores_whichever_words_are_broadcast(spark, model, common_words):
-    texts = [*ODD_TEXTS, TRAINING[0], prose(100, 3000)]
+    texts = [*ODD_TEXTS, TRAINING[0], prose(100, 3000), prose(102, 900).replace(" ", "")]
     docs = with_clashes(documents(spark, texts), "score", "word", "count", "row")
     found = likelihood.score(docs, model, common_words=common_words).orderBy("doc_id").collect()
     counts = Counter(token for text in TRAINING for token in tokens_of(text))
