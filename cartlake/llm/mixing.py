@@ -61,8 +61,8 @@ def mix(
 
     ``targets`` names the columns to balance. In expectation, the sample has ``keep_share`` of all
     tokens and the target share of each value. No document is drawn twice, so a value that is short
-    of tokens gives what it has. If the targets cannot all be met, a warning is logged and the
-    first dimension prevails. Listed values without any tokens are disregarded.
+    of tokens gives what it has, and the others make up for it in proportion. If the dimensions
+    contradict each other, a warning is logged and the first one prevails.
 
     Null is a value like any other, and null or negative token counts are zero. The draw depends on
     the seed and the id alone, so repeated rows share their fate. An empty table stays empty.
@@ -74,14 +74,14 @@ def mix(
     with Workspace(docs.sparkSession, "mixing") as work:
         cells = work.stage(docs.groupBy(values.alias("cell")).agg(F.sum(tokens).alias("tokens")))
         n_cells, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
-        cells = _with_goals(cells, list(targets.values()), keep_share * total)
+        cells = _with_goals(cells, list(targets.values()), keep_share * total, work)
         if n_cells <= raking.max_local_cells:
             fitted, gap = _rake_locally(work.stage(cells), len(targets), raking)
         else:
             fitted, gap = _rake_in_spark(cells, len(targets), raking, work)
         probabilities = stage(fitted.select("cell", F.least("weight", F.lit(1.0)).alias("chance")))
     if gap > raking.tolerance:
-        log.warning("The mixture misses one of its targets by %.2g%%.", 100 * gap)
+        log.warning("The mixture misses one of its targets by %.3g%%.", 100 * gap)
 
     cell, chance = unused_name(docs, "_cell"), unused_name(docs, "_chance")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), id_column), 11) / 2**53
@@ -125,21 +125,43 @@ def with_tokens_and_topic(docs: DataFrame, n_topics: int, text_column: str = "te
     return described.withColumns(columns).drop(found)
 
 
-def _with_goals(cells: DataFrame, targets: list[Target], budget: float) -> DataFrame:
-    """Add, per dimension, a number for the cell's value and the tokens which that should have."""
+def _with_goals(
+    cells: DataFrame, targets: list[Target], budget: float, work: Workspace
+) -> DataFrame:
+    """Add, per dimension, a ``key`` for the cell's value, its ``goal`` and its ``supply``."""
+    entries = cells.select("tokens", F.posexplode("cell").alias("axis", "value"))
+    margins = entries.groupBy("axis", "value").agg(F.sum("tokens").alias("supply"))
+    weight = F.when(F.col("supply") > 0, F.array(*map(_weight, targets))[F.col("axis")])
+    margins = work.stage(margins.withColumn("weight", weight.otherwise(0.0)))
+    goal = F.lit(_scales(margins, len(targets), budget))[F.col("axis")] * F.col("weight")
+
     numbered = cells.withColumn("number", F.xxhash64(F.to_json("cell")))
-    for axis, target in enumerate(targets):
+    for axis in range(len(targets)):
         # A one-element array, because null does not equal null in a join but [null] does.
-        value = F.slice("cell", axis + 1, 1)
-        margin = cells.groupBy(value.alias("value")).agg(F.sum("tokens").alias("supply"))
-        weight = F.when(F.col("supply") > 0, _weight(target)).otherwise(0.0)
-        goal = weight * budget / (margin.agg(F.sum(weight)).first()[0] or 1)
-        goals = margin.select("value", F.xxhash64("value"), goal)
-        goals = goals.toDF("value", f"key{axis}", f"goal{axis}")
-        numbered = numbered.join(goals, value == F.col("value")).drop("value")
+        goals = margins.where(F.col("axis") == axis)
+        goals = goals.select(F.array("value"), F.xxhash64("value"), goal, "supply")
+        goals = goals.toDF("value", f"key{axis}", f"goal{axis}", f"supply{axis}")
+        numbered = numbered.join(goals, F.slice("cell", axis + 1, 1) == F.col("value"))
+        numbered = numbered.drop("value")
     return numbered
 
 
+def _scales(margins: DataFrame, n_axes: int, budget: float) -> list[float]:
+    """Per dimension, the tokens per unit of weight at which its values fill the budget.
+
+    What a value lacks is shared among the others, which may leave further values short.
+    """
+    scales, n_short = [0.0] * n_axes, None
+    while True:
+        short = F.lit(scales)[F.col("axis")] * F.col("weight") >= F.col("supply")
+        given, asked = F.when(short, F.col("supply")), F.when(~short, F.col("weight"))
+        sums = margins.groupBy("axis").agg(F.sum(given), F.sum(asked), F.count_if(short)).collect()
+        if n_short == (n_short := sum(row[3] for row in sums)):
+            return scales
+        for axis, tokens, weights, _ in sums:
+            scales[axis] = (budget - (tokens or 0)) / weights if weights else scales[axis]
+
+
 def _weight(target: Target) -> Column:
     if isinstance(target, Tempered):
         return F.pow("supply", target.exponent)
@@ -147,8 +169,8 @@ def _weight(target: Target) -> Column:
         raise ValueError("Target weights must not be negative.")
     named = {str(value): float(weight) for value, weight in target.items() if value is not None}
     table = F.create_map(*(F.lit(part) for entry in named.items() for part in entry))
-    listed = F.try_element_at(table.cast("map<string, double>"), F.col("value")[0])
-    return F.when(F.col("value")[0].isNull(), target.get(None, 0.0)).otherwise(F.zeroifnull(listed))
+    listed = F.try_element_at(table.cast("map<string, double>"), F.col("value"))
+    return F.when(F.isnull("value"), target.get(None, 0.0)).otherwise(F.zeroifnull(listed))
 
 
 def _rake_locally(cells: DataFrame, n_axes: int, raking: Raking) -> tuple[DataFrame, float]:
@@ -163,7 +185,8 @@ def _rake_locally(cells: DataFrame, n_axes: int, raking: Raking) -> tuple[DataFr
             goals = table[f"goal{axis}"].to_numpy()
             factors = np.divide(goals, drawn, out=np.zeros(len(table)), where=drawn > 0)
             weights = np.minimum(weights * factors, MAX_WEIGHT)
-            gap = np.abs(drawn[goals > 0] / goals[goals > 0] - 1).max(initial=gap)
+            due = np.minimum(goals, table[f"supply{axis}"].to_numpy())
+            gap = np.abs(drawn[due > 0] / due[due > 0] - 1).max(initial=gap)
         if gap <= raking.tolerance:
             break
     fitted = pa.table({"number": table["number"], "weight": weights})
@@ -181,9 +204,10 @@ def _rake_in_spark(
         for axis in reversed(range(n_axes)):
             margin = work.stage(cells.groupBy(f"key{axis}").agg(drawn))
             factor = F.zeroifnull(F.try_divide(f"goal{axis}", "drawn"))
+            due = F.least(f"goal{axis}", f"supply{axis}")
             changes = {
                 "weight": F.least(F.col("weight") * factor, F.lit(MAX_WEIGHT)),
-                "gap": F.greatest("gap", F.abs(F.try_divide("drawn", f"goal{axis}") - 1)),
+                "gap": F.greatest("gap", F.abs(F.try_divide("drawn", due) - 1)),
             }
             cells = work.stage(cells.join(margin, f"key{axis}").withColumns(changes).drop("drawn"))
         gap = cells.agg(F.max("gap")).first()[0]

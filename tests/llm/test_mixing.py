@@ -68,9 +68,16 @@ def test_a_short_source_gives_all_it_has_and_odd_rows_are_returned(spark, caplog
     docs = with_clashes(spark.createDataFrame(values, SCHEMA), "_cell", "_chance", "selected")
     mixed = mix(docs, {"source": Tempered(0)}, 0.5)
     chances = dict(rows(mixed, "source", "probability"))
-    assert chances == pytest.approx({"big": 250 / 990, "small": 1, "void": 0})
+    assert chances == pytest.approx({"big": 490 / 990, "small": 1, "void": 0})
     assert rows(mixed.where("doc_id = 2"), "selected", "_cell") == [(True, "mine")] * 2
     assert mixed.count() == 5
+    assert not caplog.text
+
+
+def test_of_contradicting_targets_the_first_prevails(spark, caplog):
+    docs = spark.createDataFrame([(1, "a", "x", 100), (2, "b", "y", 100)], SCHEMA)
+    mixed = mix(docs, {"source": {"a": 3, "b": 1}, "lang": Tempered(0)}, 0.5)
+    assert dict(rows(mixed, "source", "probability")) == pytest.approx({"a": 0.75, "b": 0.25})
     assert "misses one of its targets" in caplog.text
 
 
