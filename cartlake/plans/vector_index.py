@@ -36,6 +36,7 @@ BUCKET_NUMBERS = 16_000_000
 # minimum, because search phrases lie farther from the items than items do from each other.
 TARGET_RECALL = 0.99
 MIN_PROBES = 4
+TEST_VECTORS = 200
 TEST_NEIGHBOURS = 10
 
 
@@ -45,15 +46,20 @@ class VectorIndex:
     def __init__(self, store: Store):
         self.store = store
 
-    def build_for_products(self, products: DataFrame, dimension: int = DIMENSION) -> "VectorIndex":
-        """Index the usable product vectors."""
+    def build_for_products(
+        self, products: DataFrame, dimension: int = DIMENSION, test_vectors: int = TEST_VECTORS
+    ) -> "VectorIndex":
+        """Index the usable product vectors; see ``build``."""
         items = as_items(products, "product_id", "product_embedding", dimension)
-        return self.build(items, dimension, unusable=_unusable(products, "product", dimension))
+        unusable = _unusable(products, "product", dimension)
+        return self.build(items, dimension, 1, unusable, test_vectors)
 
-    def build_for_reviews(self, reviews: DataFrame, dimension: int = DIMENSION) -> "VectorIndex":
-        """Index the usable review vectors, labelled with their rating."""
-        items = review_items(reviews, dimension)
-        return self.build(items, dimension, RATING_CELLS, _unusable(reviews, "review", dimension))
+    def build_for_reviews(
+        self, reviews: DataFrame, dimension: int = DIMENSION, test_vectors: int = TEST_VECTORS
+    ) -> "VectorIndex":
+        """Index the usable review vectors, labelled with their rating; see ``build``."""
+        items, unusable = review_items(reviews, dimension), _unusable(reviews, "review", dimension)
+        return self.build(items, dimension, RATING_CELLS, unusable, test_vectors)
 
     def build(
         self,
@@ -61,7 +67,7 @@ class VectorIndex:
         dimension: int,
         labels: int = 1,
         unusable: int = 0,
-        test_vectors: int = 200,
+        test_vectors: int = TEST_VECTORS,
     ) -> "VectorIndex":
         """Replace the index. An item's ``cell``, below ``labels``, is its label.
 

@@ -51,6 +51,11 @@ class ProfileTable(Table):
         known = activity.nested_events(self.chunks.read().where(F.col("last_event_id") >= earliest))
         self.chunks.append(activity.chunks_of(events.join(known, "event_id", "left_anti")))
 
+    def _write(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+        if ACTIVITY_LOG in rows.columns:
+            raise ValueError(f"Add to {ACTIVITY_LOG} with push; it cannot be set like a field.")
+        return super()._write(rows, partition_by)
+
     def _has_chunks(self) -> bool:
         """Chunks from before the profiles were last replaced no longer count."""
         return self.chunks.origin() == self.origin()

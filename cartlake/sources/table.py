@@ -228,9 +228,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, for the deployment's retention rules to expire."""
-        used = {folder.split("/")[1] for folder in self._version().folders}
-        names = self._files.list_names(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        version, unused = self._version(), []
+        used = {tuple(folder.split("/")[1:3]) for folder in version.folders}
+        writes = {write for write, *_ in used}
+        for write in self._files.list_names(f"{self.path}/data"):
+            folder = f"{self.path}/data/{write}"
+            if write not in writes:
+                unused.append(folder)
+            elif version.buckets > 1:
+                buckets = (name for name in self._files.list_names(folder) if _BUCKET in name)
+                unused += [f"{folder}/{name}" for name in buckets if (write, name) not in used]
+        return unused
 
     def _commit(
         self, number: int, version: _Version, rows: DataFrame, replaced: Iterable[str] = ()

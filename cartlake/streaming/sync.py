@@ -67,7 +67,7 @@ def drain_captured(
     _applier(routes, store, run_time)(waiting)
 
     def mark(route: Route) -> None:
-        ended = outbox.outcomes(store.read(route.queue), [route])
+        ended = outbox.outcomes(waiting.where(F.col("entity") == route.entity.name), [route])
         statuses = ended.select("queue_id", F.col("outcome").alias("sync_status"))
         store[route.queue].update(statuses, "queue_id")
 

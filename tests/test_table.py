@@ -138,6 +138,7 @@ def test_a_small_change_rewrites_and_reads_one_bucket(spark, store, frame):
     before, change = set(table.folders()), frame("id bigint, a int", (7, 1))
     table.upsert(change, "id")
     assert len(before) == 8 and len(before & set(table.folders())) == 7
+    assert set(table.unused_folders()) == before - set(table.folders())
     assert sorted(plain_rows(table, "id", "a")) == [(n, int(n == 7)) for n in range(1000)]
     assert "Join" not in plan_of(table.read())
     found = table.lookup(change, "id")
