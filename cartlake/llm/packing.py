@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartlake.llm import arrays
 from cartlake.llm.frames import stage
-from cartlake.llm.tokens import BatchTokenizer
+from cartlake.llm.tokens import BatchTokenizer, shared_tokenizer
 
 PARTITIONS_PER_MERGE = 16
 TEXT_BYTES_AT_ONCE = 2**22
@@ -92,14 +92,13 @@ def pack(
     """
     if sequence_length < 1 or open_windows < 1:
         raise ValueError("sequence_length and open_windows must be positive.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, tokenizer = OpenWindows(sequence_length, open_windows), None
+        windows = OpenWindows(sequence_length, open_windows)
         numbers = _sequence_ids(2 * TaskContext.get().partitionId())
         for batch in arrays.small_batches(batches, "text", TEXT_BYTES_AT_ONCE):
-            tokenizer = tokenizer or BatchTokenizer(definition.value)
-            pieces = _pieces(batch, tokenizer, end_id, sequence_length)
+            pieces = _pieces(batch, tokenizer(), end_id, sequence_length)
             yield _rows((full for piece in pieces for full in windows.place(piece)), numbers)
         yield _rows(windows.leftovers(), iter(()))
 

@@ -3,17 +3,19 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cartlake.llm import arrays
 
 MAX_REMEMBERED_WORDS = 2**19
-WORDS_PER_CALL = 2**10
+WORDS_PER_CALL = 2**9
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -55,12 +57,15 @@ class BatchTokenizer:
         self._words = self._words[:MAX_REMEMBERED_WORDS]
         self._bounds = self._bounds[: len(self._words) + 1]
         entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        spelled = new.cast(pa.string()).to_pylist()
-        calls = range(0, len(new), WORDS_PER_CALL)
-        encoded = [self._encode(spelled[at : at + WORDS_PER_CALL]) for at in calls]
-        ids = np.concatenate([self._ids[:0], *encoded])
+        missing = np.flatnonzero(entries < 0)
+        # A space before a letter is always a cut, so such words can be encoded as running text.
+        joinable = np.asarray(pc.match_substring_regex(words.take(missing), "^ [A-Za-z]"))
+        missing = np.concatenate([missing[joinable], missing[~joinable]])
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        new, n_joinable = words.take(missing), np.count_nonzero(joinable)
+        calls = [arrays.flat(some)[0].tobytes().decode() for some in _calls(new[:n_joinable])]
+        calls += [some.cast(pa.string()).to_pylist() for some in _calls(new[n_joinable:])]
+        ids = np.concatenate([self._ids[:0], *map(self._encode, calls)])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), arrays.flat(new)[1][1:], "right")
         self._words = pa.concat_arrays([self._words, new])
         self._ids = np.concatenate([self._ids[: self._bounds[-1]], ids])
@@ -68,12 +73,32 @@ class BatchTokenizer:
         return entries
 
     def _encode(self, text: str | list[str]) -> np.ndarray:
-        encoding = self._tokenizer.encode(
-            text, is_pretokenized=isinstance(text, list), add_special_tokens=False
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
         )
         return np.array(encoding.ids, np.uint32)
 
 
+def shared_tokenizer(spark: SparkSession, file: str | Path) -> Callable[[], BatchTokenizer]:
+    """A function that gives a task the tokenizer of its Python worker.
+
+    A worker keeps its copy of a broadcast from one task to the next. A tokenizer that is put
+    there is loaded once, and goes on remembering the words that it has encoded.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(file).read_text("utf-8")})
+
+    def tokenizer() -> BatchTokenizer:
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"])
+        return shared.value["tokenizer"]
+
+    return tokenizer
+
+
+def _calls(words: pa.Array) -> list[pa.Array]:
+    return [words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL)]
+
+
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places that no token spans, whatever the characters beyond ASCII around them are."""
     visible = (data > 0x20) & (data < 0x7F)
