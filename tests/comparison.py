@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartlake.schemas import TABLES
 from cartlake.sources.shop import Inputs
 
 
@@ -31,10 +30,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
