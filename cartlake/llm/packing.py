@@ -24,7 +24,7 @@ from cartlake.llm import arrays
 from cartlake.llm.frames import stage
 from cartlake.llm.tokens import BatchTokenizer, shared_tokenizer
 
-PARTITIONS_PER_MERGE = 16
+PARTITIONS_PER_MERGE = 4
 TEXT_BYTES_AT_ONCE = 2**22
 ID_TYPE = np.dtype("<u4")
 
