@@ -38,7 +38,7 @@ def remove_repeats(
     min_length: int = 200,
     *,
     whole_characters: bool = False,
-    max_group: int = 2048,
+    max_group: int = 512,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
