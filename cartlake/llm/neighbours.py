@@ -20,10 +20,12 @@ from cartlake.llm.frames import Workspace, stage
 from cartlake.llm.routing import Router, balanced_parts, fit_router
 
 GRAPH_DEGREE = 10
+MIN_SAMPLE = 10_000
 MIN_SAMPLE_PER_PARTITION = 32
 SCORES_AT_ONCE = 2**21
 LISTS_PER_MERGE = 256
 
+_ROWS = "id long, vector array<double>, partition int"
 _HITS = "query_id long, hits array<struct<cost: double, id: long>>"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -48,7 +50,7 @@ def build_index(
     k: int = 20,
     *,
     target_recall: float = 0.95,
-    sample_size: int = 10_000,
+    max_sample: int = 150_000,
     test_queries: int = 500,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -56,9 +58,10 @@ def build_index(
 ) -> LearnedIndex:
     """Index every usable vector, for searches that find ``target_recall`` of the ``k`` nearest.
 
-    Partitions are learned from at most ``sample_size`` vectors. There are about half the square
-    root of the row count, but no more than one per 32 sampled vectors, so large tables want a
-    larger sample. Recall is measured with at most ``test_queries`` vectors against all rows.
+    There are about half the square root of the row count in partitions. They are learned from a
+    sample of 32 vectors each, or 10,000 if that is more, but never more than ``max_sample``, whose
+    default suffices for 4,096 partitions. Recall is measured with at most ``test_queries`` vectors
+    against all rows.
 
     A row takes no part if its id is null, or if its vector is null, zero, not finite throughout or
     not of the most common length. Of rows that share an id, the smallest vector counts. Other
@@ -70,18 +73,21 @@ def build_index(
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         if not n_rows:
-            rows = spark.createDataFrame([], "id long, vector array<double>, partition int")
+            rows = spark.createDataFrame([], _ROWS)
             return LearnedIndex(rows, Router(np.zeros((0, 1)), np.zeros(1)), np.zeros(1, int))
         usable = usable.where(F.size("vector") == dimension)
-        sample = np.unique(_matrix(_sample(usable, n_rows, sample_size, seed)["vector"]), axis=0)
-        n_parts = max(1, min(math.sqrt(n_rows) / 2, len(sample) / MIN_SAMPLE_PER_PARTITION))
+        wanted_parts = math.sqrt(n_rows) / 2
+        size = min(max_sample, max(MIN_SAMPLE, math.ceil(wanted_parts * MIN_SAMPLE_PER_PARTITION)))
+        sample = np.unique(_matrix(_sample(usable, n_rows, size, seed)["vector"]), axis=0)
+        n_parts = max(1, min(wanted_parts, len(sample) / MIN_SAMPLE_PER_PARTITION))
         graph = _neighbour_graph(spark, sample)
         parts = balanced_parts(graph, int(math.log2(n_parts)), seed)
         router = fit_router(sample, graph, parts, seed)
 
         @F.arrow_udf("int")
         def best_partition(column: pa.Array) -> pa.Array:
-            return pa.array(router.logits(_matrix(column)).argmax(axis=1), pa.int32())
+            best = [router.logits(some).argmax(axis=1) for some in _routable(column, router)]
+            return pa.array(np.concatenate(best), pa.int32())
 
         rows = stage(usable.withColumn("partition", best_partition("vector")))
     index = LearnedIndex(rows, router, _per_partition(rows, len(router.bias)))
@@ -108,14 +114,17 @@ def search(
     if not sizes.any():
         return queries.sparkSession.createDataFrame([], _RESULT)
 
-    @F.arrow_udf("array<int>")
-    def route(column: pa.Array) -> pa.Array:
-        ranking = router.ranking(_matrix(column))
+    def opened_by(vectors: np.ndarray) -> pa.Array:
+        ranking = router.ranking(vectors)
         rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
         opened = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[ranking] > 0)
         offsets = arrays.offsets_of(opened.sum(axis=1))
         return pa.ListArray.from_arrays(offsets, ranking[opened].astype(np.int32))
 
+    @F.arrow_udf("array<int>")
+    def route(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(opened_by, _routable(column, router))))
+
     def search_tile(askers: pa.Table, members: pa.Table) -> pa.Table:
         return pa.table(_best_hits(askers, members, k))
 
@@ -133,6 +142,30 @@ def search(
     return _ranked(found, k, int(np.ceil(sizes / tile_rows).sum()))
 
 
+def write_index(index: LearnedIndex, path: str) -> None:
+    """Store an index at a new path, with a folder per partition. Its router is written last."""
+    index.rows.hint("rebalance", "partition").write.partitionBy("partition").parquet(f"{path}/rows")
+    columns = {
+        "partition": np.arange(len(index.sizes)),
+        "weights": pa.array(list(index.router.weights.T), pa.list_(pa.float64())),
+        "bias": index.router.bias,
+        "size": index.sizes,
+    }
+    measured = {"probes": F.lit(index.probes), "recall": F.lit(index.recall)}
+    router = index.rows.sparkSession.createDataFrame(pa.table(columns)).withColumns(measured)
+    router.coalesce(1).write.parquet(f"{path}/router")
+
+
+def read_index(spark: SparkSession, path: str) -> LearnedIndex:
+    """A stored index. A search of it reads only the folders of the partitions that it opens."""
+    stored = spark.read.parquet(f"{path}/router").toArrow().sort_by("partition")
+    router = Router(_matrix(stored["weights"]).T, stored["bias"].to_numpy())
+    sizes = stored["size"].to_numpy()
+    rows = spark.read.parquet(f"{path}/rows") if sizes.any() else spark.createDataFrame([], _ROWS)
+    probes, recall = (stored[name][0].as_py() for name in ("probes", "recall"))
+    return LearnedIndex(rows, router, sizes, probes, recall)
+
+
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     is_float = dict(vectors.dtypes)[vector_column] == "array<float>"
     vector = F.col(vector_column).cast("array<float>" if is_float else "array<double>")
@@ -221,6 +254,12 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), len(values) // max(1, len(column)))
 
 
+def _routable(column: pa.Array, router: Router) -> Iterator[np.ndarray]:
+    """The vectors, so few at a time that their scores for all partitions fit in memory."""
+    for some in arrays.portions(np.full(len(column), len(router.bias)), SCORES_AT_ONCE):
+        yield _matrix(column[some])
+
+
 def _best_hits(askers: pa.Table, members: pa.Table, k: int) -> pa.RecordBatch:
     """A row per query with its best hits among the members, as negated scores and ids."""
     query_ids, ids = askers["id"].to_numpy(), members["id"].to_numpy()

@@ -2,18 +2,19 @@
 
 After Dong, Indyk, Razenshteyn and Wagner, "Learning space partitions for nearest neighbor search"
 (2020): cut the graph into equal parts with few edges between them, then train a classifier to
-extend that cut to the whole space.
+extend that cut to the whole space. No step holds a number for every pair of a node and a part.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from cartlake.llm.arrays import places_in_runs
+from cartlake.llm.arrays import places_in_runs, run_starts
 
 SMOOTHING_STEPS = 30
 SWAP_STEPS = 20
-TRAINING_STEPS = 400
+MIN_TRAINING_STEPS = 400
+MIN_EPOCHS = 20
 TRAINING_BATCH = 512
 LEARNING_RATE = 0.05
 
@@ -57,24 +58,25 @@ def fit_router(vectors: np.ndarray, neighbours: np.ndarray, parts: np.ndarray, s
     """Learn to predict how a vector and its neighbours are spread over the parts."""
     random, n_parts = np.random.default_rng(seed), parts.max() + 1
     labels = np.column_stack([parts, parts[neighbours]])
-    targets = np.zeros((len(parts), n_parts), np.float32)
-    np.add.at(targets, (np.arange(len(parts))[:, None], labels), 1 / labels.shape[1])
+    n_steps = max(MIN_TRAINING_STEPS, MIN_EPOCHS * len(parts) // TRAINING_BATCH)
 
     directions = _directions(vectors)
     centre = directions.mean(axis=0)
     spread = max((directions - centre).std(), 1e-6)
     inputs = np.column_stack([(directions - centre) / spread, np.ones(len(parts))])
     weights, momentum, energy = np.zeros((3, inputs.shape[1], n_parts))
-    for step in range(1, TRAINING_STEPS + 1):
+    for step in range(1, n_steps + 1):
         some = random.integers(len(parts), size=TRAINING_BATCH)
         logits = inputs[some] @ weights
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        gradient = inputs[some].T @ (odds / odds.sum(axis=1, keepdims=True) - targets[some])
+        errors = odds / odds.sum(axis=1, keepdims=True)
+        np.subtract.at(errors, (np.arange(len(some))[:, None], labels[some]), 1 / labels.shape[1])
+        gradient = inputs[some].T @ errors
         # Adam, with a rate that falls to zero.
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         move = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
-        weights -= LEARNING_RATE * (1 - step / TRAINING_STEPS) * move
+        weights -= LEARNING_RATE * (1 - step / n_steps) * move
     return Router(weights[:-1] / spread, weights[-1] - centre @ weights[:-1] / spread)
 
 
@@ -106,17 +108,28 @@ def _swap(
     random: np.random.Generator,
 ) -> np.ndarray:
     """Move equally many nodes each way between two parts, those that gain most first."""
-    nodes = np.arange(len(parts))
-    links = np.bincount(tails * n_parts + parts[heads], minlength=len(parts) * n_parts)
-    links = links.reshape(-1, n_parts)
-    wanted = links.argmax(axis=1)
-    gains = links[nodes, wanted] - links[nodes, parts]
+    wanted, gains = _best_moves(parts, n_parts, tails, heads)
     # If all moved at once, neighbours would keep passing each other.
     movers = np.flatnonzero((gains > 0) & (random.random(len(parts)) < 0.7))
     movers = movers[np.lexsort((-gains[movers], wanted[movers], parts[movers]))]
     routes = parts[movers] * n_parts + wanted[movers]
-    oncoming = np.bincount(routes, minlength=n_parts**2)[wanted[movers] * n_parts + parts[movers]]
+    ways_back = wanted[movers] * n_parts + parts[movers]
+    oncoming = np.searchsorted(routes, ways_back, "right") - np.searchsorted(routes, ways_back)
     movers = movers[places_in_runs(routes) < oncoming]
     moved = parts.copy()
     moved[movers] = wanted[movers]
     return moved
+
+
+def _best_moves(
+    parts: np.ndarray, n_parts: int, tails: np.ndarray, heads: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the first part with most of its neighbours, and the cut edges that a move saves."""
+    pairs, links = np.unique(tails * n_parts + parts[heads], return_counts=True)
+    node, part = np.divmod(pairs, n_parts)
+    best = np.lexsort((-links, node))[run_starts(node)]
+    wanted, gains = parts.copy(), np.zeros(len(parts), np.int64)
+    wanted[node[best]], gains[node[best]] = part[best], links[best]
+    at_home = part == parts[node]
+    gains[node[at_home]] -= links[at_home]
+    return wanted, gains

@@ -1,12 +1,14 @@
 """The learned index against brute force."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from cartlake.llm import neighbours
 from cartlake.llm.routing import balanced_parts, fit_router
+from tests.comparison import plan_of
 from tests.llm.corpus import with_clashes
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -47,18 +49,43 @@ def test_parts_are_balanced_cut_few_edges_and_can_be_learned():
     assert (fit_router(vectors, graph, parts, 0).ranking(vectors)[:, 0] == parts).mean() > 0.9
 
 
-def test_few_probes_reach_the_recall_on_clustered_vectors(spark):
+def test_thousands_of_parts_take_memory_by_the_edges():
+    ring = (np.arange(2**15)[:, None] + [1, 2]) % 2**15
+    tracemalloc.start()
+    parts = balanced_parts(ring, halvings=12, seed=0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.bincount(parts).tolist() == [8] * 2**12
+    assert peak < 500 * ring.size
+
+
+def test_the_sample_grows_with_the_table_up_to_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_SAMPLE", 64)
+    rows = table(spark, clustered(1100, 16))
+    assert len(neighbours.build_index(rows).sizes) == 16
+    assert len(neighbours.build_index(rows, max_sample=128).sizes) == 4
+
+
+def test_few_probes_reach_the_recall_on_clustered_vectors(spark, tmp_path):
     vectors = clustered(3000, 40)
     rows = with_clashes(table(spark, vectors), "id", "vector", "partition")
-    index = neighbours.build_index(rows, k=10, sample_size=1500)
+    index = neighbours.build_index(rows, k=10, max_sample=1500)
     found = neighbours.search(index, rows.where("vec_id % 7 = 0"), k=10).collect()
     assert index.sizes.sum() == 3000
     assert index.probes <= len(index.sizes) / 3
     assert recall(found, brute_force(vectors, range(0, 3000, 7), 10)) >= 0.9
 
+    neighbours.write_index(index, f"{tmp_path}/index")
+    stored = neighbours.read_index(spark, f"{tmp_path}/index")
+    again = neighbours.search(stored, rows.where("vec_id IN (0, 7)"), k=10)
+    assert (stored.probes, stored.recall) == (index.probes, index.recall)
+    assert "PartitionFilters: [" in plan_of(again)
+    assert sorted(again.collect()) == sorted(hit for hit in found if hit.query_id <= 7)
+
 
 def test_all_probes_give_exact_results_with_ties_and_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LISTS_PER_MERGE", 4)
+    monkeypatch.setattr(neighbours, "SCORES_AT_ONCE", 500)
     vectors = clustered(600, 5)
     vectors[::3] = vectors[0]
     rows = table(spark, vectors)
@@ -78,6 +105,10 @@ def test_unusable_and_repeated_rows(spark):
 
 
 @pytest.mark.parametrize("values", [[], [(0, [1.0, 2.0])]])
-def test_no_candidates(spark, values):
+def test_no_candidates(spark, tmp_path, values):
     rows = spark.createDataFrame(values, SCHEMA)
-    assert neighbours.search(neighbours.build_index(rows), rows).collect() == []
+    built = neighbours.build_index(rows)
+    neighbours.write_index(built, f"{tmp_path}/index")
+    for index in (built, neighbours.read_index(spark, f"{tmp_path}/index")):
+        assert neighbours.search(index, rows).collect() == []
+    assert neighbours.search(built, rows.where("false")).collect() == []
