@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
@@ -59,10 +59,7 @@ def fit(
         _count_words, "word binary, count long"
     )
     counts = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    totals = counts.agg(
-        F.sum(F.when(F.col("word") == END, F.col("count"))), F.sum("count"), F.count("*")
-    )
-    n_texts, n_tokens, n_types = (total or 0 for total in totals.first())
+    n_texts, n_tokens, n_types = _totals(counts)
 
     spellings, prior = read_pieces(vocabulary_file)
     pieces = docs.sparkSession.sparkContext.broadcast(spellings)
@@ -143,6 +140,32 @@ def score(
     )
 
 
+def write_model(model: SubwordModel, path: str) -> None:
+    """Store a model at a new path as two Parquet tables. The empty piece is the end of a text."""
+    model.word_counts.write.parquet(f"{path}/words")
+    columns = {
+        "number": np.arange(len(model.log_scores) + 1),
+        "piece": pa.array([*model.pieces.value, END], pa.binary()),
+        "log_score": np.append(model.log_scores, model.log_end),
+    }
+    pieces = model.word_counts.sparkSession.createDataFrame(pa.table(columns))
+    pieces.coalesce(1).write.parquet(f"{path}/pieces")
+
+
+def read_model(spark: SparkSession, path: str) -> SubwordModel:
+    """A stored model, with which any other corpus can be scored without the vocabulary file."""
+    stored = spark.read.parquet(f"{path}/pieces").toArrow().sort_by("number")
+    pieces = spark.sparkContext.broadcast(stored["piece"].to_pylist()[:-1])
+    log_scores, counts = stored["log_score"].to_numpy(), spark.read.parquet(f"{path}/words")
+    return SubwordModel(pieces, log_scores[:-1], float(log_scores[-1]), counts, *_totals(counts))
+
+
+def _totals(counts: DataFrame) -> list[int]:
+    """The numbers of texts, of tokens and of different tokens."""
+    ends = F.when(F.col("word") == END, F.col("count"))
+    return [total or 0 for total in counts.agg(F.sum(ends), F.sum("count"), F.count("*")).first()]
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, "text", TEXT_BYTES_AT_ONCE):
         words, _ = arrays.split_words(batch["text"], lower=True)

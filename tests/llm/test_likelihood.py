@@ -11,6 +11,7 @@ import pytest
 from cartlake.llm import likelihood
 from cartlake.llm.lattice import Lattice, PieceTrie, read_pieces
 from cartlake.llm.tokens import vocabulary_file
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -94,6 +95,13 @@ def test_training_helps_on_unseen_text_but_not_on_noise(spark, model):
     assert after.score > 0.7 * noise.score
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    likelihood.write_model(model, f"{tmp_path}/model")
+    stored = likelihood.read_model(spark, f"{tmp_path}/model")
+    docs = documents(spark, [*ODD_TEXTS, prose(103, 100)])
+    assert_same_rows(likelihood.score(docs, stored), likelihood.score(docs, model))
+
+
 def test_no_training_texts_odd_ids_and_no_rows(spark):
     model = likelihood.fit(documents(spark, []), vocabulary_file(VOCABULARY))
     found = likelihood.score(documents(spark, ["a b"] * 3, [1, 1, None]), model).collect()
