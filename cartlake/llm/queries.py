@@ -17,7 +17,10 @@ from cartlake.llm import (
 )
 from cartlake.llm.frames import stage, utf8
 from cartlake.llm.tokens import vocabulary_file
+from cartlake.operators.tables import stack
+from cartlake.sources.files import Files
 
+MAX_DEALT_FILE_BYTES = 2**30
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 SEQUENCE_LENGTH = 2048
@@ -46,9 +49,10 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder. One that is a single file is dealt out so that all cores share it."""
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    if len(rows.inputFiles()) > 1:
+    """A table of the folder. A single small file is dealt out so that all cores share it."""
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    if Files(spark).size(path) > MAX_DEALT_FILE_BYTES or len(rows.inputFiles()) > 1:
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
 
@@ -124,6 +128,18 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failures", "policy_version")
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy and rule, the documents that fail the rule and those that dropping it would save.
+
+    The texts are read once, into the ledger, however many policies are examined.
+    """
+    ledger = quality.build_ledger(read_table(spark, data_dir, "documents"))
+    return stack(
+        quality.ablations(ledger, policy).select(F.lit(policy.version).alias("policy_version"), "*")
+        for policy in (quality.BASIC, quality.STANDARD, quality.STRICT)
+    )
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into shards with equal row counts and equal mixtures of sources."""
     digests = read_table(spark, data_dir, "documents").select(

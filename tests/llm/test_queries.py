@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake.llm import queries
+from cartlake.llm import quality, queries
 from tests.comparison import assert_same_table
 from tests.llm import test_neighbours, test_repeats
 from tests.llm.test_likelihood import plain_baseline, tokens_of
@@ -91,6 +91,17 @@ def test_quality_ledger(run, texts, folder):
     assert np.mean([row.kept == good for row, good in judged if row.n_words >= 50]) > 0.95
 
 
+def test_quality_ablations(run):
+    ledger, expected = run(queries.quality_ledger), set()
+    for policy in (quality.BASIC, quality.STANDARD, quality.STRICT):
+        broken = [[rule for rule in policy.rules if row.failures >> rule.bit & 1] for row in ledger]
+        for rule in policy.rules:
+            failing = sum(rule in rules for rules in broken)
+            saved = [row.n_words for row, rules in zip(ledger, broken) if rules == [rule]]
+            expected.add((policy.version, rule.name, failing, len(saved), sum(saved)))
+    assert {row[:5] for row in run(queries.quality_ablations)} == expected
+
+
 def test_simhash_components(run, texts):
     prints, ids = [plain_fingerprint(text) for text in texts.values()], list(texts)
     expected = zip(ids, prints, plain_components(prints))
