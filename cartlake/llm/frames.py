@@ -1,12 +1,14 @@
 """What the operators share on the DataFrame side: text columns and intermediate tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cartlake.sources.files import Files
 from cartlake.sources.scratch import scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,6 +46,27 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of the finished result in a folder, which is computed only if there is none.
+
+    Every attempt has a path of its own, so what a stopped one left is neither read nor removed.
+    """
+    files = Files(spark)
+    for attempt in files.list_names(folder):
+        if files.exists(f"{folder}/{attempt}/_SUCCESS"):
+            return f"{folder}/{attempt}"
+    path = f"{folder}/{uuid4().hex}"
+    stage(compute(), path)
+    return path
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A name for a Parquet table that changes with the path, size or time of any of its files."""
+    facts = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+    files = spark.read.schema(StructType()).parquet(path).select(F.xxhash64(*facts).alias("file")).distinct()
+    return files.agg(F.lower(F.hex(F.zeroifnull(F.bit_xor("file"))))).first()[0]
+
+
 class Workspace:
     """A new folder in the shared one, for tables that are needed only inside a ``with`` block."""
 

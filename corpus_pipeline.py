@@ -2,16 +2,20 @@
 
 Each stage takes what the one before it kept, and all but the last return the documents' own
 columns. Results are written to the cluster's shared folder between stages, so a lost executor
-costs part of one stage at most.
+costs part of one stage at most. Run as a script, it also survives the loss of the whole application.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import mixing, packing, quality, repeats, simhash
 from cartlake.llm import queries as production
-from cartlake.llm.frames import stage
+from cartlake.llm.frames import files_digest, stage, stage_once
 from cartlake.llm.tokens import vocabulary_file
+from cartlake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,6 +82,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, target: str) -> dict[str, str]:
+    """Apply the stages that have no finished result under ``target``. Returns all results' paths.
+
+    Results are filed by the state of the input files, so changed documents start from the first
+    stage again. Changed settings are not noticed; they need another target.
+    """
+    folder = f"{target}/{files_digest(spark, f'{sf_dir}/documents.parquet')}"
+    docs, paths = production.read_table(spark, sf_dir, "documents"), {}
+    for name, apply_stage in STAGES:
+        compute = partial(apply_stage, spark, docs, sf_dir)
+        paths[name] = stage_once(spark, f"{folder}/{name}", compute)
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and path."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--inputs", required=True, help="folder with documents.parquet")
+    parser.add_argument("--target", required=True, help="folder for the results of the stages")
+    arguments = parser.parse_args()
+    spark = build_session()
+    for name, path in run_resumably(spark, arguments.inputs, arguments.target).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
 def _boxed(docs: DataFrame, *columns: str) -> DataFrame:
     """The named columns beside the whole ``row``, which no operator's result can then replace."""
     return docs.select(*columns, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -84,3 +85,28 @@ def test_each_stage_takes_odd_rows_by_itself(spark, name, expected_rows):
 def test_no_documents(spark, tmp_path):
     corpus(spark, [], []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_and_changed_documents_start_anew(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def count_up(spark, docs, sf_dir):
+        calls.append(docs.first().doc_id)
+        stops = len(calls) == 2
+        return docs.selectExpr(f"IF({stops}, raise_error('stopped'), doc_id + 1) AS doc_id")
+
+    def deliver(doc_id):
+        pq.write_table(pa.table({"doc_id": [doc_id]}), tmp_path / "documents.parquet")
+
+    def last_result():
+        paths = corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/out")
+        return [row.doc_id for row in spark.read.parquet(paths["second"]).collect()]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", count_up), ("second", count_up)])
+    deliver(10)
+    with pytest.raises(Exception, match="stopped"):
+        last_result()
+    assert last_result() == last_result() == [12]
+    deliver(20)
+    assert last_result() == [22]
+    assert calls == [10, 11, 11, 20, 21]
