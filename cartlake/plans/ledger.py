@@ -13,16 +13,20 @@ class Ledger:
     """An order's total is the sum of its postings, so none is ever incremented in place.
 
     The ledger belongs to one snapshot of the items. When they are loaded anew, they already hold
-    what was posted so far, and it starts afresh from them.
+    what was posted so far, and it starts afresh from them. When only the orders are, it keeps its
+    postings and puts their sums in place of the delivered totals.
     """
 
     def __init__(self, store: Store):
-        self._store, self._items, self.postings = store, store["shop_order_items"], store[POSTINGS]
+        self._store, self.postings = store, store[POSTINGS]
+        self._orders, self._items = store["shop_orders"], store["shop_order_items"]
 
     def open(self) -> "Ledger":
-        """Start from the sums of the stored items, unless that was done for this snapshot."""
-        if not self._is_open():
-            self._begin()
+        """Give every order its total, unless that was done since the tables were last loaded."""
+        if not self._follows_items():
+            self._begin(self._opening())
+        elif self.postings.origin() != self._origins():
+            self._begin(self.postings.read())
         return self
 
     def post(self, postings: DataFrame) -> None:
@@ -34,12 +38,12 @@ class Ledger:
         def add_new(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stack([stored, new.join(stored, totals.POSTING_KEY, "left_anti")])
 
-        if not self._is_open():
-            self._begin(postings.distinct())
+        if not self._follows_items():
+            self._begin(stack([self._opening(), postings.distinct()]))
             return
-        self.postings.merge(postings.distinct(), "order_id", add_new)
+        self.open().postings.merge(postings.distinct(), "order_id", add_new)
         touched = totals.balances(self.postings.lookup(postings, "order_id"))
-        self._store["shop_orders"].update(touched.select("order_id", "total_amount"), "order_id")
+        self._orders.update(touched.select("order_id", "total_amount"), "order_id")
 
     def balances(self) -> DataFrame:
         """Every order's total at the opening, now, and under the quantity-only rule."""
@@ -47,11 +51,16 @@ class Ledger:
         orders = self._store.orders.join(sums, "order_id", "left").fillna(0, sums.columns[1:])
         return orders.select("order_id", "previous_total", "total_amount", "quantity_rule_total")
 
-    def _is_open(self) -> bool:
-        return self.postings.exists() and self.postings.origin() == self._items.origin()
+    def _origins(self) -> str:
+        return f"{self._items.origin()} {self._orders.origin()}"
 
-    def _begin(self, *first: DataFrame) -> None:
+    def _follows_items(self) -> bool:
+        return self.postings.exists() and self.postings.origin().split()[0] == self._items.origin()
+
+    def _opening(self) -> DataFrame:
+        return totals.opening_postings(self._items.read())
+
+    def _begin(self, postings: DataFrame) -> None:
         """The orders are written first, since only the ledger tells that this was done."""
-        postings = stack([totals.opening_postings(self._items.read()), *first])
-        self._store["shop_orders"].rewrite(lambda orders: totals.with_posted(orders, postings))
-        self.postings.replace(postings, origin=self._items.origin())
+        self._orders.rewrite(lambda orders: totals.with_posted(orders, postings))
+        self.postings.replace(postings, origin=self._origins())
