@@ -1,25 +1,31 @@
 """Erasing deleted customers from the tables, documents, exported vectors and extracts."""
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import map_together, run_together
+from cartlake.operators.activity import ACTIVITY_LOG
 from cartlake.operators.changes import deleted_keys
 from cartlake.operators.merge import delete_rows
 from cartlake.operators.tables import count_rows, literal_rows, stack
 from cartlake.plans.embeddings import read_vector_export, write_vector_export
 from cartlake.plans.governance import publish_role_extracts, read_extracts
+from cartlake.plans.layout import ARCHIVE
+from cartlake.plans.ledger import POSTINGS
 from cartlake.plans.lineage import LINEAGE
+from cartlake.plans.maintenance import ORDER_ACTIVITY, UPDATE_LOG
+from cartlake.plans.warehouse import FACTS, orphans_table
 from cartlake.schemas import CUSTOMER
 from cartlake.sources.files import Files
 from cartlake.sources.published import SUPERSEDED, superseded_folder
 from cartlake.sources.scratch import materialize
 from cartlake.sources.store import LOG_ORDERS, Store
-from cartlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -39,8 +45,29 @@ TIES = {
         "reviews": "review_id_sql",
     },
 }
-# These tell which items and reviews belong to a customer, so they are erased last.
-_PARENTS = ("shop_orders", "shop_reviews")
+# What other jobs keep of customers in the same store, by tie. It is erased too, but not counted.
+FURTHER_TIES = {
+    "customer_id": (
+        ARCHIVE,
+        UPDATE_LOG,
+        ORDER_ACTIVITY,
+        "order_update_batch",
+        "customers_delivery",
+        "orders_delivery",
+        "reviews_delivery",
+        "shop_reviews_refused",
+        "review_states",
+        "customer_sync_queue",
+        "review_sync_queue",
+        "customer_embedding_failures",
+    ),
+    "customer_id_sql": ("reviews", *(f"{name}/{ACTIVITY_LOG}" for name in LOG_ORDERS)),
+    "customer_key": ("dim_customer", *FACTS, *map(orphans_table, FACTS)),
+    "order_id": (POSTINGS, "order_items_delivery"),
+    "review_id": ("review_embedding_failures",),
+}
+# These tell which orders and reviews belong to a customer, so they are erased last.
+_PARENTS = {"order": ("shop_orders", ARCHIVE), "review": ("shop_reviews", "shop_reviews_refused")}
 _ACCOUNT = {
     "location": "string",
     "dataset": "string",
@@ -57,12 +84,14 @@ class Holdings:
     vector_export: str
     extracts: Store
 
-    def tables(self) -> dict[str, tuple[Table, str]]:
-        """The stored tables that exist, each with its tie."""
-        ties = TIES["tables"] | TIES["documents"]
-        tables = {name: (self.store[name], tie) for name, tie in ties.items()}
-        tables |= {f"{name} log": (self.store[name].chunks, ties[name]) for name in LOG_ORDERS}
-        return {name: entry for name, entry in tables.items() if entry[0].exists()}
+    def ties(self) -> dict[str, list[str]]:
+        """The stored tables that exist, each with its ties."""
+        further = ((name, tie) for tie, names in FURTHER_TIES.items() for name in names)
+        ties = defaultdict(list)
+        for name, tie in (*TIES["tables"].items(), *TIES["documents"].items(), *further):
+            if self.store[name].exists():
+                ties[name].append(tie)
+        return dict(ties)
 
     def row_counts(self) -> dict[str, int]:
         """The stored rows by ``location/dataset``."""
@@ -85,15 +114,16 @@ class Holdings:
             f"{self.extracts.folder}/{SUPERSEDED}",
         )
         published = [f"{folder}/{name}" for folder in kept_in for name in files.list_names(folder)]
-        stored = [path for table, _ in self.tables().values() for path in table.unused_folders()]
+        stored = [path for name in self.ties() for path in self.store[name].unused_folders()]
         return published + stored
 
 
 def erase_customers(changes: DataFrame, holdings: Holdings, run_time: datetime) -> DataFrame:
     """Erase every customer whose last change is a delete. Returns row counts before and after.
 
-    Their orders with items, reviews, log and queue rows, documents and exported vectors go too,
-    and the extracts are published anew. A run that stopped is finished by the next.
+    Their live and archived orders with items, reviews, log and queue rows, warehouse rows,
+    documents and exported vectors go too, and the extracts are published anew. A run that stopped
+    is finished by the next.
 
     Earlier copies that this application wrote are removed. Those of earlier applications are not
     the library's to remove: they are logged, and ``earlier_copies`` lists them for their owner.
@@ -102,27 +132,31 @@ def erase_customers(changes: DataFrame, holdings: Holdings, run_time: datetime)
     before, customers = run_together(
         spark, holdings.row_counts, lambda: materialize(deleted_keys(changes, CUSTOMER))
     )
-    orders, reviews = (
-        materialize(store[table].lookup(customers, "customer_id", hidden=True).select(key))
-        for table, key in zip(_PARENTS, ("order_id", "review_id"), strict=True)
-    )
-    erased = {"customer_id": customers, "order_id": orders, "review_id": reviews}
-    tables = holdings.tables()
+    ties = holdings.ties()
+    parents = ties.keys() & {name for names in _PARENTS.values() for name in names}
+
+    def theirs(entity: str) -> DataFrame:
+        tables = (store[name] for name in _PARENTS[entity] if name in parents)
+        found = (table.lookup(customers, "customer_id", hidden=True) for table in tables)
+        return materialize(stack(rows.select(f"{entity}_id") for rows in found))
+
+    erased = {"customer": customers, "order": theirs("order"), "review": theirs("review")}
+
+    def without_erased(rows: DataFrame, tie: str) -> DataFrame:
+        return delete_rows(rows, erased[tie.partition("_")[0]].toDF(tie), tie)
 
     def erase(name: str) -> None:
-        table, tie = tables[name]
-        keys = erased[tie.removesuffix("_sql")].toDF(tie)
-        table.rewrite(lambda rows: delete_rows(rows, keys, tie))
+        store[name].rewrite(lambda rows: reduce(without_erased, ties[name], rows))
 
-    map_together(spark, erase, tables.keys() - _PARENTS)
+    map_together(spark, erase, ties.keys() - parents)
     gone = stack(
-        erased[f"{entity}_id"].toDF("entity_id").withColumn("entity", F.lit(entity))
+        erased[entity].toDF("entity_id").withColumn("entity", F.lit(entity))
         for entity in ("customer", "review")
     )
     vectors = read_vector_export(spark, holdings.vector_export)
     left = vectors.join(gone, ["entity", "entity_id"], "left_anti")
     write_vector_export(left, holdings.vector_export)
-    map_together(spark, erase, _PARENTS)
+    map_together(spark, erase, parents)
     lineage = store.read(LINEAGE) if store[LINEAGE].exists() else None
     publish_role_extracts(store, holdings.extracts, run_time, lineage)
 

@@ -1,16 +1,18 @@
 """Masking, the quality log and the extracts for each audience."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.operators.feeds import REVIEWS
 from cartlake.operators.governance import mask_customers
 from cartlake.operators.quality import table_violations
-from cartlake.plans import documents, embeddings, governance
+from cartlake.plans import documents, embeddings, governance, layout, warehouse
 from cartlake.plans.erasure import Holdings, erase_customers
+from cartlake.plans.ledger import Ledger
 from cartlake.plans.lineage import LINEAGE
 from cartlake.queries import RUN_TIME
 from cartlake.queries.governance import QUALITY_LOG_SQL
@@ -19,7 +21,7 @@ from cartlake.sources.files import Files
 from cartlake.sources.published import publish
 from cartlake.sources.shop import Inputs
 from cartlake.sources.store import Store
-from cartlake.streaming.sync import sync_changes
+from cartlake.streaming.sync import capture_changes, sync_changes
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
 from tests.odd_shop import write_tables
 
@@ -115,12 +117,15 @@ def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, tmp_path
     names = dict.fromkeys(("first_name", "last_name", "email", "city", "state", "zipcode"), str)
     tables = {
         "shop_customers": both(customer_id=int, customer_embedding=lambda _: [1.0], **names),
-        "shop_orders": both(order_id=int, customer_id=int),
+        "shop_orders": both(order_id=int, customer_id=int, order_date=lambda _: date(2022, 1, 1)),
         "shop_order_items": both(order_item_id=int, order_id=int),
         "shop_reviews": both(review_id=int, customer_id=int, review_embedding=lambda _: [1.0]),
         "app_log": both(event_id=int, customer_id=int, action=lambda _: "view_product"),
         "sync_queue": both(queue_id=int, customer_id=int),
-        "row_changes": [{"seq": 1, "entity": "customer", "op": "D", "customer_id": gone}],
+        "row_changes": [
+            {"seq": seq, "entity": "customer", "op": op, "customer_id": gone}
+            for seq, op in enumerate("ID")
+        ],
     }
     (tmp_path / "in").mkdir()
     inputs, held = Inputs(spark, write_tables(tmp_path / "in", tables)), tmp_path / "held"
@@ -131,6 +136,11 @@ def test_an_erasure_that_stopped_is_finished_and_leaves_no_trace(spark, tmp_path
     embeddings.export_vectors(store, holdings.vector_export)
     finance = {"finance": governance.READ_POLICY["finance"]}
     governance.publish_role_extracts(store, holdings.extracts, RUN_TIME, policy=finance)
+    capture_changes(inputs.stream("row_changes"), store).awaitTermination()
+    warehouse.build_warehouse(store, store)
+    Ledger(store).open()
+    layout.archive_orders(store, RUN_TIME)
+    store["shop_orders"].append(inputs.orders.withColumn("order_id", -F.col("order_id")))
 
     def traces() -> list[Path]:
         def content(file: Path) -> str:
