@@ -6,7 +6,7 @@ one pair at a time. This one is repeatable and works on matrices. Centres are a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.vectors import cosine_distance
-from cartlake.operators.matrices import row_chunks, sum_vectors, to_matrix, to_vectors, unit_rows
+from cartlake.operators.matrices import (
+    in_blocks,
+    row_chunks,
+    sum_vectors,
+    to_matrix,
+    to_vectors,
+    unit_rows,
+)
 from cartlake.operators.nearest import nearest, rows_by_cell
 from cartlake.operators.skew import first_per_key
 from cartlake.sources.scratch import materialize
@@ -123,12 +130,6 @@ def _settled(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataF
     Every step improves the fit, so this ends. Centres that attract no item are dropped.
     """
 
-    def grains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = unit_rows(to_matrix(batch["vector"]))
-            counted = np.column_stack([np.ones(len(units)), np.rint(units / _GRAIN)])
-            yield pa.record_batch({"row": batch["list_id"], "vector": to_vectors(counted)})
-
     def held(rows: DataFrame) -> DataFrame:
         is_small = centre_numbers <= BROADCAST_NUMBERS
         return rows.sparkSession.createDataFrame(rows.toArrow()) if is_small else materialize(rows)
@@ -138,8 +139,7 @@ def _settled(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataF
     unsettled = F.sum(F.when(F.col("distance") > 1 - SETTLED_COSINE, F.col("size")).otherwise(0))
     centres = held(centres)
     while True:
-        terms = _assigned(items, centres, centre_numbers).select("list_id", "vector")
-        sums = sum_vectors(terms, grains).selectExpr(
+        sums = _list_sums(items, centres, centre_numbers).selectExpr(
             "row AS list_id",
             "vector[0] AS size",
             f"transform(slice(vector, 2, size(vector)), x -> x * {_GRAIN}D / vector[0]) AS mean",
@@ -150,6 +150,26 @@ def _settled(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataF
         centres = lists.selectExpr("list_id", "nvl2(distance, mean, centre) AS centre", "region")
 
 
+def _list_sums(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataFrame:
+    """Per list, as ``row``: a ``vector`` of its size followed by the sum of its unit vectors.
+
+    Assigning and summing share one Python step. As two, they would need two workers per task and
+    send every vector back through the executor.
+    """
+
+    def grains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_blocks(batches):
+            units = unit_rows(to_matrix(batch["vector"]))
+            counted = np.column_stack([np.ones(len(units)), np.rint(units / _GRAIN)])
+            yield pa.record_batch({"row": batch["list_id"], "vector": to_vectors(counted)})
+
+    if centre_numbers > BROADCAST_NUMBERS:
+        assigned = _assigned(items, centres, centre_numbers)
+        return sum_vectors(assigned.select("list_id", "vector"), grains)
+    assign = _assigner(centres)
+    return sum_vectors(items.select("vector", "region"), lambda batches: grains(assign(batches)))
+
+
 def _assigned(items: DataFrame, centres: DataFrame, centre_numbers: int) -> DataFrame:
     """Add the ``list_id`` of the nearest centre in each item's region, and their ``similarity``."""
     if centre_numbers > BROADCAST_NUMBERS:
@@ -160,16 +180,21 @@ def _assigned(items: DataFrame, centres: DataFrame, centre_numbers: int) -> Data
         hits = nearest(queries, targets, 1, tiled=True)
         found = hits.select("query_id", "item_id", F.col("similarity") / 100)
         return items.join(found.toDF("item_id", "list_id", "similarity"), "item_id")
+    schema = f"{items.schema.toDDL()}, list_id bigint, similarity double"
+    return items.mapInArrow(_assigner(centres), schema)
 
+
+def _assigner(centres: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Broadcast the centres, for a task's step that adds ``list_id`` and ``similarity``."""
     table = centres.select("list_id", "centre", "region").toArrow().sort_by("list_id")
     ids, units = table["list_id"].to_numpy(), unit_rows(to_matrix(table["centre"]))
     by_region = rows_by_cell(table["region"].to_numpy(), np.arange(len(table)))
-    shared = items.sparkSession.sparkContext.broadcast(
+    shared = centres.sparkSession.sparkContext.broadcast(
         {region: (ids[rows], units[rows]) for region, rows in by_region.items()}
     )
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             vectors = unit_rows(to_matrix(batch["vector"]))
             lists, cosines = np.empty(len(batch), np.int64), np.empty(len(batch))
             members = rows_by_cell(batch["region"].to_numpy(), np.arange(len(batch)))
@@ -182,7 +207,7 @@ def _assigned(items: DataFrame, centres: DataFrame, centre_numbers: int) -> Data
                     cosines[some] = (vectors[some] * directions[best]).sum(axis=1)
             yield batch.append_column("list_id", lists).append_column("similarity", cosines)
 
-    return items.mapInArrow(assign, f"{items.schema.toDDL()}, list_id bigint, similarity double")
+    return assign
 
 
 def _nearest_filled_cells(queries: DataFrame, lists: DataFrame, labels: int, n: int) -> DataFrame:

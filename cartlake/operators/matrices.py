@@ -1,6 +1,6 @@
 """Vectors as NumPy matrices inside tasks. Spark has no compiled dot product of its own."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 # The most numbers that a task holds in one intermediate matrix: 16 MB of doubles.
 WORKING_NUMBERS = 2_000_000
+# The most numbers of a batch that become doubles at once, since each step copies them: 2 MB.
+BLOCK_NUMBERS = 250_000
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -37,6 +39,16 @@ def row_chunks(rows: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> _Batches:
+    """The same rows, in batches whose ``vector`` column holds a bounded count of numbers.
+
+    Spark fills a batch up to a count of rows, so one of long vectors can be very large.
+    """
+    for batch in filter(len, batches):
+        step = max(1, BLOCK_NUMBERS // max(1, len(batch["vector"][0])))
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def sum_rows_by(groups: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct groups and the sum of the rows in each."""
     order = np.argsort(groups, kind="stable")
