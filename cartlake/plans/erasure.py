@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.concurrency import map_together, run_together
 from cartlake.operators.activity import ACTIVITY_LOG
 from cartlake.operators.changes import deleted_keys
-from cartlake.operators.merge import delete_rows
+from cartlake.operators.merge import delete_few_rows
 from cartlake.operators.tables import count_rows, literal_rows, stack
 from cartlake.plans.embeddings import read_vector_export, write_vector_export
 from cartlake.plans.governance import publish_role_extracts, read_extracts
@@ -143,7 +143,7 @@ def erase_customers(changes: DataFrame, holdings: Holdings, run_time: datetime)
     erased = {"customer": customers, "order": theirs("order"), "review": theirs("review")}
 
     def without_erased(rows: DataFrame, tie: str) -> DataFrame:
-        return delete_rows(rows, erased[tie.partition("_")[0]].toDF(tie), tie)
+        return delete_few_rows(rows, erased[tie.partition("_")[0]].toDF(tie), tie)
 
     def erase(name: str) -> None:
         store[name].rewrite(lambda rows: reduce(without_erased, ties[name], rows))
@@ -154,7 +154,7 @@ def erase_customers(changes: DataFrame, holdings: Holdings, run_time: datetime)
         for entity in ("customer", "review")
     )
     vectors = read_vector_export(spark, holdings.vector_export)
-    left = vectors.join(gone, ["entity", "entity_id"], "left_anti")
+    left = delete_few_rows(vectors, gone, "entity", "entity_id")
     write_vector_export(left, holdings.vector_export)
     map_together(spark, erase, parents)
     lineage = store.read(LINEAGE) if store[LINEAGE].exists() else None

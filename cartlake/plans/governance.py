@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cartlake.schemas import SHOP_TABLES
 from cartlake.sources.published import SUPERSEDED, publish
 from cartlake.sources.shop import Shop
 from cartlake.sources.store import Store
+from cartlake.sources.table import COMPRESSION
 from cartlake.sources.views import follow
 
 QUALITY_LOG = "quality_log"
@@ -121,7 +123,8 @@ def publish_role_extracts(
 
     def write(rows: DataFrame, path: str) -> DataFrame:
         folder = f"{target.folder}/{path}"
-        publish(target.spark, folder, rows.write.parquet, f"{target.folder}/{SUPERSEDED}")
+        save = partial(rows.write.parquet, compression=COMPRESSION)
+        publish(target.spark, folder, save, f"{target.folder}/{SUPERSEDED}")
         return target.spark.read.schema(rows.schema).parquet(folder)
 
     def write_all(name: str) -> dict[str, DataFrame]:

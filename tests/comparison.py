@@ -68,3 +68,19 @@ def _close(got: object, wanted: object) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-10)
     return got == wanted
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a query, and tell the size of the rows that it shuffled, before compression."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

@@ -29,6 +29,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session that plans joins as if both sides were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

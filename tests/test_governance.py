@@ -73,6 +73,14 @@ def test_each_folder_holds_only_its_datasets(spark, odd_shop, store):
         governance.publish_role_extracts(odd_shop, store, RUN_TIME, policy=narrower)
 
 
+def test_every_copy_of_an_extract_is_packed_tightly(odd_shop, store):
+    policy = dict.fromkeys(("finance", "marketing"), ["shop_orders"])
+    governance.publish_role_extracts(odd_shop, store, RUN_TIME, policy=policy)
+    for audience in policy:
+        files = map(pq.read_metadata, Path(store.folder, audience).rglob("part-*"))
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_a_misspelled_dataset_is_an_error(odd_shop, store):
     with pytest.raises(ValueError, match="shop_order"):
         governance.publish_role_extracts(odd_shop, store, RUN_TIME, policy={"a": ["shop_order"]})
