@@ -10,6 +10,7 @@ import json
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from cartlake.operators import merge
 from cartlake.operators.merge import DELETED
 from cartlake.operators.refusals import REFUSAL, refused
-from cartlake.operators.skew import rows_with_keys
+from cartlake.operators.skew import rows_with_keys, sift
 from cartlake.operators.tables import stack
 from cartlake.sources.files import Files
 from cartlake.sources.views import refresh_views
@@ -28,6 +29,8 @@ from cartlake.sources.views import refresh_views
 COMPRESSION = "zstd"
 BUCKET_BYTES = 2**30
 MAX_APPENDED_FOLDERS = 12
+# Smaller changes are broadcast whole, so sifting the table by their keys would gain nothing.
+SIFT_FROM_BYTES = 2**18
 _BUCKET, _LIVE = "_bucket", "_live"
 
 
@@ -174,7 +177,8 @@ class Table:
         one, a call brings one row per key and the last call wins.
         """
         changes = merge.latest_per_key(changes, key, version) if version else changes
-        return self.merge(changes, key, lambda old, new: merge.update_rows(old, new, key, version))
+        update = partial(merge.update_rows, key=key, version=version)
+        return self.merge(changes, key, update, others_stay=True)
 
     def upsert(self, changes: DataFrame, key: str, version: str | None = None) -> "Table":
         """Like ``update``, but unknown keys are inserted.
@@ -184,7 +188,8 @@ class Table:
         changes = merge.latest_per_key(changes, key, version) if version else changes
         if not self.exists():
             return self.replace(changes)
-        return self.merge(changes, key, lambda old, new: merge.upsert_rows(old, new, key, version))
+        upsert = partial(merge.upsert_rows, key=key, version=version)
+        return self.merge(changes, key, upsert, others_stay=True)
 
     def delete(self, keys: DataFrame, key: str) -> "Table":
         """Take out the rows that have one of the values in the ``key`` column."""
@@ -197,11 +202,17 @@ class Table:
         )
 
     def merge(
-        self, changes: DataFrame, key: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        key: str,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        others_stay: bool = False,
     ) -> "Table":
         """Rewrite the buckets that the changes touch as ``combine(their rows, the changes)``.
 
         The whole table is rewritten only if its schema or key changes or it outgrows its buckets.
+        ``others_stay`` promises that ``combine`` neither needs nor alters the rows with other keys.
+        These then go from file to file, and only the rest is shuffled and sorted for the join.
         """
         number = self._latest_number()
         version = self._version(number)
@@ -215,7 +226,12 @@ class Table:
                 touched = version.folders_for(changes, key)
             else:
                 touched, version = version.folders, replace(version, key=key, buckets=needed or 1)
-            rows = combine(self._scan(version.schema, touched), changes)
+            stored = self._scan(version.schema, touched)
+            if others_stay and self._files.size(self._locate(staged)) > SIFT_FROM_BYTES:
+                named, others = sift(stored, changes, key)
+                rows = stack([combine(named, changes), others])
+            else:
+                rows = combine(stored, changes)
             self._commit(number, version, rows, touched)
         self._files.discard(self._locate(staged))
         return self

@@ -11,7 +11,7 @@ from cartlake.operators import merge
 from cartlake.operators.refusals import refuse
 from cartlake.operators.tables import literal_rows
 from cartlake.sources import table as table_module
-from tests.comparison import plan_of, rows
+from tests.comparison import plan_of, rows, shuffled_bytes
 
 
 @pytest.fixture
@@ -170,3 +170,30 @@ def test_an_update_keeps_the_struct_fields_that_it_does_not_name(spark):
         (3, "Elsewhere", "CC"),
         (4, "Fresh", None),
     ]
+
+
+@pytest.mark.parametrize("method", ["update", "upsert"])
+def test_a_large_merge_shuffles_only_the_rows_that_it_may_change(
+    shuffling_spark, tmp_path, monkeypatch, method
+):
+    stored = shuffling_spark.range(5000).selectExpr(
+        "rpad(id, 2000, '.') AS text", "nullif(id % 4990, 7) AS k", "struct(id AS a, id AS b) AS s"
+    )
+    noise = "array_join(transform(sequence(1, 40), n -> sha2(concat(id, '/', n), 512)), '')"
+    changes = shuffling_spark.range(0, 6000, 50).selectExpr(
+        "id AS k", f"{noise} AS note", "struct(-id AS b) AS s", "1 AS _seq", "id < 200 AS _deleted"
+    )
+    table, shuffled = table_module.Table(shuffling_spark, tmp_path).replace(stored), []
+    write = table._write
+
+    def watched_write(written, *layout):
+        if "text" in written.columns:
+            shuffled.append(shuffled_bytes(written))
+        return write(written, *layout)
+
+    monkeypatch.setattr(table, "_write", watched_write)
+    getattr(table, method)(changes, "k", "_seq")
+    assert 0 < sum(shuffled) < 5000 * 2000 / 4
+    expected = merge.live_rows(getattr(merge, f"{method}_rows")(stored, changes, "k", "_seq"))
+    assert table.read().dtypes == expected.dtypes
+    assert sorted(table.read().collect(), key=repr) == sorted(expected.collect(), key=repr)
