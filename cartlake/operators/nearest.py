@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlake.functions.vectors import DIMENSION, is_usable
-from cartlake.operators.matrices import row_chunks, to_matrix, unit_rows
+from cartlake.operators.matrices import in_blocks, row_chunks, to_matrix, unit_rows
 from cartlake.operators.skew import first_per_key
 from cartlake.sources.scratch import materialize
 
@@ -140,7 +140,7 @@ def rows_by_cell(cells: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
 def _search(
     queries: pa.Table, batches: Iterable[pa.RecordBatch], k: int, decimals: int | None
 ) -> pa.Table:
-    """The best hits of each query among batches of items, of which one is held at a time."""
+    """The best hits of each query among batches of items, which are scored a block at a time."""
     cells = queries["cells"].combine_chunks()
     askers = rows_by_cell(cells.flatten().to_numpy(), cells.value_parent_indices().to_numpy())
     excludes = np.asarray(pc.is_valid(queries["excluded_id"]))
@@ -148,7 +148,7 @@ def _search(
     query_vectors = to_matrix(queries["vector"]) if queries.num_rows else None
 
     best = _Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-    for batch in filter(len, batches):
+    for batch in in_blocks(batches):
         ids, vectors = batch["item_id"].to_numpy(), to_matrix(batch["vector"])
         members = rows_by_cell(batch["cell"].to_numpy(), np.arange(len(batch)))
         found = [best]
